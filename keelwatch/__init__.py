@@ -1,0 +1,22 @@
+"""Fleet-operations analytics on PySpark: from landed JSON feeds to tables, KPIs and reports."""
+
+from keelwatch.plans.audit import LoadFailed
+from keelwatch.plans.derived import DerivedTables
+from keelwatch.plans.extract import Mode
+from keelwatch.plans.load import LoadOptions, run_load
+from keelwatch.session import start_session
+from keelwatch.settings import Settings
+from keelwatch.sources.landing import Landing
+from keelwatch.sources.store import Store
+
+__all__ = [
+    "DerivedTables",
+    "Landing",
+    "LoadFailed",
+    "LoadOptions",
+    "Mode",
+    "Settings",
+    "Store",
+    "run_load",
+    "start_session",
+]

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ALARMING_CERTIFICATE_STATUSES = ("critical", "expired")
+
 
 def certificate_status(days_left: Column, critical_days: int = 7, warning_days: int = 30) -> Column:
     """`expired`, `critical`, `expiring_soon` or `valid`; `unknown` without an expiry."""

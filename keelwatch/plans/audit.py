@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, fields
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -57,12 +57,7 @@ class LoadAudit:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per entity, adding `submitted` (transformed minus rejected) and `ok`."""
-        schema = pa.schema(
-            (name, pa.string() if name in ("entity", "error") else pa.int64())
-            for name in EntityAudit.__dataclass_fields__
-        )
-        rows = pa.Table.from_pylist([asdict(audit) for audit in self.entities], schema)
-        return spark.createDataFrame(rows).withColumns(
+        return counts_frame(spark, self.entities, EntityAudit).withColumns(
             {"submitted": F.col("transformed") - F.col("rejected"), "ok": F.isnull("error")}
         )
 
@@ -75,7 +70,16 @@ class LoadFailed(RuntimeError):
         self.audit = audit
 
 
-def row_counts(source: Tables, column: str, entities: Iterable[Table] = ENTITIES) -> DataFrame:
+def counts_frame(spark: SparkSession, entries: Iterable[object], entry_type: type) -> DataFrame:
+    """A frame of a few dataclass instances whose fields are texts or counts."""
+    schema = pa.schema(
+        (field.name, pa.string() if field.type.startswith("str") else pa.int64())
+        for field in fields(entry_type)
+    )
+    return spark.createDataFrame(pa.Table.from_pylist(list(map(asdict, entries)), schema))
+
+
+def row_counts(source: Tables, column: str, entities: Sequence[Table] = ENTITIES) -> DataFrame:
     """Each `entity` with the number of rows that its table has at the time of this call."""
     names = [table.name for table in entities]
     rows = [

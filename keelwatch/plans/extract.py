@@ -98,6 +98,13 @@ def with_contracts(members: DataFrame, contracts: DataFrame) -> DataFrame:
     return lookup(members, last_answers, CONTRACT_KEY).withColumns(dates).drop("contract")
 
 
+def rest_records(landing: Landing) -> DataFrame:
+    """Every rest record that has a member, a date and hours, whether or not they fall short."""
+    needed = [field.name for field in feeds.REST_HOURS.fields]
+    records = fields_of(landing, feeds.REST_HOURS).dropna(subset=needed)
+    return records.select("seq", "fetched_at", "vessel_id", *needed)
+
+
 def requestable_vessels(landing: Landing) -> DataFrame:
     """The distinct `vessel_id` values that per-vessel feeds are requested for.
 

@@ -42,6 +42,9 @@ COUNTED_ROWS = {
     },
 }
 
+# With their parents, these are all the tables that the KPIs read.
+MEASURED_TABLES = (tables.RUNNING_HOURS, tables.REST_VIOLATIONS, *COUNTED_ROWS)
+
 
 def vessel_kpis(
     source: Tables, settings: Settings, measures: Collection[str] = KPI_MEASURES

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import logging
-from concurrent.futures import Future, ThreadPoolExecutor, wait
 from dataclasses import asdict, dataclass
+from threading import Event
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelwatch.concurrency import in_parallel
 from keelwatch.operators import constraints
 from keelwatch.operators.frames import cached, union_all
 from keelwatch.plans import kpi
@@ -69,28 +69,27 @@ def run_load(
     table as it was and does not stop the others or the KPI refresh; the run then ends by raising
     `LoadFailed`. To recover, run it again: records that are stored already change nothing.
     """
+    finished = {table: Event() for table in ENTITIES if table.name in options.entities}
 
-    def attempt(table: Table, parents: list[Future]) -> EntityAudit:
+    def attempt(table: Table) -> EntityAudit:
         try:
             records = transformed(landing, table, settings, options.mode)
             raw = landing.read(FEED_OF[table])
             if options.dry_run:
                 return EntityAudit(table.name, **_count_records(raw, records, table))
-            wait(parents)
+            for link in table.foreign_keys:
+                if link.parent in finished:
+                    finished[link.parent].wait()
             return load_records(records, table, store, options, raw)
         except Exception as error:
             log.error("loading %s failed: %s", table.name, _summary(error))
             return EntityAudit(table.name, error=_summary(error))
+        finally:
+            finished[table].set()
 
-    loads: dict[Table, Future] = {}
-    with ThreadPoolExecutor(len(ENTITIES)) as pool:
-        for table in (table for table in ENTITIES if table.name in options.entities):
-            parents = [loads[link.parent] for link in table.foreign_keys if link.parent in loads]
-            task = inheritable_thread_target(landing.spark)(attempt)
-            loads[table] = pool.submit(task, table, parents)
-
+    entities = tuple(in_parallel(landing.spark, attempt, finished).values())
     publish_error = _publish(store, settings) if options.publish and not options.dry_run else None
-    audit = LoadAudit(tuple(load.result() for load in loads.values()), publish_error)
+    audit = LoadAudit(entities, publish_error)
     if audit.errors:
         raise LoadFailed(audit)
     return audit

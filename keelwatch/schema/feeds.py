@@ -39,8 +39,18 @@ class Feed:
     fields: tuple[Field, ...]
 
     @property
-    def schema(self) -> str:
+    def short_name(self) -> str:
+        """The name that responses and reports use for the feed."""
+        return self.name.removeprefix("raw_")
+
+    @property
+    def columns(self) -> list[str]:
         """The columns of the landed files."""
+        return ["seq", "fetched_at", *self.context, "payload"]
+
+    @property
+    def schema(self) -> str:
+        """The columns of the landed files with their types."""
         context = "".join(f"{column} STRING, " for column in self.context)
         return f"seq BIGINT, fetched_at TIMESTAMP, {context}payload STRING"
 

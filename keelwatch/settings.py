@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from datetime import date, datetime, time, timedelta, timezone
 
+from pyspark.sql import SparkSession
+
+CONF_PREFIX = "spark.keelwatch."
+_PARSERS = {"datetime": datetime.fromisoformat, "date": date.fromisoformat, "int": int, "float": float}
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -42,6 +47,15 @@ class Settings:
         zoned = self.now if self.now.tzinfo else self.now.replace(tzinfo=timezone.utc)
         object.__setattr__(self, "now", zoned.astimezone(timezone.utc))
 
+    @classmethod
+    def from_conf(cls, spark: SparkSession, now: datetime) -> Settings:
+        """The defaults at `now`, overridden by any `spark.keelwatch.<attribute>` properties."""
+        values = {"now": now}
+        for field in fields(cls):
+            if text := spark.conf.get(CONF_PREFIX + field.name, None):
+                values[field.name] = _PARSERS[field.type](text)
+        return cls(**values)
+
     @property
     def today(self) -> date:
         """The UTC date of the run."""

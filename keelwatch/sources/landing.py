@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,12 @@ class Landing:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> Landing:
-        """The feeds in a folder, each a file or folder named like `raw_vessels.parquet`."""
+        """The feeds in a folder, each a file or folder named like `raw_vessels.parquet`.
 
+        A feed's files are listed once, so all steps of a run see the same records.
+        """
+
+        @cache
         def read(feed: Feed) -> DataFrame:
             source = Folder(spark, folder) / f"{feed.name}.{file_format}"
             rows = spark.read.load(source.path, format=file_format, schema=feed.schema)

@@ -58,14 +58,16 @@ def read_fields(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
     unreadable the field is null; later spellings are not tried. Each field also gets its `sent`
     column, and `malformed` marks the records that are not JSON objects.
     """
+    replaced = {"payload", *[field.name for field in fields]}
+    envelope = [name for name in raw.columns if name not in replaced]
     texts = (
         with_document(raw, "payload")
-        .selectExpr("*", f"{document_as('map<string,string>')} AS _members")
+        .selectExpr(*envelope, "_document", f"{document_as('map<string,string>')} AS _members")
         .selectExpr("*", *[f"{_first_spelling(field)} AS {field.name}" for field in fields])
     )
     return select_once(
         texts,
-        *[name for name in raw.columns if name != "payload"],
+        *envelope,
         "_members IS NULL AS malformed",
         *[f"{_typed(field)} AS {field.name}" for field in fields],
         *[f"{field.name} IS NOT NULL AS {sent(field.name)}" for field in fields],
