@@ -33,7 +33,7 @@ def read_date(text: str) -> str:
 def read_time(text: str) -> str:
     """The moment in an ISO date or date-time; a bare date is midnight and no offset means UTC.
 
-    The offset is applied by arithmetic, because Spark's cast refuses one that follows the minutes.
+    The zone is taken off first, because Spark's cast refuses one that follows the minutes.
     """
     local_time = f"try_cast(substr({text}, 1, length({text}) - 6) AS TIMESTAMP)"
     sign = f"substr({text}, -6, 1)"
@@ -43,5 +43,5 @@ def read_time(text: str) -> str:
             WHEN {text} NOT RLIKE r'{_MOMENT}' THEN NULL
             WHEN {sign} IN ('+', '-') AND length({text}) > 10
                 THEN timestampadd(MINUTE, IF({sign} = '+', -1, 1) * ({minutes}), {local_time})
-            ELSE try_cast({text} AS TIMESTAMP)
+            ELSE try_cast(trim(TRAILING 'Z' FROM {text}) AS TIMESTAMP)
         END"""

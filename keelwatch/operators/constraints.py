@@ -45,7 +45,7 @@ def join_parents(
         found = f"_has_{link.parent.name}"
         parents = read(link.parent).selectExpr(link.column, f"true AS {found}")
         records = lookup(records, parents, link.column)
-        dangles = f"{link.column} IS NOT NULL AND {found} IS NULL"
+        dangles = f"{found} IS NULL" + (f" AND {link.column} IS NOT NULL" if link.optional else "")
         checks.append(Check(link.column, "unknown_parent", dangles))
     return records, checks
 

@@ -76,8 +76,8 @@ def _with_fate(rows: DataFrame, table: Table, doomed: Mapping[Table, DataFrame])
     def gone(parent: Table) -> str:
         return f"_gone_{parent.name}"
 
-    detaching = [link for link in table.foreign_keys if link.set_null]
-    fatal = [link.parent for link in table.foreign_keys if not link.set_null]
+    detaching = [link for link in table.foreign_keys if link.optional]
+    fatal = [link.parent for link in table.foreign_keys if not link.optional]
     if table in doomed:
         fatal.append(table)
     for parent in (*fatal, *[link.parent for link in detaching]):

@@ -11,13 +11,14 @@ LINEAGE = {"seq": "bigint", "fetched_at": "timestamp"}
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """A column that must be null or hold a key of `parent`, which has the same column name.
+    """A column that must hold a key of `parent`, which has the same column name.
 
-    Deleting the parent row deletes the child, unless `set_null` asks to detach it instead.
+    Deleting the parent row deletes the child. An `optional` key may be null, and is set to null
+    instead.
     """
 
     parent: Table
-    set_null: bool = False
+    optional: bool = False
 
     @property
     def column(self) -> str:
@@ -114,7 +115,7 @@ CREW_MEMBERS = Table(
     },
     key=("crew_member_id",),
     kept=("first_name", "last_name"),
-    foreign_keys=(ForeignKey(VESSELS, set_null=True),),
+    foreign_keys=(ForeignKey(VESSELS, optional=True),),
 )
 
 RUNNING_HOURS = Table(
