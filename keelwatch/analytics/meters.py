@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keelwatch.functions.numbers import days_between
 from keelwatch.operators.covering import fold_covering_spans
 from keelwatch.operators.lookup import lookup
-from keelwatch.operators.meters import meter_order, with_change
+from keelwatch.operators.meters import meter_order, with_change, with_deltas
 from keelwatch.operators.ordered import MAX, Ordering, with_position, with_previous, with_running
 from keelwatch.settings import Settings
 from keelwatch.sources.scratch import materialize
@@ -44,8 +44,8 @@ def anomalies(readings: DataFrame) -> DataFrame:
 
 def oversized_deltas(readings: DataFrame) -> DataFrame:
     """The stored readings whose delta is null because `change_hours` did not fit its column."""
-    unfilled = with_change(readings).where("delta_hours IS NULL AND change_hours IS NOT NULL")
-    return unfilled.drop("delta_hours")
+    changes = with_deltas(readings)
+    return changes.where("delta_hours IS NULL AND change_hours IS NOT NULL").drop("delta_hours")
 
 
 def stale_deltas(readings: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -24,3 +24,8 @@ def in_parallel(
     with ThreadPoolExecutor(max(1, len(items))) as pool:
         calls = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
     return {item: call.result() for item, call in calls.items()}
+
+
+def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run different steps at once, and return their results in order."""
+    return list(in_parallel(spark, lambda step: step(), steps).values())

@@ -33,15 +33,11 @@ def read_date(text: str) -> str:
 def read_time(text: str) -> str:
     """The moment in an ISO date or date-time; a bare date is midnight and no offset means UTC.
 
-    The zone is taken off first, because Spark's cast refuses one that follows the minutes.
+    Spark's cast refuses a zone that follows the minutes, and offsets beyond 18 hours. For those,
+    the zone is taken off and applied by arithmetic.
     """
+    in_utc = f"try_cast(trim(TRAILING 'Z' FROM {text}) AS TIMESTAMP)"
     local_time = f"try_cast(substr({text}, 1, length({text}) - 6) AS TIMESTAMP)"
-    sign = f"substr({text}, -6, 1)"
-    minutes = f"try_cast(substr({text}, -5, 2) AS INT) * 60 + try_cast(substr({text}, -2) AS INT)"
-    return f"""
-        CASE
-            WHEN {text} NOT RLIKE r'{_MOMENT}' THEN NULL
-            WHEN {sign} IN ('+', '-') AND length({text}) > 10
-                THEN timestampadd(MINUTE, IF({sign} = '+', -1, 1) * ({minutes}), {local_time})
-            ELSE try_cast(trim(TRAILING 'Z' FROM {text}) AS TIMESTAMP)
-        END"""
+    offset = f"try_cast(substr({text}, -6) AS INTERVAL HOUR TO MINUTE)"
+    moment = f"coalesce({in_utc}, {local_time} - {offset})"
+    return f"CASE WHEN {text} RLIKE r'{_MOMENT}' THEN {moment} END"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.operators.lookup import lookup
-from keelwatch.schema.tables import Table
+from keelwatch.schema.tables import ForeignKey, Table
 
 ReadTable = Callable[[Table], DataFrame]
 
@@ -42,7 +42,7 @@ def join_parents(
     """Look up the records' parents; return the joined records and their `unknown_parent` rules."""
     checks = []
     for link in table.foreign_keys:
-        found = f"_has_{link.parent.name}"
+        found = _found(link)
         parents = read(link.parent).selectExpr(link.column, f"true AS {found}")
         records = lookup(records, parents, link.column)
         dangles = f"{found} IS NULL" + (f" AND {link.column} IS NOT NULL" if link.optional else "")
@@ -62,21 +62,18 @@ def with_reasons(records: DataFrame, table: Table, read: ReadTable | None = None
     return joined.selectExpr(*records.columns, f"{reasons} AS reasons")
 
 
-def valid(checked: DataFrame) -> DataFrame:
-    """The records that `with_reasons` found nothing wrong with."""
-    return checked.where("reasons IS NULL").drop("reasons")
+def split(checked: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
+    """From `with_reasons`: the valid records in their stored types, and the rejected ones."""
+    valid = checked.where("reasons IS NULL").drop("reasons")
+    return conform(valid, table), checked.where("reasons IS NOT NULL")
 
 
-def rejected(checked: DataFrame) -> DataFrame:
-    """The records that `with_reasons` found fault with, each with all of its reasons."""
-    return checked.where("reasons IS NOT NULL")
-
-
-def drop_invalid(records: DataFrame, table: Table, read: ReadTable) -> DataFrame:
-    """The valid records, for when nobody needs to know why the others are not."""
+def accepted(records: DataFrame, table: Table, read: ReadTable) -> DataFrame:
+    """The valid records in their stored types, when nobody needs to know about the others."""
     joined, parent_checks = join_parents(records, table, read)
-    passes = [f"({check.broken}) IS NOT TRUE" for check in row_checks(records, table) + parent_checks]
-    return joined.where(" AND ".join(passes)).selectExpr(*records.columns) if passes else records
+    is_broken = _any_broken(row_checks(records, table) + parent_checks)
+    flags = [_found(link) for link in table.foreign_keys]
+    return conform(joined.where(f"({is_broken}) IS NOT TRUE").drop(*flags), table)
 
 
 def list_faults(records: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -103,6 +100,10 @@ def conform(records: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def _found(link: ForeignKey) -> str:
+    return f"_has_{link.parent.name}"
+
+
 def _any_broken(checks: Sequence[Check]) -> str:
     return " OR ".join(f"({check.broken})" for check in checks) or "false"
 

@@ -26,7 +26,7 @@ class DerivedTables:
     def accepted(self, table: Table) -> DataFrame:
         """The entity's valid records in their stored types, before repeated keys are merged."""
         records = transformed(self._landing, table, self._settings)
-        return constraints.conform(constraints.drop_invalid(records, table, self.read), table)
+        return constraints.accepted(records, table, self.read)
 
     def read(self, table: Table, *, bookkeeping: bool = False) -> DataFrame:
         """The entity's merged rows, optionally with its bookkeeping columns."""

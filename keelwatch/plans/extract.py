@@ -59,6 +59,16 @@ def extract(
     return records
 
 
+def requested(landing: Landing, table: Table, settings: Settings, mode: Mode) -> DataFrame:
+    """The extracted records, each once, without those of vessels that are never asked about."""
+    feed = FEED_OF[table]
+    records = extract(landing, table, settings, mode)
+    if "vessel_id" in feed.context:
+        records = lookup(records, requestable_vessels(landing), "vessel_id", "left_semi")
+    names = [field.name for field in feed.fields]
+    return records.select("seq", "fetched_at", *feed.context, *names).distinct()
+
+
 def in_window(feed: Feed, settings: Settings, mode: Mode) -> Column:
     """Whether a run takes a record. Both ends count, and a missing date never excludes one."""
     if mode is Mode.FULL or feed not in DATED_FEEDS:

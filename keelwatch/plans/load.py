@@ -9,7 +9,7 @@ from threading import Event
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.concurrency import in_parallel
+from keelwatch.concurrency import in_parallel, together
 from keelwatch.operators import constraints
 from keelwatch.operators.frames import cached, union_all
 from keelwatch.plans import kpi
@@ -106,19 +106,23 @@ def load_records(
 
     `raw`, the feed that the records came from, is only needed to count them.
     """
+    wants_counts = options.count_records and raw is not None
     with cached(constraints.with_reasons(records, table, store.read)) as checked:
-        rejected = quarantine(store, table.name, constraints.rejected(checked))
-        if rejected and options.strict:
-            raise RecordsRejected(f"{rejected} records were rejected")
-        changes = merge_into(
-            store,
-            table,
-            constraints.conform(constraints.valid(checked), table),
-            force=options.force,
-            recompute_deltas=options.recompute_deltas,
+        accepted, refused = constraints.split(checked, table)
+        if options.strict and not refused.isEmpty():
+            raise RecordsRejected(f"{quarantine(store, table.name, refused)} records were rejected")
+        changes, rejected, counts = together(
+            store.spark,
+            lambda: merge_into(
+                store,
+                table,
+                accepted,
+                force=options.force,
+                recompute_deltas=options.recompute_deltas,
+            ),
+            lambda: quarantine(store, table.name, refused),
+            lambda: _count_records(raw, checked, table) if wants_counts else {},
         )
-        wants_counts = options.count_records and raw is not None
-        counts = _count_records(raw, checked, table) if wants_counts else {}
     audit = EntityAudit(table.name, rejected=rejected, **counts, **asdict(changes))
     log.info("%s", audit)
     return audit

@@ -21,7 +21,7 @@ def spellings(landing: Landing) -> DataFrame:
         landing.read(feed).selectExpr(f"'{feed.name}' AS feed", "seq", "fetched_at", "payload")
         for feed in feeds.ALL
     )
-    members = F.expr(document_as("map<string,variant>"))
+    members = document_as("map<string,variant>")
     shape = F.map_entries(F.transform_values(members, lambda _, value: json_type(value)))
     seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     known = [

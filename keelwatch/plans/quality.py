@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keelwatch.operators import constraints
 from keelwatch.operators.frames import union_all
 from keelwatch.plans.extract import DATED_FEEDS, Mode, fields_of, in_window, requestable_vessels
+from keelwatch.plans.invariants import is_offending
 from keelwatch.plans.normalize import transformed
 from keelwatch.schema import feeds
 from keelwatch.schema.tables import ENTITIES, Table
@@ -66,6 +67,16 @@ def dangling_keys(landing: Landing, parents: Tables, settings: Settings) -> Data
     return union_all(dangling(table) for table in ENTITIES if table.foreign_keys).distinct()
 
 
+def broken_invariants(landing: Landing, settings: Settings) -> DataFrame:
+    """The records that a dry run counts as offending."""
+    return union_all(
+        transformed(landing, table, settings)
+        .where(is_offending(table))
+        .select(_entity(table), "seq", F.col(table.key[0]).alias("record_id"))
+        for table in ENTITIES
+    ).distinct()
+
+
 def window_membership(landing: Landing, settings: Settings) -> DataFrame:
     """For each record of the dated feeds, whether the nightly and the weekly run take it."""
     return union_all(

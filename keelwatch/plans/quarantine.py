@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from keelwatch.schema.tables import LINEAGE, Table
+from keelwatch.operators.frames import union_all
+from keelwatch.schema.tables import ENTITIES, LINEAGE, Table
 from keelwatch.sources.store import Store
 
 
@@ -30,6 +31,21 @@ def read_quarantine(store: Store, source: str) -> DataFrame:
     return store.read(_log_of(source)).distinct()
 
 
+def summary(store: Store) -> DataFrame:
+    """Per entity and reason: how many records were rejected, and in which runs first and last."""
+    reasons = union_all(
+        read_quarantine(store, table.name).select(
+            F.lit(table.name).alias("entity"), F.explode("reasons").alias("reason"), "fetched_at"
+        )
+        for table in ENTITIES
+    )
+    return reasons.groupBy("entity", "reason").agg(
+        F.count("*").alias("records"),
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
+    )
+
+
 def _log_of(source: str) -> Table:
     columns = {**LINEAGE, "reasons": "array<string>", "record": "string"}
     return Table(f"quarantine/{source}", columns, key=("seq", "record"), bookkeeping={})

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from keelwatch.operators import constraints
 from keelwatch.plans import kpi
-from keelwatch.plans.audit import EntityAudit
 from keelwatch.plans.extract import FEED_OF
 from keelwatch.plans.load import LoadOptions, load_records
 from keelwatch.plans.normalize import normalize
@@ -29,16 +28,21 @@ def stage(landed: DataFrame, store: Store) -> DataFrame:
     return parsed
 
 
-def records_in(landed: DataFrame, table: Table, store: Store, settings: Settings) -> DataFrame:
-    """The transformed records of one entity in the landed responses."""
+def refresh(landed: DataFrame, table: Table, store: Store, settings: Settings) -> DataFrame:
+    """Load one entity from landed responses, refresh the KPIs, and return the accepted records.
+
+    The records count as later than anything stored. An entity that only moves its own counts
+    refreshes just those, which spares a scan of the readings.
+    """
     feed = FEED_OF[table]
     parsed = stage(landed.where(F.col("feed") == feed.short_name), store)
-    return normalize(read_fields(responses.unpack(parsed), feed.fields), table, settings)
-
-
-def load_unpacked(records: DataFrame, table: Table, store: Store) -> EntityAudit:
-    """Load records from `records_in`. They count as later than anything that is stored."""
-    return load_records(records, table, store, LoadOptions(force=True))
+    records = normalize(read_fields(responses.unpack(parsed), feed.fields), table, settings)
+    load_records(records, table, store, LoadOptions(force=True))
+    if table in kpi.COUNTED_ROWS:
+        kpi.republish(store, settings, kpi.COUNTED_ROWS[table])
+    else:
+        kpi.publish(store, settings)
+    return constraints.accepted(records, table, store.read)
 
 
 def refresh_certificates(landed: DataFrame, store: Store, settings: Settings) -> DataFrame:
@@ -48,11 +52,7 @@ def refresh_certificates(landed: DataFrame, store: Store, settings: Settings) ->
     `refreshed` if an accepted record matched it, or `untouched`.
     """
     before = store.read(CERTIFICATES).selectExpr("cert_id", "status AS previous_status")
-    records = records_in(landed, CERTIFICATES, store, settings)
-    load_unpacked(records, CERTIFICATES, store)
-    kpi.republish(store, settings, list(kpi.COUNTED_ROWS[CERTIFICATES]))
-
-    accepted = constraints.drop_invalid(records, CERTIFICATES, store.read)
+    accepted = refresh(landed, CERTIFICATES, store, settings)
     matched = accepted.selectExpr("cert_id", "true AS matched").distinct()
     outcome = (
         F.when(F.col("previous_status").isNull(), "inserted")

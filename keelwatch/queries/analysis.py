@@ -29,6 +29,11 @@ def meter_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return meters.anomalies(Run(spark, folder).tables.read(RUNNING_HOURS))
 
 
+def oversized_meter_deltas(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings whose delta is too large to store, and so is missing from the recent hours."""
+    return meters.oversized_deltas(Run(spark, folder).tables.read(RUNNING_HOURS))
+
+
 def repair_meter_series(spark: SparkSession, folder: str) -> DataFrame:
     """Each component's true cumulative hours, telling slips and wrong clocks from real resets."""
     return meter_repair.repair(Run(spark, folder).tables.read(RUNNING_HOURS, bookkeeping=True))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.analytics import feed_health
-from keelwatch.plans import profiles, quality, refresh
+from keelwatch.plans import profiles, quality, quarantine, refresh
 from keelwatch.queries.run import Run
 from keelwatch.schema import tables
 from keelwatch.sources import responses
@@ -48,6 +48,17 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return quality.dangling_keys(run.landing, run.tables, run.settings)
 
 
+def check_invariants(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that break a business invariant, such as a voyage that ends before it starts."""
+    run = Run(spark, folder)
+    return quality.broken_invariants(run.landing, run.settings)
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """What a full load puts in quarantine, per entity and reason."""
+    return quarantine.summary(Run(spark, folder).load(*tables.ENTITIES))
+
+
 def field_spelling_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The field names and JSON types that each feed sends, and which of them no job reads."""
     return profiles.spellings(Run(spark, folder).landing)

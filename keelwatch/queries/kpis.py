@@ -18,6 +18,46 @@ def kpi_vessel_daily(spark: SparkSession, folder: str) -> DataFrame:
     return kpi.published(run.store)
 
 
+def kpi_engine_hours_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vessel, the sum of each component's newest meter value."""
+    return Run(spark, folder).kpis(["engine_hours_total"])
+
+
+def kpi_engine_hours_7d(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vessel, the hours its machinery ran in the last seven days."""
+    return Run(spark, folder).kpis(["engine_hours_last_7d"])
+
+
+def kpi_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vessel, its open and its overdue maintenance jobs."""
+    return Run(spark, folder).kpis(kpi.COUNTED_ROWS[tables.MAINTENANCE_JOBS])
+
+
+def kpi_certificates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vessel, its valid, expiring, critical and expired certificates."""
+    return Run(spark, folder).kpis(kpi.COUNTED_ROWS[tables.CERTIFICATES])
+
+
+def kpi_rest_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vessel, the last thirty days' rest violations of its present crew."""
+    return Run(spark, folder).kpis(["rest_violations_30d"])
+
+
+def kpi_crew_onboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vessel, the crew assigned to it, whatever their contract dates."""
+    return Run(spark, folder).kpis(["crew_onboard"])
+
+
+def kpi_parts_below_min(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vessel, its stock lines that are below their minimum."""
+    return Run(spark, folder).kpis(["parts_below_min"])
+
+
+def kpi_qhse(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vessel, its open and its overdue safety and quality reports."""
+    return Run(spark, folder).kpis(kpi.COUNTED_ROWS[tables.QHSE_REPORTS])
+
+
 def kpi_vessel_direct(spark: SparkSession, folder: str) -> DataFrame:
     """The thirteen KPIs per vessel by the direct path's definitions, from unmerged records."""
     run = Run(spark, folder)

@@ -35,12 +35,11 @@ def full_load(spark: SparkSession, folder: str) -> DataFrame:
 def nightly_delta_load(spark: SparkSession, folder: str) -> DataFrame:
     """Merge tonight's records of the last week into the earlier state, and count what changed."""
     run = Run(spark, folder)
-    tonight = run.settings.midnight()
-    before = row_counts(run.load(*tables.ENTITIES, before=tonight), "stored_before")
-    delta = LoadOptions(Mode.DELTA)
-    audit = run_load(run.landing.fetched_since(tonight), run.store, run.settings, delta)
+    store = run.load(*tables.ENTITIES, before=run.settings.midnight())
+    before = row_counts(store, "stored_before")
+    audit = run_load(run.tonight, store, run.settings, LoadOptions(Mode.DELTA))
     changes = audit.to_frame(spark).select("entity", "rejected", "submitted", "inserted", "updated")
-    return before.join(changes, "entity").join(row_counts(run.store, "stored_after"), "entity")
+    return before.join(changes, "entity").join(row_counts(store, "stored_after"), "entity")
 
 
 def weekly_catchup_load(spark: SparkSession, folder: str, first_load: date = FIRST_LOAD) -> DataFrame:
@@ -72,7 +71,7 @@ def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
     run = Run(spark, folder)
     store = run.load(*tables.ENTITIES)
     before = row_counts(store, "rows_before")
-    retired = purge.retired(store, run.landing.fetched_since(run.settings.midnight()))
+    retired = purge.retired(store, run.tonight)
     purged = counts_frame(spark, purge.delete(store, retired), purge.Purged)
     return before.join(purged, "entity").join(row_counts(store, "rows_after"), "entity")
 

@@ -31,6 +31,11 @@ class Run:
         self.landing = Landing.open(spark, folder)
         self.tables = DerivedTables(self.landing, self.settings)
 
+    @property
+    def tonight(self) -> Landing:
+        """The records that were fetched on the run date or later."""
+        return self.landing.fetched_since(self.settings.midnight())
+
     @cached_property
     def store(self) -> Store:
         """A store in scratch space that starts out empty."""

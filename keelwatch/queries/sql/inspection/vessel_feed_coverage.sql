@@ -1,5 +1,5 @@
 SELECT vessel_id, bool_or(feed = 'stored') AS "stored",
-       vessel_id IN (FROM requestable_vessels) AS requestable,
+       vessel_id IN (SELECT vessel_id FROM requestable_vessels) AS requestable,
        count(*) FILTER (feed = 'raw_components') AS components,
        count(*) FILTER (feed = 'raw_running_hours') AS running_hours,
        count(*) FILTER (feed = 'raw_jobs') AS jobs,

@@ -1,12 +1,8 @@
-"""Turn JSON payloads into typed columns, parsing each record once and inside the JVM.
-
-Payloads are parsed as VARIANT. A struct schema cannot hold spellings that differ only by case, and
-a map of strings alone cannot tell the number `0`, which is no id, from the id `"0"`.
-"""
+"""Turn JSON payloads into typed columns, parsing each record once and inside the JVM."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +11,7 @@ from keelwatch.functions import values
 from keelwatch.operators.frames import select_once
 from keelwatch.schema.feeds import Field, Kind
 
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 # How zero, false and the empty containers look as text. Sent as strings, they are ordinary values.
 _EMPTY_VALUES = "('0', '0.0', '-0.0', 'false', '[]', '{}')"
 _READERS = {
@@ -24,28 +21,6 @@ _READERS = {
 }
 
 
-def with_document(rows: DataFrame, text: str) -> DataFrame:
-    """Parse the JSON in the column `text` into `_document`, to be read with `document_as`.
-
-    Spark stops after the first JSON value and overlooks whatever trails it. The text is therefore
-    parsed as the first element of an array whose second element must turn out to be an end mark.
-    """
-    return rows.selectExpr("*", f"""try_parse_json(concat('[', {text}, ',"end"]')) AS _document""")
-
-
-def document_as(sql_type: str) -> str:
-    """SQL for the document's value as `sql_type`; null if it is invalid or of another shape."""
-    is_whole = "try_variant_get(_document, '$[1]', 'string') = 'end'"
-    return f"CASE WHEN {is_whole} THEN try_variant_get(_document, '$[0]', '{sql_type}') END"
-
-
-def json_type(value: Column) -> Column:
-    """`string`, `number`, `boolean`, `null`, `array` or `object`, for a VARIANT value."""
-    names = {"STRI": "string", "BOOL": "boolean", "VOID": "null", "ARRA": "array", "OBJE": "object"}
-    by_schema = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
-    return F.coalesce(by_schema[F.substring(F.schema_of_variant(value), 1, 4)], F.lit("number"))
-
-
 def sent(field_name: str) -> str:
     """The column that tells whether a record gave the field a value at all, readable or not."""
     return f"{field_name}_sent"
@@ -60,40 +35,84 @@ def read_fields(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """
     replaced = {"payload", *[field.name for field in fields]}
     envelope = [name for name in raw.columns if name not in replaced]
-    texts = (
-        with_document(raw, "payload")
-        .selectExpr(*envelope, "_document", f"{document_as('map<string,string>')} AS _members")
-        .selectExpr("*", *[f"{_first_spelling(field)} AS {field.name}" for field in fields])
+    # Spellings may differ only by case, which column names may not, so their columns are numbered.
+    spellings = dict.fromkeys(spelling for field in fields for spelling in field.spellings)
+    column_of = {spelling: f"_spelling_{number}" for number, spelling in enumerate(spellings)}
+    texts = _with_spellings(raw, column_of).selectExpr(
+        *envelope,
+        "payload",
+        "malformed",
+        *column_of.values(),
+        *[f"coalesce({', '.join(map(column_of.get, f.spellings))}) AS {f.name}" for f in fields],
     )
     return select_once(
         texts,
         *envelope,
-        "_members IS NULL AS malformed",
-        *[f"{_typed(field)} AS {field.name}" for field in fields],
+        "malformed",
+        *[f"{_typed(field, column_of)} AS {field.name}" for field in fields],
         *[f"{field.name} IS NOT NULL AS {sent(field.name)}" for field in fields],
     )
 
 
-def _first_spelling(field: Field) -> str:
-    candidates = ", ".join(f"_members['{spelling}']" for spelling in field.spellings)
-    return f"coalesce({candidates})"
+def with_document(rows: DataFrame, text: str) -> DataFrame:
+    """Parse JSON of any shape from the column `text`, to be read with `document_as`.
 
+    Spark stops after the first JSON value and overlooks whatever trails it. The text is therefore
+    parsed inside a wrapper, whose end mark is only reached if the text is one whole value.
+    """
+    return rows.selectExpr("*", f"""try_parse_json(concat('[', {text}, ',"end"]')) AS _document""")
+
+
+def document_as(sql_type: str) -> Column:
+    """The parsed document as `sql_type`; null if it is invalid JSON or of another shape."""
+    is_whole = F.try_variant_get("_document", "$[1]", "string") == "end"
+    return F.when(is_whole, F.try_variant_get("_document", "$[0]", sql_type))
+
+
+def json_type(value: Column) -> Column:
+    """`string`, `number`, `boolean`, `null`, `array` or `object`, for a VARIANT value."""
+    names = {"STRI": "string", "BOOL": "boolean", "VOID": "null", "ARRA": "array", "OBJE": "object"}
+    by_schema = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    return F.coalesce(by_schema[F.substring(F.schema_of_variant(value), 1, 4)], F.lit("number"))
 
-def _typed(field: Field) -> str:
+
+def _with_spellings(raw: DataFrame, column_of: Mapping[str, str]) -> DataFrame:
+    """Add `malformed` and each spelling's value as text.
+
+    Reading known names into a struct is about three times as fast as going through VARIANT. The
+    wrapper catches trailing text, as in `with_document`.
+    """
+    members = ", ".join(f"`{spelling}`: STRING" for spelling in column_of)
+    schema = f"values ARRAY<STRUCT<{members}>>, whole BOOLEAN, _corrupt_record STRING"
+    wrapped = """concat('{"values":[', payload, '],"whole":true}')"""
+    is_object = (
+        "_json.whole AND _json._corrupt_record IS NULL "
+        "AND size(_json.values) = 1 AND get(_json.values, 0) IS NOT NULL"
+    )
+    return raw.selectExpr("*", f"from_json({wrapped}, '{schema}', {_STRICT_JSON}) AS _json").selectExpr(
+        "*",
+        f"({is_object}) IS NOT TRUE AS malformed",
+        f"inline_outer(IF({is_object}, _json.values, NULL)) AS ({', '.join(column_of.values())})",
+    )
+
+
+def _typed(field: Field, column_of: Mapping[str, str]) -> str:
     if field.kind is Kind.TEXT:
         return field.name
     if field.kind is Kind.ID:
-        return f"CASE WHEN {_is_filled(field)} THEN {field.name} END"
+        return f"IF({_is_filled(field, column_of)}, {field.name}, NULL)"
     if field.kind is Kind.FLAG:
-        return f"coalesce({_is_filled(field)}, false)"
+        return f"{_is_filled(field, column_of)} IS TRUE"
     return _READERS[field.kind](field.name)
 
 
-def _is_filled(field: Field) -> str:
-    """Whether a value is anything but empty text, zero, false or an empty container."""
-    choices = " ".join(
-        f"WHEN _members['{spelling}'] IS NOT NULL THEN '$[0].{spelling}'"
-        for spelling in field.spellings
-    )
-    was_string = f"schema_of_variant(variant_get(_document, CASE {choices} END)) = 'STRING'"
+def _is_filled(field: Field, column_of: Mapping[str, str]) -> str:
+    """Whether a value is anything but empty text, zero, false or an empty container.
+
+    As text, the number `0`, which is no id, looks like the id `"0"`. The few records that leave
+    such a doubt are parsed again as VARIANT, which knows the JSON type.
+    """
+    paths = " ".join(f"WHEN {column_of[s]} IS NOT NULL THEN '$.{s}'" for s in field.spellings)
+    value = f"variant_get(try_parse_json(payload), CASE {paths} END)"
+    was_string = f"schema_of_variant({value}) = 'STRING'"
     return f"IF({field.name} IN {_EMPTY_VALUES}, {was_string}, {field.name} <> '')"

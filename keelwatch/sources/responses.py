@@ -17,10 +17,10 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     An array gives its elements and a non-empty object gives itself. Any other body gives none.
     Only a body that is not valid JSON is kept, so that it can be quarantined.
     """
-    value = F.expr(document_as("variant"))
-    members = F.expr(document_as("map<string,variant>"))
+    value = document_as("variant")
+    members = document_as("map<string,variant>")
     lone_object = F.when(F.size(members) > 0, F.array(value))
-    elements = F.coalesce(F.expr(document_as("array<variant>")), lone_object)
+    elements = F.coalesce(document_as("array<variant>"), lone_object)
     return (
         with_document(responses.distinct(), "body")
         .withColumns(

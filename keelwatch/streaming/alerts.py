@@ -46,7 +46,7 @@ def certificate_alerts(store: Store, settings: Settings) -> StreamJob:
 
     def handle(delivery: Landing) -> None:
         records = transformed(delivery, CERTIFICATES, settings)
-        accepted = constraints.drop_invalid(records, CERTIFICATES, store.read)
+        accepted = constraints.accepted(records, CERTIFICATES, store.read)
         columns = [name for name in ALERT_LOG.columns if name != "previous_status"]
         with cached(accepted.select(columns).distinct()) as statuses:
             alerts = new_alerts(statuses, store.read(LAST_STATUS, bookkeeping=True))

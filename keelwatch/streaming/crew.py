@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from keelwatch.concurrency import in_parallel
+from keelwatch.concurrency import together
 from keelwatch.operators import constraints
 from keelwatch.operators.frames import cached, union_all
 from keelwatch.operators.lookup import lookup
@@ -45,13 +45,13 @@ def crew_load(store: Store, settings: Settings) -> StreamJob:
             cached(constraints.with_reasons(records, CREW_MEMBERS, store.read)) as checked,
             cached(fields_of(delivery, feeds.CONTRACTS)) as answers,
         ):
-            accepted = constraints.conform(constraints.valid(checked), CREW_MEMBERS)
-            steps = [
-                lambda: quarantine(store, CREW_MEMBERS.name, constraints.rejected(checked)),
+            accepted, refused = constraints.split(checked, CREW_MEMBERS)
+            together(
+                store.spark,
+                lambda: quarantine(store, CREW_MEMBERS.name, refused),
                 lambda: writes.merge_into(store, LISTED_CREW, accepted),
                 lambda: writes.append(store, CONTRACT_ANSWERS, answers),
-            ]
-            in_parallel(store.spark, lambda step: step(), steps)
+            )
 
             mentioned = union_all(rows.select("crew_member_id") for rows in (accepted, answers))
             members = store.read(LISTED_CREW, bookkeeping=True).join(
