@@ -8,6 +8,7 @@ each reset are carried forward.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -68,25 +69,7 @@ def _repair_clocks(series: DataFrame) -> DataFrame:
     marked = lookup(series, _active_since(series.where(~is_future)), "component_id")
     marked = marked.withColumns({"is_future": is_future, "doubtful": is_future | is_remote})
     affected = marked.where("doubtful").select("component_id").distinct()
-    placed = materialize(lookup(marked, affected, "component_id", "left_semi"), "doubtful-clocks")
-
-    trusted = F.when(~F.col("doubtful"), F.struct("hours", F.col("recorded_at").alias("moment")))
-    for name, fold, direction in (("below", MAX, F.asc), ("above", MIN, F.desc)):
-        by_value = Ordering(["component_id"], [direction("hours"), "doubtful", "recorded_at"])
-        placed = with_running(placed, by_value, {name: (fold, trusted)})
-
-    below, above, hours = F.col("below"), F.col("above"), F.col("hours")
-    share = F.coalesce(F.try_divide(hours - below.hours, above.hours - below.hours), F.lit(0.5))
-    inside = _hours_after(below.moment, share * hours_between(below.moment, above.moment))
-    # Beyond either end of the series, the meter took at least as long as the hours it gained.
-    nearest = F.coalesce(below, above)
-    beyond = F.least(_hours_after(nearest.moment, F.greatest(hours - nearest.hours, F.lit(-24.0 * LONG_SILENCE_DAYS))), "fetched_at")
-    fits = (below.hours == above.hours) | _is_plausible(below, above)
-    moves = (
-        placed.where("doubtful")
-        .select(*_KEY, F.when(fits, inside).when(F.col("is_future"), beyond).alias("moved_to"))
-        .dropna()
-    )
+    moves = _likely_times(lookup(marked, affected, "component_id", "left_semi"))
     return series.join(moves, _KEY, "left").withColumns(
         {
             "moment": F.coalesce("moved_to", "recorded_at"),
@@ -95,6 +78,28 @@ def _repair_clocks(series: DataFrame) -> DataFrame:
     )
 
 
+def _likely_times(series: DataFrame) -> DataFrame:
+    """For doubtful readings, `moved_to`: when the trusted ones show the meter at that value.
+
+    A remote reading that is no higher than all later ones may well be genuine, and is not moved.
+    """
+    trusted = F.when(~F.col("doubtful"), F.struct("hours", F.col("recorded_at").alias("moment")))
+    upwards = Ordering(["component_id"], ["hours", F.desc("doubtful"), "recorded_at"])
+    downwards = Ordering(["component_id"], [F.desc("hours"), "doubtful", "recorded_at"])
+    series = with_running(series, upwards, {"below": (MAX, trusted)})
+    series = with_running(series, downwards, {"above": (MIN, trusted)}, keep=F.col("doubtful"))
+
+    below, above, hours = F.col("below"), F.col("above"), F.col("hours")
+    share = (hours - below.hours) / (above.hours - below.hours)
+    between = _hours_after(below.moment, share * hours_between(below.moment, above.moment))
+    # Past the end of the series, the meter took at least as long as the hours that it gained.
+    gained = F.least(hours - below.hours, hours_between(below.moment, F.col("fetched_at")))
+    just_before_all = above.moment - timedelta(seconds=1)
+    at_an_end = F.coalesce(_hours_after(below.moment, gained), just_before_all, "fetched_at")
+    moved_to = F.when(_is_plausible(below, above), between).when(F.col("is_future"), at_an_end)
+    return series.select(*_KEY, moved_to.alias("moved_to"))
+
+
 def _active_since(series: DataFrame) -> DataFrame:
     """For components that once fell silent for long, the day on which they last resumed."""
     days = series.select("component_id", F.to_date("recorded_at").alias("day")).distinct()
@@ -188,7 +193,7 @@ def _is_fresh_meter() -> Column:
     return _is_plausible(zero, F.struct(*_POINT))
 
 
-def _unslipped(fits) -> Column:
+def _unslipped(fits: Callable[[Column], Column]) -> Column:
     """The value with its decimal point moved so that it `fits`, or null if no move does."""
     candidates = [F.round(F.col("hours") * factor, 2) for factor in SLIP_FACTORS]
     return F.coalesce(*[F.when(fits(value), value) for value in candidates])

@@ -7,11 +7,11 @@ partial results before the shuffle, so a key that is sent a billion times costs
 from __future__ import annotations
 
 from collections.abc import Sequence
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.operators.frames import all_of
 from keelwatch.schema.tables import Table
 
 # Records that were unpacked from a response share its seq and are told apart by these columns.
@@ -21,6 +21,19 @@ RESPONSE_COLUMNS = ("page_no", "position")
 VOLATILE_COLUMNS = ("synced_at", "days_until_expiry")
 
 
+class Precedence(Enum):
+    """When a batch's row overwrites the stored one, as a SQL condition on the two.
+
+    `NEWER` suits scheduled runs: a run wins unless it only replays what is older in every way.
+    `HIGHER_SEQ` suits streams, whose deliveries follow seq. `ALWAYS` suits records whose seq cannot
+    be compared with the stored one.
+    """
+
+    NEWER = "new.seq > old.seq OR new.fetched_at > old.fetched_at"
+    HIGHER_SEQ = "new.seq > old.seq"
+    ALWAYS = "new.seq IS NOT NULL"
+
+
 def latest(records: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per key, with `columns` from its last record, nulls included."""
     return records.groupBy(*key).agg(*[F.max_by(name, "seq").alias(name) for name in columns])
@@ -52,42 +65,31 @@ def unseen(stored: DataFrame, batch: DataFrame, table: Table) -> DataFrame:
     return batch.join(stored, list(table.key), "left_anti").select(batch.columns)
 
 
-def upsert(stored: DataFrame, batch: DataFrame, table: Table, *, force: bool = False) -> DataFrame:
+def upsert(
+    stored: DataFrame, batch: DataFrame, table: Table, precedence: Precedence = Precedence.NEWER
+) -> DataFrame:
     """The table after a collapsed batch, with what happened to each row in `outcome`.
 
     A new key is `inserted`. A stored key takes the batch's values, nulls included, in all but the
     kept columns; it is `updated` if that changes it and `confirmed` if not. Rows that the batch
-    does not mention are `untouched`, and so are those for which it only replays old news: a record
-    that neither arrived nor was fetched after the stored one. `force` applies those as well.
+    does not mention, or has no precedence over, are `untouched`.
     """
+    is_new = "old.seq IS NULL"
+    applies = f"({is_new} OR {precedence.value})"
+    ignored = (*table.key, *table.kept, *VOLATILE_COLUMNS)
+    is_same = " AND ".join(f"old.{name} <=> new.{name}" for name in table.columns if name not in ignored)
+    outcome = f"""
+        CASE WHEN {is_new} THEN 'inserted'
+             WHEN {applies} THEN IF({is_same}, 'confirmed', 'updated')
+             ELSE 'untouched' END"""
+
+    def merged(name: str) -> str:
+        if name in table.key:
+            return name
+        return f"IF({is_new if name in table.kept else applies}, new.{name}, old.{name}) AS {name}"
 
-    def old(name: str) -> Column:
-        return F.col(f"old.{name}")
-
-    def new(name: str) -> Column:
-        return F.col(f"new.{name}")
-
-    is_new = old("seq").isNull()
-    is_later = (new("seq") > old("seq")) | (new("fetched_at") > old("fetched_at"))
-    applies = new("seq").isNotNull() if force else is_new | is_later
-    values = [name for name in table.stored_columns if name not in table.key]
-    ignored = (*table.kept, *table.bookkeeping, *VOLATILE_COLUMNS)
-    is_same = all_of(old(name).eqNullSafe(new(name)) for name in values if name not in ignored)
-    outcome = (
-        F.when(is_new, "inserted")
-        .when(applies & is_same, "confirmed")
-        .when(applies, "updated")
-        .otherwise("untouched")
-    )
-    merged = {
-        name: F.when(is_new if name in table.kept else applies, new(name)).otherwise(old(name))
-        for name in values
-    }
     return (
         stored.alias("old")
         .join(batch.alias("new"), list(table.key), "full")
-        .select(
-            *[merged.get(name, F.col(name)).alias(name) for name in table.stored_columns],
-            outcome.alias("outcome"),
-        )
+        .selectExpr(*map(merged, table.stored_columns), f"{outcome} AS outcome")
     )

@@ -53,6 +53,8 @@ FORMATS = {
     "json": _MICROSECONDS,
     "parquet": {},
 }
+# CSV quotes empty text and leaves a null bare. Spark reads both as null unless given another marker.
+_KEEP_EMPTY_TEXT = {"nullValue": "\0"}
 
 
 def sections(
@@ -90,7 +92,7 @@ def write_export(
         if rows.isEmpty():
             return None
         rows.write.save(path, file_format, **options)
-        return spark.read.load(path, file_format, rows.schema, **options)
+        return spark.read.load(path, file_format, rows.schema, **options, **_KEEP_EMPTY_TEXT)
 
     written = in_parallel(spark, write, datasets)
     commit(version)

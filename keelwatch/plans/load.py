@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from keelwatch.concurrency import in_parallel, together
 from keelwatch.operators import constraints
 from keelwatch.operators.frames import cached, union_all
+from keelwatch.operators.merge import Precedence
 from keelwatch.plans import kpi
 from keelwatch.plans.audit import EntityAudit, LoadAudit, LoadFailed
 from keelwatch.plans.extract import FEED_OF, Mode
@@ -36,7 +37,7 @@ class LoadOptions:
         entities: The names of the entities to load. An unknown name raises `ValueError`.
         dry_run: Extract, transform and count, but write and publish nothing.
         strict: Fail an entity, leaving its table as it was, if any of its records is rejected.
-        force: Let the records overwrite stored rows even if they are older than those.
+        precedence: When a record overwrites the stored row with its key.
         recompute_deltas: Also correct the stored meter deltas that late readings make stale.
         count_records: Count raw, transformed and offending records, which costs a shuffle.
         publish: Publish the KPI snapshot afterwards.
@@ -46,7 +47,7 @@ class LoadOptions:
     entities: tuple[str, ...] = tuple(table.name for table in ENTITIES)
     dry_run: bool = False
     strict: bool = False
-    force: bool = False
+    precedence: Precedence = Precedence.NEWER
     recompute_deltas: bool = False
     count_records: bool = True
     publish: bool = True
@@ -114,11 +115,7 @@ def load_records(
         changes, rejected, counts = together(
             store.spark,
             lambda: merge_into(
-                store,
-                table,
-                accepted,
-                force=options.force,
-                recompute_deltas=options.recompute_deltas,
+                store, table, accepted, options.precedence, recompute_deltas=options.recompute_deltas
             ),
             lambda: quarantine(store, table.name, refused),
             lambda: _count_records(raw, checked, table) if wants_counts else {},

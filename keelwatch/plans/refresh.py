@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.operators import constraints
+from keelwatch.operators.merge import Precedence
 from keelwatch.plans import kpi
 from keelwatch.plans.extract import FEED_OF
 from keelwatch.plans.load import LoadOptions, load_records
@@ -37,7 +38,7 @@ def refresh(landed: DataFrame, table: Table, store: Store, settings: Settings) -
     feed = FEED_OF[table]
     parsed = stage(landed.where(F.col("feed") == feed.short_name), store)
     records = normalize(read_fields(responses.unpack(parsed), feed.fields), table, settings)
-    load_records(records, table, store, LoadOptions(force=True))
+    load_records(records, table, store, LoadOptions(precedence=Precedence.ALWAYS))
     if table in kpi.COUNTED_ROWS:
         kpi.republish(store, settings, kpi.COUNTED_ROWS[table])
     else:

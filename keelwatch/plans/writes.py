@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from keelwatch.operators import merge, meters
 from keelwatch.operators.frames import cached
+from keelwatch.operators.merge import Precedence
 from keelwatch.schema.tables import RUNNING_HOURS, Table
 from keelwatch.sources.store import Store, periods_in
 
@@ -29,14 +30,14 @@ def merge_into(
     store: Store,
     table: Table,
     accepted: DataFrame,
+    precedence: Precedence = Precedence.NEWER,
     *,
-    force: bool = False,
     recompute_deltas: bool = False,
 ) -> Changes:
     """Upsert or append conformed records, as the table requires.
 
-    The series read `accepted` twice, so it should be cached. `force` is explained at
-    `merge.upsert`, and `recompute_deltas` at `meters.delta_changes`.
+    The series read `accepted` twice, so it should be cached. `recompute_deltas` is explained at
+    `meters.delta_changes`.
     """
     batch = merge.collapse(accepted, table)
     if not store.exists(table):
@@ -44,7 +45,7 @@ def merge_into(
             return _write_readings(store, meters.with_deltas(batch), F.lit(True), replaces=[])
         return append(store, table, batch)
     if not table.append_only:
-        return upsert(store, table, batch, force=force)
+        return upsert(store, table, batch, precedence)
 
     # Only the periods that the batch falls in can hold its keys.
     fresh = merge.unseen(store.read(table, periods=periods_in(accepted, table)), batch, table)
@@ -58,9 +59,9 @@ def append(store: Store, table: Table, rows: DataFrame) -> Changes:
     return _write(store, table, rows, {"inserted": F.lit(True)}, replaces=[])
 
 
-def upsert(store: Store, table: Table, batch: DataFrame, *, force: bool = False) -> Changes:
+def upsert(store: Store, table: Table, batch: DataFrame, precedence: Precedence) -> Changes:
     """Replace a table by the result of upserting a collapsed batch into it."""
-    rows = merge.upsert(store.read(table, bookkeeping=True), batch, table, force=force)
+    rows = merge.upsert(store.read(table, bookkeeping=True), batch, table, precedence)
     counted = {outcome: F.col("outcome") == outcome for outcome in ("inserted", "updated")}
     return _write(store, table, rows, counted, replaces=None)
 

@@ -54,7 +54,7 @@ def certificate_alerts(store: Store, settings: Settings) -> StreamJob:
             # again, and are then recognised in the log.
             logged = store.read(ALERT_LOG, periods=periods_in(statuses, ALERT_LOG))
             writes.append(store, ALERT_LOG, merge.unseen(logged, alerts, ALERT_LOG))
-            writes.merge_into(store, LAST_STATUS, statuses)
+            writes.merge_into(store, LAST_STATUS, statuses, merge.Precedence.HIGHER_SEQ)
 
     return StreamJob([feeds.CERTIFICATES], handle)
 

@@ -12,6 +12,7 @@ from keelwatch.concurrency import together
 from keelwatch.operators import constraints
 from keelwatch.operators.frames import cached, union_all
 from keelwatch.operators.lookup import lookup
+from keelwatch.operators.merge import Precedence
 from keelwatch.plans import writes
 from keelwatch.plans.extract import CONTRACT_DATES, CONTRACT_KEY, fields_of, with_contracts
 from keelwatch.plans.normalize import normalize
@@ -49,7 +50,7 @@ def crew_load(store: Store, settings: Settings) -> StreamJob:
             together(
                 store.spark,
                 lambda: quarantine(store, CREW_MEMBERS.name, refused),
-                lambda: writes.merge_into(store, LISTED_CREW, accepted),
+                lambda: writes.merge_into(store, LISTED_CREW, accepted, Precedence.HIGHER_SEQ),
                 lambda: writes.append(store, CONTRACT_ANSWERS, answers),
             )
 
@@ -59,6 +60,6 @@ def crew_load(store: Store, settings: Settings) -> StreamJob:
             )
             all_answers = store.read(CONTRACT_ANSWERS, bookkeeping=True)
             theirs = lookup(all_answers, members.select(*CONTRACT_KEY), CONTRACT_KEY, "left_semi")
-            writes.upsert(store, CREW_MEMBERS, with_contracts(members, theirs), force=True)
+            writes.upsert(store, CREW_MEMBERS, with_contracts(members, theirs), Precedence.ALWAYS)
 
     return StreamJob([feeds.CREW, feeds.CONTRACTS], handle)
