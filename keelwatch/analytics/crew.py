@@ -53,12 +53,11 @@ def certificate_gaps(certificates: DataFrame, members: DataFrame, settings: Sett
 def rotation_pools(records: DataFrame, vessels: DataFrame) -> DataFrame:
     """Each vessel's pool: the vessels that it exchanges crew with, directly or through others.
 
-    `records` are all transformed crew records, old ones included.
+    `records` are all accepted crew records, old ones included.
     """
-    fleet = materialize(vessels.select("vessel_id"), "fleet")
-    postings = lookup(records.select("vessel_id", "crew_member_id"), fleet, "vessel_id", "left_semi")
-    postings = materialize(postings.distinct(), "postings")
-    pools = fleet.join(
+    postings = records.select("vessel_id", "crew_member_id").dropna().distinct()
+    postings = materialize(postings, "postings")
+    pools = vessels.join(
         roots_by_shared(postings, "vessel_id", "crew_member_id"), "vessel_id", "left"
     ).selectExpr("vessel_id", "coalesce(root, vessel_id) AS pool_id")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keelwatch.functions.numbers import days_between
 from keelwatch.operators.covering import fold_covering_spans
 from keelwatch.operators.lookup import lookup
-from keelwatch.operators.meters import meter_order, with_change, with_deltas
+from keelwatch.operators.meters import meter_order, with_deltas
 from keelwatch.operators.ordered import MAX, Ordering, with_position, with_previous, with_running
 from keelwatch.settings import Settings
 from keelwatch.sources.scratch import materialize
@@ -107,8 +107,8 @@ def forecast(readings: DataFrame, settings: Settings, days_ahead: int = 30) -> D
     The fit is a least-squares line through the readings since the meter last went back.
     """
     past = readings.where(F.col("recorded_at") <= settings.now)
-    changes = with_change(past.select("component_id", "recorded_at", "hours_value"))
-    changes = materialize(changes, "meter-changes")
+    changes = with_deltas(past.select("component_id", "recorded_at", "hours_value"))
+    changes = materialize(changes.drop("delta_hours"), "meter-changes")
     resets = (
         changes.where("change_hours < 0")
         .groupBy("component_id")

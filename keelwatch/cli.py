@@ -86,6 +86,16 @@ def _purge(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     counts_frame(spark, purge.delete(store, retired), purge.Purged).show(truncate=False)
 
 
+def _compact(spark: SparkSession, settings: Settings, args: Namespace) -> None:
+    """Merge the series' appended files, and list the folders that are no longer needed."""
+    store = Store(spark, args.store)
+    for table in tables.ENTITIES:
+        if table.append_only and store.exists(table):
+            store.compact(table)
+        for path in store.superseded(table):
+            print(path)
+
+
 def _reports(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Write the dashboard's nine result sets from the store."""
     store = Store(spark, args.store)
@@ -171,6 +181,7 @@ def _parser() -> ArgumentParser:
     command("publish", _publish, store)
     command("backfill", _backfill, landing, store).add_argument("--days", type=int, default=7)
     command("purge", _purge, landing, store)
+    command("compact", _compact, store)
     command("reports", _reports, store, output)
     command("direct-reports", _direct_reports, landing, output)
     sections = command("export", _export, store, output)

@@ -1,10 +1,13 @@
-"""Enforce a table's declared constraints on records, naming what is wrong with each."""
+"""Enforce a table's declared constraints on records, naming what is wrong with each.
+
+A reason reads `column:rule`. The rules are `not_null`, `out_of_range` for a number that does not
+fit its stored type, `not_listed` for a value outside an enumeration, and `unknown_parent`.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,82 +15,70 @@ from pyspark.sql import functions as F
 from keelwatch.operators.lookup import lookup
 from keelwatch.schema.tables import ForeignKey, Table
 
+UNKNOWN_PARENT = "unknown_parent"
+
 ReadTable = Callable[[Table], DataFrame]
 
 
-@dataclass(frozen=True)
-class Check:
-    """A rule on one column, and the SQL condition under which a record breaks it."""
+class RecordsRejected(ValueError):
+    """A strict check met records that break a constraint."""
+
+
+def with_reasons(records: DataFrame, table: Table, read: ReadTable | None = None) -> DataFrame:
+    """Add `is_valid` and, for the records that are not, the `reasons` why.
+
+    Foreign keys are checked only when `read` is there to supply the parent tables.
+    """
+    rules = row_rules(records, table)
+    links = table.foreign_keys if read else ()
+    for link in links:
+        parents = read(link.parent).selectExpr(link.column, f"true AS {_found(link)}")
+        records = lookup(records, parents, link.column)
+        is_set = f"{link.column} IS NOT NULL" if link.optional else "true"
+        rules[f"{link.column}:{UNKNOWN_PARENT}"] = f"{is_set} AND {_found(link)} IS NULL"
 
-    column: str
-    rule: str
-    broken: str
+    is_broken = " OR ".join(f"({broken})" for broken in rules.values()) or "false"
+    names = "".join(f", IF({broken}, '{reason}', NULL)" for reason, broken in rules.items())
+    return records.selectExpr(
+        "*",
+        f"({is_broken}) IS NOT TRUE AS is_valid",
+        f"IF({is_broken}, split(concat_ws(' '{names}), ' '), NULL) AS reasons",
+    ).drop(*map(_found, links))
 
 
-def row_checks(records: DataFrame, table: Table) -> list[Check]:
-    """The table's `not_null`, `out_of_range` and `not_listed` rules, as they apply to records."""
-    checks = [Check(name, "not_null", f"{name} IS NULL") for name in table.required]
+def row_rules(records: DataFrame, table: Table) -> dict[str, str]:
+    """Each reason that needs no other table, with the SQL condition under which it applies."""
+    rules = {f"{name}:not_null": f"{name} IS NULL" for name in table.required}
     for name, given_type in records.dtypes:
         stored_type = table.columns.get(name, given_type)
         if stored_type != given_type and (condition := _out_of_range(name, stored_type)):
-            checks.append(Check(name, "out_of_range", condition))
+            rules[f"{name}:out_of_range"] = condition
     for name, values in table.allowed.items():
-        checks.append(Check(name, "not_listed", f"{name} NOT IN ({', '.join(map(repr, values))})"))
-    return checks
-
-
-def join_parents(
-    records: DataFrame, table: Table, read: ReadTable
-) -> tuple[DataFrame, list[Check]]:
-    """Look up the records' parents; return the joined records and their `unknown_parent` rules."""
-    checks = []
-    for link in table.foreign_keys:
-        found = _found(link)
-        parents = read(link.parent).selectExpr(link.column, f"true AS {found}")
-        records = lookup(records, parents, link.column)
-        dangles = f"{found} IS NULL" + (f" AND {link.column} IS NOT NULL" if link.optional else "")
-        checks.append(Check(link.column, "unknown_parent", dangles))
-    return records, checks
+        rules[f"{name}:not_listed"] = f"{name} NOT IN ({', '.join(map(repr, values))})"
+    return rules
 
 
-def with_reasons(records: DataFrame, table: Table, read: ReadTable | None = None) -> DataFrame:
-    """Add `reasons`: every broken rule as `column:rule`, or null for a valid record.
+def valid(checked: DataFrame, table: Table) -> DataFrame:
+    """The records that `with_reasons` found nothing wrong with, in their stored types."""
+    return conform(checked.where("is_valid").drop("is_valid", "reasons"), table)
 
-    Foreign keys are checked only when `read` is there to supply the parent tables.
-    """
-    joined, parent_checks = join_parents(records, table, read) if read else (records, [])
-    checks = row_checks(records, table) + parent_checks
-    names = "".join(f", IF({c.broken}, '{c.column}:{c.rule}', NULL)" for c in checks)
-    reasons = f"IF({_any_broken(checks)}, split(concat_ws(' '{names}), ' '), NULL)"
-    return joined.selectExpr(*records.columns, f"{reasons} AS reasons")
 
-
-def split(checked: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
-    """From `with_reasons`: the valid records in their stored types, and the rejected ones."""
-    valid = checked.where("reasons IS NULL").drop("reasons")
-    return conform(valid, table), checked.where("reasons IS NOT NULL")
+def rejected(checked: DataFrame) -> DataFrame:
+    """The records that `with_reasons` found fault with, each with all of its reasons."""
+    return checked.where("NOT is_valid").drop("is_valid")
 
 
 def accepted(records: DataFrame, table: Table, read: ReadTable) -> DataFrame:
-    """The valid records in their stored types, when nobody needs to know about the others."""
-    joined, parent_checks = join_parents(records, table, read)
-    is_broken = _any_broken(row_checks(records, table) + parent_checks)
-    flags = [_found(link) for link in table.foreign_keys]
-    return conform(joined.where(f"({is_broken}) IS NOT TRUE").drop(*flags), table)
-
-
-def list_faults(records: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per record and broken rule, adding `column_name`, `rule` and `value` as text."""
-    findings = ", ".join(
-        f"IF({c.broken}, struct('{c.column}' AS column_name, '{c.rule}' AS rule, "
-        f"string({c.column}) AS value), NULL)"
-        for c in checks
-    )
-    return (
-        records.where(_any_broken(checks))
-        .selectExpr("*", f"inline(array({findings}))")
-        .where("rule IS NOT NULL")
-    )
+    """The valid records, for when nobody needs to know about the others."""
+    return valid(with_reasons(records, table, read), table)
+
+
+def split(records: DataFrame, table: Table, *, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The valid and the rejected records by the row rules. If `strict`, a rejected one raises."""
+    checked = with_reasons(records, table)
+    if strict and not rejected(checked).isEmpty():
+        raise RecordsRejected(f"some {table.name} records break a constraint")
+    return valid(checked, table), rejected(checked)
 
 
 def conform(records: DataFrame, table: Table) -> DataFrame:
@@ -104,10 +95,6 @@ def _found(link: ForeignKey) -> str:
     return f"_has_{link.parent.name}"
 
 
-def _any_broken(checks: Sequence[Check]) -> str:
-    return " OR ".join(f"({check.broken})" for check in checks) or "false"
-
-
 def _out_of_range(column: str, sql_type: str) -> str | None:
     if sql_type == "int":
         return f"{column} < {-(2**31)} OR {column} >= {2**31}"

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.operators.frames import union_all
@@ -12,7 +13,8 @@ from keelwatch.operators.lookup import lookup
 from keelwatch.operators.ordered import Ordering, minute_slice, with_previous
 from keelwatch.schema.tables import RUNNING_HOURS
 
-DELTA_TYPE = RUNNING_HOURS.columns["delta_hours"]
+_CHANGE = "hours_value - previous.hours_value"
+_DELTA = f"try_cast({_CHANGE} AS {RUNNING_HOURS.columns['delta_hours']})"
 
 
 def meter_order(within: Sequence[str] = ()) -> Ordering:
@@ -20,27 +22,24 @@ def meter_order(within: Sequence[str] = ()) -> Ordering:
     return Ordering([*within, "component_id"], ["recorded_at"], minute_slice("recorded_at"))
 
 
-def with_change(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add `change_hours`, the exact difference from the component's previous reading."""
+def with_deltas(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Add `change_hours`, the exact difference from the component's previous reading.
+
+    `delta_hours` is set to the same value, or to null where that does not fit the stored column.
+    """
     return (
         with_previous(readings, meter_order(within), ["hours_value"])
-        .withColumn("change_hours", F.col("hours_value") - F.col("previous.hours_value"))
+        .withColumns({"delta_hours": F.expr(_DELTA), "change_hours": F.expr(_CHANGE)})
         .drop("previous")
     )
 
 
-def with_deltas(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add `change_hours` and set `delta_hours` to it, or to null where it does not fit."""
-    changes = with_change(readings.drop("delta_hours"), within)
-    return changes.withColumn("delta_hours", F.col("change_hours").try_cast(DELTA_TYPE))
-
-
 def delta_changes(stored: DataFrame, fresh: DataFrame, *, recompute: bool) -> DataFrame:
     """The rows to write when `fresh` readings join the stored ones, told apart by `is_fresh`.
 
-    These are the fresh readings with their deltas, and the stored readings whose delta changes. A
-    null delta is always filled. One that a late reading has made stale is only corrected with
-    `recompute`.
+    These are the fresh readings with their deltas, and the stored readings right after them whose
+    delta changes. A null delta is always filled. One that a late reading has made stale is only
+    corrected with `recompute`. `stored` need only hold the readings next to the fresh ones.
     """
     rows = union_all(
         [
@@ -48,27 +47,53 @@ def delta_changes(stored: DataFrame, fresh: DataFrame, *, recompute: bool) -> Da
             _surrounding(stored, fresh).withColumn("is_fresh", F.lit(False)),
         ]
     )
-    current = F.col("change_hours").try_cast(DELTA_TYPE)
-    delta = current if recompute else F.coalesce("delta_hours", current)
-    is_revised = F.col("change_hours").isNotNull() & ~delta.eqNullSafe(F.col("delta_hours"))
-    return with_change(rows).where(F.col("is_fresh") | is_revised).withColumn("delta_hours", delta)
+    delta = _DELTA if recompute else f"coalesce(delta_hours, {_DELTA})"
+    return (
+        with_previous(rows, meter_order(), ["hours_value", "is_fresh"])
+        .where(f"is_fresh OR (previous.is_fresh AND delta_hours IS DISTINCT FROM {delta})")
+        .withColumns({"delta_hours": F.expr(delta), "change_hours": F.expr(_CHANGE)})
+        .drop("previous")
+    )
+
+
+def first_and_last(readings: DataFrame, period: Column) -> DataFrame:
+    """Each component's first and last reading in each period.
+
+    A period that gains no readings can only be next to a new one through these two.
+    """
+    reading = F.struct(*readings.columns)
+    ends = F.array(F.min_by(reading, "recorded_at"), F.max_by(reading, "recorded_at"))
+    per_period = readings.groupBy("component_id", period).agg(F.array_distinct(ends).alias("ends"))
+    return per_period.select(F.inline("ends"))
+
+
+def thin_history(readings: DataFrame, since: datetime, within: Sequence[str] = ()) -> DataFrame:
+    """The readings from `since` on, and each component's newest earlier one on each vessel.
+
+    That is all that latest values and the deltas from `since` on depend on. The rest of the history
+    is aggregated away before it would have to be sorted.
+    """
+    own_group = F.when(F.col("recorded_at") >= since, F.col("recorded_at")).alias("_instant")
+    return (
+        readings.groupBy(*within, "component_id", "vessel_id", own_group)
+        .agg(F.max("recorded_at").alias("recorded_at"), _newest("hours_value"))
+        .drop("_instant")
+    )
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:
     """Each component's newest reading on each vessel that it was read on."""
     return readings.groupBy("component_id", "vessel_id").agg(
-        F.max("recorded_at").alias("recorded_at"),
-        F.max_by("hours_value", "recorded_at").alias("hours_value"),
-        F.max_by("delta_hours", "recorded_at").alias("delta_hours"),
+        F.max("recorded_at").alias("recorded_at"), _newest("hours_value"), _newest("delta_hours")
     )
 
 
-def _surrounding(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The stored readings among a component's fresh ones, and the nearest on either side.
+def _newest(column: str) -> Column:
+    return F.max_by(column, "recorded_at").alias(column)
 
-    The rest of the history is aggregated away before any sorting, so the windows that follow work
-    on about as many rows as the batch has.
-    """
+
+def _surrounding(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The stored readings among a component's fresh ones, and the nearest on either side."""
     spans = fresh.groupBy("component_id").agg(
         F.min("recorded_at").alias("earliest"), F.max("recorded_at").alias("newest")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keelwatch.functions import text
 from keelwatch.operators.frames import labels, union_all
+from keelwatch.sources.scratch import materialize
 
 _ALWAYS_SHOWN = ("valid", "expiring_soon", "critical", "expired")
 _CREW_NAMES = ["crew_name", "vessel_name"]
@@ -37,11 +38,13 @@ def rest_violation_ranking(violations: DataFrame) -> DataFrame:
 
 def stock_shortage_profile(low_stock: DataFrame) -> DataFrame:
     """Short stock per part name and vessel name, against the highest minimum among all of it."""
-    return (
-        low_stock.groupBy("part_name", "vessel_name")
-        .agg(F.count("*").alias("stock_lines"), F.sum("quantity").alias("quantity"))
-        .withColumn("threshold", low_stock.select(F.max("min_quantity")).scalar())
+    groups = low_stock.groupBy("part_name", "vessel_name").agg(
+        F.count("*").alias("stock_lines"),
+        F.sum("quantity").alias("quantity"),
+        F.max("min_quantity").alias("threshold"),
     )
+    groups = materialize(groups, "shortages")
+    return groups.withColumn("threshold", groups.select(F.max("threshold")).scalar())
 
 
 def latest_readings_by_name(readings: DataFrame) -> DataFrame:

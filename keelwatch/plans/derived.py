@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import cache
+
 from pyspark.sql import DataFrame
 
 from keelwatch.operators import constraints, merge, meters
-from keelwatch.plans.normalize import transformed
-from keelwatch.schema.tables import RUNNING_HOURS, Table
+from keelwatch.plans import kpi
+from keelwatch.plans.normalize import listed, transformed
+from keelwatch.schema.tables import KPI_MEASURES, RUNNING_HOURS, Table
 from keelwatch.settings import Settings
 from keelwatch.sources.landing import Landing
 
@@ -14,23 +18,45 @@ from keelwatch.sources.landing import Landing
 class DerivedTables:
     """What a full load into an empty store would leave, without writing anything.
 
-    It reads like a `Store`, so every KPI, report and analysis runs on either.
+    It reads like a `Store`, so every report and analysis runs on either.
     """
 
     def __init__(self, landing: Landing, settings: Settings) -> None:
         self.spark = landing.spark
         self._landing = landing
         self._settings = settings
-        self._plans: dict[Table, DataFrame] = {}
+        self._merged = cache(self._plan_merged)
+        self._keys = cache(self._plan_keys)
 
     def accepted(self, table: Table) -> DataFrame:
         """The entity's valid records in their stored types, before repeated keys are merged."""
         records = transformed(self._landing, table, self._settings)
-        return constraints.accepted(records, table, self.read)
+        return constraints.accepted(records, table, self._keys)
+
+    def accepted_listings(self, table: Table) -> DataFrame:
+        """The same records without crew contracts, which have no bearing on their validity."""
+        return constraints.accepted(listed(self._landing, table, self._settings), table, self._keys)
 
     def read(self, table: Table, *, bookkeeping: bool = False) -> DataFrame:
         """The entity's merged rows, optionally with its bookkeeping columns."""
-        if table not in self._plans:
-            rows = merge.collapse(self.accepted(table), table)
-            self._plans[table] = meters.with_deltas(rows) if table is RUNNING_HOURS else rows
-        return self._plans[table].selectExpr(*(table.stored_columns if bookkeeping else table.columns))
+        rows = self._merged(table)
+        if table is RUNNING_HOURS:
+            rows = meters.with_deltas(rows)
+        return rows.selectExpr(*(table.stored_columns if bookkeeping else table.columns))
+
+    def kpis(self, measures: Collection[str] = KPI_MEASURES) -> DataFrame:
+        """The snapshot that such a load would publish. Only the deltas it counts are derived."""
+
+        def read(table: Table) -> DataFrame:
+            rows = self._merged(table)
+            if table is RUNNING_HOURS:
+                return meters.with_deltas(meters.thin_history(rows, self._settings.recent_since))
+            return rows
+
+        return kpi.vessel_kpis(read, self._settings, measures)
+
+    def _plan_merged(self, table: Table) -> DataFrame:
+        return merge.collapse(self.accepted(table), table)
+
+    def _plan_keys(self, table: Table) -> DataFrame:
+        return self.accepted_listings(table).selectExpr(*table.key).distinct()

@@ -18,7 +18,7 @@ from keelwatch.operators import merge
 from keelwatch.operators.lookup import lookup
 from keelwatch.operators.ordered import Ordering, with_previous
 from keelwatch.plans import kpi, reports
-from keelwatch.plans.normalize import transformed
+from keelwatch.plans.normalize import listed, transformed
 from keelwatch.schema import tables
 from keelwatch.schema.tables import KPI_MEASURES, LINEAGE, Table
 from keelwatch.settings import Settings
@@ -47,7 +47,6 @@ class DirectReports:
         self._all_runs = landing
         self._today = landing.fetched_since(settings.midnight()).fetched_before(settings.midnight(1))
         self._settings = settings
-        self._current_records: dict[Table, DataFrame] = {}
 
     def bundle(self, vessel_name: str | None = None) -> dict[str, DataFrame]:
         """All nine, for the fleet or for the vessels of one name."""
@@ -106,8 +105,8 @@ class DirectReports:
         on_contract = {"crew_onboard": "contract_end IS NOT NULL"}
         counted = [
             (self._violations, {"rest_violations_30d": "true"}),
-            (self._current(tables.CREW_MEMBERS).distinct(), on_contract),
-            *[(self._current(table).distinct(), rows) for table, rows in _COUNTED_ROWS.items()],
+            (self._current(tables.CREW_MEMBERS), on_contract),
+            *[(self._current(table), rows) for table, rows in _COUNTED_ROWS.items()],
         ]
         contributions = [kpi.counted(self._dated(records), rows) for records, rows in counted]
         contributions.append(self._dated(engine_hours))
@@ -147,16 +146,14 @@ class DirectReports:
         return self._latest(tables.VESSELS, "name")
 
     def _current(self, table: Table) -> DataFrame:
-        if table not in self._current_records:
-            self._current_records[table] = transformed(self._today, table, self._settings)
-        return self._current_records[table]
+        """Today's records of an entity, each once."""
+        return transformed(self._today, table, self._settings).distinct().drop(*LINEAGE)
 
     def _latest(self, table: Table, *columns: str) -> DataFrame:
-        return merge.latest(self._current(table), table.key, columns)
+        return merge.latest(listed(self._today, table, self._settings), table.key, columns)
 
     def _named(self, table: Table) -> DataFrame:
-        records = self._current(table).distinct().drop(*LINEAGE)
-        return reports.with_vessel_name(records, self._vessels)
+        return reports.with_vessel_name(self._current(table), self._vessels)
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("kpi_date", F.lit(self._settings.today))

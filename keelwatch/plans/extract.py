@@ -43,19 +43,14 @@ class Mode(Enum):
     DELTA = "delta"  # the last `delta_days` up to the run date
 
 
-def fields_of(landing: Landing, feed: Feed) -> DataFrame:
-    """Every record of a feed with its fields as typed columns."""
-    return read_fields(landing.read(feed), feed.fields)
-
-
 def extract(
     landing: Landing, table: Table, settings: Settings, mode: Mode = Mode.FULL
 ) -> DataFrame:
     """The records that a run takes for an entity. Crew come with their contracts attached."""
     feed = FEED_OF[table]
-    records = fields_of(landing, feed).where(in_window(feed, settings, mode))
+    records = landing.fields(feed).where(in_window(feed, settings, mode))
     if feed is feeds.CREW:
-        return with_contracts(records, fields_of(landing, feeds.CONTRACTS))
+        return with_contracts(records, landing.fields(feeds.CONTRACTS))
     return records
 
 
@@ -111,7 +106,7 @@ def with_contracts(members: DataFrame, contracts: DataFrame) -> DataFrame:
 def rest_records(landing: Landing) -> DataFrame:
     """Every rest record that has a member, a date and hours, whether or not they fall short."""
     needed = [field.name for field in feeds.REST_HOURS.fields]
-    records = fields_of(landing, feeds.REST_HOURS).dropna(subset=needed)
+    records = landing.fields(feeds.REST_HOURS).dropna(subset=needed)
     return records.select("seq", "fetched_at", "vessel_id", *needed)
 
 

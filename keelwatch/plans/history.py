@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,11 +51,7 @@ def past_kpis(landing: Landing, settings: Settings, days: int) -> DataFrame:
 
 
 def _daily_readings(records: DataFrame, first_day: date, settings: Settings) -> DataFrame:
-    """Each day's readings with that day's deltas, without repeating the whole history per day.
-
-    A reading from before every look-back window can only matter as the newest of its kind, so the
-    others are aggregated away first.
-    """
+    """Each day's readings with that day's deltas, without repeating the whole history per day."""
     # A reading's winning record holds from the day it is known until a lower seq turns up.
     by_day = Window.partitionBy(*RUNNING_HOURS.key).orderBy("known_from")
     next_day = F.lead("known_from").over(by_day)
@@ -65,14 +61,8 @@ def _daily_readings(records: DataFrame, first_day: date, settings: Settings) ->
         .where("seq = lowest_seq")
         .withColumn("known_until", F.coalesce(F.date_sub(next_day, 1), F.lit(settings.today)))
     )
-    reach = settings.today - first_day + timedelta(days=settings.engine_hours_days)
-    own_group = F.when(F.col("recorded_at") >= settings.now - reach, F.col("recorded_at"))
-    relevant = winners.groupBy(
-        "component_id", "vessel_id", "known_from", "known_until", own_group.alias("instant")
-    ).agg(
-        F.max("recorded_at").alias("recorded_at"),
-        F.max_by("hours_value", "recorded_at").alias("hours_value"),
-    )
+    since = settings.recent_since - (settings.today - first_day)
+    relevant = meters.thin_history(winners, since, within=["known_from", "known_until"])
     daily = relevant.withColumn("kpi_date", _each_day_until(F.col("known_until")))
     return meters.with_deltas(daily, within=["kpi_date"])
 

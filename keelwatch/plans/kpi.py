@@ -18,7 +18,7 @@ from keelwatch.operators.frames import union_all
 from keelwatch.schema import tables
 from keelwatch.schema.tables import KPI_MEASURES, KPI_SNAPSHOTS, Table
 from keelwatch.settings import Settings
-from keelwatch.sources.store import Store, Tables
+from keelwatch.sources.store import Store
 
 KEY = list(KPI_SNAPSHOTS.key)
 ENGINE_MEASURES = ("engine_hours_total", "engine_hours_last_7d")
@@ -47,12 +47,12 @@ MEASURED_TABLES = (tables.RUNNING_HOURS, tables.REST_VIOLATIONS, *COUNTED_ROWS)
 
 
 def vessel_kpis(
-    source: Tables, settings: Settings, measures: Collection[str] = KPI_MEASURES
+    read: ReadTable, settings: Settings, measures: Collection[str] = KPI_MEASURES
 ) -> DataFrame:
     """One row per vessel for the run date. Only the tables behind `measures` are read."""
 
     def read_dated(table: Table) -> DataFrame:
-        return source.read(table).withColumn("kpi_date", F.lit(settings.today))
+        return read(table).withColumn("kpi_date", F.lit(settings.today))
 
     return daily_kpis(read_dated, settings, measures)
 
@@ -93,7 +93,7 @@ def add_up(
 
 def publish(store: Store, settings: Settings) -> None:
     """Compute the run date's snapshot from the stored tables and replace that day only."""
-    store.write(KPI_SNAPSHOTS, vessel_kpis(store, settings), replaces=[settings.today.isoformat()])
+    store.write(KPI_SNAPSHOTS, vessel_kpis(store.read, settings), replaces=[settings.today.isoformat()])
 
 
 def republish(store: Store, settings: Settings, measures: Collection[str]) -> None:
@@ -103,7 +103,7 @@ def republish(store: Store, settings: Settings, measures: Collection[str]) -> No
         publish(store, settings)
         return
     unchanged = published(store, settings.today).drop("vessel_name", *measures)
-    rows = vessel_kpis(store, settings, measures).join(unchanged, KEY, "left").fillna(0)
+    rows = vessel_kpis(store.read, settings, measures).join(unchanged, KEY, "left").fillna(0)
     store.write(KPI_SNAPSHOTS, rows, replaces=[day])
 
 
@@ -115,7 +115,7 @@ def published(store: Store, day: date | None = None) -> DataFrame:
 
 def _engine_hours(readings: DataFrame, settings: Settings) -> DataFrame:
     """Per component: its newest meter value, and the hours it ran lately."""
-    look_back = settings.midnight(settings.engine_hours_days) - settings.now
+    look_back = settings.midnight() - settings.recent_since
     is_recent = F.col("recorded_at") >= F.col("kpi_date").cast("timestamp") - F.lit(look_back)
     return (
         readings.groupBy(*KEY, "component_id")

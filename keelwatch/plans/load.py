@@ -57,10 +57,6 @@ class LoadOptions:
             entity_named(name)
 
 
-class RecordsRejected(ValueError):
-    """A strict load met records that break a constraint. They are in the quarantine."""
-
-
 def run_load(
     landing: Landing, store: Store, settings: Settings, options: LoadOptions = LoadOptions()
 ) -> LoadAudit:
@@ -109,9 +105,10 @@ def load_records(
     """
     wants_counts = options.count_records and raw is not None
     with cached(constraints.with_reasons(records, table, store.read)) as checked:
-        accepted, refused = constraints.split(checked, table)
+        accepted, refused = constraints.valid(checked, table), constraints.rejected(checked)
         if options.strict and not refused.isEmpty():
-            raise RecordsRejected(f"{quarantine(store, table.name, refused)} records were rejected")
+            count = quarantine(store, table.name, refused)
+            raise constraints.RecordsRejected(f"{count} records were rejected")
         changes, rejected, counts = together(
             store.spark,
             lambda: merge_into(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keelwatch.functions import rules
 from keelwatch.functions.numbers import days_between, round_half_even, truncate
 from keelwatch.operators.merge import RESPONSE_COLUMNS
-from keelwatch.plans.extract import Mode, extract
+from keelwatch.plans.extract import FEED_OF, Mode, extract
 from keelwatch.schema import tables
 from keelwatch.schema.tables import Table
 from keelwatch.settings import Settings
@@ -27,6 +27,11 @@ def transformed(
     return normalize(extract(landing, table, settings, mode), table, settings)
 
 
+def listed(landing: Landing, table: Table, settings: Settings) -> DataFrame:
+    """Like `transformed`, but from the entity's own feed alone: crew come without contracts."""
+    return normalize(landing.fields(FEED_OF[table]), table, settings)
+
+
 def normalize(records: DataFrame, table: Table, settings: Settings) -> DataFrame:
     """Turn extracted records into rows shaped like the table, skipping those without an id."""
     rows = records.where(f"{table.key[0]} IS NOT NULL")

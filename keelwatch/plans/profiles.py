@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.operators.frames import union_all
-from keelwatch.plans.extract import fields_of
 from keelwatch.schema import feeds
 from keelwatch.schema.feeds import Feed, Kind
 from keelwatch.sources.landing import Landing
@@ -63,7 +62,7 @@ def _value_profile(landing: Landing, feed: Feed) -> DataFrame:
         for f in fields
     ]
     return (
-        fields_of(landing, feed)
+        landing.fields(feed)
         .selectExpr("seq", "malformed", *states)
         .distinct()
         .selectExpr(f"array({', '.join(tallies)}) AS tallies")

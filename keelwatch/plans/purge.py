@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from keelwatch.concurrency import in_parallel
 from keelwatch.operators.frames import any_of
 from keelwatch.operators.lookup import lookup
-from keelwatch.plans.extract import FEED_OF, fields_of
+from keelwatch.plans.extract import FEED_OF
 from keelwatch.schema import tables
 from keelwatch.schema.tables import ENTITIES, Table
 from keelwatch.sources.landing import Landing
@@ -35,7 +35,7 @@ def retired(store: Store, listings: Landing) -> dict[Table, DataFrame]:
     """The stored vessel, component and crew ids that no record in `listings` mentions."""
 
     def unlisted(table: Table) -> DataFrame:
-        listed = fields_of(listings, FEED_OF[table]).select(*table.key).distinct()
+        listed = listings.fields(FEED_OF[table]).select(*table.key).distinct()
         return store.read(table).select(*table.key).join(listed, list(table.key), "left_anti")
 
     return {table: unlisted(table) for table in PARENTS}

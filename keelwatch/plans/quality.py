@@ -7,15 +7,24 @@ from pyspark.sql import functions as F
 
 from keelwatch.operators import constraints
 from keelwatch.operators.frames import union_all
-from keelwatch.plans.extract import DATED_FEEDS, Mode, fields_of, in_window, requestable_vessels
+from keelwatch.plans.extract import DATED_FEEDS, Mode, in_window, requestable_vessels
 from keelwatch.plans.invariants import is_offending
 from keelwatch.plans.normalize import transformed
-from keelwatch.schema import feeds
+from keelwatch.schema import feeds, tables
 from keelwatch.schema.tables import ENTITIES, Table
 from keelwatch.settings import Settings
 from keelwatch.sources.landing import Landing
 from keelwatch.sources.store import Tables
 
+# The entities whose records bring numbers and key dates. The others only have derived statuses.
+_WITH_MEASURES = (
+    tables.RUNNING_HOURS,
+    tables.MAINTENANCE_JOBS,
+    tables.REST_VIOLATIONS,
+    tables.VOYAGES,
+    tables.PARTS,
+)
+
 
 def repeated_keys(landing: Landing, settings: Settings) -> DataFrame:
     """The natural keys that two or more records hold, whether or not their values agree."""
@@ -44,25 +53,31 @@ def repeated_keys(landing: Landing, settings: Settings) -> DataFrame:
     )
 
 
-def broken_row_rules(landing: Landing, settings: Settings) -> DataFrame:
-    """One row per record and column that breaks a not-null, range or enumeration rule."""
-    findings = []
-    for table in ENTITIES:
-        records = transformed(landing, table, settings)
-        if checks := constraints.row_checks(records, table):
-            record_id = F.col(table.key[0]).alias("record_id")
-            faults = constraints.list_faults(records, checks)
-            findings.append(faults.select(_entity(table), "seq", "column_name", "rule", record_id))
-    return union_all(findings).distinct()
+def broken_row_rules(landing: Landing, settings: Settings, *, strict: bool = False) -> DataFrame:
+    """One row per record and column that breaks a not-null, range or enumeration rule.
+
+    With `strict`, finding any raises `RecordsRejected`.
+    """
+
+    def broken(table: Table) -> DataFrame:
+        _, rejected = constraints.split(transformed(landing, table, settings), table, strict=strict)
+        record_id = F.col(table.key[0]).alias("record_id")
+        return _per_reason(rejected).select(_entity(table), "seq", "column_name", "rule", record_id)
+
+    return union_all(map(broken, _WITH_MEASURES)).distinct()
 
 
 def dangling_keys(landing: Landing, parents: Tables, settings: Settings) -> DataFrame:
     """One row per record and foreign key whose vessel, component or crew member is not stored."""
 
     def dangling(table: Table) -> DataFrame:
-        records = transformed(landing, table, settings)
-        faults = constraints.list_faults(*constraints.join_parents(records, table, parents.read))
-        return faults.select(_entity(table), "seq", "column_name", F.col("value").alias("missing_id"))
+        checked = constraints.with_reasons(transformed(landing, table, settings), table, parents.read)
+        ids = [F.when(F.col("column_name") == k.column, F.col(k.column)) for k in table.foreign_keys]
+        return (
+            _per_reason(constraints.rejected(checked))
+            .where(F.col("rule") == constraints.UNKNOWN_PARENT)
+            .select(_entity(table), "seq", "column_name", F.coalesce(*ids).alias("missing_id"))
+        )
 
     return union_all(dangling(table) for table in ENTITIES if table.foreign_keys).distinct()
 
@@ -80,7 +95,7 @@ def broken_invariants(landing: Landing, settings: Settings) -> DataFrame:
 def window_membership(landing: Landing, settings: Settings) -> DataFrame:
     """For each record of the dated feeds, whether the nightly and the weekly run take it."""
     return union_all(
-        fields_of(landing, feed).select(
+        landing.fields(feed).select(
             F.lit(feed.name).alias("feed"),
             "seq",
             in_window(feed, settings, Mode.DELTA).alias("in_delta"),
@@ -118,6 +133,12 @@ def vessel_coverage(landing: Landing, vessels: DataFrame) -> DataFrame:
     )
 
 
+def _per_reason(rejected: DataFrame) -> DataFrame:
+    return rejected.selectExpr("*", "explode(reasons) AS reason").selectExpr(
+        "*", "split_part(reason, ':', 1) AS column_name", "split_part(reason, ':', 2) AS rule"
+    )
+
+
 def _entity(table: Table) -> Column:
     return F.lit(table.name).alias("entity")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -12,7 +13,7 @@ from keelwatch.operators import merge, meters
 from keelwatch.operators.frames import cached
 from keelwatch.operators.merge import Precedence
 from keelwatch.schema.tables import RUNNING_HOURS, Table
-from keelwatch.sources.store import Store, periods_in
+from keelwatch.sources.store import Store, period_of, periods_in
 
 log = logging.getLogger(__name__)
 
@@ -48,9 +49,10 @@ def merge_into(
         return upsert(store, table, batch, precedence)
 
     # Only the periods that the batch falls in can hold its keys.
-    fresh = merge.unseen(store.read(table, periods=periods_in(accepted, table)), batch, table)
+    touched = periods_in(accepted, table)
+    fresh = merge.unseen(store.read(table, periods=touched), batch, table)
     if table is RUNNING_HOURS:
-        return _add_readings(store, fresh, recompute_deltas)
+        return _add_readings(store, fresh, touched, recompute_deltas)
     return append(store, table, fresh)
 
 
@@ -66,16 +68,24 @@ def upsert(store: Store, table: Table, batch: DataFrame, precedence: Precedence)
     return _write(store, table, rows, counted, replaces=None)
 
 
-def _add_readings(store: Store, fresh: DataFrame, recompute: bool) -> Changes:
-    """Append readings. Only periods in which a stored delta changes are rewritten."""
-    stored = store.read(RUNNING_HOURS, bookkeeping=True)
-    with cached(fresh), cached(meters.delta_changes(stored, fresh, recompute=recompute)) as changes:
-        revised = changes.where(~F.col("is_fresh"))
-        periods = periods_in(revised, RUNNING_HOURS)
-        rewritten = store.read(RUNNING_HOURS, bookkeeping=True, periods=periods)
-        unchanged = merge.unseen(revised, rewritten, RUNNING_HOURS)
+def _add_readings(store: Store, fresh: DataFrame, touched: list[str], recompute: bool) -> Changes:
+    """Append readings that fall in the `touched` periods.
+
+    Other periods are scanned but not shuffled, and a period is only rewritten if a stored delta in
+    it changes.
+    """
+
+    def stored(periods: Collection[str]) -> DataFrame:
+        return store.read(RUNNING_HOURS, bookkeeping=True, periods=periods)
+
+    others = stored(set(store.periods(RUNNING_HOURS)) - set(touched))
+    near = stored(touched).unionByName(meters.first_and_last(others, period_of(RUNNING_HOURS)))
+    with cached(fresh), cached(meters.delta_changes(near, fresh, recompute=recompute)) as changes:
+        revised = changes.where("NOT is_fresh")
+        rewritten = periods_in(revised, RUNNING_HOURS)
+        unchanged = merge.unseen(revised, stored(rewritten), RUNNING_HOURS)
         rows = changes.unionByName(unchanged, allowMissingColumns=True)
-        return _write_readings(store, rows, F.col("is_fresh"), replaces=periods)
+        return _write_readings(store, rows, F.col("is_fresh"), replaces=rewritten)
 
 
 def _write_readings(

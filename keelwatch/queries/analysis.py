@@ -117,7 +117,7 @@ def predict_rest_violation_risk(spark: SparkSession, folder: str) -> DataFrame:
 
 def crew_assignment_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each member's history of vessels and ranks, which the crew table overwrites."""
-    return crew.assignment_history(Run(spark, folder).tables.accepted(CREW_MEMBERS))
+    return crew.assignment_history(Run(spark, folder).tables.accepted_listings(CREW_MEMBERS))
 
 
 def crew_certificate_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,8 +129,8 @@ def crew_certificate_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def crew_rotation_pools(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vessels that exchange crew; rest violations can only move within such a pool."""
-    run = Run(spark, folder)
-    return crew.rotation_pools(run.records(CREW_MEMBERS), run.tables.read(VESSELS))
+    source = Run(spark, folder).tables
+    return crew.rotation_pools(source.accepted_listings(CREW_MEMBERS), source.read(VESSELS))
 
 
 def deadline_worklist(spark: SparkSession, folder: str) -> DataFrame:

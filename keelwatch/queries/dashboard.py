@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.operators import meters
@@ -12,10 +14,12 @@ from keelwatch.schema import tables
 from keelwatch.sources.scratch import scratch_path
 
 
-def stored_report_bundle(spark: SparkSession, folder: str) -> DataFrame:
+def stored_report_bundle(
+    spark: SparkSession, folder: str, *, vessel_name: str | None = None
+) -> DataFrame:
     """Serve the nine result sets and the SQL views from a loaded store; count rows per name."""
     run = Run(spark, folder)
-    bundle = _stored_bundle(run)
+    bundle = _stored_bundle(run, vessel_name)
     views.register_views(run.store, run.settings)
     return reports.index(bundle, ["vessel_name"])
 
@@ -25,11 +29,18 @@ def direct_report_bundle(spark: SparkSession, folder: str) -> DataFrame:
     return reports.index(_direct(spark, folder).bundle(), ["vessel_id", "vessel_name"])
 
 
-def export_report_sections(spark: SparkSession, folder: str) -> DataFrame:
+def export_report_sections(
+    spark: SparkSession,
+    folder: str,
+    *,
+    names: Collection[str] = export.SECTIONS,
+    vessel_name: str | None = None,
+) -> DataFrame:
     """Export the fleet report as CSV files, and list what reading them back finds."""
     run = Run(spark, folder)
-    sections = export.sections(_stored_bundle(run), run.settings)
-    return export.manifest(spark, export.write_export(spark, sections, scratch_path(spark, "export")))
+    sections = export.sections(_stored_bundle(run, vessel_name), run.settings, names)
+    written = export.write_export(spark, sections, scratch_path(spark, "export"))
+    return export.manifest(spark, written)
 
 
 def format_report_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,10 +147,10 @@ def direct_rest_violations(spark: SparkSession, folder: str) -> DataFrame:
     return _direct(spark, folder).rest_violations
 
 
-def _stored_bundle(run: Run) -> dict[str, DataFrame]:
+def _stored_bundle(run: Run, vessel_name: str | None) -> dict[str, DataFrame]:
     store = run.load(*tables.ENTITIES)
     kpi.publish(store, run.settings)
-    return reports.bundle(store, kpi.published(store), run.settings)
+    return reports.bundle(store, kpi.published(store), run.settings, vessel_name)
 
 
 def _direct(spark: SparkSession, folder: str) -> DirectReports:

@@ -20,42 +20,42 @@ def kpi_vessel_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_engine_hours_total(spark: SparkSession, folder: str) -> DataFrame:
     """Per vessel, the sum of each component's newest meter value."""
-    return Run(spark, folder).kpis(["engine_hours_total"])
+    return Run(spark, folder).tables.kpis(["engine_hours_total"])
 
 
 def kpi_engine_hours_7d(spark: SparkSession, folder: str) -> DataFrame:
     """Per vessel, the hours its machinery ran in the last seven days."""
-    return Run(spark, folder).kpis(["engine_hours_last_7d"])
+    return Run(spark, folder).tables.kpis(["engine_hours_last_7d"])
 
 
 def kpi_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """Per vessel, its open and its overdue maintenance jobs."""
-    return Run(spark, folder).kpis(kpi.COUNTED_ROWS[tables.MAINTENANCE_JOBS])
+    return Run(spark, folder).tables.kpis(kpi.COUNTED_ROWS[tables.MAINTENANCE_JOBS])
 
 
 def kpi_certificates(spark: SparkSession, folder: str) -> DataFrame:
     """Per vessel, its valid, expiring, critical and expired certificates."""
-    return Run(spark, folder).kpis(kpi.COUNTED_ROWS[tables.CERTIFICATES])
+    return Run(spark, folder).tables.kpis(kpi.COUNTED_ROWS[tables.CERTIFICATES])
 
 
 def kpi_rest_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Per vessel, the last thirty days' rest violations of its present crew."""
-    return Run(spark, folder).kpis(["rest_violations_30d"])
+    return Run(spark, folder).tables.kpis(["rest_violations_30d"])
 
 
 def kpi_crew_onboard(spark: SparkSession, folder: str) -> DataFrame:
     """Per vessel, the crew assigned to it, whatever their contract dates."""
-    return Run(spark, folder).kpis(["crew_onboard"])
+    return Run(spark, folder).tables.kpis(["crew_onboard"])
 
 
 def kpi_parts_below_min(spark: SparkSession, folder: str) -> DataFrame:
     """Per vessel, its stock lines that are below their minimum."""
-    return Run(spark, folder).kpis(["parts_below_min"])
+    return Run(spark, folder).tables.kpis(["parts_below_min"])
 
 
 def kpi_qhse(spark: SparkSession, folder: str) -> DataFrame:
     """Per vessel, its open and its overdue safety and quality reports."""
-    return Run(spark, folder).kpis(kpi.COUNTED_ROWS[tables.QHSE_REPORTS])
+    return Run(spark, folder).tables.kpis(kpi.COUNTED_ROWS[tables.QHSE_REPORTS])
 
 
 def kpi_vessel_direct(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +67,7 @@ def kpi_vessel_direct(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_path_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The vessels and measures on which the KPI snapshot and the direct path disagree."""
     run = Run(spark, folder)
-    return reconcile(run.kpis(), DirectReports(run.landing, run.settings).kpis)
+    return reconcile(run.tables.kpis(), DirectReports(run.landing, run.settings).kpis)
 
 
 def kpi_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,22 +88,22 @@ def fleet_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def fleet_overview(spark: SparkSession, folder: str) -> DataFrame:
     """The main KPIs of every vessel, by name."""
-    return headlines.overview(Run(spark, folder).kpis())
+    return headlines.overview(Run(spark, folder).tables.kpis())
 
 
 def report_engine_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Total and last-week engine hours per vessel, highest total first."""
-    return headlines.engine_hours(Run(spark, folder).kpis(kpi.ENGINE_MEASURES))
+    return headlines.engine_hours(Run(spark, folder).tables.kpis(kpi.ENGINE_MEASURES))
 
 
 def vessel_risk_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """All vessels ranked by overdue jobs, then by expired certificates."""
-    return headlines.risk_ranking(materialize(Run(spark, folder).kpis(), "kpis"))
+    return headlines.risk_ranking(materialize(Run(spark, folder).tables.kpis(), "kpis"))
 
 
 def kpi_top_k(spark: SparkSession, folder: str) -> DataFrame:
     """The ten vessels most in need of attention, with all their KPIs."""
-    return headlines.most_at_risk(Run(spark, folder).kpis())
+    return headlines.most_at_risk(Run(spark, folder).tables.kpis())
 
 
 def vessel_directory(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,4 +113,4 @@ def vessel_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 def _headline_shares(run: Run) -> DataFrame:
     crew = reports.crew_contracts(run.tables, run.settings)
-    return headlines.shares(run.kpis(), reports.voyages(run.tables), crew, run.settings)
+    return headlines.shares(run.tables.kpis(), reports.voyages(run.tables), crew, run.settings)

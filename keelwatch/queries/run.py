@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelwatch.plans import kpi
 from keelwatch.plans.derived import DerivedTables
 from keelwatch.plans.load import LoadOptions, run_load
 from keelwatch.plans.normalize import transformed
-from keelwatch.schema.tables import KPI_MEASURES, Table, with_ancestors
+from keelwatch.schema.tables import Table, with_ancestors
 from keelwatch.settings import Settings
 from keelwatch.sources.landing import Landing
 from keelwatch.sources.scratch import scratch_path
@@ -52,7 +50,3 @@ class Run:
     def records(self, table: Table) -> DataFrame:
         """All of an entity's transformed records, neither checked nor merged."""
         return transformed(self.landing, table, self.settings)
-
-    def kpis(self, measures: Collection[str] = KPI_MEASURES) -> DataFrame:
-        """The run date's KPIs, derived from the feeds without storing anything."""
-        return kpi.vessel_kpis(self.tables, self.settings, measures)

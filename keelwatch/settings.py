@@ -61,6 +61,11 @@ class Settings:
         """The UTC date of the run."""
         return self.now.date()
 
+    @property
+    def recent_since(self) -> datetime:
+        """The moment from which running hours count as recent."""
+        return self.now - timedelta(days=self.engine_hours_days)
+
     def day(self, offset: int) -> date:
         """The date `offset` days after the run; negative offsets lie before it."""
         return self.today + timedelta(days=offset)

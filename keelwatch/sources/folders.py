@@ -57,8 +57,11 @@ def commit(version: Folder) -> None:
     version.touch(_COMMITTED)
 
 
+def all_versions(folder: Folder) -> list[Folder]:
+    """The versions of a folder, newest first, whether or not they were committed."""
+    return [folder / name for name in reversed(folder.names(_VERSIONS))]
+
+
 def committed_versions(folder: Folder) -> Iterator[Folder]:
     """The committed versions of a folder, newest first."""
-    for name in reversed(folder.names(_VERSIONS)):
-        if (folder / name).names(_COMMITTED):
-            yield folder / name
+    return (version for version in all_versions(folder) if version.names(_COMMITTED))

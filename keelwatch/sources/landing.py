@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import cache
 
@@ -15,6 +15,7 @@ from keelwatch.schema import feeds
 from keelwatch.schema.feeds import Feed
 from keelwatch.session import configure
 from keelwatch.sources.folders import Folder
+from keelwatch.sources.payloads import read_fields
 
 # Spark does not split a scan below 4 MB by default, but that much compressed JSON takes seconds to
 # parse. A quarter of a megabyte is already worth a task.
@@ -28,6 +29,7 @@ class Landing:
 
     spark: SparkSession
     read: Callable[[Feed], DataFrame]
+    _parsed: dict[Feed, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> Landing:
@@ -49,6 +51,12 @@ class Landing:
         """Feeds that are DataFrames already, such as the parts of a micro-batch."""
         return cls(configure(spark), frames.__getitem__)
 
+    def fields(self, feed: Feed) -> DataFrame:
+        """Every record of a feed, with its fields as typed columns."""
+        if feed not in self._parsed:
+            self._parsed[feed] = read_fields(self.read(feed), feed.fields)
+        return self._parsed[feed]
+
     def where(self, condition: Column) -> Landing:
         """The rows of every feed that meet a condition on `seq` or `fetched_at`."""
         return Landing(self.spark, lambda feed: self.read(feed).where(condition))

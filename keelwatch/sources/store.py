@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from keelwatch.operators.frames import empty_frame
 from keelwatch.schema.tables import Table
 from keelwatch.session import configure
-from keelwatch.sources.folders import Folder, commit, committed_versions, next_version
+from keelwatch.sources.folders import Folder, all_versions, commit, committed_versions, next_version
 
 _PERIOD = "period="
 _REPLACES = "_REPLACES_"
@@ -106,6 +106,24 @@ class Store:
                 version.touch(_REPLACES + period)
             commit(version)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that has grown by many small appends as one version of even files."""
+        rows = self.read(table, bookkeeping=True)
+        by_period = [period_of(table)] if table.period else []
+        self.write(table, rows.hint("rebalance", *by_period))
+
+    def superseded(self, table: Table) -> list[str]:
+        """The versions from before the table was last replaced whole, which no new reader opens.
+
+        The store deletes nothing, because it cannot know who is still reading. These folders are
+        for a retention job to remove.
+        """
+        folder = self.root / table.name
+        for version in committed_versions(folder):
+            if version.names(_REPLACES + _EVERYTHING):
+                return [older.path for older in all_versions(folder) if older.path < version.path]
+        return []
+
     def _live_folders(self, table: Table) -> Iterator[tuple[str | None, Folder]]:
         """The folders that make up the table now, each with its period."""
         replaced: set[str] = set()

@@ -14,8 +14,8 @@ from keelwatch.operators.frames import cached, union_all
 from keelwatch.operators.lookup import lookup
 from keelwatch.operators.merge import Precedence
 from keelwatch.plans import writes
-from keelwatch.plans.extract import CONTRACT_DATES, CONTRACT_KEY, fields_of, with_contracts
-from keelwatch.plans.normalize import normalize
+from keelwatch.plans.extract import CONTRACT_DATES, CONTRACT_KEY, with_contracts
+from keelwatch.plans.normalize import listed
 from keelwatch.plans.quarantine import quarantine
 from keelwatch.schema import feeds
 from keelwatch.schema.tables import CREW_MEMBERS, Table
@@ -41,15 +41,15 @@ def crew_load(store: Store, settings: Settings) -> StreamJob:
     """Upsert crew members with their contracts, whichever of the two arrives first."""
 
     def handle(delivery: Landing) -> None:
-        records = normalize(fields_of(delivery, feeds.CREW), CREW_MEMBERS, settings)
+        records = listed(delivery, CREW_MEMBERS, settings)
         with (
             cached(constraints.with_reasons(records, CREW_MEMBERS, store.read)) as checked,
-            cached(fields_of(delivery, feeds.CONTRACTS)) as answers,
+            cached(delivery.fields(feeds.CONTRACTS)) as answers,
         ):
-            accepted, refused = constraints.split(checked, CREW_MEMBERS)
+            accepted = constraints.valid(checked, CREW_MEMBERS)
             together(
                 store.spark,
-                lambda: quarantine(store, CREW_MEMBERS.name, refused),
+                lambda: quarantine(store, CREW_MEMBERS.name, constraints.rejected(checked)),
                 lambda: writes.merge_into(store, LISTED_CREW, accepted, Precedence.HIGHER_SEQ),
                 lambda: writes.append(store, CONTRACT_ANSWERS, answers),
             )

@@ -137,8 +137,10 @@ def test_a_rejected_record_carries_all_its_reasons(spark):
         {"crew_member_id": "bad", "period_date": None, "deficit_hours": 1000.0, "severity": "odd"},
     ]
     table = tables.REST_VIOLATIONS
-    valid, rejected = constraints.split(constraints.with_reasons(frame(spark, records), table), table)
+    valid, rejected = constraints.split(frame(spark, records), table)
     assert valid.select("crew_member_id", "rest_hours_required").collect() == [("ok", 10)]
     assert [row.reasons for row in rejected.collect()] == [
         ["period_date:not_null", "deficit_hours:out_of_range", "severity:not_listed"]
     ]
+    with pytest.raises(constraints.RecordsRejected):
+        constraints.split(frame(spark, records), table, strict=True)

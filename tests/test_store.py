@@ -48,6 +48,16 @@ def test_writes_append_or_replace(spark, store):
     assert contents(first) == ["a", "b"]
 
 
+def test_compaction_keeps_the_rows_and_supersedes_the_appends(spark, store):
+    store.write(NOTES, notes(spark, a=1, b=2), replaces=[])
+    store.write(NOTES, notes(spark, c=2), replaces=[])
+    assert store.superseded(NOTES) == []
+    store.compact(NOTES)
+    assert contents(store.read(NOTES)) == ["a", "b", "c"]
+    assert len(store.read(NOTES).inputFiles()) == 2
+    assert [path[-2:] for path in store.superseded(NOTES)] == ["02", "01"]
+
+
 def test_a_failed_write_is_never_seen(spark, store):
     store.write(NOTES, notes(spark, a=1))
     note = F.when(F.col("id") == 3, F.raise_error("made-up task failure")).otherwise("x")
