@@ -20,7 +20,8 @@ def assignment_history(records: DataFrame) -> DataFrame:
     columns = ["vessel_id", "rank", "fetched_at"]
     by_arrival = Ordering(["crew_member_id"], ["seq"], number_slice("seq"))
     listings = records.select("crew_member_id", "seq", *columns).distinct()
-    continues = "previous IS NOT NULL AND vessel_id <=> previous.vessel_id AND rank <=> previous.rank"
+    same_post = "vessel_id <=> previous.vessel_id AND rank <=> previous.rank"
+    continues = f"previous IS NOT NULL AND {same_post}"
     marked = with_previous(listings, by_arrival, columns, following=True).selectExpr(
         *listings.columns, f"IF({continues}, 0, 1) AS starts", "following.fetched_at AS next_fetch"
     )
@@ -71,6 +72,9 @@ def rotation_pools(records: DataFrame, vessels: DataFrame) -> DataFrame:
     sizes = (
         pools.join(crew_sizes, "vessel_id", "left")
         .groupBy("pool_id")
-        .agg(F.count("*").alias("pool_vessels"), F.expr("coalesce(sum(members), 0) AS pool_members"))
+        .agg(
+            F.count("*").alias("pool_vessels"),
+            F.coalesce(F.sum("members"), F.lit(0)).alias("pool_members"),
+        )
     )
     return lookup(pools, sizes, "pool_id")

@@ -1,4 +1,4 @@
-"""Fleet-wide planning: one to-do list per vessel, spares that can be shared, and vessel identity."""
+"""Fleet-wide planning: a to-do list per vessel, spares that can be shared, and vessel identity."""
 
 from __future__ import annotations
 

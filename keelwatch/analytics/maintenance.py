@@ -14,7 +14,7 @@ from keelwatch.operators.ordered import (
     MAX,
     MIN,
     Ordering,
-    minute_slice,
+    time_slice,
     number_slice,
     with_previous,
     with_running,
@@ -83,7 +83,7 @@ def service_intervals(jobs: DataFrame, readings: DataFrame) -> DataFrame:
     is_closing = F.col("reading").isNull()
     meter_values = with_running(
         union_all([timeline, closed.select(closing).distinct()]),
-        Ordering(["component_id"], ["closed_at", is_closing], minute_slice("closed_at")),
+        Ordering(["component_id"], ["closed_at", is_closing], time_slice("closed_at")),
         {"latest": (MAX, F.col("reading"))},
         keep=is_closing,
     ).selectExpr(*closing, "latest.hours_value AS hours_at_closing")

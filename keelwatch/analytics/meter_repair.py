@@ -21,7 +21,7 @@ from keelwatch.operators.ordered import (
     MIN,
     SUM,
     Ordering,
-    minute_slice,
+    time_slice,
     with_previous,
     with_running,
 )
@@ -144,7 +144,7 @@ def _repair_loose_ends(series: DataFrame) -> DataFrame:
     These are a series' first and last readings, and those beside a reset or another misread value.
     """
     previous, following, hours = F.col("previous"), F.col("following"), F.col("hours")
-    anchor = F.coalesce(F.when(previous.supported, previous), F.when(following.supported, following))
+    anchor = F.when(previous.supported, previous).when(following.supported, following)
     may_have_restarted = following.isNull() & _is_fresh_meter()
     is_wrong = ~_fits_a_neighbour(hours) & (F.col("unslipped").isNotNull() | ~may_have_restarted)
     neighbours = with_previous(series, _by_time(), [*_POINT, "supported"], following=True)
@@ -163,7 +163,8 @@ def _carry_over_resets(series: DataFrame) -> DataFrame:
     is_break = previous.isNotNull() & ~_is_plausible(previous, F.struct(*_POINT))
     is_reset = is_break & (F.abs(hours - previous.hours) > JITTER_HOURS)
     # A fresh meter has counted its hours since the last reading. A used one tells nothing of them.
-    lost = F.when(is_reset & _is_fresh_meter(), previous.hours).when(is_break, previous.hours - hours)
+    counted_since = F.when(is_reset & _is_fresh_meter(), hours).otherwise(0)
+    lost = F.when(is_break, previous.hours - hours + counted_since)
     breaks = with_previous(series, _by_time(), _POINT).withColumns(
         {"lost": lost, "fault": F.coalesce("fault", F.when(is_reset, "reset"))}
     )
@@ -173,7 +174,7 @@ def _carry_over_resets(series: DataFrame) -> DataFrame:
 
 
 def _by_time() -> Ordering:
-    return Ordering(["component_id"], ["moment", "recorded_at"], minute_slice("moment"))
+    return Ordering(["component_id"], ["moment", "recorded_at"], time_slice("moment"))
 
 
 def _is_plausible(earlier: Column, later: Column) -> Column:

@@ -76,7 +76,8 @@ def _outdated_bases(paired: DataFrame) -> DataFrame:
     there is none, the delta waited for the first run that brought any earlier reading.
     """
     runs = paired.select("fetched_at").distinct()
-    runs = materialize(with_position(runs, Ordering([], ["fetched_at"], F.year("fetched_at")), "run"), "runs")
+    by_time = Ordering([], ["fetched_at"], time_slice("fetched_at"))
+    runs = materialize(with_position(runs, by_time, "run"), "runs")
     steps = paired.where("fetched_at <> previous.fetched_at").selectExpr(
         "*", "previous.fetched_at AS previous_fetch"
     )

@@ -131,7 +131,8 @@ def _history_features(settings: Settings) -> dict[str, Column]:
 
 def _fit_log_odds(examples: DataFrame, features: list[str]) -> Column:
     """The fitted log-odds as an expression; a constant unless both outcomes have been seen."""
-    short, rested = examples.selectExpr("count_if(short_of_rest)", "count_if(NOT short_of_rest)").first()
+    outcomes = examples.selectExpr("count_if(short_of_rest)", "count_if(NOT short_of_rest)")
+    short, rested = outcomes.first()
     if not short or not rested:
         return F.log(F.lit((short + 1) / (rested + 1)))
     model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=25).fit(

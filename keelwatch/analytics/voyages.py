@@ -14,7 +14,7 @@ from keelwatch.operators.lookup import lookup
 from keelwatch.operators.ordered import (
     SUM,
     Ordering,
-    minute_slice,
+    time_slice,
     number_slice,
     with_previous,
     with_running,
@@ -84,7 +84,7 @@ def _timeline(legs: DataFrame, readings: DataFrame) -> DataFrame:
         "hours": (SUM, F.expr("coalesce(delta_hours, 0.00)")),
         "departures": (SUM, F.expr("coalesce(departs, 0)")),
     }
-    by_time = Ordering(["vessel_id"], ["at", "is_port_call"], minute_slice("at"))
+    by_time = Ordering(["vessel_id"], ["at", "is_port_call"], time_slice("at"))
     return with_running(events, by_time, totals).drop("delta_hours", "departs")
 
 
@@ -109,7 +109,7 @@ def _first_readings(timeline: DataFrame) -> DataFrame:
 
 
 def route_durations(voyages: DataFrame) -> DataFrame:
-    """Per pair of ports, in one direction: its voyages, and their typical and slow passage times."""
+    """Per pair of ports, in one direction: its voyages and their typical and slow passage times."""
     return (
         voyages.where("departure_port <> '' AND arrival_port <> '' AND duration_days > 0")
         .groupBy("departure_port", "arrival_port")
@@ -131,7 +131,8 @@ def predict_durations(voyages: DataFrame, cutoff: datetime) -> DataFrame:
     is_example = (F.col("duration_days") > 0) & (F.col("arrival_date") < cutoff)
     is_scored = F.col("departure_date") >= cutoff
     ports = [effects.category("departure_port"), effects.category("arrival_port")]
-    lane = F.when(ports[0].isNotNull() & ports[1].isNotNull(), F.xxhash64(F.least(*ports), F.greatest(*ports)))
+    either_way = F.struct(F.least(*ports).alias("one_end"), F.greatest(*ports).alias("other_end"))
+    lane = F.when(ports[0].isNotNull() & ports[1].isNotNull(), either_way)
     rows = voyages.where(is_example | is_scored).select(
         "voyage_id",
         F.col("duration_days").alias("actual_days"),

@@ -185,7 +185,7 @@ def _parser() -> ArgumentParser:
     command("reports", _reports, store, output)
     command("direct-reports", _direct_reports, landing, output)
     sections = command("export", _export, store, output)
-    sections.add_argument("--section", action="append", choices=export.SECTIONS, help="default: all")
+    sections.add_argument("--section", action="append", choices=export.SECTIONS)
     sql = command("sql", _sql, store)
     sql.add_argument("statement")
     sql.add_argument("--rows", type=int, default=20)

@@ -22,7 +22,8 @@ def in_parallel(
     """
     items = list(items)
     with ThreadPoolExecutor(max(1, len(items))) as pool:
-        calls = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        inheriting = inheritable_thread_target(spark)
+        calls = {item: pool.submit(inheriting(action), item) for item in items}
     return {item: call.result() for item, call in calls.items()}
 
 

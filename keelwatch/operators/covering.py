@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.operators.frames import union_all
-from keelwatch.operators.ordered import Fold, Ordering, minute_slice, with_running
+from keelwatch.operators.ordered import Fold, Ordering, time_slice, with_running
 
 
 def fold_covering_spans(
@@ -46,7 +46,7 @@ def fold_covering_spans(
     is_probe = F.col("rank").isNotNull()
     answers = with_running(
         union_all([probe_blocks, span_blocks]),
-        Ordering(block, ["at", is_probe], minute_slice("at")),
+        Ordering(block, ["at", is_probe], time_slice("at")),
         {"covering": (fold, F.col("value"))},
         keep=is_probe,
     )

@@ -45,7 +45,8 @@ def select_once(rows: DataFrame, *expressions: str) -> DataFrame:
     through a projection with a non-deterministic column, so one is added and kept alive by a
     condition that always holds. Columns that nobody reads are still pruned.
     """
-    return rows.selectExpr(*expressions, "spark_partition_id() AS _task").where("_task >= 0").drop("_task")
+    projected = rows.selectExpr(*expressions, "spark_partition_id() AS _task")
+    return projected.where("_task >= 0").drop("_task")
 
 
 @contextmanager

@@ -77,7 +77,8 @@ def upsert(
     is_new = "old.seq IS NULL"
     applies = f"({is_new} OR {precedence.value})"
     ignored = (*table.key, *table.kept, *VOLATILE_COLUMNS)
-    is_same = " AND ".join(f"old.{name} <=> new.{name}" for name in table.columns if name not in ignored)
+    compared = [name for name in table.columns if name not in ignored]
+    is_same = " AND ".join(f"old.{name} <=> new.{name}" for name in compared)
     outcome = f"""
         CASE WHEN {is_new} THEN 'inserted'
              WHEN {applies} THEN IF({is_same}, 'confirmed', 'updated')

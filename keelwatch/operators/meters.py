@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keelwatch.operators.frames import union_all
 from keelwatch.operators.lookup import lookup
-from keelwatch.operators.ordered import Ordering, minute_slice, with_previous
+from keelwatch.operators.ordered import Ordering, time_slice, with_previous
 from keelwatch.schema.tables import RUNNING_HOURS
 
 _CHANGE = "hours_value - previous.hours_value"
@@ -19,7 +19,7 @@ _DELTA = f"try_cast({_CHANGE} AS {RUNNING_HOURS.columns['delta_hours']})"
 
 def meter_order(within: Sequence[str] = ()) -> Ordering:
     """A component's readings by time, on whatever vessel they were taken."""
-    return Ordering([*within, "component_id"], ["recorded_at"], minute_slice("recorded_at"))
+    return Ordering([*within, "component_id"], ["recorded_at"], time_slice("recorded_at"))
 
 
 def with_deltas(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-_MICROS_PER_SLICE = 60_000_000
+_MICROS_PER_SLICE = 15 * 60 * 1_000_000
 
 
 @dataclass(frozen=True)
@@ -49,8 +49,11 @@ MAX = Fold(F.max, F.greatest)
 MIN = Fold(F.min, F.least)
 
 
-def minute_slice(moment: str) -> Column:
-    """Slices of one minute, for an order by a moment that seldom repeats within a group."""
+def time_slice(moment: str) -> Column:
+    """Quarter-hour slices, for an order by a moment that seldom repeats within a group.
+
+    A year of one logger becomes 35,000 slices, and at most twice as many of its rows meet.
+    """
     return F.floor(F.unix_micros(moment) / _MICROS_PER_SLICE)
 
 

@@ -57,7 +57,9 @@ def latest_readings_by_name(readings: DataFrame) -> DataFrame:
     return (
         readings.dropna(subset=_METER_NAMES)
         .groupBy(_METER_NAMES)
-        .agg(F.max("recorded_at").alias("recorded_at"), newest("hours_value"), newest("delta_hours"))
+        .agg(
+            F.max("recorded_at").alias("recorded_at"), newest("hours_value"), newest("delta_hours")
+        )
     )
 
 

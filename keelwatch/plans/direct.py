@@ -45,7 +45,8 @@ class DirectReports:
 
     def __init__(self, landing: Landing, settings: Settings) -> None:
         self._all_runs = landing
-        self._today = landing.fetched_since(settings.midnight()).fetched_before(settings.midnight(1))
+        since_midnight = landing.fetched_since(settings.midnight())
+        self._today = since_midnight.fetched_before(settings.midnight(1))
         self._settings = settings
 
     def bundle(self, vessel_name: str | None = None) -> dict[str, DataFrame]:
@@ -138,7 +139,8 @@ class DirectReports:
             "seq", "crew_member_id", "period_date", "rest_hours_actual", "deficit_hours", "severity"
         )
         members = self._latest(tables.CREW_MEMBERS, "first_name", "last_name", "rank", "vessel_id")
-        names = members.select("crew_member_id", _crew_name().alias("crew_name"), "rank", "vessel_id")
+        crew_name = _crew_name().alias("crew_name")
+        names = members.select("crew_member_id", crew_name, "rank", "vessel_id")
         return lookup(recent.distinct(), names, "crew_member_id")
 
     @cached_property

@@ -53,7 +53,7 @@ FORMATS = {
     "json": _MICROSECONDS,
     "parquet": {},
 }
-# CSV quotes empty text and leaves a null bare. Spark reads both as null unless given another marker.
+# CSV quotes empty text and leaves a null bare. Spark reads both as null unless told another marker.
 _KEEP_EMPTY_TEXT = {"nullValue": "\0"}
 
 
@@ -108,7 +108,8 @@ def manifest(spark: SparkSession, written: Mapping[str, DataFrame]) -> DataFrame
     """What an export holds: the summary's figures, and the number of rows in each other section."""
     entries = [empty_frame(spark, {"section": "string", "item": "string", "value": "bigint"})]
     for name, rows in written.items():
-        items = rows if name == "summary" else rows.selectExpr("'rows' AS item", "count(*) AS value")
+        size = rows.selectExpr("'rows' AS item", "count(*) AS value")
+        items = rows if name == "summary" else size
         entries.append(items.withColumn("section", F.lit(name)))
     return union_all(entries)
 
@@ -140,7 +141,7 @@ def printed_voyages(voyages: DataFrame) -> DataFrame:
 
 
 def _printed(
-    rows: DataFrame, *, section: str, row_id: str, subject: str, start: Column, end: Column, days: str
+    rows: DataFrame, section: str, row_id: str, subject: str, start: Column, end: Column, days: str
 ) -> DataFrame:
     return rows.select(
         F.lit(section).alias("section"),

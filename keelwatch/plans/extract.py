@@ -93,7 +93,8 @@ def with_contracts(members: DataFrame, contracts: DataFrame) -> DataFrame:
     A date that the contract leaves out stays the record's own. One that the contract sends but that
     is unreadable becomes null.
     """
-    answers = contracts.withColumn("contract", F.struct(*CONTRACT_DATES, *map(sent, CONTRACT_DATES)))
+    answer = F.struct(*CONTRACT_DATES, *map(sent, CONTRACT_DATES))
+    answers = contracts.withColumn("contract", answer)
     contract = F.col("contract")
     dates = {
         name: F.when(contract[sent(name)], contract[name]).otherwise(F.col(name))

@@ -93,7 +93,8 @@ def add_up(
 
 def publish(store: Store, settings: Settings) -> None:
     """Compute the run date's snapshot from the stored tables and replace that day only."""
-    store.write(KPI_SNAPSHOTS, vessel_kpis(store.read, settings), replaces=[settings.today.isoformat()])
+    rows = vessel_kpis(store.read, settings)
+    store.write(KPI_SNAPSHOTS, rows, replaces=[settings.today.isoformat()])
 
 
 def republish(store: Store, settings: Settings, measures: Collection[str]) -> None:

@@ -112,7 +112,7 @@ def load_records(
         changes, rejected, counts = together(
             store.spark,
             lambda: merge_into(
-                store, table, accepted, options.precedence, recompute_deltas=options.recompute_deltas
+                store, table, accepted, options.precedence, options.recompute_deltas
             ),
             lambda: quarantine(store, table.name, refused),
             lambda: _count_records(raw, checked, table) if wants_counts else {},

@@ -38,7 +38,7 @@ def normalize(records: DataFrame, table: Table, settings: Settings) -> DataFrame
     if table in _DERIVATIONS:
         rows = _DERIVATIONS[table](rows, settings)
     present = set(rows.columns)
-    filled = {name: f"coalesce({name}, {value!r}) AS {name}" for name, value in table.defaults.items()}
+    filled = {n: f"coalesce({n}, {default!r}) AS {n}" for n, default in table.defaults.items()}
     wanted = [name for name in (*table.stored_columns, *RESPONSE_COLUMNS) if name in present]
     return rows.selectExpr(*[filled.get(name, name) for name in wanted])
 

@@ -61,7 +61,8 @@ def delete(store: Store, ids: Mapping[Table, DataFrame]) -> list[Purged]:
         marked = _with_fate(store.read(table, bookkeeping=True), table, doomed).observe(
             seen, *[F.count_if(fate).alias(fate) for fate in ("deleted", "unassigned")]
         )
-        store.write(table, marked.where("NOT deleted"), worth_keeping=lambda: any(seen.get.values()))
+        survivors = marked.where("NOT deleted")
+        store.write(table, survivors, worth_keeping=lambda: any(seen.get.values()))
         return Purged(table.name, **seen.get)
 
     results: dict[Table, Purged] = {}

@@ -71,8 +71,9 @@ def dangling_keys(landing: Landing, parents: Tables, settings: Settings) -> Data
     """One row per record and foreign key whose vessel, component or crew member is not stored."""
 
     def dangling(table: Table) -> DataFrame:
-        checked = constraints.with_reasons(transformed(landing, table, settings), table, parents.read)
-        ids = [F.when(F.col("column_name") == k.column, F.col(k.column)) for k in table.foreign_keys]
+        checked = constraints.with_reasons(listed(landing, table, settings), table, parents.read)
+        columns = [link.column for link in table.foreign_keys]
+        ids = [F.when(F.col("column_name") == name, F.col(name)) for name in columns]
         return (
             _per_reason(constraints.rejected(checked))
             .where(F.col("rule") == constraints.UNKNOWN_PARENT)

@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Changes:
-    """What a write did. `oversized_deltas` counts new readings whose delta was too large to store."""
+    """What a write did. `oversized_deltas` counts new readings whose delta is too big to store."""
 
     inserted: int = 0
     updated: int = 0
@@ -32,7 +32,6 @@ def merge_into(
     table: Table,
     accepted: DataFrame,
     precedence: Precedence = Precedence.NEWER,
-    *,
     recompute_deltas: bool = False,
 ) -> Changes:
     """Upsert or append conformed records, as the table requires.
@@ -95,7 +94,7 @@ def _write_readings(
     counted = {"inserted": is_fresh, "oversized_deltas": is_oversized}
     changes = _write(store, RUNNING_HOURS, rows, counted, replaces)
     if changes.oversized_deltas:
-        log.warning("%d meter deltas are too large to store and stay null", changes.oversized_deltas)
+        log.warning("%d meter deltas are too large to store", changes.oversized_deltas)
     return changes
 
 

@@ -20,7 +20,7 @@ FIRST_LOAD = date(2026, 4, 26)
 
 
 def full_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load all ten entities, publish the KPI snapshot, and count records per entity and in total."""
+    """Load all ten entities, publish the KPI snapshot, and count records per entity and in all."""
     run = Run(spark, folder)
     audit = run_load(run.landing, run.store, run.settings).to_frame(spark)
     counts = ("raw_records", "transformed", "rejected", "submitted", "stored")
@@ -42,7 +42,9 @@ def nightly_delta_load(spark: SparkSession, folder: str) -> DataFrame:
     return before.join(changes, "entity").join(row_counts(store, "stored_after"), "entity")
 
 
-def weekly_catchup_load(spark: SparkSession, folder: str, first_load: date = FIRST_LOAD) -> DataFrame:
+def weekly_catchup_load(
+    spark: SparkSession, folder: str, *, first_load: date = FIRST_LOAD
+) -> DataFrame:
     """The readings and violations that only the weekly run recovers, as they missed their night."""
     run = Run(spark, folder)
     store = run.load(tables.COMPONENTS, tables.CREW_MEMBERS)
@@ -67,7 +69,7 @@ def dry_run_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
-    """Purge the vessels, components and crew that tonight's lists no longer hold; count the loss."""
+    """Purge the vessels, components and crew that tonight's lists leave out, and count the loss."""
     run = Run(spark, folder)
     store = run.load(*tables.ENTITIES)
     before = row_counts(store, "rows_before")

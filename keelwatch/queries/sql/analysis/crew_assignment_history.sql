@@ -6,7 +6,8 @@ WITH marked AS (
 ), spells AS (
     SELECT crew_member_id, spell_no, vessel_id, rank, arg_min(fetched_at, seq) AS valid_from,
            count(*) AS records
-    FROM (SELECT *, (count_if(opens) OVER (PARTITION BY crew_member_id ORDER BY seq))::INT AS spell_no
+    FROM (SELECT *, (count_if(opens) OVER (PARTITION BY crew_member_id ORDER BY seq))::INT
+                        AS spell_no
           FROM marked)
     GROUP BY ALL
 )

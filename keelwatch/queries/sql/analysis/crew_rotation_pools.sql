@@ -1,5 +1,6 @@
 WITH RECURSIVE postings AS (
-    SELECT DISTINCT crew_member_id, vessel_id FROM crew_records WHERE accepted AND vessel_id IS NOT NULL
+    SELECT DISTINCT crew_member_id, vessel_id
+    FROM crew_records WHERE accepted AND vessel_id IS NOT NULL
 ), links AS (
     SELECT DISTINCT a.vessel_id AS other, b.vessel_id AS beyond
     FROM postings a JOIN postings b USING (crew_member_id)

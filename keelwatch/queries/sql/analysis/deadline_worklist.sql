@@ -1,5 +1,6 @@
 SELECT *, (deadline - DATE '2026-05-30')::INT AS days_left,
-       row_number() OVER (PARTITION BY vessel_id ORDER BY deadline NULLS LAST, kind, item_id) AS urgency
+       row_number() OVER (PARTITION BY vessel_id ORDER BY deadline NULLS LAST, kind, item_id)
+           AS urgency
 FROM (
     SELECT 'job' AS kind, job_id AS item_id, vessel_id, job_name AS title, due_date AS deadline
         FROM report_open_jobs

@@ -6,7 +6,8 @@ WITH points AS (
     WHERE recorded_at <= '2026-05-30 03:00'
 ), kept AS (
     SELECT * FROM points
-    QUALIFY coalesce(recorded_at >= max(recorded_at) FILTER (fell) OVER (PARTITION BY component_id), true)
+    QUALIFY (recorded_at < max(recorded_at) FILTER (fell) OVER (PARTITION BY component_id))
+        IS NOT TRUE
 )
 SELECT component_id, count(*) AS readings, min(recorded_at) AS fitted_from,
        IF(abs(regr_slope(y, x)) < 1e-9, 0, regr_slope(y, x)) AS hours_per_day,

@@ -17,7 +17,8 @@ fleet AS (
     FROM violation_records JOIN week ON accepted AND fetched_at::DATE <= kpi_date
     WHERE period_date >= kpi_date - 30
 ), statuses AS (
-    SELECT 'job' AS kind, [job_id] AS id, seq, fetched_at, accepted, vessel_id, status FROM job_records
+    SELECT 'job' AS kind, [job_id] AS id, seq, fetched_at, accepted, vessel_id, status
+        FROM job_records
     UNION ALL SELECT 'certificate', [cert_id], seq, fetched_at, accepted, vessel_id, status
         FROM certificate_records
     UNION ALL SELECT 'report', [report_id], seq, fetched_at, accepted, vessel_id, status
@@ -25,7 +26,8 @@ fleet AS (
     UNION ALL SELECT 'shortage', [part_id, vessel_id], seq, fetched_at, accepted, vessel_id,
         below_minimum::VARCHAR FROM stock_records
 ), facts AS (
-    SELECT kpi_date, arg_min(vessel_id, seq) AS vessel_id, kind || ' ' || arg_max(status, seq) AS fact
+    SELECT kpi_date, arg_min(vessel_id, seq) AS vessel_id,
+           kind || ' ' || arg_max(status, seq) AS fact
     FROM statuses JOIN week ON accepted AND fetched_at::DATE <= kpi_date
     GROUP BY kpi_date, kind, id
     UNION ALL SELECT kpi_date, vessel_id, 'member' FROM members

@@ -5,6 +5,7 @@ WITH both_paths AS (
 SELECT vessel_id, measure, (max(amount) FILTER (is_stored))::DECIMAL(20, 2) AS stored_value,
        (max(amount) FILTER (NOT is_stored))::DECIMAL(20, 2) AS direct_value,
        (direct_value - stored_value)::DECIMAL(21, 2) AS difference
-FROM (UNPIVOT both_paths ON COLUMNS(* EXCLUDE (is_stored, vessel_id)) INTO NAME measure VALUE amount)
+FROM (UNPIVOT both_paths ON COLUMNS(* EXCLUDE (is_stored, vessel_id))
+      INTO NAME measure VALUE amount)
 GROUP BY vessel_id, measure
 HAVING stored_value IS DISTINCT FROM direct_value

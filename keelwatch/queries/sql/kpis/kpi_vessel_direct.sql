@@ -1,15 +1,18 @@
 WITH facts AS (
     SELECT * FROM (
-        SELECT fetched_at, vessel_id, 'job ' || status AS fact, NULL::INT AS remaining FROM job_records
+        SELECT fetched_at, vessel_id, 'job ' || status AS fact, NULL::INT AS remaining
+            FROM job_records
         UNION ALL SELECT fetched_at, vessel_id, 'certificate ' || status, days_until_expiry
             FROM certificate_records
         UNION ALL SELECT fetched_at, vessel_id, 'report ' || status, NULL FROM qhse_records
         UNION ALL SELECT fetched_at, vessel_id, 'member', NULL
             FROM crew_records WHERE contract_end IS NOT NULL
-        UNION ALL SELECT fetched_at, vessel_id, 'shortage', NULL FROM stock_records WHERE below_minimum
+        UNION ALL SELECT fetched_at, vessel_id, 'shortage', NULL
+            FROM stock_records WHERE below_minimum
     ) WHERE fetched_at::DATE = '2026-05-30'
     UNION ALL BY NAME SELECT vessel_id, 'violation' AS fact FROM direct_rest_violations
-    UNION ALL BY NAME SELECT vessel_id, recorded_at, hours_value, delta_hours FROM direct_running_hours
+    UNION ALL BY NAME SELECT vessel_id, recorded_at, hours_value, delta_hours
+        FROM direct_running_hours
 )
 SELECT vessel_id, vessel_name, DATE '2026-05-30' AS kpi_date,
        coalesce(max(hours_value), 0)::DECIMAL(20, 2) AS engine_hours_total,

@@ -3,7 +3,8 @@ people AS (SELECT crew_member_id FROM crew_records WHERE fetched_at >= '2026-05-
 machines AS (
     SELECT component_id FROM load_components
     WHERE vessel_id IN (FROM ships)
-      AND component_id IN (SELECT component_id FROM component_records WHERE fetched_at >= '2026-05-30')
+      AND component_id IN (SELECT component_id FROM component_records
+                           WHERE fetched_at >= '2026-05-30')
 ), fates(entity, stays, detached) AS (
     SELECT 'vessels', vessel_id IN (FROM ships), false FROM load_vessels
     UNION ALL SELECT 'components', component_id IN (FROM machines), false FROM load_components

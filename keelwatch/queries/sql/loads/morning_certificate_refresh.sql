@@ -3,7 +3,8 @@ WITH steps AS (
     UNION ALL BY NAME
     SELECT *, true AS morning FROM all_certificate_records WHERE accepted AND position IS NOT NULL
 )
-SELECT cert_id, first(vessel_id) OVER w AS vessel_id, first(crew_member_id) OVER w AS crew_member_id,
+SELECT cert_id, first(vessel_id) OVER w AS vessel_id,
+       first(crew_member_id) OVER w AS crew_member_id,
        cert_type, cert_name, issued_at, expires_at, status, days_until_expiry,
        first(stored_status) OVER w AS previous_status,
        CASE WHEN first(morning) OVER w THEN 'inserted' WHEN morning THEN 'refreshed'

@@ -20,7 +20,14 @@ REQUIRED_OPTIONS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# These only save time, and can only be chosen before a session starts.
+# These only save time, and give way to any value that the session has been given.
+PREFERRED_OPTIONS = {
+    # This is also the smallest split of a scan. The default 4 MB of compressed JSON would keep one
+    # core busy for seconds while the others idle.
+    "spark.sql.files.openCostInBytes": "256k",
+}
+
+# These also only save time, and can only be chosen before a session starts.
 STARTUP_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -28,9 +35,12 @@ STARTUP_OPTIONS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Set the required options on a running session and return it."""
+    """Set the required and preferred options on a running session and return it."""
     for name, value in REQUIRED_OPTIONS.items():
         spark.conf.set(name, value)
+    for name, value in PREFERRED_OPTIONS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

@@ -8,7 +8,12 @@ from datetime import date, datetime, time, timedelta, timezone
 from pyspark.sql import SparkSession
 
 CONF_PREFIX = "spark.keelwatch."
-_PARSERS = {"datetime": datetime.fromisoformat, "date": date.fromisoformat, "int": int, "float": float}
+_PARSERS = {
+    "datetime": datetime.fromisoformat,
+    "date": date.fromisoformat,
+    "int": int,
+    "float": float,
+}
 
 
 @dataclass(frozen=True)

@@ -27,11 +27,6 @@ class Folder:
         file_system, path = self._resolve(f"{literal}/{pattern}")
         return sorted(entry.getPath().getName() for entry in file_system.globStatus(path) or ())
 
-    def size(self) -> int:
-        """The bytes in all files at or under this path."""
-        file_system, path = self._resolve(self.path)
-        return file_system.getContentSummary(path).getLength()
-
     def touch(self, name: str) -> None:
         """Create an empty file. Fails if it already exists."""
         file_system, path = self._resolve(f"{self.path}/{name}")

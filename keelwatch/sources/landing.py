@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -14,14 +13,8 @@ from pyspark.sql import functions as F
 from keelwatch.schema import feeds
 from keelwatch.schema.feeds import Feed
 from keelwatch.session import configure
-from keelwatch.sources.folders import Folder
 from keelwatch.sources.payloads import read_fields
 
-# Spark does not split a scan below 4 MB by default, but that much compressed JSON takes seconds to
-# parse. A quarter of a megabyte is already worth a task.
-_SMALLEST_SCAN_SPLIT = 4 * 2**20
-_BYTES_WORTH_A_TASK = 2**18
-
 
 @dataclass(frozen=True)
 class Landing:
@@ -40,9 +33,7 @@ class Landing:
 
         @cache
         def read(feed: Feed) -> DataFrame:
-            source = Folder(spark, folder) / f"{feed.name}.{file_format}"
-            rows = spark.read.load(source.path, format=file_format, schema=feed.schema)
-            return _spread_if_small(rows, source.size())
+            return spark.read.load(f"{folder}/{feed.name}.{file_format}", file_format, feed.schema)
 
         return cls(configure(spark), read)
 
@@ -72,12 +63,5 @@ class Landing:
 
 def read_responses(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
     """The whole response bodies that were landed in a folder."""
-    source = Folder(spark, folder) / f"{feeds.RESPONSES_NAME}.{file_format}"
-    return configure(spark).read.load(source.path, file_format, feeds.RESPONSES_SCHEMA)
-
-
-def _spread_if_small(rows: DataFrame, size: int) -> DataFrame:
-    """Spread a feed over the idle cores when its scan alone would use fewer than half of them."""
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    splits = max(1, math.ceil(size / _SMALLEST_SCAN_SPLIT))
-    return rows.repartition(tasks, "seq") if tasks > 2 * splits else rows
+    path = f"{folder}/{feeds.RESPONSES_NAME}.{file_format}"
+    return configure(spark).read.load(path, file_format, feeds.RESPONSES_SCHEMA)

@@ -89,7 +89,8 @@ def _with_spellings(raw: DataFrame, column_of: Mapping[str, str]) -> DataFrame:
         "_json.whole AND _json._corrupt_record IS NULL "
         "AND size(_json.values) = 1 AND get(_json.values, 0) IS NOT NULL"
     )
-    return raw.selectExpr("*", f"from_json({wrapped}, '{schema}', {_STRICT_JSON}) AS _json").selectExpr(
+    parsed = raw.selectExpr("*", f"from_json({wrapped}, '{schema}', {_STRICT_JSON}) AS _json")
+    return parsed.selectExpr(
         "*",
         f"({is_object}) IS NOT TRUE AS malformed",
         f"inline_outer(IF({is_object}, _json.values, NULL)) AS ({', '.join(column_of.values())})",

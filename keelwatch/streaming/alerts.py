@@ -42,7 +42,7 @@ LAST_STATUS = Table(
 
 
 def certificate_alerts(store: Store, settings: Settings) -> StreamJob:
-    """Append to `ALERT_LOG` each record that changes its certificate's status to an alarming one."""
+    """Append to `ALERT_LOG` each record that turns its certificate's status to an alarming one."""
 
     def handle(delivery: Landing) -> None:
         records = transformed(delivery, CERTIFICATES, settings)

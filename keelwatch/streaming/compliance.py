@@ -54,7 +54,8 @@ def rest_compliance(store: Store, settings: Settings) -> StreamJob:
 
             key = DAILY_COMPLIANCE.key
             touched = reported.select(*key).distinct()
-            member_days = lookup(store.read(MEMBER_DAYS, periods=periods), touched, key, "left_semi")
+            history = store.read(MEMBER_DAYS, periods=periods)
+            member_days = lookup(history, touched, key, "left_semi")
             stored = store.read(DAILY_COMPLIANCE, periods=periods)
             untouched = merge.unseen(touched, stored, DAILY_COMPLIANCE)
             rows = daily_compliance(member_days, settings).unionByName(untouched)

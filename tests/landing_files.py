@@ -22,7 +22,7 @@ def write_feed(path: Path, name: str, rows: Sequence[Mapping]) -> None:
     """Write one Parquet file of a feed. A payload that is a dict is written as JSON."""
     schema = pa.schema((column, _TYPES.get(column, pa.string())) for column in COLUMNS[name])
     encoded = [
-        {**row, "payload": json.dumps(row["payload"])} if isinstance(row.get("payload"), dict) else row
+        {name: json.dumps(cell) if isinstance(cell, dict) else cell for name, cell in row.items()}
         for row in rows
     ]
     path.parent.mkdir(parents=True, exist_ok=True)

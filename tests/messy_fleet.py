@@ -14,15 +14,17 @@ from keelwatch.schema.feeds import Feed, Field, Kind
 
 NOW = datetime(2026, 5, 30, 3)
 RUNS = [NOW - timedelta(days=back) for back in (34, 20, 9, 7, 6, 5, 3, 1, 0, 0, -0.25, -1)]
-RECORDS = {"raw_vessels": 60, "raw_components": 70, "raw_running_hours": 1500, "raw_rest_hours": 900}
+RECORDS = dict(raw_vessels=60, raw_components=70, raw_running_hours=1500, raw_rest_hours=900)
 ID_COUNTS = {"vessel_id": 9, "component_id": 10, "crew_member_id": 14, "part_id": 12}
 
 NO_IDS = ["", 0, False, [], {}, "0"]
 TEXTS = ["Tern", "tern", " Tern", "Térn", "Térn", "", 7, "\U0001f6a2" * 30, "～", 'a,"b"\r\nc']
 NUMBERS = [0, -0.001, 2.675, 0.125, 8.125, 9.999, 1.005, "8.50", " 9 ", "1e1", "-.5", "+3.", -2.7]
-HUGE_NUMBERS = [99999999.994, 99999999.996, 9999999, -990, -989.99, 2**31, -(2**31) - 0.5, 1e15, 1e300]
+AT_COLUMN_LIMITS = [99999999.994, 99999999.996, 9999999, -990, -989.99, 2**31, -(2**31) - 0.5]
+HUGE_NUMBERS = [*AT_COLUMN_LIMITS, 1e15, 1e300]
 BAD_NUMBERS = ["", "NaN", "Infinity", "2d", "12,5", "0x10", "1e999", True, [], 5e14 + 0.125]
-BAD_DATES = ["", "2026", "2026-5-8", "2026-02-30", "08:00:00", 1777000000, " 2026-05-20", "1996-05-20"]
+UNREADABLE_DATES = ["", "2026", "2026-5-8", "2026-02-30", "08:00:00", 1777000000, " 2026-05-20"]
+BAD_DATES = [*UNREADABLE_DATES, "1996-05-20"]
 BAD_CLOCKS = ["T24:00", "T08:00:60", "T08", " noon", "Z", "T08:00+0200", "T08:00\n", "T8:00"]
 CLOCKS = ["", "T00:00:00Z", "T03:00", " 03:00:00.0000009", "T05:00+02:00", "T08:24:00", "T06:00Z"]
 ODD_CLOCKS = ["T02:59:59.999999", "T23:30:00-05:00", "T03:00:20", "T03:00:40.25", "T01:00+20:00"]

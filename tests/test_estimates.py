@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from datetime import datetime, time, timedelta
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,7 +41,8 @@ def area_under_curve(rows, outcome):
     known = rows.dropna(subset=[outcome])
     positive = known[outcome].astype(bool)
     rank_sum = known["risk"].rank()[positive].sum()
-    return (rank_sum - positive.sum() * (positive.sum() + 1) / 2) / positive.sum() / (~positive).sum()
+    hits, misses = positive.sum(), (~positive).sum()
+    return (rank_sum - hits * (hits + 1) / 2) / hits / misses
 
 
 def test_route_percentiles(spark, sample_folder, exact):
@@ -76,7 +77,8 @@ def test_delivery_lag(spark, sample_folder, exact):
 
 def test_reporting_coverage(spark, sample_folder, exact):
     vessels, components = defaultdict(set), defaultdict(set)
-    for day, vessel, component in exact("reading_records", "recorded_at::DATE, vessel_id, component_id"):
+    readings = exact("reading_records", "recorded_at::DATE, vessel_id, component_id")
+    for day, vessel, component in readings:
         vessels[day].add(vessel)
         components[day].add(component)
     rows = inspection.approx_reporting_coverage(spark, sample_folder).collect()
@@ -103,11 +105,12 @@ def test_voyage_durations_beat_the_mean_without_their_arrivals(sample, settings)
     rows = voyages.predict_durations(legs, cutoff).orderBy("voyage_id").toPandas()
     assert (rows["predicted_days"] > 0).all()
     actual = rows["actual_days"].astype(float).where(lambda days: days > 0)
-    errors = {name: (rows[name] - actual).abs().mean() for name in ("predicted_days", "baseline_days")}
+    errors = rows[["predicted_days", "baseline_days"]].sub(actual, axis="index").abs().mean()
     assert errors["predicted_days"] < 0.7 * errors["baseline_days"]
 
     is_past = F.col("departure_date") < cutoff
-    blind = legs.withColumns({n: F.when(is_past, F.col(n)) for n in ("arrival_date", "duration_days")})
+    outcomes = ("arrival_date", "duration_days")
+    blind = legs.withColumns({name: F.when(is_past, F.col(name)) for name in outcomes})
     again = voyages.predict_durations(blind, cutoff).orderBy("voyage_id").toPandas()
     assert list(again["predicted_days"]) == pytest.approx(list(rows["predicted_days"]))
 
@@ -132,5 +135,5 @@ def test_models_cope_with_nothing_to_learn_from(spark, small_folder, small_store
     assert [row.risk for row in jobs.collect()] == [0.5] * 2
     days = rest.violation_risk(rest_records(Landing.open(spark, small_folder)), settings, cutoff)
     assert [row.risk for row in days.collect()] == [0.5] * 3
-    legs = voyages.predict_durations(small_store.read(tables.VOYAGES), datetime.combine(cutoff, time()))
+    legs = voyages.predict_durations(small_store.read(tables.VOYAGES), settings.midnight(-400))
     assert [row[2:] for row in legs.collect()] == [(None, None)] * 2

@@ -24,7 +24,8 @@ def apply(spark):
 @pytest.mark.parametrize("places", [1, 2])
 def test_rounding_follows_the_exact_binary_value(apply, places):
     rng = random.Random(places)
-    values = [rng.randint(-(10**digits), 10**digits) / 200 for digits in range(19) for _ in range(300)]
+    sizes = [10**digits for digits in range(19)]
+    values = [rng.randint(-size, size) / 200 for size in sizes for _ in range(300)]
     values += [2.675, 0.125, 0.25, 0.35, 0.45, 9.999, 1e300, -1.7e308, 5e-324]
     rounded = apply(lambda x: numbers.round_half_even(x, places), values)
     assert rounded == [round(value, places) for value in values]
@@ -46,7 +47,10 @@ GRADES = {
             "unknown": [None],
         },
     ),
-    "job": (lambda days: rules.job_status(F.lit(False), days), {"overdue": [-1], "open": [0, None]}),
+    "job": (
+        lambda days: rules.job_status(F.lit(False), days),
+        {"overdue": [-1], "open": [0, None]},
+    ),
     "qhse": (
         lambda days: rules.qhse_status(F.lit(False), days, 30),
         {"overdue": [-1], "due_soon": [0, 30], "open": [31, None]},
@@ -57,7 +61,13 @@ GRADES = {
     ),
     "contract": (
         lambda days: rules.contract_band(days, 30, 60),
-        {"expired": [-1], "within_30d": [0, 30], "within_60d": [31, 60], "ok": [61], "unknown": [None]},
+        {
+            "expired": [-1],
+            "within_30d": [0, 30],
+            "within_60d": [31, 60],
+            "ok": [61],
+            "unknown": [None],
+        },
     ),
     "shortage": (lambda held: rules.below_minimum(held, F.lit(2)), {True: [1], False: [2, None]}),
     "stock": (rules.stock_alert_level, {"low": [1], "out": [0, -1]}),

@@ -54,7 +54,8 @@ def test_an_upsert_keeps_first_columns_and_lets_nulls_overwrite(own_store, load)
     changed = {"raw_jobs": [record("B", id="j2", name="Renamed"), record("B", id="j4", name="New")]}
     audit = load(own_store, "maintenance_jobs", changed)
     assert (audit.inserted, audit.updated) == (1, 1)
-    jobs = rows_of(own_store, tables.MAINTENANCE_JOBS, "job_id", "vessel_id", "job_name", "due_date")
+    columns = ("job_id", "vessel_id", "job_name", "due_date")
+    jobs = rows_of(own_store, tables.MAINTENANCE_JOBS, *columns)
     assert jobs[1] == ("j2", "A", "Change oil", None)
     assert len(jobs) == 4
 
@@ -143,7 +144,7 @@ def test_an_unknown_entity_is_refused():
         LoadOptions(entities=("boats",))
 
 
-def test_a_failing_entity_stops_nothing_else_and_a_rerun_completes(spark, store, settings, tmp_path):
+def test_a_failing_entity_stops_no_other_and_a_rerun_completes(spark, store, settings, tmp_path):
     options = LoadOptions(entities=("vessels", "certificates", "parts"))
     folder = write_landing(tmp_path / "feeds", ROWS)
     # A file corrupted on purpose for this test.
@@ -190,7 +191,8 @@ def test_responses_refresh_their_entity_and_its_kpis(spark, own_store, settings,
 
     refresh.refresh(landed, tables.CERTIFICATES, own_store, settings)
     assert kpi.published(own_store).selectExpr(*figures).first() == (2, Decimal("23.5"))
-    assert [row.seq for row in read_quarantine(own_store, "raw_responses").collect()] == [bodies[1]["seq"]]
+    (entry,) = read_quarantine(own_store, "raw_responses").collect()
+    assert json.loads(entry.record)["body"] == bodies[1]["body"]
 
     refresh.refresh(landed, tables.RUNNING_HOURS, own_store, settings)
     assert kpi.published(own_store).selectExpr(*figures).first() == (2, Decimal("38.5"))

@@ -61,7 +61,8 @@ def test_planted_faults_are_named_and_undone(repaired, component):
 
 def test_a_long_lay_up_and_a_lone_reading_are_no_faults(spark):
     days_and_hours = [(-400, 100), (-399, 110), (0, 110), (1, 120)]
-    readings = [("laid up", START + timedelta(d), Decimal(h), START + timedelta(2)) for d, h in days_and_hours]
+    fetched = START + timedelta(2)
+    readings = [("laid up", START + timedelta(d), Decimal(h), fetched) for d, h in days_and_hours]
     rows = series(spark, [*readings, ("lone", START, Decimal(7), START)])
     assert [row["fault"] for row in rows] == [None] * 5
     assert all(row["true_hours"] == row["hours_value"] for row in rows)

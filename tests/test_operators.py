@@ -50,7 +50,8 @@ def uneven_rows():
 
 
 def ordering(width):
-    return Ordering(["group"], ["step"], None if width == "sampled" else number_slice("step", width))
+    slices = None if width == "sampled" else number_slice("step", width)
+    return Ordering(["group"], ["step"], slices)
 
 
 @pytest.mark.parametrize("width", SLICE_WIDTHS)
@@ -76,7 +77,8 @@ def test_running_folds_carry_across_slices(spark, width):
         values = seen[row["group"]]
         values += [] if row["value"] is None else [row["value"]]
         if row["step"] % 3 == 0:
-            expected[row["step"]] = (sum(values), max(values), min(values)) if values else (None,) * 3
+            folded = [fold(values) if values else None for fold in (sum, max, min)]
+            expected[row["step"]] = tuple(folded)
     assert {row.step: (row.s, row.hi, row.lo) for row in totals.collect()} == expected
 
 
@@ -92,11 +94,11 @@ def test_covering_spans_equal_a_join_of_all_pairs(spark):
     rng = random.Random(8)
 
     def anywhere():
-        at = datetime(2026, 1, 1, tzinfo=timezone.utc) + timedelta(seconds=20 * rng.randrange(12))
+        at = datetime(2026, 1, 1, tzinfo=timezone.utc) + timedelta(minutes=5 * rng.randrange(12))
         return {"key": rng.choice("aab"), "at": at}
 
     spans = [
-        {**anywhere(), "first_rank": rng.randint(1, 40), "last_rank": rng.randint(0, 70), "value": n}
+        dict(anywhere(), first_rank=rng.randint(1, 40), last_rank=rng.randint(0, 70), value=n)
         for n in range(150)
     ]
     probes = [{**anywhere(), "rank": rng.randint(1, 72), "number": n} for n in range(200)]

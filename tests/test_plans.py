@@ -63,7 +63,7 @@ def test_a_lookup_splits_a_hot_key_even_against_a_grouped_dimension(spark, plan_
         "spark.sql.shuffle.partitions": "64",
     }
     with options(spark, {**NO_BROADCASTS, **small_partitions}):
-        facts = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+        facts = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
         dimension = facts.groupBy("key").agg(F.max("id").alias("last"))
         joined = lookup(facts, dimension, "key").where("id + 1 > last")
         assert len(joined.collect()) == 40_001
@@ -72,7 +72,7 @@ def test_a_lookup_splits_a_hot_key_even_against_a_grouped_dimension(spark, plan_
 
 def test_one_logger_is_spread_over_all_tasks(spark):
     readings = spark.range(60_000).selectExpr(
-        "'logger' AS component_id", "timestamp_millis(id * 200) AS recorded_at", "id AS hours_value"
+        "'logger' AS component_id", "timestamp_seconds(id * 3) AS recorded_at", "id AS hours_value"
     )
     with options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         by_task = with_deltas(readings).groupBy(F.spark_partition_id())

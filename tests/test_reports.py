@@ -63,7 +63,7 @@ def test_stored_tables_are_open_to_sql(spark, small_store, settings):
     answer = spark.sql(
         """
         SELECT (SELECT count(DISTINCT snapshot_id) FROM running_hours_snapshots),
-               (SELECT count(*) FROM rest_hours_violations JOIN crew_members USING (crew_member_id)),
+               (SELECT count(*) FROM rest_hours_violations NATURAL JOIN crew_members),
                (SELECT min(days_left_live) FROM v_certificates_live),
                (SELECT max(name) FROM mv_kpi_vessel_daily JOIN vessels USING (vessel_id))
         """
@@ -73,7 +73,7 @@ def test_stored_tables_are_open_to_sql(spark, small_store, settings):
 
 @pytest.mark.parametrize("file_format", export.FORMATS)
 def test_awkward_text_survives_an_export(spark, tmp_path, file_format):
-    texts = ['a,"b"', "two\nlines", "cr\r\nlf\r", " padded ", "", None, "back\\", "é船\U0001f6a2", "#x"]
+    texts = ['a,"b"', "two\nlines", "cr\r\nlf\r", " padded ", "", None, "back\\", "é船🚢", "#x"]
     moment = datetime(2026, 5, 1, 8, 0, 0, 123456, timezone.utc)
     columns = {"text": texts, "number": range(len(texts)), "moment": [moment] * len(texts)}
     rows = spark.createDataFrame(pa.table(columns))
@@ -120,7 +120,8 @@ def test_the_command_line_loads_json_lines_and_reports_failure(spark, tmp_path,
 def test_the_command_line_delivers_all_nine_result_sets(
     spark, small_store, small_folder, tmp_path, command
 ):
-    source = ["--store", small_store.root.path] if command == "reports" else ["--landing", small_folder]
+    is_direct = command == "direct-reports"
+    source = ["--landing", small_folder] if is_direct else ["--store", small_store.root.path]
     assert main([command, *source, "--to", str(tmp_path), "--now", "2026-05-30T03:00"]) == 0
     folder = Path(export.current_export(spark, str(tmp_path)))
     assert len({path.parent for path in folder.glob("*/*.csv")}) == 9

@@ -63,7 +63,8 @@ def follow(spark, expected, tmp_path):
             for feed in job.feeds:
                 rows = expected(feed.name).order("seq").to_arrow_table().to_pylist()
                 stretches = (schedules or {}).get(feed.name, DELIVERIES)[number]
-                sent = [r for a, b in stretches for r in rows[int(a * len(rows)) : int(b * len(rows))]]
+                cuts = [slice(int(a * len(rows)), int(b * len(rows))) for a, b in stretches]
+                sent = [row for cut in cuts for row in rows[cut]]
                 write_feed(inbox / f"{feed.name}.parquet" / f"{number}.parquet", feed.name, sent)
             if number == 1:
                 store.armed = crash_after
