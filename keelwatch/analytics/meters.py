@@ -11,7 +11,14 @@ from keelwatch.functions.numbers import days_between
 from keelwatch.operators.covering import fold_covering_spans
 from keelwatch.operators.lookup import lookup
 from keelwatch.operators.meters import meter_order, with_deltas
-from keelwatch.operators.ordered import MAX, Ordering, with_position, with_previous, with_running
+from keelwatch.operators.ordered import (
+    MAX,
+    Ordering,
+    time_slice,
+    with_position,
+    with_previous,
+    with_running,
+)
 from keelwatch.settings import Settings
 from keelwatch.sources.scratch import materialize
 

@@ -9,7 +9,7 @@ from keelwatch.operators import constraints
 from keelwatch.operators.frames import union_all
 from keelwatch.plans.extract import DATED_FEEDS, Mode, in_window, requestable_vessels
 from keelwatch.plans.invariants import is_offending
-from keelwatch.plans.normalize import transformed
+from keelwatch.plans.normalize import listed
 from keelwatch.schema import feeds, tables
 from keelwatch.schema.tables import ENTITIES, Table
 from keelwatch.settings import Settings
@@ -30,7 +30,7 @@ def repeated_keys(landing: Landing, settings: Settings) -> DataFrame:
     """The natural keys that two or more records hold, whether or not their values agree."""
 
     def keys(table: Table) -> DataFrame:
-        records = transformed(landing, table, settings).dropna(subset=table.key)
+        records = listed(landing, table, settings).dropna(subset=table.key)
         return records.select(
             _entity(table),
             F.col(table.key[0]).alias("key_id"),
@@ -60,7 +60,7 @@ def broken_row_rules(landing: Landing, settings: Settings, *, strict: bool = Fal
     """
 
     def broken(table: Table) -> DataFrame:
-        _, rejected = constraints.split(transformed(landing, table, settings), table, strict=strict)
+        _, rejected = constraints.split(listed(landing, table, settings), table, strict=strict)
         record_id = F.col(table.key[0]).alias("record_id")
         return _per_reason(rejected).select(_entity(table), "seq", "column_name", "rule", record_id)
 
@@ -86,7 +86,7 @@ def dangling_keys(landing: Landing, parents: Tables, settings: Settings) -> Data
 def broken_invariants(landing: Landing, settings: Settings) -> DataFrame:
     """The records that a dry run counts as offending."""
     return union_all(
-        transformed(landing, table, settings)
+        listed(landing, table, settings)
         .where(is_offending(table))
         .select(_entity(table), "seq", F.col(table.key[0]).alias("record_id"))
         for table in ENTITIES
