@@ -99,6 +99,27 @@ def service_intervals(jobs: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
+def postponements(records: DataFrame) -> DataFrame:
+    """The jobs whose due date was moved back: how often, how far, and how often when overdue.
+
+    Moving its date takes a job out of the overdue count without any work being done, and the job
+    table keeps no trace of it. `records` are the accepted job records, before they are merged.
+    """
+    dated = records.where("due_date IS NOT NULL").select("job_id", "seq", "fetched_at", "due_date")
+    by_arrival = Ordering(["job_id"], ["seq"], number_slice("seq"))
+    return (
+        with_previous(dated.distinct(), by_arrival, ["due_date"])
+        .where("due_date > previous.due_date")
+        .groupBy("job_id")
+        .agg(
+            F.count("*").alias("postponements"),
+            F.sum(F.datediff("due_date", "previous.due_date")).alias("days_postponed"),
+            F.count_if(F.col("previous.due_date") < F.to_date("fetched_at")).alias("when_overdue"),
+            F.max_by("fetched_at", "seq").alias("last_postponed_at"),
+        )
+    )
+
+
 def lateness_risk(jobs: DataFrame, settings: Settings, cutoff: date) -> DataFrame:
     """The risk that each job due from `cutoff` on misses its date, learnt from the earlier ones.
 

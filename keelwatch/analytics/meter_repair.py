@@ -125,12 +125,13 @@ def _repair_spikes(series: DataFrame) -> DataFrame:
     elapsed = hours_between(previous.moment, F.col("moment"))
     share = F.try_divide(elapsed, hours_between(previous.moment, following.moment))
     interpolated = previous.hours + F.coalesce(share, F.lit(0)) * (following.hours - previous.hours)
-    estimate = F.coalesce("unslipped", interpolated)
+    is_jitter = is_nearly_between(hours)
+    estimate = F.coalesce(F.when(is_jitter, hours), "unslipped", interpolated)
     return _corrected(
         with_previous(series, _by_time(), _POINT, following=True).withColumns(
             {
                 "is_wrong": _is_plausible(previous, following) & ~is_between(hours),
-                "unslipped": _unslipped(is_nearly_between),
+                "unslipped": F.when(~is_jitter, _unslipped(is_nearly_between)),
                 "supported": _is_plausible(previous, following) | _fits_a_neighbour(hours),
             }
         ),

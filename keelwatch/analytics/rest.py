@@ -12,7 +12,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelwatch.operators import effects
+from keelwatch.functions.numbers import round_half_even
+from keelwatch.operators import effects, merge
 from keelwatch.operators.lookup import lookup
 from keelwatch.plans.reports import recent_violations
 from keelwatch.schema.tables import REST_VIOLATIONS
@@ -47,6 +48,29 @@ def streaks(violations: DataFrame) -> DataFrame:
     )
 
 
+def weekly_shortfalls(records: DataFrame, settings: Settings) -> DataFrame:
+    """Each fully reported seven days in which a member had less than the weekly minimum of rest.
+
+    The Maritime Labour Convention sets this minimum beside the daily one, and a member can meet the
+    daily rule every day and still break it. A day counts with its latest hours, if plausible.
+    """
+    hours = F.col("rest_hours_actual")
+    days = merge.latest(records, _MEMBER_DAY, ["rest_hours_actual"]).where(hours.between(0, 24))
+    by_date = Window.partitionBy("crew_member_id").orderBy(F.unix_date("period_date"))
+    week = by_date.rangeBetween(-6, 0)
+    return (
+        days.select(
+            "crew_member_id",
+            F.col("period_date").alias("week_ending"),
+            F.sum(round_half_even(hours, 2).cast("decimal(5,2)")).over(week).alias("rest_hours"),
+            F.count_if(hours < settings.rest_hours_required).over(week).alias("short_days"),
+            F.count("*").over(week).alias("reported"),
+        )
+        .where((F.col("reported") == 7) & (F.col("rest_hours") < settings.weekly_rest_hours))
+        .drop("reported")
+    )
+
+
 def attribution(violations: DataFrame, members: DataFrame, settings: Settings) -> DataFrame:
     """Per vessel: the recent violations it reported, and those that its KPI is charged with.
 

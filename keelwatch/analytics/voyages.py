@@ -1,4 +1,4 @@
-"""Voyages: the engine hours run on them, and how long their routes take."""
+"""Voyages: the engine hours run on them, the stays between them, and how long their routes take."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelwatch.functions.numbers import hours_between
 from keelwatch.operators import effects
 from keelwatch.operators.covering import fold_covering_spans
 from keelwatch.operators.frames import union_all
@@ -108,6 +109,31 @@ def _first_readings(timeline: DataFrame) -> DataFrame:
     )
 
 
+def port_stays(voyages: DataFrame) -> DataFrame:
+    """The time between each arrival and the vessel's next departure.
+
+    `finding` is `overlap` if that departure comes before the arrival, `missing_leg` if it is from
+    another port, and null for an ordinary stay.
+    """
+    in_turn = Ordering(["vessel_id"], ["departure_date", "voyage_id"])
+    departed = voyages.where("departure_date IS NOT NULL")
+    stay = hours_between(F.col("previous.arrival_date"), F.col("departure_date"))
+    is_elsewhere = effects.category("departure_port") != effects.category("previous.arrival_port")
+    return (
+        with_previous(departed, in_turn, ["voyage_id", "arrival_port", "arrival_date"])
+        .where("previous.arrival_date IS NOT NULL")
+        .select(
+            "previous.voyage_id",
+            "vessel_id",
+            F.col("previous.arrival_port").alias("port"),
+            F.col("previous.arrival_date").alias("arrived_at"),
+            F.col("voyage_id").alias("next_voyage_id"),
+            stay.alias("stay_hours"),
+            F.when(stay < 0, "overlap").when(is_elsewhere, "missing_leg").alias("finding"),
+        )
+    )
+
+
 def route_durations(voyages: DataFrame) -> DataFrame:
     """Per pair of ports, in one direction: its voyages and their typical and slow passage times."""
     return (

@@ -6,12 +6,12 @@ import logging
 from dataclasses import asdict, dataclass
 from threading import Event
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from keelwatch.concurrency import in_parallel, together
 from keelwatch.operators import constraints
-from keelwatch.operators.frames import cached, union_all
+from keelwatch.operators.frames import union_all
 from keelwatch.operators.merge import Precedence
 from keelwatch.plans import kpi
 from keelwatch.plans.audit import EntityAudit, LoadAudit, LoadFailed
@@ -19,10 +19,11 @@ from keelwatch.plans.extract import FEED_OF, Mode
 from keelwatch.plans.invariants import is_offending
 from keelwatch.plans.normalize import transformed
 from keelwatch.plans.quarantine import quarantine
-from keelwatch.plans.writes import merge_into
+from keelwatch.plans.writes import Changes, merge_into
 from keelwatch.schema.tables import ENTITIES, Table, entity_named
 from keelwatch.settings import Settings
 from keelwatch.sources.landing import Landing
+from keelwatch.sources.scratch import staged
 from keelwatch.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -79,7 +80,7 @@ def run_load(
                     finished[link.parent].wait()
             return load_records(records, table, store, options, raw)
         except Exception as error:
-            log.error("loading %s failed: %s", table.name, _summary(error))
+            log.exception("loading %s failed", table.name)
             return EntityAudit(table.name, error=_summary(error))
         finally:
             finished[table].set()
@@ -103,20 +104,31 @@ def load_records(
 
     `raw`, the feed that the records came from, is only needed to count them.
     """
-    wants_counts = options.count_records and raw is not None
-    with cached(constraints.with_reasons(records, table, store.read)) as checked:
-        accepted, refused = constraints.valid(checked, table), constraints.rejected(checked)
-        if options.strict and not refused.isEmpty():
-            count = quarantine(store, table.name, refused)
-            raise constraints.RecordsRejected(f"{count} records were rejected")
-        changes, rejected, counts = together(
-            store.spark,
-            lambda: merge_into(
-                store, table, accepted, options.precedence, options.recompute_deltas
-            ),
-            lambda: quarantine(store, table.name, refused),
-            lambda: _count_records(raw, checked, table) if wants_counts else {},
-        )
+    seen = Observation()
+    verdicts = constraints.with_reasons(records, table, store.read).observe(
+        seen, F.expr("count_if(is_valid) AS valid"), F.expr("count_if(NOT is_valid) AS invalid")
+    )
+    with staged(verdicts, table.name) as checked:
+
+        def merge() -> Changes:
+            if not seen.get["valid"] and store.exists(table):
+                return Changes()
+            accepted = constraints.valid(checked, table)
+            return merge_into(store, table, accepted, options.precedence, options.recompute_deltas)
+
+        def refuse() -> int:
+            if not seen.get["invalid"]:
+                return 0
+            return quarantine(store, table.name, constraints.rejected(checked))
+
+        def count() -> dict[str, int]:
+            if raw is None or not options.count_records:
+                return {}
+            return _count_records(raw, checked, table)
+
+        if options.strict and seen.get["invalid"]:
+            raise constraints.RecordsRejected(f"{refuse()} records were rejected")
+        changes, rejected, counts = together(store.spark, merge, refuse, count)
     audit = EntityAudit(table.name, rejected=rejected, **counts, **asdict(changes))
     log.info("%s", audit)
     return audit
@@ -144,10 +156,11 @@ def _publish(store: Store, settings: Settings) -> str | None:
     try:
         kpi.publish(store, settings)
     except Exception as error:
-        log.error("publishing the KPI snapshot failed: %s", _summary(error))
+        log.exception("publishing the KPI snapshot failed")
         return _summary(error)
     return None
 
 
 def _summary(error: Exception) -> str:
-    return f"{type(error).__name__}: {str(error).partition(chr(10))[0]}"
+    first_line, _, _ = str(error).partition("\n")
+    return f"{type(error).__name__}: {first_line}"

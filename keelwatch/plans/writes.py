@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from keelwatch.operators import merge, meters
-from keelwatch.operators.frames import cached
 from keelwatch.operators.merge import Precedence
 from keelwatch.schema.tables import RUNNING_HOURS, Table
+from keelwatch.sources.scratch import staged
 from keelwatch.sources.store import Store, period_of, periods_in
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ def merge_into(
 ) -> Changes:
     """Upsert or append conformed records, as the table requires.
 
-    The series read `accepted` twice, so it should be cached. `recompute_deltas` is explained at
+    The series read `accepted` twice, so it should be staged. `recompute_deltas` is explained at
     `meters.delta_changes`.
     """
     batch = merge.collapse(accepted, table)
@@ -79,7 +79,10 @@ def _add_readings(store: Store, fresh: DataFrame, touched: list[str], recompute:
 
     others = stored(set(store.periods(RUNNING_HOURS)) - set(touched))
     near = stored(touched).unionByName(meters.first_and_last(others, period_of(RUNNING_HOURS)))
-    with cached(fresh), cached(meters.delta_changes(near, fresh, recompute=recompute)) as changes:
+    with (
+        staged(fresh, "fresh-readings") as fresh,
+        staged(meters.delta_changes(near, fresh, recompute=recompute), "deltas") as changes,
+    ):
         revised = changes.where("NOT is_fresh")
         rewritten = periods_in(revised, RUNNING_HOURS)
         unchanged = merge.unseen(revised, stored(rewritten), RUNNING_HOURS)

@@ -63,6 +63,11 @@ def service_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.service_intervals(source.read(MAINTENANCE_JOBS), source.read(RUNNING_HOURS))
 
 
+def job_postponements(spark: SparkSession, folder: str) -> DataFrame:
+    """Jobs whose due date was moved back, which hides them from the overdue count."""
+    return maintenance.postponements(Run(spark, folder).tables.accepted(MAINTENANCE_JOBS))
+
+
 def predict_late_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """The risk that each recent or coming maintenance job misses its due date."""
     run = Run(spark, folder)
@@ -77,6 +82,11 @@ def voyage_engine_hours(spark: SparkSession, folder: str) -> DataFrame:
     return voyages.engine_hours(legs, readings, run.settings)
 
 
+def port_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Time in port between consecutive voyages, marking overlapping and missing legs."""
+    return voyages.port_stays(Run(spark, folder).tables.read(VOYAGES))
+
+
 def approx_route_durations(spark: SparkSession, folder: str) -> DataFrame:
     """Typical and slow passage times per route."""
     return voyages.route_durations(Run(spark, folder).tables.read(VOYAGES))
@@ -94,6 +104,12 @@ def rest_violation_streaks(spark: SparkSession, folder: str) -> DataFrame:
     return rest.streaks(Run(spark, folder).tables.read(REST_VIOLATIONS))
 
 
+def weekly_rest_shortfalls(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-day periods with under 77 hours of rest, which the daily rule alone does not catch."""
+    run = Run(spark, folder)
+    return rest.weekly_shortfalls(rest_records(run.landing), run.settings)
+
+
 def rest_violation_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """The violations that each vessel reported against those that its KPI is charged with."""
     run = Run(spark, folder)

@@ -9,11 +9,10 @@ from pyspark.sql import SparkSession
 REQUIRED_OPTIONS = {
     # Fetch days, load windows and times without an offset are all in UTC.
     "spark.sql.session.timeZone": "UTC",
-    # Lookups leave hot keys to adaptive execution, also inside a cached plan.
+    # Lookups leave hot keys to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A name sent twice in one JSON object keeps its last value instead of voiding the record.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike the default encoding, this one has statistics, so time filters can skip files.

@@ -27,6 +27,7 @@ class Settings:
         cert_critical_days: A certificate with at most this many days left is critical.
         cert_warning_days: A certificate with at most this many days left is expiring soon.
         rest_hours_required: The daily rest that a crew member must have.
+        weekly_rest_hours: The rest that a crew member must have in any seven days.
         default_min_quantity: The minimum stock of a part that states none.
         qhse_due_days: A safety report due within this many days is due soon.
         engine_hours_days: How many days of running hours count as recent.
@@ -41,6 +42,7 @@ class Settings:
     cert_critical_days: int = 7
     cert_warning_days: int = 30
     rest_hours_required: float = 10.0
+    weekly_rest_hours: float = 77.0
     default_min_quantity: int = 2
     qhse_due_days: int = 30
     engine_hours_days: int = 7

@@ -32,6 +32,11 @@ class Folder:
         file_system, path = self._resolve(f"{self.path}/{name}")
         file_system.create(path, False).close()
 
+    def remove(self) -> None:
+        """Delete the folder. This is only for scratch folders that the caller has just made."""
+        file_system, path = self._resolve(self.path)
+        file_system.delete(path, True)
+
     def _resolve(self, location: str):
         path = self._spark._jvm.org.apache.hadoop.fs.Path(location)
         return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path

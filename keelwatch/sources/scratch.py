@@ -5,9 +5,13 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keelwatch.sources.folders import Folder
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path under `spark.checkpoint.dir`, which every executor can reach.
@@ -30,6 +34,22 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This is for results with several readers. They are computed once, survive the loss of an
     executor, and have a known size when Spark picks a join.
     """
-    path = scratch_path(rows.sparkSession, purpose)
+    return _write_and_read(rows, scratch_path(rows.sparkSession, purpose))
+
+
+@contextmanager
+def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Materialize rows for the length of a block, then remove the new folder made for them.
+
+    Unlike a cache, this needs no room on the executors and keeps the readers' plans short.
+    """
+    own_folder = Folder(rows.sparkSession, scratch_path(rows.sparkSession, purpose))
+    try:
+        yield _write_and_read(rows, own_folder.path)
+    finally:
+        own_folder.remove()
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

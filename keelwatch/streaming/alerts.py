@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from keelwatch.functions.rules import ALARMING_CERTIFICATE_STATUSES
 from keelwatch.operators import constraints, merge
-from keelwatch.operators.frames import cached
 from keelwatch.operators.lookup import lookup
 from keelwatch.operators.ordered import Ordering, number_slice, with_previous
 from keelwatch.plans import writes
@@ -16,6 +15,7 @@ from keelwatch.schema import feeds
 from keelwatch.schema.tables import CERTIFICATES, Period, Table
 from keelwatch.settings import Settings
 from keelwatch.sources.landing import Landing
+from keelwatch.sources.scratch import staged
 from keelwatch.sources.store import Store, periods_in
 from keelwatch.streaming.deliveries import StreamJob
 
@@ -48,7 +48,7 @@ def certificate_alerts(store: Store, settings: Settings) -> StreamJob:
         records = transformed(delivery, CERTIFICATES, settings)
         accepted = constraints.accepted(records, CERTIFICATES, store.read)
         columns = [name for name in ALERT_LOG.columns if name != "previous_status"]
-        with cached(accepted.select(columns).distinct()) as statuses:
+        with staged(accepted.select(columns).distinct(), "statuses") as statuses:
             alerts = new_alerts(statuses, store.read(LAST_STATUS, bookkeeping=True))
             # The log goes first. If the job stops between the two writes, the same alerts are found
             # again, and are then recognised in the log.

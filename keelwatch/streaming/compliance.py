@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from keelwatch.operators import merge
-from keelwatch.operators.frames import cached
-from keelwatch.operators.lookup import lookup
 from keelwatch.plans.extract import rest_records
 from keelwatch.schema import feeds
 from keelwatch.schema.tables import Period, Table
 from keelwatch.settings import Settings
 from keelwatch.sources.landing import Landing
-from keelwatch.sources.store import Store, periods_in
+from keelwatch.sources.store import Store, period_of
 from keelwatch.streaming.deliveries import StreamJob
 
 DAILY_COMPLIANCE = Table(
@@ -45,21 +42,17 @@ MEMBER_DAYS = Table(
 
 
 def rest_compliance(store: Store, settings: Settings) -> StreamJob:
-    """Keep `DAILY_COMPLIANCE` current, recounting only the vessel days that a delivery touches."""
+    """Keep `DAILY_COMPLIANCE` current, recounting only the months that a delivery touches."""
 
     def handle(delivery: Landing) -> None:
-        with cached(_least_per_member(rest_records(delivery))) as reported:
-            periods = periods_in(reported, MEMBER_DAYS)
-            store.write(MEMBER_DAYS, reported, replaces=())
-
-            key = DAILY_COMPLIANCE.key
-            touched = reported.select(*key).distinct()
-            history = store.read(MEMBER_DAYS, periods=periods)
-            member_days = lookup(history, touched, key, "left_semi")
-            stored = store.read(DAILY_COMPLIANCE, periods=periods)
-            untouched = merge.unseen(touched, stored, DAILY_COMPLIANCE)
-            rows = daily_compliance(member_days, settings).unionByName(untouched)
-            store.write(DAILY_COMPLIANCE, rows, replaces=periods)
+        seen = Observation()
+        reported = _least_per_member(rest_records(delivery)).observe(
+            seen, F.collect_set(period_of(MEMBER_DAYS)).alias("periods")
+        )
+        store.write(MEMBER_DAYS, reported, replaces=())
+        touched = seen.get["periods"]
+        counts = daily_compliance(store.read(MEMBER_DAYS, periods=touched), settings)
+        store.write(DAILY_COMPLIANCE, counts, replaces=touched)
 
     return StreamJob([feeds.REST_HOURS], handle)
 

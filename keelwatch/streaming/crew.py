@@ -10,7 +10,7 @@ from dataclasses import replace
 
 from keelwatch.concurrency import together
 from keelwatch.operators import constraints
-from keelwatch.operators.frames import cached, union_all
+from keelwatch.operators.frames import union_all
 from keelwatch.operators.lookup import lookup
 from keelwatch.operators.merge import Precedence
 from keelwatch.plans import writes
@@ -22,6 +22,7 @@ from keelwatch.schema.tables import CREW_MEMBERS, Table
 from keelwatch.settings import Settings
 from keelwatch.sources.landing import Landing
 from keelwatch.sources.payloads import sent
+from keelwatch.sources.scratch import staged
 from keelwatch.sources.store import Store
 from keelwatch.streaming.deliveries import StreamJob
 
@@ -43,8 +44,8 @@ def crew_load(store: Store, settings: Settings) -> StreamJob:
     def handle(delivery: Landing) -> None:
         records = listed(delivery, CREW_MEMBERS, settings)
         with (
-            cached(constraints.with_reasons(records, CREW_MEMBERS, store.read)) as checked,
-            cached(delivery.fields(feeds.CONTRACTS)) as answers,
+            staged(constraints.with_reasons(records, CREW_MEMBERS, store.read), "crew") as checked,
+            staged(delivery.fields(feeds.CONTRACTS), "contracts") as answers,
         ):
             accepted = constraints.valid(checked, CREW_MEMBERS)
             together(
