@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keelwatch.analytics import crew, fleet, maintenance, meter_repair, meters, rest, voyages
 from keelwatch.plans.extract import rest_records
 from keelwatch.queries.run import Run
+from keelwatch.schema import feeds
 from keelwatch.schema.tables import (
     CERTIFICATES,
     CREW_MEMBERS,
@@ -120,6 +121,7 @@ def rest_violation_attribution(spark: SparkSession, folder: str) -> DataFrame:
 def rest_corrections_ignored(spark: SparkSession, folder: str) -> DataFrame:
     """Stored rest violations that the source has since corrected or withdrawn."""
     run = Run(spark, folder)
+    run.landing.parse_once(feeds.REST_HOURS)
     violations = run.tables.read(REST_VIOLATIONS, bookkeeping=True)
     return rest.ignored_corrections(violations, rest_records(run.landing), run.settings)
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keelwatch.concurrency import in_parallel
 from keelwatch.plans import headlines, history, kpi, reports
 from keelwatch.plans.direct import DirectReports, reconcile
 from keelwatch.queries.run import Run
-from keelwatch.schema import tables
+from keelwatch.schema import feeds, tables
 from keelwatch.sources.scratch import materialize
 
 
@@ -67,6 +68,7 @@ def kpi_vessel_direct(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_path_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The vessels and measures on which the KPI snapshot and the direct path disagree."""
     run = Run(spark, folder)
+    in_parallel(spark, run.landing.parse_once, [feeds.RUNNING_HOURS, feeds.REST_HOURS])
     return reconcile(run.tables.kpis(), DirectReports(run.landing, run.settings).kpis)
 
 

@@ -19,14 +19,17 @@ REQUIRED_OPTIONS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# These only save time, and give way to any value that the session has been given.
+# These do not change results, and give way to any value that the session has been given.
 PREFERRED_OPTIONS = {
     # This is also the smallest split of a scan. The default 4 MB of compressed JSON would keep one
     # core busy for seconds while the others idle.
     "spark.sql.files.openCostInBytes": "256k",
+    # Spark takes a file's size for the size of its rows when it considers a broadcast. These feeds
+    # compress so well that millions of records would pass for a small table.
+    "spark.sql.sources.fileCompressionFactor": "10",
 }
 
-# These also only save time, and can only be chosen before a session starts.
+# These only save time, and can only be chosen before a session starts.
 STARTUP_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -14,6 +14,7 @@ from keelwatch.schema import feeds
 from keelwatch.schema.feeds import Feed
 from keelwatch.session import configure
 from keelwatch.sources.payloads import read_fields
+from keelwatch.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,10 @@ class Landing:
             self._parsed[feed] = read_fields(self.read(feed), feed.fields)
         return self._parsed[feed]
 
+    def parse_once(self, feed: Feed) -> None:
+        """Keep a feed's typed columns in scratch space, for a job that reads it more than once."""
+        self._parsed[feed] = materialize(self.fields(feed), feed.name)
+
     def where(self, condition: Column) -> Landing:
         """The rows of every feed that meet a condition on `seq` or `fetched_at`."""
         return Landing(self.spark, lambda feed: self.read(feed).where(condition))
