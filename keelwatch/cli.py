@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from keelwatch.plans import export, history, kpi, purge, refresh, reports, views
+from keelwatch.plans import export, history, kpi, purge, refresh, reports, views, writes
 from keelwatch.plans.audit import LoadFailed, counts_frame
 from keelwatch.plans.direct import DirectReports
 from keelwatch.plans.extract import Mode
@@ -86,6 +86,13 @@ def _purge(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     counts_frame(spark, purge.delete(store, retired), purge.Purged).show(truncate=False)
 
 
+def _correct_deltas(spark: SparkSession, settings: Settings, args: Namespace) -> None:
+    """Recompute the meter deltas that late readings have left stale, and republish the KPIs."""
+    store = Store(spark, args.store)
+    print(f"{writes.correct_stale_deltas(store).revised_deltas} deltas corrected")
+    kpi.republish(store, settings, kpi.ENGINE_MEASURES)
+
+
 def _compact(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Merge the series' appended files, and list the folders that are no longer needed."""
     store = Store(spark, args.store)
@@ -181,6 +188,7 @@ def _parser() -> ArgumentParser:
     command("publish", _publish, store)
     command("backfill", _backfill, landing, store).add_argument("--days", type=int, default=7)
     command("purge", _purge, landing, store)
+    command("correct-deltas", _correct_deltas, store)
     command("compact", _compact, store)
     command("reports", _reports, store, output)
     command("direct-reports", _direct_reports, landing, output)

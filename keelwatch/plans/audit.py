@@ -26,7 +26,8 @@ class EntityAudit:
         rejected: Transformed records that break a constraint of the table.
         inserted: New keys.
         updated: Stored keys whose row changed.
-        oversized_deltas: New meter readings whose delta was too large to store.
+        revised_deltas: Stored meter readings whose delta was filled or corrected.
+        oversized_deltas: Written meter readings whose delta was too large to store.
         error: What stopped the entity's load, if anything did.
     """
 
@@ -37,6 +38,7 @@ class EntityAudit:
     rejected: int | None = None
     inserted: int | None = None
     updated: int | None = None
+    revised_deltas: int | None = None
     oversized_deltas: int | None = None
     error: str | None = None
 

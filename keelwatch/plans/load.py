@@ -135,11 +135,10 @@ def load_records(
 
 
 def _count_records(raw: DataFrame, records: DataFrame, table: Table) -> dict[str, int]:
-    identity = [name for name in ("seq", "position") if name in raw.columns]
-    verdicts = records.select(*identity, is_offending(table).alias("offends"))
+    verdicts = records.select("seq", is_offending(table).alias("offends"))
     return (
-        union_all([raw.select(*identity), verdicts])
-        .groupBy(*identity)
+        union_all([raw.select("seq"), verdicts])
+        .groupBy("seq")
         .agg(F.max("offends").alias("offends"))
         .agg(
             F.count("*").alias("raw_records"),

@@ -6,10 +6,11 @@ import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from keelwatch.operators import merge, meters
+from keelwatch.operators.frames import union_all
 from keelwatch.operators.merge import Precedence
 from keelwatch.schema.tables import RUNNING_HOURS, Table
 from keelwatch.sources.scratch import staged
@@ -20,10 +21,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Changes:
-    """What a write did. `oversized_deltas` counts new readings whose delta is too big to store."""
+    """What a write did, in the terms of `audit.EntityAudit`."""
 
     inserted: int = 0
     updated: int = 0
+    revised_deltas: int = 0
     oversized_deltas: int = 0
 
 
@@ -42,7 +44,8 @@ def merge_into(
     batch = merge.collapse(accepted, table)
     if not store.exists(table):
         if table is RUNNING_HOURS:
-            return _write_readings(store, meters.with_deltas(batch), F.lit(True), replaces=[])
+            readings = meters.with_deltas(batch).withColumn("is_fresh", F.lit(True))
+            return _write_readings(store, readings, replaces=[])
         return append(store, table, batch)
     if not table.append_only:
         return upsert(store, table, batch, precedence)
@@ -57,44 +60,56 @@ def merge_into(
 
 def append(store: Store, table: Table, rows: DataFrame) -> Changes:
     """Add rows to a table without reading or rewriting the ones it has."""
-    return _write(store, table, rows, {"inserted": F.lit(True)}, replaces=[])
+    return _write(store, table, rows, {"inserted": "true"}, replaces=[])
 
 
 def upsert(store: Store, table: Table, batch: DataFrame, precedence: Precedence) -> Changes:
     """Replace a table by the result of upserting a collapsed batch into it."""
     rows = merge.upsert(store.read(table, bookkeeping=True), batch, table, precedence)
-    counted = {outcome: F.col("outcome") == outcome for outcome in ("inserted", "updated")}
+    counted = {outcome: f"outcome = '{outcome}'" for outcome in ("inserted", "updated")}
     return _write(store, table, rows, counted, replaces=None)
 
 
-def _add_readings(store: Store, fresh: DataFrame, touched: list[str], recompute: bool) -> Changes:
-    """Append readings that fall in the `touched` periods.
-
-    Other periods are scanned but not shuffled, and a period is only rewritten if a stored delta in
-    it changes.
-    """
+def correct_stale_deltas(store: Store) -> Changes:
+    """Recompute every stored meter delta that late readings have left stale."""
+    stored = store.read(RUNNING_HOURS, bookkeeping=True)
+    revised = (
+        meters.with_deltas(stored.withColumnRenamed("delta_hours", "stored_delta"))
+        .where("delta_hours IS DISTINCT FROM stored_delta")
+        .withColumn("is_fresh", F.lit(False))
+    )
+    return _apply_reading_changes(store, revised)
 
-    def stored(periods: Collection[str]) -> DataFrame:
-        return store.read(RUNNING_HOURS, bookkeeping=True, periods=periods)
 
-    others = stored(set(store.periods(RUNNING_HOURS)) - set(touched))
-    near = stored(touched).unionByName(meters.first_and_last(others, period_of(RUNNING_HOURS)))
-    with (
-        staged(fresh, "fresh-readings") as fresh,
-        staged(meters.delta_changes(near, fresh, recompute=recompute), "deltas") as changes,
-    ):
-        revised = changes.where("NOT is_fresh")
+def _add_readings(store: Store, fresh: DataFrame, touched: list[str], recompute: bool) -> Changes:
+    """Append readings that fall in the `touched` periods. The others are scanned, not shuffled."""
+    untouched = set(store.periods(RUNNING_HOURS)) - set(touched)
+    far = meters.first_and_last(_stored_readings(store, untouched), period_of(RUNNING_HOURS))
+    neighbours = _stored_readings(store, touched).unionByName(far)
+    with staged(fresh, "fresh-readings") as readings:
+        changes = meters.delta_changes(neighbours, readings, recompute=recompute)
+        return _apply_reading_changes(store, changes)
+
+
+def _apply_reading_changes(store: Store, changes: DataFrame) -> Changes:
+    """Append the fresh readings, and rewrite only the periods in which a stored one is revised."""
+    with staged(changes, "reading-changes") as changed:
+        revised = changed.where("NOT is_fresh")
         rewritten = periods_in(revised, RUNNING_HOURS)
-        unchanged = merge.unseen(revised, stored(rewritten), RUNNING_HOURS)
-        rows = changes.unionByName(unchanged, allowMissingColumns=True)
-        return _write_readings(store, rows, F.col("is_fresh"), replaces=rewritten)
+        unchanged = merge.unseen(revised, _stored_readings(store, rewritten), RUNNING_HOURS)
+        return _write_readings(store, union_all([changed, unchanged]), rewritten)
 
 
-def _write_readings(
-    store: Store, rows: DataFrame, is_fresh: Column, replaces: list[str]
-) -> Changes:
-    is_oversized = is_fresh & F.col("change_hours").isNotNull() & F.col("delta_hours").isNull()
-    counted = {"inserted": is_fresh, "oversized_deltas": is_oversized}
+def _stored_readings(store: Store, periods: Collection[str]) -> DataFrame:
+    return store.read(RUNNING_HOURS, bookkeeping=True, periods=periods)
+
+
+def _write_readings(store: Store, rows: DataFrame, replaces: list[str]) -> Changes:
+    counted = {
+        "inserted": "is_fresh",
+        "revised_deltas": "NOT is_fresh",
+        "oversized_deltas": "change_hours IS NOT NULL AND delta_hours IS NULL",
+    }
     changes = _write(store, RUNNING_HOURS, rows, counted, replaces)
     if changes.oversized_deltas:
         log.warning("%d meter deltas are too large to store", changes.oversized_deltas)
@@ -102,14 +117,10 @@ def _write_readings(
 
 
 def _write(
-    store: Store,
-    table: Table,
-    rows: DataFrame,
-    counted: dict[str, Column],
-    replaces: list[str] | None,
+    store: Store, table: Table, rows: DataFrame, counted: dict[str, str], replaces: list[str] | None
 ) -> Changes:
-    """Write rows and count those that meet each condition on the way, with no second pass."""
+    """Write rows and count those that meet each SQL condition on the way, with no second pass."""
     seen = Observation()
-    counts = [F.count_if(condition).alias(name) for name, condition in counted.items()]
+    counts = [F.expr(f"count_if({condition}) AS {name}") for name, condition in counted.items()]
     store.write(table, rows.observe(seen, *counts), replaces=replaces)
     return Changes(**seen.get)

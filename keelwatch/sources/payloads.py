@@ -11,7 +11,10 @@ from keelwatch.functions import values
 from keelwatch.operators.frames import select_once
 from keelwatch.schema.feeds import Field, Kind
 
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false',
+    'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'corrupt')"""
 # How zero, false and the empty containers look as text. Sent as strings, they are ordinary values.
 _EMPTY_VALUES = "('0', '0.0', '-0.0', 'false', '[]', '{}')"
 _READERS = {
@@ -79,14 +82,14 @@ def json_type(value: Column) -> Column:
 def _with_spellings(raw: DataFrame, column_of: Mapping[str, str]) -> DataFrame:
     """Add `malformed` and each spelling's value as text.
 
-    Reading known names into a struct is about three times as fast as going through VARIANT. The
+    Reading known names into a struct is about twice as fast as going through VARIANT. The
     wrapper catches trailing text, as in `with_document`.
     """
     members = ", ".join(f"`{spelling}`: STRING" for spelling in column_of)
-    schema = f"values ARRAY<STRUCT<{members}>>, whole BOOLEAN, _corrupt_record STRING"
+    schema = f"values ARRAY<STRUCT<{members}>>, whole BOOLEAN, corrupt STRING"
     wrapped = """concat('{"values":[', payload, '],"whole":true}')"""
     is_object = (
-        "_json.whole AND _json._corrupt_record IS NULL "
+        "_json.whole AND _json.corrupt IS NULL "
         "AND size(_json.values) = 1 AND get(_json.values, 0) IS NOT NULL"
     )
     parsed = raw.selectExpr("*", f"from_json({wrapped}, '{schema}', {_STRICT_JSON}) AS _json")

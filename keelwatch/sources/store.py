@@ -109,8 +109,8 @@ class Store:
     def compact(self, table: Table) -> None:
         """Rewrite a table that has grown by many small appends as one version of even files."""
         rows = self.read(table, bookkeeping=True)
-        by_period = [period_of(table)] if table.period else []
-        self.write(table, rows.hint("rebalance", *by_period))
+        periods = {"period": period_of(table)} if table.period else {}
+        self.write(table, rows.withColumns(periods).hint("rebalance", *periods))
 
     def superseded(self, table: Table) -> list[str]:
         """The versions from before the table was last replaced whole, which no new reader opens.

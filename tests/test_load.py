@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 
 from keelwatch import Landing, LoadFailed, LoadOptions, Mode, run_load
-from keelwatch.plans import kpi, purge, refresh
+from keelwatch.plans import kpi, purge, refresh, writes
 from keelwatch.plans.quarantine import read_quarantine
 from keelwatch.schema import tables
 from keelwatch.sources.landing import read_responses
@@ -83,6 +83,21 @@ def test_a_late_reading_leaves_the_next_delta_stale_unless_recomputed(
     assert len(set(ids)) == len(ids) == 6
 
 
+def test_stale_deltas_can_be_corrected_later(own_store, load):
+    for batch in ([reading("03-01", 270), reading("06-01", 305)], [reading("04-01", 280)]):
+        load(own_store, "running_hours", {"raw_running_hours": batch})
+    assert pump_deltas(own_store) == [None, 10, 30, 5]
+    assert writes.correct_stale_deltas(own_store).revised_deltas == 1
+    assert pump_deltas(own_store) == [None, 10, 20, 5]
+
+
+def test_deltas_inside_an_untouched_month_stay_right(own_store, load):
+    april = [reading("04-01", 100), reading("04-02", 101), reading("04-03", 103)]
+    for batch in (april, [reading("03-01", 90), reading("05-01", 110)]):
+        load(own_store, "running_hours", {"raw_running_hours": batch}, recompute_deltas=True)
+    assert pump_deltas(own_store) == [None, 10, 1, 2, 7, 190]
+
+
 def test_readings_in_order_are_appended_without_rewriting_files(own_store, load):
     files = set(own_store.read(tables.RUNNING_HOURS).inputFiles())
     audit = load(own_store, "running_hours", {"raw_running_hours": [reading("05-29", 9_999_999)]})

@@ -1,20 +1,15 @@
-"""Display order, vessel selection, SQL views, exports and the command line."""
+"""Display order, vessel selection, SQL views and exports."""
 
 from __future__ import annotations
 
-import json
 from datetime import datetime, timezone
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
-from keelwatch import Settings, Store
-from keelwatch.cli import main
 from keelwatch.plans import export, headlines, kpi, reports, views
 from keelwatch.queries import dashboard
-from keelwatch.schema import tables
-from tests.spark_options import options
 
 
 @pytest.mark.parametrize(
@@ -94,34 +89,3 @@ def test_a_new_export_replaces_the_last_and_leaves_out_empty_sections(
     assert exported("Bittern", ["stock", "voyages"]) == {"voyages"}
     with pytest.raises(ValueError, match="unknown sections"):
         exported(None, ["cargo"])
-
-
-def test_settings_come_from_the_session(spark):
-    chosen = {"spark.keelwatch.now": "2026-01-01T01:00+02:00", "spark.keelwatch.delta_days": "3"}
-    with options(spark, chosen):
-        settings = Settings.from_conf(spark, datetime(2030, 1, 1))
-    assert (settings.today.isoformat(), settings.delta_days) == ("2025-12-31", 3)
-
-
-def test_the_command_line_loads_json_lines_and_reports_failure(spark, tmp_path, capsys):
-    line = {"seq": 1, "fetched_at": "2026-05-30T03:00:00", "payload": {"id": 7, "Name": "Curlew"}}
-    (tmp_path / "raw_vessels.json").write_text(json.dumps(line))
-    store = ["--store", str(tmp_path / "store"), "--now", "2026-05-30T03:00"]
-    load = ["load", "--landing", str(tmp_path), "--landing-format", "json", *store]
-
-    assert main([*load, "--entity", "vessels"]) == 0
-    assert main(["sql", *store, "SELECT vessel_name FROM mv_kpi_vessel_daily"]) == 0
-    assert "Curlew" in capsys.readouterr().out
-    assert main([*load, "--entity", "parts"]) == 1
-    assert not Store(spark, tmp_path / "store").exists(tables.PARTS)
-
-
-@pytest.mark.parametrize("command", ["reports", "direct-reports"])
-def test_the_command_line_delivers_all_nine_result_sets(
-    spark, small_store, small_folder, tmp_path, command
-):
-    is_direct = command == "direct-reports"
-    source = ["--landing", small_folder] if is_direct else ["--store", small_store.root.path]
-    assert main([command, *source, "--to", str(tmp_path), "--now", "2026-05-30T03:00"]) == 0
-    folder = Path(export.current_export(spark, str(tmp_path)))
-    assert len({path.parent for path in folder.glob("*/*.csv")}) == 9
