@@ -101,12 +101,18 @@ def _likely_times(series: DataFrame) -> DataFrame:
 
 
 def _active_since(series: DataFrame) -> DataFrame:
-    """For components that once fell silent for long, the day on which they last resumed."""
-    days = series.select("component_id", F.to_date("recorded_at").alias("day")).distinct()
-    day_before = F.lag("day").over(Window.partitionBy("component_id").orderBy("day"))
+    """For components with a few readings from before a long silence, the day that it ended.
+
+    Where most readings precede the silence, they are history from before a lay-up instead.
+    """
+    days = series.groupBy("component_id", F.to_date("recorded_at").alias("day")).count()
+    by_day = Window.partitionBy("component_id").orderBy("day")
+    earlier = F.sum("count").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    in_all = F.sum("count").over(Window.partitionBy("component_id"))
+    silence = F.datediff("day", F.lag("day").over(by_day))
     return (
-        days.withColumn("silence", F.datediff("day", day_before))
-        .where(F.col("silence") > LONG_SILENCE_DAYS)
+        days.withColumn("resumes", (silence > LONG_SILENCE_DAYS) & (2 * earlier < in_all))
+        .where("resumes")
         .groupBy("component_id")
         .agg(F.max("day").alias("active_since"))
     )
@@ -116,21 +122,19 @@ def _repair_spikes(series: DataFrame) -> DataFrame:
     """Correct readings that lie outside two neighbours which agree with each other."""
     previous, following, hours = F.col("previous"), F.col("following"), F.col("hours")
 
-    def is_between(value: Column) -> Column:
-        return value.between(previous.hours, following.hours)
-
     def is_nearly_between(value: Column) -> Column:
         return value.between(previous.hours - JITTER_HOURS, following.hours + JITTER_HOURS)
 
     elapsed = hours_between(previous.moment, F.col("moment"))
     share = F.try_divide(elapsed, hours_between(previous.moment, following.moment))
     interpolated = previous.hours + F.coalesce(share, F.lit(0)) * (following.hours - previous.hours)
+    is_outside = ~hours.between(previous.hours, following.hours)
     is_jitter = is_nearly_between(hours)
     estimate = F.coalesce(F.when(is_jitter, hours), "unslipped", interpolated)
     return _corrected(
         with_previous(series, _by_time(), _POINT, following=True).withColumns(
             {
-                "is_wrong": _is_plausible(previous, following) & ~is_between(hours),
+                "is_wrong": _is_plausible(previous, following) & is_outside,
                 "unslipped": F.when(~is_jitter, _unslipped(is_nearly_between)),
                 "supported": _is_plausible(previous, following) | _fits_a_neighbour(hours),
             }
@@ -147,12 +151,12 @@ def _repair_loose_ends(series: DataFrame) -> DataFrame:
     previous, following, hours = F.col("previous"), F.col("following"), F.col("hours")
     anchor = F.when(previous.supported, previous).when(following.supported, following)
     may_have_restarted = following.isNull() & _is_fresh_meter()
-    is_wrong = ~_fits_a_neighbour(hours) & (F.col("unslipped").isNotNull() | ~may_have_restarted)
-    neighbours = with_previous(series, _by_time(), [*_POINT, "supported"], following=True)
+    is_misfit = anchor.isNotNull() & ~_fits_a_neighbour(hours)
+    is_wrong = is_misfit & (F.col("unslipped").isNotNull() | ~may_have_restarted)
     return _corrected(
-        neighbours.withColumn("unslipped", _unslipped(_fits_a_neighbour)).withColumn(
-            "is_wrong", anchor.isNotNull() & is_wrong
-        ),
+        with_previous(series, _by_time(), [*_POINT, "supported"], following=True)
+        .withColumn("unslipped", F.when(is_misfit, _unslipped(_fits_a_neighbour)))
+        .withColumn("is_wrong", is_wrong),
         F.coalesce("unslipped", anchor.hours),
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from keelwatch.plans import export, history, kpi, purge, refresh, reports, views, writes
 from keelwatch.plans.audit import LoadFailed, counts_frame
 from keelwatch.plans.direct import DirectReports
-from keelwatch.plans.extract import Mode
+from keelwatch.plans.extract import FEED_OF, Mode
 from keelwatch.plans.load import LoadOptions, run_load
 from keelwatch.schema import tables
 from keelwatch.session import start_session
@@ -82,7 +82,11 @@ def _backfill(spark: SparkSession, settings: Settings, args: Namespace) -> None:
 def _purge(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Delete every vessel, component and crew member that the day's feeds do not list."""
     store = Store(spark, args.store)
-    retired = purge.retired(store, _landing(spark, args).fetched_since(settings.midnight()))
+    listings = _landing(spark, args).fetched_since(settings.midnight())
+    for table in purge.PARENTS:
+        if listings.read(FEED_OF[table]).isEmpty():
+            raise SystemExit(f"no {table.name} have landed today; refusing to purge them all")
+    retired = purge.retired(store, listings)
     counts_frame(spark, purge.delete(store, retired), purge.Purged).show(truncate=False)
 
 
@@ -184,7 +188,8 @@ def _parser() -> ArgumentParser:
     load.add_argument("--strict", action="store_true", help="fail an entity that has rejects")
     load.add_argument("--recompute-deltas", action="store_true", help="correct stale meter deltas")
     single = command("refresh", _refresh, landing, store)
-    single.add_argument("--entity", choices=ENTITY_NAMES, default=tables.CERTIFICATES.name)
+    refreshable = [table.name for table in refresh.REFRESHABLE]
+    single.add_argument("--entity", choices=refreshable, default=tables.CERTIFICATES.name)
     command("publish", _publish, store)
     command("backfill", _backfill, landing, store).add_argument("--days", type=int, default=7)
     command("purge", _purge, landing, store)

@@ -1,6 +1,6 @@
 """Normalisation: skip unusable records, fill defaults, round measures and derive statuses.
 
-Statuses are judged on the day a record was fetched, so a replay gives the same result at any later
+Statuses are graded on the day a record was fetched, so a replay gives the same result at any later
 time. Measures stay doubles here; they get their stored types once their range has been checked.
 """
 

@@ -13,13 +13,16 @@ from keelwatch.plans.load import LoadOptions, load_records
 from keelwatch.plans.normalize import normalize
 from keelwatch.plans.quarantine import quarantine
 from keelwatch.schema.feeds import RESPONSES_NAME
-from keelwatch.schema.tables import CERTIFICATES, Table
+from keelwatch.schema.tables import CERTIFICATES, CREW_MEMBERS, ENTITIES, MAINTENANCE_JOBS, Table
 from keelwatch.settings import Settings
 from keelwatch.sources import responses
 from keelwatch.sources.payloads import read_fields
 from keelwatch.sources.scratch import materialize
 from keelwatch.sources.store import Store
 
+# A response alone cannot load crew, who need their contracts, or jobs, which need their feed.
+REFRESHABLE = tuple(table for table in ENTITIES if table not in (CREW_MEMBERS, MAINTENANCE_JOBS))
+
 
 def stage(landed: DataFrame, store: Store) -> DataFrame:
     """Parse landed responses once, and quarantine the bodies that are not valid JSON."""
@@ -35,6 +38,8 @@ def refresh(landed: DataFrame, table: Table, store: Store, settings: Settings) -
     The records count as later than anything stored. An entity that only moves its own counts
     refreshes just those, which spares a scan of the readings.
     """
+    if table not in REFRESHABLE:
+        raise ValueError(f"{table.name} cannot be loaded from responses")
     feed = FEED_OF[table]
     parsed = stage(landed.where(F.col("feed") == feed.short_name), store)
     records = normalize(read_fields(responses.unpack(parsed), feed.fields), table, settings)

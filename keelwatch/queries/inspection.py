@@ -70,7 +70,7 @@ def field_value_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_delivery_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """How late readings and violations arrive per run, to judge whether the overlap is enough."""
+    """How late readings and violations arrive per run, to see whether the overlap is enough."""
     run = Run(spark, folder)
     return feed_health.delivery_lag(run.tables, run.settings)
 

@@ -66,6 +66,13 @@ def test_upkeep_commands_leave_a_sound_store_as_it_is(own_store, small_folder, t
         assert sorted(kpi.published(own_store).collect()) == expected
 
 
+def test_a_purge_is_refused_on_a_day_without_lists(own_store, small_folder):
+    folders = ["--store", own_store.root.path, "--landing", small_folder]
+    with pytest.raises(SystemExit, match="refusing"):
+        main(["purge", *folders, "--now", "2026-06-15"])
+    assert own_store.read(tables.VESSELS).count() == 2
+
+
 def test_the_command_line_drains_a_stream(store, tmp_path):
     delivery = tmp_path / "inbox" / "raw_vessels.parquet" / "monday" / "part.parquet"
     write_feed(delivery, "raw_vessels", [record(id="C", name="Curlew")])
