@@ -1,5 +1,7 @@
 """Fleet-operations analytics on PySpark: from landed JSON feeds to tables, KPIs and reports."""
 
+import logging
+
 from keelwatch.plans.audit import LoadFailed
 from keelwatch.plans.derived import DerivedTables
 from keelwatch.plans.extract import Mode
@@ -9,6 +11,8 @@ from keelwatch.settings import Settings
 from keelwatch.sources.landing import Landing
 from keelwatch.sources.store import Store
 
+logging.getLogger(__name__).addHandler(logging.NullHandler())
+
 __all__ = [
     "DerivedTables",
     "Landing",
