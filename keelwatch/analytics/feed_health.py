@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.functions.numbers import hours_between
@@ -44,7 +44,7 @@ def reporting_coverage(readings: DataFrame) -> DataFrame:
     Each day's sketch is handed on to the six days after it, so the readings are scanned once.
     """
 
-    def sketch(column: str):
+    def sketch(column: str) -> Column:
         return F.hll_sketch_agg(F.xxhash64(column), _SKETCH_BITS)
 
     daily = (

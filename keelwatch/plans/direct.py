@@ -24,7 +24,7 @@ from keelwatch.schema.tables import KPI_MEASURES, LINEAGE, Table
 from keelwatch.settings import Settings
 from keelwatch.sources.landing import Landing
 
-# Beyond this, a double no longer holds a meter value to the hour.
+# Readings this large are left out, so that values and their differences fit the report's decimals.
 _LARGEST_READING = 1e15
 
 # Unlike the stored KPIs, the two expiry counts overlap and a report that is due soon is not open.
@@ -58,6 +58,7 @@ class DirectReports:
             "alert_level": rules.stock_alert_level(F.col("quantity")),
         }
         voyage_status = rules.voyage_status(F.col("arrival_date"))
+        contracted = self._named(tables.CREW_MEMBERS).where("contract_end IS NOT NULL")
         results = {
             "kpi": self.kpis,
             "certs": self._named(tables.CERTIFICATES),
@@ -67,9 +68,7 @@ class DirectReports:
             "parts": self._named(tables.PARTS).where("below_minimum").withColumns(stock_columns),
             "qhse": self._named(tables.QHSE_REPORTS).where("status <> 'closed'"),
             "voyages": self._named(tables.VOYAGES).withColumn("status", voyage_status),
-            "crew": self._named(tables.CREW_MEMBERS)
-            .where("contract_end IS NOT NULL")
-            .withColumns(crew_columns),
+            "crew": contracted.withColumns(crew_columns),
         }
         return {name: reports.for_vessel(rows, vessel_name) for name, rows in results.items()}
 
@@ -95,13 +94,15 @@ class DirectReports:
 
     @cached_property
     def kpis(self) -> DataFrame:
-        """The thirteen KPIs of each vessel listed today, counting repeated records each time."""
+        """The thirteen KPIs of each vessel listed today, counting repeated records each time.
+
+        Total engine hours are the largest single reading, and only crew with a contract end count.
+        """
         since = self._settings.midnight(-self._settings.engine_hours_days)
+        recent_delta = F.when(F.col("recorded_at") >= since, F.col("delta_hours"))
         engine_hours = self._readings.groupBy("vessel_id").agg(
             F.max("hours_value").alias("engine_hours_total"),
-            F.sum(F.when(F.col("recorded_at") >= since, F.col("delta_hours"))).alias(
-                "engine_hours_last_7d"
-            ),
+            F.sum(recent_delta).alias("engine_hours_last_7d"),
         )
         on_contract = {"crew_onboard": "contract_end IS NOT NULL"}
         counted = [
@@ -149,7 +150,8 @@ class DirectReports:
 
     def _current(self, table: Table) -> DataFrame:
         """Today's records of an entity, each once."""
-        return transformed(self._today, table, self._settings).distinct().drop(*LINEAGE)
+        records = transformed(self._today, table, self._settings)
+        return records.dropDuplicates(["seq"]).drop(*LINEAGE)
 
     def _latest(self, table: Table, *columns: str) -> DataFrame:
         return merge.latest(listed(self._today, table, self._settings), table.key, columns)

@@ -20,6 +20,11 @@ from keelwatch.sources.store import Store
 
 # The entities that others depend on, each after its own parents.
 PARENTS = (tables.VESSELS, tables.COMPONENTS, tables.CREW_MEMBERS)
+_CHILDREN_FIRST = (
+    [table for table in ENTITIES if table not in PARENTS],
+    [tables.COMPONENTS, tables.CREW_MEMBERS],
+    [tables.VESSELS],
+)
 
 
 @dataclass(frozen=True)
@@ -66,7 +71,7 @@ def delete(store: Store, ids: Mapping[Table, DataFrame]) -> list[Purged]:
         return Purged(table.name, **seen.get)
 
     results: dict[Table, Purged] = {}
-    for generation in ([t for t in ENTITIES if t not in PARENTS], PARENTS[1:], PARENTS[:1]):
+    for generation in _CHILDREN_FIRST:
         results |= in_parallel(store.spark, rewrite, generation)
     return [results[table] for table in ENTITIES]
 

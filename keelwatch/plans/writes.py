@@ -96,7 +96,8 @@ def _apply_reading_changes(store: Store, changes: DataFrame) -> Changes:
     with staged(changes, "reading-changes") as changed:
         revised = changed.where("NOT is_fresh")
         rewritten = periods_in(revised, RUNNING_HOURS)
-        unchanged = merge.unseen(revised, _stored_readings(store, rewritten), RUNNING_HOURS)
+        stored = _stored_readings(store, rewritten)
+        unchanged = stored.join(revised, list(RUNNING_HOURS.key), "left_anti")
         return _write_readings(store, union_all([changed, unchanged]), rewritten)
 
 

@@ -55,18 +55,21 @@ class Table:
     """
 
     name: str
-    columns: Mapping[str, str] = field(repr=False)
-    key: tuple[str, ...] = field(repr=False)
-    kept: tuple[str, ...] = field(default=(), repr=False)
-    append_only: bool = field(default=False, repr=False)
-    required: tuple[str, ...] = field(default=(), repr=False)
-    allowed: Mapping[str, tuple[str, ...]] = field(default_factory=dict, repr=False)
-    defaults: Mapping[str, object] = field(default_factory=dict, repr=False)
-    foreign_keys: tuple[ForeignKey, ...] = field(default=(), repr=False)
-    bookkeeping: Mapping[str, str] = field(default_factory=LINEAGE.copy, repr=False)
-    row_id: str | None = field(default=None, repr=False)
-    period: Period | None = field(default=None, repr=False)
-    sql_name: str | None = field(default=None, repr=False)
+    columns: Mapping[str, str]
+    key: tuple[str, ...]
+    kept: tuple[str, ...] = ()
+    append_only: bool = False
+    required: tuple[str, ...] = ()
+    allowed: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    defaults: Mapping[str, object] = field(default_factory=dict)
+    foreign_keys: tuple[ForeignKey, ...] = ()
+    bookkeeping: Mapping[str, str] = field(default_factory=LINEAGE.copy)
+    row_id: str | None = None
+    period: Period | None = None
+    sql_name: str | None = None
+
+    def __repr__(self) -> str:
+        return f"Table({self.name!r})"
 
     @property
     def stored_columns(self) -> dict[str, str]:

@@ -74,6 +74,7 @@ def document_as(sql_type: str) -> Column:
 
 def json_type(value: Column) -> Column:
     """`string`, `number`, `boolean`, `null`, `array` or `object`, for a VARIANT value."""
+    # The first four letters of a value's SQL type tell its JSON type; all others are numeric.
     names = {"STRI": "string", "BOOL": "boolean", "VOID": "null", "ARRA": "array", "OBJE": "object"}
     by_schema = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
     return F.coalesce(by_schema[F.substring(F.schema_of_variant(value), 1, 4)], F.lit("number"))

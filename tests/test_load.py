@@ -11,7 +11,7 @@ from pathlib import Path
 import pytest
 
 from keelwatch import Landing, LoadFailed, LoadOptions, Mode, run_load
-from keelwatch.plans import kpi, purge, refresh, writes
+from keelwatch.plans import history, kpi, purge, refresh, writes
 from keelwatch.plans.quarantine import read_quarantine
 from keelwatch.schema import tables
 from keelwatch.sources.landing import read_responses
@@ -191,6 +191,18 @@ def test_republishing_a_day_replaces_that_day_only(own_store, settings):
     assert latest.first() == (next_month.today, 0)
 
 
+def test_a_backfill_replaces_its_days_and_keeps_the_others(own_store, land, settings):
+    three_days_ago = land(raw_vessels=[record(id="C", days_ago=3)])
+    yesterday = replace(settings, now=NOW - timedelta(days=1))
+    for days in (4, 1):
+        history.backfill(three_days_ago, own_store, yesterday, days)
+    snapshots = rows_of(own_store, tables.KPI_SNAPSHOTS, "kpi_date", "vessel_id")
+    assert [(day.day, vessel) for day, vessel in snapshots] == [
+        *[(day, "C") for day in (27, 28, 29)],
+        *[(30, vessel) for vessel in "AB"],
+    ]
+
+
 def test_responses_refresh_their_entity_and_its_kpis(spark, own_store, settings, tmp_path):
     def response(feed, body):
         return record("A", context={"feed": feed, "page_no": 1, "body": body})
