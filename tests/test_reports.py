@@ -10,6 +10,7 @@ import pytest
 
 from keelwatch.plans import export, headlines, kpi, reports, views
 from keelwatch.queries import dashboard
+from keelwatch.schema.tables import KPI_MEASURES
 
 
 @pytest.mark.parametrize(
@@ -53,6 +54,19 @@ def test_the_scorecard_of_the_small_fleet(small_store, settings):
     assert [card.card_no for card in cards if not card.alert] == [1, 7, 8]
 
 
+def test_views_of_the_snapshot_are_in_their_order(spark):
+    vessels = [("v1", None, 1), ("v2", "b", 3), ("v3", "B", 2), ("v4", "a", 3)]
+    rows = [
+        {"vessel_id": vessel_id, "vessel_name": name, **dict.fromkeys(KPI_MEASURES, level)}
+        for vessel_id, name, level in vessels
+    ]
+    kpis = spark.createDataFrame(pa.Table.from_pylist(rows))
+    assert [row.vessel_name for row in headlines.overview(kpis).collect()] == ["B", "a", "b", None]
+    assert [row[0] for row in headlines.engine_hours(kpis).collect()] == ["v2", "v4", "v3", "v1"]
+    assert [row.risk_rank for row in headlines.risk_ranking(kpis).collect()] == [1, 1, 3, 4]
+    assert [row.vessel_id for row in headlines.most_at_risk(kpis, 1).collect()] == ["v2"]
+
+
 def test_stored_tables_are_open_to_sql(spark, small_store, settings):
     views.register_views(small_store, settings)
     answer = spark.sql(

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
@@ -11,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from keelwatch.schema.tables import Period, Table
-from keelwatch.sources.scratch import scratch_path
+from keelwatch.sources.scratch import materialize, scratch_path, staged
 
 NOTES = Table(
     "notes", {"day": "date", "note": "string"}, key=("day",), bookkeeping={}, period=Period("day")
@@ -70,6 +72,16 @@ def test_a_failed_write_is_never_seen(spark, store):
     assert contents(store.read(NOTES)) == ["a", "b"]
 
 
+def test_staging_removes_its_own_folder_and_nothing_else(spark):
+    def files_exist(rows):
+        return {Path(urlparse(name).path).exists() for name in rows.inputFiles()}
+
+    lasting = materialize(notes(spark, a=1), "notes")
+    with staged(lasting, "notes") as passing:
+        assert contents(passing) == ["a"]
+    assert (files_exist(lasting), files_exist(passing)) == ({True}, {False})
+
+
 def cluster_session(conf):
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=conf, sparkContext=context)
