@@ -35,6 +35,8 @@ class Encoder:
     """
 
     def __init__(self, tokenizer_json: str) -> None:
+        # Spark runs one task per core, so threads of the tokenizer's own would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -65,8 +67,8 @@ class Encoder:
         strings, sizes = _objects(words.view(pa.string())), texts.byte_lengths(words)
         calls = (self._ids(strings[a:b]) for a, b in arrays.portions(sizes, _BYTES_PER_CALL))
         ids = np.fromiter(chain.from_iterable(calls), ID_TYPE)
-        offsets = np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), arrays.offsets_of(sizes))
-        return Ragged(ids, offsets).to_binary()
+        token_starts = arrays.offsets_of(self._token_bytes[ids])
+        return Ragged(ids, np.searchsorted(token_starts, arrays.offsets_of(sizes))).to_binary()
 
     def _ids(self, parts: list[str]) -> list[int]:
         encode = self._tokenizer.encode_batch_fast
