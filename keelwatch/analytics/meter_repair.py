@@ -1,9 +1,9 @@
 """Rebuild each component's true cumulative hours from a faulty meter series.
 
-A meter only counts up, and no faster than the clock. A reading that breaks this on its own, while
-its neighbours agree with each other, was misread. A break after which the series carries on from
-the new value is a real reset. Clocks are repaired first, then values, and last the hours before
-each reset are carried forward.
+A meter only counts up, and no faster than the clock. Wherever a series breaks this, a new *stretch*
+begins. A reading or a short stretch after which the series returns to its old line was misread, or
+stamped with the wrong time. A break after which it carries on from the new value is a real reset.
+Clocks are repaired first, then values, and last the hours before each reset are carried forward.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from keelwatch.operators.ordered import (
     MIN,
     SUM,
     Ordering,
+    number_slice,
     time_slice,
     with_previous,
     with_running,
@@ -48,8 +49,9 @@ def repair(readings: DataFrame) -> DataFrame:
     `slipped_digit`, `outlier` (any other misread value) or `reset`.
     """
     narrow = readings.select(*_KEY, "vessel_id", "hours_value", "fetched_at")
-    series = materialize(narrow.withColumn("hours", F.col("hours_value").cast("double")), "series")
-    series = _repair_loose_ends(_repair_spikes(_repair_clocks(series)))
+    point = {"moment": F.col("recorded_at"), "hours": F.col("hours_value").cast("double")}
+    series = _repair_clocks(narrow.withColumns(point))
+    series = _repair_loose_ends(_repair_excursions(_repair_spikes(series)))
     return _carry_over_resets(series).select(
         "component_id",
         "vessel_id",
@@ -66,8 +68,11 @@ def _repair_clocks(series: DataFrame) -> DataFrame:
     """Move readings with a doubtful time to where their meter value fits the others."""
     is_future = F.col("recorded_at") > F.col("fetched_at") + timedelta(hours=CLOCK_SLACK_HOURS)
     is_remote = F.coalesce(F.to_date("recorded_at") < F.col("active_since"), F.lit(False))
+    ahead_of = F.when(_is_ahead(), F.col("after.moment")).alias("ahead_of")
+    series = materialize(_with_stretches(series).select(*series.columns, ahead_of), "series")
     marked = lookup(series, _active_since(series.where(~is_future)), "component_id")
-    marked = marked.withColumns({"is_future": is_future, "doubtful": is_future | is_remote})
+    doubtful = is_future | is_remote | F.isnotnull("ahead_of")
+    marked = marked.withColumns({"is_future": is_future, "doubtful": doubtful})
     affected = marked.where("doubtful").select("component_id").distinct()
     moves = _likely_times(lookup(marked, affected, "component_id", "left_semi"))
     return series.join(moves, _KEY, "left").withColumns(
@@ -78,10 +83,67 @@ def _repair_clocks(series: DataFrame) -> DataFrame:
     )
 
 
+def _with_stretches(series: DataFrame) -> DataFrame:
+    """Add the reading before each as `previous`, and describe the stretch that each is in.
+
+    `before` and `after` are the nearest points of the stretches on either side. `is_minor` says
+    that one of those is longer. `factor` moves a minor stretch's decimal point so that it joins up
+    with them, and is null if no move does.
+    """
+    previous, point = F.col("previous"), F.struct(*_POINT)
+    # Readings that all have a digit too many outrun the clock, and yet belong together.
+    is_magnified = (
+        _is_plausible(_scaled(previous, min(SLIP_FACTORS)), _scaled(point, min(SLIP_FACTORS)))
+        & (point.hours < 2 * previous.hours)
+        & ~_is_plausible(point, F.col("following"))
+    )
+    is_break = ~_is_plausible(previous, point) & ~is_magnified
+    breaks = with_previous(series, _by_time(), _POINT, following=True)
+    numbered = with_running(breaks, _by_time(), {"stretch": (SUM, is_break.cast("int"))})
+    numbered = materialize(numbered, "stretches")
+    stretches = numbered.groupBy("component_id", "stretch").agg(
+        F.count("*").alias("size"),
+        F.min(F.struct(*_POINT)).alias("first"),
+        F.max(F.struct(*_POINT)).alias("last"),
+    )
+    before, after = F.col("previous.last"), F.col("following.first")
+    is_minor = F.col("size") < F.greatest("previous.size", "following.size")
+
+    def joins_up(factor: float) -> Column:
+        first, last = _scaled(F.col("first"), factor), _scaled(F.col("last"), factor)
+        return (
+            (before.isNull() | _is_plausible(before, first))
+            & _is_plausible(first, last)
+            & (after.isNull() | _is_plausible(last, after))
+        )
+
+    factor = F.coalesce(*[F.when(is_minor & joins_up(factor), factor) for factor in SLIP_FACTORS])
+    in_turn = Ordering(["component_id"], ["stretch"], number_slice("stretch"))
+    described = with_previous(stretches, in_turn, ["size", "first", "last"], following=True).select(
+        "component_id",
+        "stretch",
+        before.alias("before"),
+        after.alias("after"),
+        is_minor.alias("is_minor"),
+        factor.alias("factor"),
+    )
+    return lookup(numbered, described.where("is_minor IS NOT NULL"), ["component_id", "stretch"])
+
+
+def _is_ahead() -> Column:
+    """Whether a reading shows more than the series goes on with, as if stamped too early."""
+    after = F.col("after")
+    stands_out = F.col("is_minor") | _is_plausible(F.col("previous"), after)
+    is_higher = F.col("hours") > after.hours + JITTER_HOURS
+    return (is_higher & stands_out & F.isnull("factor")).eqNullSafe(True)
+
+
 def _likely_times(series: DataFrame) -> DataFrame:
     """For doubtful readings, `moved_to`: when the trusted ones show the meter at that value.
 
     A remote reading that is no higher than all later ones may well be genuine, and is not moved.
+    One that seems stamped too early must end up between the reading it is ahead of and its own
+    fetch.
     """
     trusted = F.when(~F.col("doubtful"), F.struct("hours", F.col("recorded_at").alias("moment")))
     upwards = Ordering(["component_id"], ["hours", F.desc("doubtful"), "recorded_at"])
@@ -96,7 +158,11 @@ def _likely_times(series: DataFrame) -> DataFrame:
     gained = F.least(hours - below.hours, hours_between(below.moment, F.col("fetched_at")))
     just_before_all = above.moment - timedelta(seconds=1)
     at_an_end = F.coalesce(_hours_after(below.moment, gained), just_before_all, "fetched_at")
-    moved_to = F.when(_is_plausible(below, above), between).when(F.col("is_future"), at_an_end)
+    latest = F.col("fetched_at") + timedelta(hours=CLOCK_SLACK_HOURS)
+    earliest = F.coalesce("ahead_of", "recorded_at")
+    is_possible = F.col("is_future") | between.between(earliest, latest)
+    moved_to = F.when(_is_plausible(below, above) & is_possible, between)
+    moved_to = moved_to.when(F.col("is_future"), at_an_end)
     return series.select(*_KEY, moved_to.alias("moved_to"))
 
 
@@ -125,12 +191,9 @@ def _repair_spikes(series: DataFrame) -> DataFrame:
     def is_nearly_between(value: Column) -> Column:
         return value.between(previous.hours - JITTER_HOURS, following.hours + JITTER_HOURS)
 
-    elapsed = hours_between(previous.moment, F.col("moment"))
-    share = F.try_divide(elapsed, hours_between(previous.moment, following.moment))
-    interpolated = previous.hours + F.coalesce(share, F.lit(0)) * (following.hours - previous.hours)
     is_outside = ~hours.between(previous.hours, following.hours)
     is_jitter = is_nearly_between(hours)
-    estimate = F.coalesce(F.when(is_jitter, hours), "unslipped", interpolated)
+    estimate = F.coalesce(F.when(is_jitter, hours), "unslipped", _interpolated(previous, following))
     return _corrected(
         with_previous(series, _by_time(), _POINT, following=True).withColumns(
             {
@@ -143,6 +206,20 @@ def _repair_spikes(series: DataFrame) -> DataFrame:
     )
 
 
+def _repair_excursions(series: DataFrame) -> DataFrame:
+    """Correct short stretches of readings that agree with each other, but not with the series."""
+    before, after = F.col("before"), F.col("after")
+    returns = F.col("is_minor") & _is_plausible(before, after)
+    marked = _with_stretches(series).withColumns(
+        {
+            "unslipped": F.round(F.col("hours") * F.col("factor"), 2),
+            "is_wrong": returns | F.isnotnull("factor"),
+        }
+    )
+    estimate = F.coalesce("unslipped", _interpolated(before, after))
+    return _corrected(marked, estimate).select(series.columns)
+
+
 def _repair_loose_ends(series: DataFrame) -> DataFrame:
     """Correct misread values that have a sound neighbour on one side only.
 
@@ -188,6 +265,17 @@ def _is_plausible(earlier: Column, later: Column) -> Column:
     return F.coalesce((later.hours - earlier.hours).between(0, limit), F.lit(False))
 
 
+def _scaled(point: Column, factor: float) -> Column:
+    return F.struct(point.moment.alias("moment"), (point.hours / (1 / factor)).alias("hours"))
+
+
+def _interpolated(earlier: Column, later: Column) -> Column:
+    """The value at a reading's moment on the straight line between two points."""
+    elapsed = hours_between(earlier.moment, F.col("moment"))
+    share = F.try_divide(elapsed, hours_between(earlier.moment, later.moment))
+    return earlier.hours + F.coalesce(share, F.lit(0)) * (later.hours - earlier.hours)
+
+
 def _fits_a_neighbour(value: Column) -> Column:
     point = F.struct("moment", value.alias("hours"))
     return _is_plausible(F.col("previous"), point) | _is_plausible(point, F.col("following"))

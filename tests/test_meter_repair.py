@@ -24,6 +24,18 @@ FAULTS = {
     "two slipped": {5: (50_500, 0, "slipped_digit"), 6: (506, 0, "slipped_digit")},
     "placeholder": {5: (9_999_999, 0, "outlier")},
     "dropout": {5: (0, 0, "outlier")},
+    "two alike": {day: (500 + day, 0, "slipped_digit") for day in (5, 6)},
+    "three alike": {day: (50_000 + 100 * day, 0, "slipped_digit") for day in (5, 6, 7)},
+    "first two alike": {day: (500 + day, 0, "slipped_digit") for day in (0, 1)},
+    "two runs": {day: (500 + day, 0, "slipped_digit") for day in (3, 4, 7, 8)},
+    "two dropouts": {day: (0, 0, "outlier") for day in (5, 6)},
+    "three dropouts": {day: (0, 0, "outlier") for day in (8, 9, 10)},
+    "two placeholders": {day: (9_999_999, 0, "outlier") for day in (5, 6)},
+    "three placeholders": {day: (9_999_999, 0, "outlier") for day in (1, 2, 3)},
+    "three days early": {5: (5050, -3.01, "wrong_clock")},
+    "days early, late on": {10: (5100, -2.5, "wrong_clock")},
+    "month early": {5: (5050, -31, "wrong_clock")},
+    "twice a month early": {5: (5050, -31, "wrong_clock"), 6: (5060, -31, "wrong_clock")},
     "decades early": {5: (5050, -10_957, "wrong_clock")},
     "year early": {5: (5050, -365, "wrong_clock"), 8: (5080, -365, "wrong_clock")},
     "month ahead": {5: (5050, 31, "wrong_clock")},
