@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keelwatch.operators.graph import roots_by_shared
 from keelwatch.operators.lookup import lookup
-from keelwatch.operators.ordered import SUM, Ordering, number_slice, with_previous, with_running
+from keelwatch.operators.ordered import SUM, Ordering, with_previous, with_running
 from keelwatch.settings import Settings
 from keelwatch.sources.scratch import materialize
 
@@ -18,7 +18,7 @@ def assignment_history(records: DataFrame) -> DataFrame:
     `records` are the accepted crew records, before they are merged.
     """
     columns = ["vessel_id", "rank", "fetched_at"]
-    by_arrival = Ordering(["crew_member_id"], ["seq"], number_slice("seq"))
+    by_arrival = Ordering(["crew_member_id"], ["seq"])
     listings = records.select("crew_member_id", "seq", *columns).distinct()
     same_post = "vessel_id <=> previous.vessel_id AND rank <=> previous.rank"
     continues = f"previous IS NOT NULL AND {same_post}"

@@ -106,7 +106,7 @@ def postponements(records: DataFrame) -> DataFrame:
     table keeps no trace of it. `records` are the accepted job records, before they are merged.
     """
     dated = records.where("due_date IS NOT NULL").select("job_id", "seq", "fetched_at", "due_date")
-    by_arrival = Ordering(["job_id"], ["seq"], number_slice("seq"))
+    by_arrival = Ordering(["job_id"], ["seq"])
     return (
         with_previous(dated.distinct(), by_arrival, ["due_date"])
         .where("due_date > previous.due_date")
