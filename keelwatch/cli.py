@@ -8,17 +8,29 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
-
-from keelwatch.plans import export, history, kpi, purge, refresh, reports, views, writes
+from pyspark.sql import DataFrame, SparkSession
+
+from keelwatch.plans import (
+    export,
+    history,
+    kpi,
+    purge,
+    quarantine,
+    refresh,
+    reports,
+    retry,
+    schedule,
+    views,
+    writes,
+)
 from keelwatch.plans.audit import LoadFailed, counts_frame
 from keelwatch.plans.direct import DirectReports
-from keelwatch.plans.extract import FEED_OF, Mode
+from keelwatch.plans.extract import Mode
 from keelwatch.plans.load import LoadOptions, run_load
 from keelwatch.schema import tables
 from keelwatch.session import start_session
 from keelwatch.settings import Settings
-from keelwatch.sources.landing import Landing, read_responses
+from keelwatch.sources.landing import Landing, has_responses, read_responses
 from keelwatch.sources.store import Store
 from keelwatch.streaming import alerts, compliance, crew, loads
 
@@ -30,6 +42,17 @@ SPECIAL_STREAMS = {
     "certificate_alerts": alerts.certificate_alerts,
     "rest_compliance": compliance.rest_compliance,
 }
+STORED_TABLES = (
+    *tables.ENTITIES,
+    tables.KPI_SNAPSHOTS,
+    *quarantine.LOGS.values(),
+    alerts.ALERT_LOG,
+    alerts.LAST_STATUS,
+    compliance.DAILY_COMPLIANCE,
+    compliance.MEMBER_DAYS,
+    crew.LISTED_CREW,
+    crew.CONTRACT_ANSWERS,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -57,18 +80,26 @@ def _load(spark: SparkSession, settings: Settings, args: Namespace) -> None:
         recompute_deltas=args.recompute_deltas,
     )
     landing = _landing(spark, args)
-    if since := args.since or (settings.midnight() if options.mode is Mode.DELTA else None):
-        landing = landing.fetched_since(since)
+    if args.since:
+        landing = landing.fetched_since(args.since)
+    else:
+        landing = schedule.scope(landing, settings, options.mode)
     audit = run_load(landing, Store(spark, args.store), settings, options)
     audit.to_frame(spark).show(truncate=False)
 
 
 def _refresh(spark: SparkSession, settings: Settings, args: Namespace) -> None:
-    """Load one entity from whole responses and refresh the KPIs."""
-    landed = read_responses(spark, args.landing, args.landing_format)
+    """Load one entity from the day's whole responses and refresh the KPIs."""
+    landed = _responses(spark, settings, args)
     refresh.refresh(landed, tables.entity_named(args.entity), Store(spark, args.store), settings)
 
 
+def _retry(spark: SparkSession, settings: Settings, args: Namespace) -> None:
+    """Release the quarantined records whose parent has been stored since, and refresh the KPIs."""
+    outcomes = retry.retry(Store(spark, args.store), settings)
+    outcomes.groupBy("entity").pivot("outcome", ["applied", "superseded", "held"]).count().show()
+
+
 def _publish(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Publish the day's KPI snapshot from the stored tables."""
     kpi.publish(Store(spark, args.store), settings)
@@ -80,14 +111,15 @@ def _backfill(spark: SparkSession, settings: Settings, args: Namespace) -> None:
 
 
 def _purge(spark: SparkSession, settings: Settings, args: Namespace) -> None:
-    """Delete every vessel, component and crew member that the day's feeds do not list."""
-    store = Store(spark, args.store)
-    listings = _landing(spark, args).fetched_since(settings.midnight())
-    for table in purge.PARENTS:
-        if listings.read(FEED_OF[table]).isEmpty():
-            raise SystemExit(f"no {table.name} have landed today; refusing to purge them all")
-    retired = purge.retired(store, listings)
-    counts_frame(spark, purge.delete(store, retired), purge.Purged).show(truncate=False)
+    """Delete the vessels, components and crew that are not listed today, and republish the KPIs."""
+    responded = has_responses(spark, args.landing, args.landing_format)
+    responses = _responses(spark, settings, args) if responded else None
+    listed = schedule.listed_ids(_landing(spark, args), settings, responses)
+    for table, ids in listed.items():
+        if ids.isEmpty():
+            raise SystemExit(f"no usable {table.name} have landed today; refusing to purge")
+    purged = schedule.purge_unlisted(Store(spark, args.store), listed, settings)
+    counts_frame(spark, purged, purge.Purged).show(truncate=False)
 
 
 def _correct_deltas(spark: SparkSession, settings: Settings, args: Namespace) -> None:
@@ -98,11 +130,10 @@ def _correct_deltas(spark: SparkSession, settings: Settings, args: Namespace) ->
 
 
 def _compact(spark: SparkSession, settings: Settings, args: Namespace) -> None:
-    """Merge the series' appended files, and list the folders that are no longer needed."""
+    """Merge every table's appended files, and list the folders that are no longer needed."""
     store = Store(spark, args.store)
-    for table in tables.ENTITIES:
-        if table.append_only and store.exists(table):
-            store.compact(table)
+    for table in STORED_TABLES:
+        store.compact(table)
         for path in store.superseded(table):
             print(path)
 
@@ -122,7 +153,10 @@ def _export(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Export the fleet report's summary and detail sections."""
     store = Store(spark, args.store)
     bundle = reports.bundle(store, kpi.published(store), settings, args.vessel)
-    sections = export.sections(bundle, settings, args.section or export.SECTIONS)
+    if args.printed:
+        sections = export.printed_sections(bundle, args.section or export.DETAIL_SECTIONS)
+    else:
+        sections = export.sections(bundle, settings, args.section or export.SECTIONS)
     export.write_export(spark, sections, args.to, args.format)
     print(export.current_export(spark, args.to))
 
@@ -149,6 +183,11 @@ def _landing(spark: SparkSession, args: Namespace) -> Landing:
     return Landing.open(spark, args.landing, args.landing_format)
 
 
+def _responses(spark: SparkSession, settings: Settings, args: Namespace) -> DataFrame:
+    landed = read_responses(spark, args.landing, args.landing_format)
+    return schedule.own_responses(landed, settings)
+
+
 def _write_bundle(spark: SparkSession, bundle: dict, args: Namespace) -> None:
     in_order = {name: reports.ordered(name, rows) for name, rows in bundle.items()}
     export.write_export(spark, in_order, args.to, args.format)
@@ -182,7 +221,7 @@ def _parser() -> ArgumentParser:
 
     load = command("load", _load, landing, store)
     load.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.DELTA.value)
-    load.add_argument("--since", type=_moment, help="skip earlier runs (for a delta: before today)")
+    load.add_argument("--since", type=_moment, help="read all feeds from this moment on")
     load.add_argument("--entity", action="append", choices=ENTITY_NAMES, help="default: all")
     load.add_argument("--dry-run", action="store_true", help="transform and count, write nothing")
     load.add_argument("--strict", action="store_true", help="fail an entity that has rejects")
@@ -190,6 +229,7 @@ def _parser() -> ArgumentParser:
     single = command("refresh", _refresh, landing, store)
     refreshable = [table.name for table in refresh.REFRESHABLE]
     single.add_argument("--entity", choices=refreshable, default=tables.CERTIFICATES.name)
+    command("retry", _retry, store)
     command("publish", _publish, store)
     command("backfill", _backfill, landing, store).add_argument("--days", type=int, default=7)
     command("purge", _purge, landing, store)
@@ -199,6 +239,7 @@ def _parser() -> ArgumentParser:
     command("direct-reports", _direct_reports, landing, output)
     sections = command("export", _export, store, output)
     sections.add_argument("--section", action="append", choices=export.SECTIONS)
+    sections.add_argument("--printed", action="store_true", help="the details as finished text")
     sql = command("sql", _sql, store)
     sql.add_argument("statement")
     sql.add_argument("--rows", type=int, default=20)

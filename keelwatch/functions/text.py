@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 CELL_WIDTH = 28
 DATE_PATTERN = "dd/MM/yyyy"
 TIME_PATTERN = "dd/MM/yyyy HH:mm"
+SHORT_TIME_PATTERN = "dd/MM/yy HH:mm"
+LONG_DASHES = "–—"
 DAYS_SUFFIX = "j"
 NO_VALUE = "-"
 UNDER_WAY = "En cours"
@@ -35,6 +37,16 @@ def cell(text: Column) -> Column:
     return F.substring(text, 1, CELL_WIDTH)
 
 
+def plain_cell(text: Column) -> Column:
+    """A cell for a printer's basic fonts: long dashes become hyphens, and so does a null."""
+    return F.coalesce(F.translate(cell(text), LONG_DASHES, "--"), F.lit(NO_VALUE))
+
+
+def hour_count(hours: Column) -> Column:
+    """Hours with two decimal places, or with one if the second is zero."""
+    return F.regexp_replace(hours.cast("string"), "0$", "")
+
+
 def status_label(status: Column) -> Column:
     """A status as a heading: `expiring_soon` becomes `EXPIRING SOON`."""
     return F.upper(F.translate(status, "_", " "))

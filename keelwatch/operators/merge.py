@@ -6,13 +6,14 @@ partial results before the shuffle, so a key that is sent a billion times costs
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from enum import Enum
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.schema.tables import Table
+from keelwatch.schema.tables import FIRST_LINEAGE, Table
 
 # Records that were unpacked from a response share its seq and are told apart by these columns.
 RESPONSE_COLUMNS = ("page_no", "position")
@@ -21,17 +22,47 @@ RESPONSE_COLUMNS = ("page_no", "position")
 VOLATILE_COLUMNS = ("synced_at", "days_until_expiry")
 
 
-class Precedence(Enum):
-    """When a batch's row overwrites the stored one, as a SQL condition on the two.
+@dataclass(frozen=True)
+class Precedence:
+    """Where a batch's row `new` stands against the stored row `old`, as SQL conditions on the two.
 
-    `NEWER` suits scheduled runs: a run wins unless it only replays what is older in every way.
-    `HIGHER_SEQ` suits streams, whose deliveries follow seq. `ALWAYS` suits records whose seq cannot
-    be compared with the stored one.
+    Attributes:
+        is_later: The batch's row gives the columns that follow a key's last record.
+        is_earlier: It gives the kept columns, which follow the first.
     """
 
-    NEWER = "new.seq > old.seq OR new.fetched_at > old.fetched_at"
-    HIGHER_SEQ = "new.seq > old.seq"
-    ALWAYS = "new.seq IS NOT NULL"
+    is_later: str
+    is_earlier: str = "false"
+
+
+def _within_feed(condition: str) -> str:
+    """A seq only orders the records of one source. Against a response, the newer fetch wins."""
+    on_a_tie = "new.fetched_at = old.fetched_at AND new.from_response"
+    by_fetch = f"new.fetched_at > old.fetched_at OR {on_a_tie}"
+    return f"IF(new.from_response OR old.from_response, {by_fetch}, {condition})"
+
+
+# For scheduled runs: a run wins unless it only replays what is older in every way.
+NEWER = Precedence(_within_feed("new.seq > old.seq OR new.fetched_at > old.fetched_at"))
+# For streams, whose deliveries follow seq.
+HIGHER_SEQ = Precedence(_within_feed("new.seq > old.seq"))
+# For a batch that is known to be later than anything stored.
+ALWAYS = Precedence("new.seq IS NOT NULL")
+
+
+def original_place(last_run: datetime) -> Precedence:
+    """For records that were held back: those from `last_run` on are later, then seq decides."""
+
+    def place(row: str) -> str:
+        in_last_run = f"{row}fetched_at >= TIMESTAMP '{last_run.isoformat()}'"
+        return f"struct({in_last_run} AS in_last_run, {row}seq AS seq)"
+
+    by_fetch = "new.first_fetched_at <= old.first_fetched_at"
+    by_place = f"{place('new.first_')} < {place('old.first_')}"
+    return Precedence(
+        is_later=_within_feed(f"{place('new.')} > {place('old.')}"),
+        is_earlier=f"IF(new.first_seq IS NULL OR old.first_seq IS NULL, {by_fetch}, {by_place})",
+    )
 
 
 def latest(records: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -44,17 +75,25 @@ def collapse(records: DataFrame, table: Table, within: Sequence[str] = ()) -> Da
 
     The result is what applying the records one by one would leave: the first record gives the
     table's kept columns, or the whole row if the table is append-only, and the last gives the rest.
+    Rows that were collapsed from a feed can be collapsed further.
     """
     unpacked = set(RESPONSE_COLUMNS) <= set(records.columns)
-    arrival = "struct(fetched_at, page_no, seq, position)" if unpacked else "seq"
+    last = "struct(fetched_at, page_no, seq, position)" if unpacked else "seq"
+    earliest = "first_" if "first_seq" in records.columns else ""
+    first = last if unpacked else f"{earliest}seq"
+    # A feed record's seq is its own. Unpacked records have none, and get a negative key hash.
+    key_hash = f"xxhash64({', '.join(table.key)}) | {-(2**63)}L"
+    derived = {
+        table.row_id: key_hash if unpacked else "min(seq)",
+        "from_response": str(unpacked),
+        "first_seq": "CAST(NULL AS BIGINT)" if unpacked else f"min({first})",
+        "first_fetched_at": f"min_by({earliest}fetched_at, {first})",
+    }
 
     def winner(name: str) -> Column:
-        pick = "min_by" if table.append_only or name in table.kept else "max_by"
-        if name != table.row_id:
-            return F.expr(f"{pick}({name}, {arrival}) AS {name}")
-        # A feed record's seq is its own. Unpacked records have none, and get a negative key hash.
-        key_hash = f"xxhash64({', '.join(table.key)}) | {-(2**63)}L"
-        return F.expr(f"{key_hash if unpacked else 'min(seq)'} AS {name}")
+        is_kept = table.append_only or name in table.kept
+        picked = f"min_by({name}, {first})" if is_kept else f"max_by({name}, {last})"
+        return F.expr(f"{derived.get(name, picked)} AS {name}")
 
     decided = [name for name in table.stored_columns if name not in table.key]
     return records.groupBy(*within, *table.key).agg(*map(winner, decided))
@@ -66,31 +105,41 @@ def unseen(stored: DataFrame, batch: DataFrame, table: Table) -> DataFrame:
 
 
 def upsert(
-    stored: DataFrame, batch: DataFrame, table: Table, precedence: Precedence = Precedence.NEWER
+    stored: DataFrame, batch: DataFrame, table: Table, precedence: Precedence = NEWER
 ) -> DataFrame:
     """The table after a collapsed batch, with what happened to each row in `outcome`.
 
     A new key is `inserted`. A stored key takes the batch's values, nulls included, in all but the
     kept columns; it is `updated` if that changes it and `confirmed` if not. Rows that the batch
-    does not mention, or has no precedence over, are `untouched`.
+    does not mention, or has no precedence over, are `untouched`. `must_write` marks the rows that
+    differ from the stored ones in any way, if only in their lineage.
     """
     is_new = "old.seq IS NULL"
-    applies = f"({is_new} OR {precedence.value})"
-    ignored = (*table.key, *table.kept, *VOLATILE_COLUMNS)
-    compared = [name for name in table.columns if name not in ignored]
-    is_same = " AND ".join(f"old.{name} <=> new.{name}" for name in compared)
-    outcome = f"""
-        CASE WHEN {is_new} THEN 'inserted'
-             WHEN {applies} THEN IF({is_same}, 'confirmed', 'updated')
-             ELSE 'untouched' END"""
+    is_first = f"({is_new} OR {precedence.is_earlier})" if table.kept else is_new
+    is_last = f"({is_new} OR {precedence.is_later})"
 
     def merged(name: str) -> str:
-        if name in table.key:
-            return name
-        return f"IF({is_new if name in table.kept else applies}, new.{name}, old.{name}) AS {name}"
+        applies = is_first if name in (*table.kept, *FIRST_LINEAGE) else is_last
+        # A response that is put above a later fetch takes on its time, or a replay would undo it.
+        later_of_both = "greatest(new.fetched_at, IF(new.from_response, old.fetched_at, NULL))"
+        offered = later_of_both if name == "fetched_at" else f"new.{name}"
+        return f"IF({applies}, {offered}, old.{name})"
 
+    def all_same(names: Iterable[str]) -> str:
+        return " AND ".join(f"old.{name} <=> {values[name]}" for name in names)
+
+    values = {name: merged(name) for name in table.stored_columns if name not in table.key}
+    compared = [name for name in values if name in table.columns and name not in VOLATILE_COLUMNS]
+    outcome = f"""
+        CASE WHEN {is_new} THEN 'inserted'
+             WHEN {is_first} OR {is_last} THEN IF({all_same(compared)}, 'confirmed', 'updated')
+             ELSE 'untouched' END"""
     return (
         stored.alias("old")
         .join(batch.alias("new"), list(table.key), "full")
-        .selectExpr(*map(merged, table.stored_columns), f"{outcome} AS outcome")
+        .selectExpr(
+            *[f"{values.get(name, name)} AS {name}" for name in table.stored_columns],
+            f"{outcome} AS outcome",
+            f"NOT ({all_same(values)}) AS must_write",
+        )
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,28 +10,56 @@ from pyspark.sql import functions as F
 
 from keelwatch.operators.frames import union_all
 from keelwatch.operators.lookup import lookup
-from keelwatch.operators.ordered import Ordering, time_slice, with_previous
+from keelwatch.operators.ordered import (
+    Ordering,
+    time_slice,
+    with_previous,
+    with_previous_of_few_large,
+)
 from keelwatch.schema.tables import RUNNING_HOURS
 
 _CHANGE = "hours_value - previous.hours_value"
 _DELTA = f"try_cast({_CHANGE} AS {RUNNING_HOURS.columns['delta_hours']})"
 
+_DENSE_READINGS = 1_000_000
+_MOST_DENSE = 5000
+_SAMPLED_SHARE = 1e-4
+
 
 def meter_order(within: Sequence[str] = ()) -> Ordering:
     """A component's readings by time, on whatever vessel they were taken."""
     return Ordering([*within, "component_id"], ["recorded_at"], time_slice("recorded_at"))
 
 
-def with_deltas(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def dense_components(
+    rows: DataFrame, parse: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> list[str]:
+    """The components that have about a million readings or more, going by a thin sample.
+
+    `parse` gives the sampled rows their `component_id`. Only the densest few thousand are named,
+    which leaves no other with more than that fraction of all rows.
+    """
+    sampled = parse(rows.sample(_SAMPLED_SHARE, seed=0)).groupBy("component_id").count().dropna()
+    dense = sampled.where(F.col("count") >= _DENSE_READINGS * _SAMPLED_SHARE)
+    return [row.component_id for row in dense.orderBy(F.desc("count")).take(_MOST_DENSE)]
+
+
+def with_deltas(
+    readings: DataFrame, within: Sequence[str] = (), dense: Sequence[str] | None = None
+) -> DataFrame:
     """Add `change_hours`, the exact difference from the component's previous reading.
 
     `delta_hours` is set to the same value, or to null where that does not fit the stored column.
+    Naming the `dense_components` does not change the result, but saves a shuffle.
     """
-    return (
-        with_previous(readings, meter_order(within), ["hours_value"])
-        .withColumns({"delta_hours": F.expr(_DELTA), "change_hours": F.expr(_CHANGE)})
-        .drop("previous")
-    )
+    order = meter_order(within)
+    if dense is None:
+        paired = with_previous(readings, order, ["hours_value"])
+    else:
+        is_dense = F.col("component_id").isin(*dense) if dense else None
+        paired = with_previous_of_few_large(readings, order, ["hours_value"], is_dense)
+    deltas = {"delta_hours": F.expr(_DELTA), "change_hours": F.expr(_CHANGE)}
+    return paired.withColumns(deltas).drop("previous")
 
 
 def delta_changes(stored: DataFrame, fresh: DataFrame, *, recompute: bool) -> DataFrame:
@@ -56,15 +84,31 @@ def delta_changes(stored: DataFrame, fresh: DataFrame, *, recompute: bool) -> Da
     )
 
 
-def first_and_last(readings: DataFrame, period: Column) -> DataFrame:
-    """Each component's first and last reading in each period.
+def summarize(readings: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The summary of the readings table: of these readings, and of those that `earlier` covers."""
+    newest = F.max("recorded_at").alias("recorded_at"), _newest("hours_value")
+    days = F.collect_set(F.to_date("recorded_at")).alias("days")
+    summary = readings.groupBy("component_id", "vessel_id").agg(*newest, days)
+    if earlier is None:
+        return summary
+    all_days = F.array_distinct(F.flatten(F.collect_list("days"))).alias("days")
+    return summary.unionByName(earlier).groupBy("component_id", "vessel_id").agg(*newest, all_days)
+
+
+def days_to_consult(batch: DataFrame, summary: DataFrame) -> DataFrame:
+    """As `recorded_at`, the stored days that may hold a batch's keys or the readings next to them.
 
-    A period that gains no readings can only be next to a new one through these two.
+    A reading that is newer than its component's newest needs none, as the summary has that one.
     """
-    reading = F.struct(*readings.columns)
-    ends = F.array(F.min_by(reading, "recorded_at"), F.max_by(reading, "recorded_at"))
-    per_period = readings.groupBy("component_id", period).agg(F.array_distinct(ends).alias("ends"))
-    return per_period.select(F.inline("ends"))
+    arrivals = batch.groupBy("component_id", F.to_date("recorded_at").alias("day")).agg(
+        F.min("recorded_at").alias("earliest")
+    )
+    around = "array_max(filter(days, d -> d < day)), day, array_min(filter(days, d -> d > day))"
+    return (
+        arrivals.join(summary, "component_id")
+        .where("earliest <= recorded_at")
+        .selectExpr(f"explode(array_compact(array({around}))) AS recorded_at")
+    )
 
 
 def thin_history(readings: DataFrame, since: datetime, within: Sequence[str] = ()) -> DataFrame:

@@ -5,7 +5,7 @@ table. Here each group is cut into *slices*, consecutive stretches of its order.
 inside every slice, and only the rows at the slices' ends meet to pass values across. The results
 equal those of the plain window.
 
-Each operator is one chain of windows, with no self-join, so it reads its input once.
+No operator joins its input to itself, so each reads it once.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ def time_slice(moment: str) -> Column:
 
 
 def number_slice(number: str, width: int = 2**14) -> Column:
-    """Slices of a fixed width, for an order by a number that seldom repeats within a group."""
+    """Slices of a fixed width, for an order by a dense number that seldom repeats in a group."""
     return F.floor(F.col(number) / width)
 
 
@@ -72,17 +72,37 @@ def with_previous(
     value = F.struct(*columns)
     steps = {"previous": F.lag, "following": F.lead} if following else {"previous": F.lag}
     inside, across = _inside_slice(ordering), _across_slices(ordering)
-    at_end = F.lag(F.lit(0)).over(inside).isNull() | F.lead(F.lit(0)).over(inside).isNull()
     near = {name: step(value).over(inside) for name, step in steps.items()}
     far = {name: F.coalesce(name, step(value).over(across)) for name, step in steps.items()}
     return (
         _sliced(rows, ordering)
-        .withColumns({**near, "_at_end": at_end})
+        .withColumns({**near, "_at_end": _is_at_end(inside)})
         .withColumns(far)
         .drop("_slice", "_at_end")
     )
 
 
+def with_previous_of_few_large(
+    rows: DataFrame, ordering: Ordering, columns: Sequence[str], is_large: Column | None
+) -> DataFrame:
+    """Like `with_previous`, for when it is known which groups are too large for a task, if any.
+
+    Cutting a small group would leave nearly all its rows at the end of a slice. Here only the large
+    groups are cut, and only their slice ends are shuffled a second time.
+    """
+    lagged = F.lag(F.struct(*columns))
+    whole_group = Window.partitionBy(*ordering.keys).orderBy(*ordering.by)
+    if is_large is None:
+        return rows.withColumn("previous", lagged.over(whole_group))
+    inside = _inside_slice(ordering)
+    marked = rows.withColumn("_slice", F.when(is_large, ordering.slice)).withColumns(
+        {"previous": lagged.over(inside), "_end_of": F.when(_is_at_end(inside), F.col("_slice"))}
+    )
+    across = F.coalesce("previous", lagged.over(whole_group))
+    ends = marked.where("_end_of IS NOT NULL").withColumn("previous", across)
+    return marked.where("_end_of IS NULL").unionByName(ends).drop("_slice", "_end_of")
+
+
 def with_running(
     rows: DataFrame,
     ordering: Ordering,
@@ -141,6 +161,10 @@ def _inside_slice(ordering: Ordering) -> WindowSpec:
     return Window.partitionBy(*ordering.keys, "_slice").orderBy(*ordering.by)
 
 
+def _is_at_end(inside: WindowSpec) -> Column:
+    return F.lag(F.lit(0)).over(inside).isNull() | F.lead(F.lit(0)).over(inside).isNull()
+
+
 def _across_slices(ordering: Ordering) -> WindowSpec:
     """A window over a group's rows at slice ends. The other rows stay spread by their slice."""
     own_slice = F.when(~F.col("_at_end"), F.col("_slice"))

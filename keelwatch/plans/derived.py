@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame
 
 from keelwatch.operators import constraints, merge, meters
 from keelwatch.plans import kpi
 from keelwatch.plans.normalize import listed, transformed
-from keelwatch.schema.tables import KPI_MEASURES, RUNNING_HOURS, Table
+from keelwatch.schema import feeds
+from keelwatch.schema.tables import KPI_MEASURES, RUNNING_HOURS, VESSELS, Table
 from keelwatch.settings import Settings
 from keelwatch.sources.landing import Landing
+from keelwatch.sources.payloads import read_fields
+from keelwatch.sources.scratch import materialize
 
 
 class DerivedTables:
-    """What a full load into an empty store would leave, without writing anything.
+    """What a full load into an empty store would leave, without a store.
 
     It reads like a `Store`, so every report and analysis runs on either.
     """
@@ -41,7 +44,7 @@ class DerivedTables:
         """The entity's merged rows, optionally with its bookkeeping columns."""
         rows = self._merged(table)
         if table is RUNNING_HOURS:
-            rows = meters.with_deltas(rows)
+            rows = meters.with_deltas(rows, dense=self._dense_components)
         return rows.selectExpr(*(table.stored_columns if bookkeeping else table.columns))
 
     def kpis(self, measures: Collection[str] = KPI_MEASURES) -> DataFrame:
@@ -50,13 +53,24 @@ class DerivedTables:
         def read(table: Table) -> DataFrame:
             rows = self._merged(table)
             if table is RUNNING_HOURS:
-                return meters.with_deltas(meters.thin_history(rows, self._settings.recent_since))
+                relevant = meters.thin_history(rows, self._settings.recent_since)
+                return meters.with_deltas(relevant, dense=self._dense_components)
             return rows
 
         return kpi.vessel_kpis(read, self._settings, measures)
 
+    @cached_property
+    def _dense_components(self) -> list[str]:
+        feed = feeds.RUNNING_HOURS
+        raw = self._landing.read(feed)
+        return meters.dense_components(raw, lambda sample: read_fields(sample, feed.fields[:1]))
+
     def _plan_merged(self, table: Table) -> DataFrame:
-        return merge.collapse(self.accepted(table), table)
+        rows = merge.collapse(self.accepted(table), table)
+        # Every other table is checked against the vessels, so they are derived only once.
+        return materialize(rows, table.name) if table is VESSELS else rows
 
     def _plan_keys(self, table: Table) -> DataFrame:
+        if table is VESSELS:
+            return self._merged(table)
         return self.accepted_listings(table).selectExpr(*table.key).distinct()

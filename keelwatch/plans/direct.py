@@ -75,7 +75,7 @@ class DirectReports:
     @cached_property
     def running_hours(self) -> DataFrame:
         """Every reading with its names and its delta. An unchanged repeat has a delta of 0."""
-        named = reports.with_vessel_name(self._readings, self._vessels)
+        named = reports.with_vessel_name(_with_deltas(self._readings.distinct()), self._vessels)
         return reports.with_component_name(named, self._latest(tables.COMPONENTS, "name")).select(
             "seq",
             "component_id",
@@ -98,12 +98,6 @@ class DirectReports:
 
         Total engine hours are the largest single reading, and only crew with a contract end count.
         """
-        since = self._settings.midnight(-self._settings.engine_hours_days)
-        recent_delta = F.when(F.col("recorded_at") >= since, F.col("delta_hours"))
-        engine_hours = self._readings.groupBy("vessel_id").agg(
-            F.max("hours_value").alias("engine_hours_total"),
-            F.sum(recent_delta).alias("engine_hours_last_7d"),
-        )
         on_contract = {"crew_onboard": "contract_end IS NOT NULL"}
         counted = [
             (self._violations, {"rest_violations_30d": "true"}),
@@ -111,26 +105,37 @@ class DirectReports:
             *[(self._current(table), rows) for table, rows in _COUNTED_ROWS.items()],
         ]
         contributions = [kpi.counted(self._dated(records), rows) for records, rows in counted]
-        contributions.append(self._dated(engine_hours))
+        contributions.append(self._dated(self._engine_hours()))
         return kpi.add_up(self._dated(self._vessels), contributions, KPI_MEASURES)
 
     @cached_property
     def _readings(self) -> DataFrame:
-        records = (
+        return (
             transformed(self._all_runs, tables.RUNNING_HOURS, self._settings)
             .where(F.abs("hours_value") < _LARGEST_READING)
             .withColumn("hours_value", to_wide_decimal(F.col("hours_value")))
             .drop("fetched_at")
-            .distinct()
         )
-        # Undated readings sort last, so they precede nothing that has a date. One instant can be
-        # sent any number of times, which rules out slicing by time.
-        by_time = Ordering(["component_id"], [F.asc_nulls_last("recorded_at"), "seq"])
-        change = (F.col("hours_value") - F.col("previous.hours_value")).cast("decimal(18,2)")
+
+    def _engine_hours(self) -> DataFrame:
+        """Per vessel. Of the readings that are not recent, only the largest and last are sorted."""
+        since = self._settings.midnight(-self._settings.engine_hours_days)
+        is_recent = F.col("recorded_at") >= since
+        relevant = (
+            self._readings.groupBy("component_id", "vessel_id", F.when(is_recent, F.col("seq")))
+            .agg(
+                F.max("hours_value").alias("largest"),
+                F.max(F.struct("recorded_at", "seq", "hours_value")).alias("last"),
+            )
+            .select("component_id", "vessel_id", "largest", "last.*")
+        )
         return (
-            with_previous(records, by_time, ["hours_value"])
-            .withColumn("delta_hours", F.when(F.col("recorded_at").isNotNull(), change))
-            .drop("previous")
+            _with_deltas(relevant)
+            .groupBy("vessel_id")
+            .agg(
+                F.max("largest").alias("engine_hours_total"),
+                F.sum(F.when(is_recent, F.col("delta_hours"))).alias("engine_hours_last_7d"),
+            )
         )
 
     @cached_property
@@ -179,5 +184,17 @@ def reconcile(stored: DataFrame, direct: DataFrame) -> DataFrame:
     )
 
 
+def _with_deltas(readings: DataFrame) -> DataFrame:
+    # Undated readings sort last, so they precede nothing that has a date. One instant can be sent
+    # any number of times, which rules out slicing by time.
+    by_time = Ordering(["component_id"], [F.asc_nulls_last("recorded_at"), "seq"])
+    change = (F.col("hours_value") - F.col("previous.hours_value")).cast("decimal(18,2)")
+    return (
+        with_previous(readings, by_time, ["hours_value"])
+        .withColumn("delta_hours", F.when(F.col("recorded_at").isNotNull(), change))
+        .drop("previous")
+    )
+
+
 def _crew_name() -> Column:
     return text.partial_name(F.col("first_name"), F.col("last_name"))

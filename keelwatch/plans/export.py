@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from itertools import chain, repeat
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.concurrency import in_parallel
@@ -12,7 +13,7 @@ from keelwatch.functions import text
 from keelwatch.operators.frames import empty_frame, union_all
 from keelwatch.plans import headlines, reports
 from keelwatch.settings import Settings
-from keelwatch.sources.folders import Folder, commit, committed_versions, next_version
+from keelwatch.sources.folders import Folder, commit, newest_commit, next_version
 
 SUMMARY_FIGURES = (
     "engine_hours",
@@ -23,19 +24,29 @@ SUMMARY_FIGURES = (
     "parts_below_min",
 )
 
-# Each detail section: the report it is taken from, and its columns after `vessel_name`.
+# Each detail section: the report it is taken from, its key, and its columns after `vessel_name`.
 DETAIL_SECTIONS = {
-    "maintenance": ("jobs", "job_name status due_date"),
-    "certificates": ("certs", "cert_name cert_type status expires_at days_until_expiry"),
-    "rest": ("violations", "crew_name rank period_date rest_hours_actual deficit_hours severity"),
-    "qhse": ("qhse", "title report_type priority status due_date"),
-    "stock": ("parts", "part_name part_number quantity min_quantity unit"),
+    "maintenance": ("jobs", "job_id", "job_name status due_date"),
+    "certificates": ("certs", "cert_id", "cert_name cert_type status expires_at days_until_expiry"),
+    "rest": (
+        "violations",
+        "crew_member_id period_date",
+        "crew_name rank period_date rest_hours_actual deficit_hours severity",
+    ),
+    "qhse": ("qhse", "report_id", "title report_type priority status due_date"),
+    "stock": ("parts", "part_id vessel_id", "part_name part_number quantity min_quantity unit"),
     "voyages": (
         "voyages",
+        "voyage_id",
         "departure_port arrival_port departure_date arrival_date duration_days status",
     ),
-    "contracts": ("crew", "crew_name rank nationality contract_start contract_end days_left"),
+    "contracts": (
+        "crew",
+        "crew_member_id",
+        "crew_name rank nationality contract_start contract_end days_left",
+    ),
 }
+PRINTED_COLUMNS = ("section", "key_id", "key_rest", *[f"cell_{number}" for number in range(1, 8)])
 SECTIONS = ("summary", *DETAIL_SECTIONS)
 
 # Options under which quotes, line breaks, outer spaces and microseconds are read back intact.
@@ -61,14 +72,12 @@ def sections(
     bundle: Mapping[str, DataFrame], settings: Settings, names: Collection[str] = SECTIONS
 ) -> dict[str, DataFrame]:
     """The chosen sections, cut from a report bundle. An unknown name raises `ValueError`."""
-    if unknown := sorted(set(names) - set(SECTIONS)):
-        raise ValueError(f"unknown sections {unknown}; choose from {', '.join(SECTIONS)}")
-    details = {}
-    for name, (report, columns) in DETAIL_SECTIONS.items():
-        if name in names:
-            # On paper, certificates go by the days they have left, as their alerts do.
-            rows = reports.ordered("cert_alerts" if report == "certs" else report, bundle[report])
-            details[name] = rows.select("vessel_name", *columns.split())
+    _require_known(names, SECTIONS)
+    details = {
+        name: _in_order(bundle, report).select("vessel_name", *columns.split())
+        for name, (report, _, columns) in DETAIL_SECTIONS.items()
+        if name in names
+    }
     if "summary" not in names:
         return details
     shares = headlines.shares(bundle["kpi"], bundle["voyages"], bundle["crew"], settings)
@@ -76,6 +85,24 @@ def sections(
     return {"summary": figures.selectExpr("metric AS item", "value"), **details}
 
 
+def printed_sections(
+    bundle: Mapping[str, DataFrame], names: Collection[str] = tuple(DETAIL_SECTIONS)
+) -> dict[str, DataFrame]:
+    """The chosen detail sections as finished text, in `PRINTED_COLUMNS`. Spare cells are null."""
+    _require_known(names, DETAIL_SECTIONS)
+
+    def printed(name: str) -> DataFrame:
+        report, key, columns = DETAIL_SECTIONS[name]
+        key_id, key_rest, *_ = *map(F.col, key.split()), F.lit("")
+        cells = [text.plain_cell(_wording(name, c)) for c in ("vessel_name", *columns.split())]
+        values = chain([F.lit(name), key_id, key_rest], cells, repeat(F.lit(None)))
+        return _in_order(bundle, report).select(
+            [value.cast("string").alias(column) for column, value in zip(PRINTED_COLUMNS, values)]
+        )
+
+    return {name: printed(name) for name in DETAIL_SECTIONS if name in names}
+
+
 def write_export(
     spark: SparkSession, datasets: Mapping[str, DataFrame], target: str, file_format: str = "csv"
 ) -> dict[str, DataFrame]:
@@ -89,9 +116,11 @@ def write_export(
 
     def write(name: str) -> DataFrame | None:
         rows, path = datasets[name], (version / name).path
-        if rows.isEmpty():
+        seen = Observation()
+        rows.observe(seen, F.count("*").alias("rows")).write.save(path, file_format, **options)
+        if not seen.get["rows"]:
+            (version / name).remove()
             return None
-        rows.write.save(path, file_format, **options)
         return spark.read.load(path, file_format, rows.schema, **options, **_KEEP_EMPTY_TEXT)
 
     written = in_parallel(spark, write, datasets)
@@ -101,7 +130,8 @@ def write_export(
 
 def current_export(spark: SparkSession, target: str) -> str | None:
     """The folder of the latest complete export under `target`, if there is one."""
-    return next((version.path for version in committed_versions(Folder(spark, target))), None)
+    newest = newest_commit(Folder(spark, target))
+    return newest[0].path if newest else None
 
 
 def manifest(spark: SparkSession, written: Mapping[str, DataFrame]) -> DataFrame:
@@ -140,6 +170,31 @@ def printed_voyages(voyages: DataFrame) -> DataFrame:
     )
 
 
+def _require_known(names: Collection[str], known: Collection[str]) -> None:
+    if unknown := sorted(set(names) - set(known)):
+        raise ValueError(f"unknown sections {unknown}; choose from {', '.join(known)}")
+
+
+def _in_order(bundle: Mapping[str, DataFrame], report: str) -> DataFrame:
+    # On paper, certificates go by the days they have left, as their alerts do.
+    return reports.ordered("cert_alerts" if report == "certs" else report, bundle[report])
+
+
+def _wording(section: str, column: str) -> Column:
+    value = F.col(column)
+    if column in ("days_until_expiry", "days_left", "duration_days"):
+        return text.day_count(value)
+    if column in ("rest_hours_actual", "deficit_hours"):
+        return text.hour_count(value)
+    if column == "departure_date":
+        return F.date_format(value, text.SHORT_TIME_PATTERN)
+    if column == "arrival_date":
+        return F.coalesce(F.date_format(value, text.SHORT_TIME_PATTERN), F.lit(text.UNDER_WAY))
+    if (section, column) == ("maintenance", "status"):
+        return F.upper(value)
+    return value.cast("string")
+
+
 def _printed(
     rows: DataFrame, section: str, row_id: str, subject: str, start: Column, end: Column, days: str
 ) -> DataFrame:

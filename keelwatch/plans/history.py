@@ -44,7 +44,8 @@ def past_kpis(landing: Landing, settings: Settings, days: int) -> DataFrame:
         )
         if table is RUNNING_HOURS:
             return _daily_readings(records, first_day, settings)
-        daily = records.withColumn("kpi_date", _each_day_until(F.lit(settings.today)))
+        per_fetch_day = merge.collapse(records, table, within=["known_from"])
+        daily = per_fetch_day.withColumn("kpi_date", _each_day_until(F.lit(settings.today)))
         return merge.collapse(daily, table, within=["kpi_date"])
 
     return kpi.daily_kpis(read_dated, settings)

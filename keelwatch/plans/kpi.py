@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from keelwatch.operators.constraints import ReadTable
 from keelwatch.operators.frames import union_all
+from keelwatch.plans.writes import reading_summary
 from keelwatch.schema import tables
 from keelwatch.schema.tables import KPI_MEASURES, KPI_SNAPSHOTS, Table
 from keelwatch.settings import Settings
@@ -22,6 +23,7 @@ from keelwatch.sources.store import Store
 
 KEY = list(KPI_SNAPSHOTS.key)
 ENGINE_MEASURES = ("engine_hours_total", "engine_hours_last_7d")
+CREW_MEASURES = ("rest_violations_30d", "crew_onboard")
 
 # The measures that count a table's rows, and which rows. Statuses count as they were stored.
 COUNTED_ROWS = {
@@ -68,7 +70,7 @@ def daily_kpis(
     ]
     if any(name in measures for name in ENGINE_MEASURES):
         contributions.append(_engine_hours(read_dated(tables.RUNNING_HOURS), settings))
-    if "rest_violations_30d" in measures or "crew_onboard" in measures:
+    if any(name in measures for name in CREW_MEASURES):
         crew, violations = read_dated(tables.CREW_MEMBERS), read_dated(tables.REST_VIOLATIONS)
         contributions.append(_crew(crew, violations, settings))
     return add_up(read_dated(tables.VESSELS), contributions, measures)
@@ -91,21 +93,43 @@ def add_up(
     )
 
 
+def measures_of(moved: Collection[Table]) -> list[str]:
+    """The measures that a change in these tables can move."""
+    of_table = {
+        **COUNTED_ROWS,
+        tables.VESSELS: KPI_MEASURES,
+        tables.CREW_MEMBERS: CREW_MEASURES,
+        tables.RUNNING_HOURS: ENGINE_MEASURES,
+        tables.REST_VIOLATIONS: CREW_MEASURES,
+    }
+    return [name for name in KPI_MEASURES if any(name in of_table.get(t, ()) for t in moved)]
+
+
 def publish(store: Store, settings: Settings) -> None:
     """Compute the run date's snapshot from the stored tables and replace that day only."""
-    rows = vessel_kpis(store.read, settings)
+    rows = vessel_kpis(_reader(store, settings), settings)
     store.write(KPI_SNAPSHOTS, rows, replaces=[settings.today.isoformat()])
 
 
 def republish(store: Store, settings: Settings, measures: Collection[str]) -> None:
-    """Refresh some measures of the run date's snapshot, or publish it if it is not there yet."""
+    """Refresh some measures of the run date's snapshot, or publish it if it is not there yet.
+
+    A snapshot that comes out the same is not replaced.
+    """
     day = settings.today.isoformat()
     if day not in store.periods(KPI_SNAPSHOTS):
         publish(store, settings)
-        return
-    unchanged = published(store, settings.today).drop("vessel_name", *measures)
-    rows = vessel_kpis(store.read, settings, measures).join(unchanged, KEY, "left").fillna(0)
-    store.write(KPI_SNAPSHOTS, rows, replaces=[day])
+    elif measures:
+        refreshed = ["vessel_name", *measures]
+        old = published(store, settings.today).withColumn("old", F.struct(*refreshed))
+        new = vessel_kpis(_reader(store, settings), settings, measures)
+        store.write(
+            KPI_SNAPSHOTS,
+            new.join(old.drop(*refreshed), KEY, "left").fillna(0),
+            replaces=[day],
+            counts={"rows": "true", "same": f"struct({', '.join(refreshed)}) <=> old"},
+            worth_keeping=lambda counted: not counted["rows"] == counted["same"] == old.count(),
+        )
 
 
 def published(store: Store, day: date | None = None) -> DataFrame:
@@ -114,6 +138,26 @@ def published(store: Store, day: date | None = None) -> DataFrame:
     return store.read(KPI_SNAPSHOTS, periods=periods)
 
 
+def _reader(store: Store, settings: Settings) -> ReadTable:
+    """Of the series, read only the days that the KPIs cover, and each meter's newest value."""
+
+    def since(table: Table, first: date) -> DataFrame:
+        # Years of more than four digits are written with a plus sign, which sorts before digits.
+        days = [day for day in store.periods(table) if day >= first.isoformat() or day[0] == "+"]
+        return store.read(table, periods=days)
+
+    def read(table: Table) -> DataFrame:
+        if table is tables.RUNNING_HOURS:
+            first = settings.recent_since.date()
+            idle = reading_summary(store).drop("days").where(F.to_date("recorded_at") < first)
+            return union_all([since(table, first), idle])
+        if table is tables.REST_VIOLATIONS:
+            return since(table, settings.day(-settings.violation_days))
+        return store.read(table)
+
+    return read
+
+
 def _engine_hours(readings: DataFrame, settings: Settings) -> DataFrame:
     """Per component: its newest meter value, and the hours it ran lately."""
     look_back = settings.midnight() - settings.recent_since

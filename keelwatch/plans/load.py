@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keelwatch.concurrency import in_parallel, together
 from keelwatch.operators import constraints
 from keelwatch.operators.frames import union_all
-from keelwatch.operators.merge import Precedence
+from keelwatch.operators.merge import NEWER, Precedence
 from keelwatch.plans import kpi
 from keelwatch.plans.audit import EntityAudit, LoadAudit, LoadFailed
 from keelwatch.plans.extract import FEED_OF, Mode
@@ -40,6 +40,7 @@ class LoadOptions:
         strict: Fail an entity, leaving its table as it was, if any of its records is rejected.
         precedence: When a record overwrites the stored row with its key.
         recompute_deltas: Also correct the stored meter deltas that late readings make stale.
+        small_batch: Write only the upserted rows that change, instead of their whole table.
         count_records: Count raw, transformed and offending records, which costs a shuffle.
         publish: Publish the KPI snapshot afterwards.
     """
@@ -48,8 +49,9 @@ class LoadOptions:
     entities: tuple[str, ...] = tuple(table.name for table in ENTITIES)
     dry_run: bool = False
     strict: bool = False
-    precedence: Precedence = Precedence.NEWER
+    precedence: Precedence = NEWER
     recompute_deltas: bool = False
+    small_batch: bool = False
     count_records: bool = True
     publish: bool = True
 
@@ -111,10 +113,17 @@ def load_records(
     with staged(verdicts, table.name) as checked:
 
         def merge() -> Changes:
-            if not seen.get["valid"] and store.exists(table):
+            if not seen.get["valid"]:
                 return Changes()
             accepted = constraints.valid(checked, table)
-            return merge_into(store, table, accepted, options.precedence, options.recompute_deltas)
+            return merge_into(
+                store,
+                table,
+                accepted,
+                options.precedence,
+                recompute_deltas=options.recompute_deltas,
+                small_batch=options.small_batch,
+            )
 
         def refuse() -> int:
             if not seen.get["invalid"]:
@@ -135,16 +144,15 @@ def load_records(
 
 
 def _count_records(raw: DataFrame, records: DataFrame, table: Table) -> dict[str, int]:
+    """Count distinct seqs as bits, so that up to 64 records share one row of the shuffle."""
     verdicts = records.select("seq", is_offending(table).alias("offends"))
+    counted = {"raw_records": "true", "transformed": "offends IS NOT NULL", "offending": "offends"}
+    bit = "shiftleft(1L, CAST(seq & 63 AS INT))"
     return (
         union_all([raw.select("seq"), verdicts])
-        .groupBy("seq")
-        .agg(F.max("offends").alias("offends"))
-        .agg(
-            F.count("*").alias("raw_records"),
-            F.count("offends").alias("transformed"),
-            F.count_if("offends").alias("offending"),
-        )
+        .groupBy(F.shiftright("seq", 6))
+        .agg(*[F.expr(f"bit_or(IF({rows}, {bit}, 0)) AS {name}") for name, rows in counted.items()])
+        .selectExpr(*[f"coalesce(sum(bit_count({name})), 0) AS {name}" for name in counted])
         .first()
         .asDict()
     )

@@ -2,29 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.concurrency import in_parallel
 from keelwatch.operators.frames import any_of
 from keelwatch.operators.lookup import lookup
-from keelwatch.plans.extract import FEED_OF
 from keelwatch.schema import tables
 from keelwatch.schema.tables import ENTITIES, Table
-from keelwatch.sources.landing import Landing
 from keelwatch.sources.scratch import materialize
-from keelwatch.sources.store import Store
+from keelwatch.sources.store import Store, period_of
 
 # The entities that others depend on, each after its own parents.
 PARENTS = (tables.VESSELS, tables.COMPONENTS, tables.CREW_MEMBERS)
-_CHILDREN_FIRST = (
-    [table for table in ENTITIES if table not in PARENTS],
-    [tables.COMPONENTS, tables.CREW_MEMBERS],
-    [tables.VESSELS],
-)
 
 
 @dataclass(frozen=True)
@@ -36,14 +29,12 @@ class Purged:
     unassigned: int
 
 
-def retired(store: Store, listings: Landing) -> dict[Table, DataFrame]:
-    """The stored vessel, component and crew ids that no record in `listings` mentions."""
-
-    def unlisted(table: Table) -> DataFrame:
-        listed = listings.fields(FEED_OF[table]).select(*table.key).distinct()
-        return store.read(table).select(*table.key).join(listed, list(table.key), "left_anti")
-
-    return {table: unlisted(table) for table in PARENTS}
+def retired(store: Store, listed: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+    """The stored vessel, component and crew ids that are not among the listed ones."""
+    return {
+        table: store.read(table).select(*table.key).join(ids, list(table.key), "left_anti")
+        for table, ids in listed.items()
+    }
 
 
 def delete(store: Store, ids: Mapping[Table, DataFrame]) -> list[Purged]:
@@ -51,7 +42,7 @@ def delete(store: Store, ids: Mapping[Table, DataFrame]) -> list[Purged]:
 
     A child row goes with its parent, except that a vessel's crew are only unassigned. Children are
     rewritten before their parents, so no stored key ever dangles and an interrupted purge can be
-    run again. A table that loses nothing is left as it is.
+    run again. A table, or a day of a series, that loses nothing is left as it is.
     """
     if not set(ids) <= set(PARENTS):
         raise ValueError("only vessels, components and crew members can be deleted by id")
@@ -62,16 +53,27 @@ def delete(store: Store, ids: Mapping[Table, DataFrame]) -> list[Purged]:
         doomed[table] = materialize(marked.where("deleted").select(*table.key), "doomed")
 
     def rewrite(table: Table) -> Purged:
-        seen = Observation()
-        marked = _with_fate(store.read(table, bookkeeping=True), table, doomed).observe(
-            seen, *[F.count_if(fate).alias(fate) for fate in ("deleted", "unassigned")]
+        marked = _with_fate(store.read(table, bookkeeping=True), table, doomed)
+        period = period_of(table) if table.period else F.lit(None)
+        deleted, unassigned, periods = (
+            marked.where("deleted OR unassigned")
+            .agg(F.count_if("deleted"), F.count_if("unassigned"), F.collect_set(period))
+            .first()
         )
-        survivors = marked.where("NOT deleted")
-        store.write(table, survivors, worth_keeping=lambda: any(seen.get.values()))
-        return Purged(table.name, **seen.get)
+        if deleted or unassigned:
+            affected = store.read(table, bookkeeping=True, periods=periods or None)
+            survivors = _with_fate(affected, table, doomed).where("NOT deleted")
+            store.write(table, survivors, replaces=periods or None, summarize=summarizer(table))
+        return Purged(table.name, deleted, unassigned)
+
+    def summarizer(table: Table) -> Callable[[DataFrame], DataFrame] | None:
+        if (summary := store.summary(table)) is None:
+            return None
+        surviving = _with_fate(summary, table, doomed).where("NOT deleted")
+        return lambda _: surviving.select(*table.summary)
 
     results: dict[Table, Purged] = {}
-    for generation in _CHILDREN_FIRST:
+    for generation in reversed(tables.GENERATIONS):
         results |= in_parallel(store.spark, rewrite, generation)
     return [results[table] for table in ENTITIES]
 

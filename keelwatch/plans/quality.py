@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from keelwatch.operators import constraints
 from keelwatch.operators.frames import union_all
-from keelwatch.plans.extract import DATED_FEEDS, Mode, in_window, requestable_vessels
+from keelwatch.operators.lookup import lookup
+from keelwatch.plans.extract import DATED_FEEDS, FEED_OF, Mode, in_window, requestable_vessels
 from keelwatch.plans.invariants import is_offending
 from keelwatch.plans.normalize import listed
 from keelwatch.schema import feeds, tables
@@ -134,6 +135,45 @@ def vessel_coverage(landing: Landing, vessels: DataFrame) -> DataFrame:
     )
 
 
+def stale_rows(landing: Landing, source: Tables, settings: Settings) -> DataFrame:
+    """The stored rows that the run date's fetch should have sent again, but did not.
+
+    Loads never delete, so such rows go on feeding the KPIs. A record counts as sent even if it was
+    rejected. `vessel_answered` tells a row that was dropped from one whose vessel fell silent.
+    """
+    may_be_absent = {
+        tables.CERTIFICATES: F.lit(False),
+        tables.PARTS: F.lit(False),
+        tables.MAINTENANCE_JOBS: F.col("status") == "done",
+        tables.VOYAGES: F.isnotnull("arrival_date")
+        | (F.to_date("departure_date") > settings.today),
+        tables.QHSE_REPORTS: (F.col("status") == "closed")
+        | (F.col("due_date") > settings.day(settings.qhse_due_days)),
+    }
+    last_run = landing.fetched_since(settings.midnight())
+
+    def stale(table: Table) -> DataFrame:
+        unseen = (
+            listed(landing, table, settings)
+            .groupBy(*table.key)
+            .agg(F.max("fetched_at").alias("last_seen"))
+            .where(F.col("last_seen") < settings.midnight())
+        )
+        expected = source.read(table).where(~may_be_absent[table].eqNullSafe(True))
+        answers = last_run.read(FEED_OF[table]).selectExpr("vessel_id", "true AS answered")
+        missed = expected.join(unseen, list(table.key))
+        return lookup(missed, answers.distinct(), "vessel_id").select(
+            _entity(table),
+            F.col(table.key[0]).alias("record_id"),
+            "vessel_id",
+            "last_seen",
+            F.datediff(F.lit(settings.today), "last_seen").alias("days_unseen"),
+            F.isnotnull("answered").alias("vessel_answered"),
+        )
+
+    return union_all(map(stale, may_be_absent))
+
+
 def _per_reason(rejected: DataFrame) -> DataFrame:
     return rejected.selectExpr("*", "explode(reasons) AS reason").selectExpr(
         "*", "split_part(reason, ':', 1) AS column_name", "split_part(reason, ':', 2) AS rule"

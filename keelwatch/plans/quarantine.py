@@ -5,30 +5,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from keelwatch.operators import merge
 from keelwatch.operators.frames import union_all
-from keelwatch.schema.tables import ENTITIES, LINEAGE, Table
+from keelwatch.schema.feeds import RESPONSES_NAME
+from keelwatch.schema.tables import ENTITIES, LINEAGE, UPSERT_LINEAGE, Table
 from keelwatch.sources.store import Store
 
+_COLUMNS = {**LINEAGE, "reasons": "array<string>", "record": "string"}
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+LOGS = {
+    source: Table(f"quarantine/{source}", _COLUMNS, key=(*LINEAGE, "record"), bookkeeping={})
+    for source in (*[table.name for table in ENTITIES], RESPONSES_NAME)
+}
+
 
 def quarantine(store: Store, source: str, refused: DataFrame) -> int:
     """Log refused rows under `source` and return their number, counting copies once.
 
-    The rows need `seq`, `fetched_at` and `reasons`. Their other columns are kept as JSON.
+    The rows need `seq`, `fetched_at` and `reasons`. Their other columns are kept as JSON. A row
+    that is in the log already is counted, but not logged again.
     """
+    log, seen = LOGS[source], Observation()
+    logged = store.read(log).select(*log.key, F.lit(True).alias("logged"))
     details = [name for name in refused.columns if name not in (*LINEAGE, "reasons")]
-    seen = Observation()
     entries = (
-        refused.select(*LINEAGE, "reasons", F.to_json(F.struct(*details)).alias("record"))
+        refused.withColumn("record", F.to_json(F.struct(*details), _EXACT_TIMES))
+        .select(*_COLUMNS)
         .distinct()
-        .observe(seen, F.count("*").alias("rows"))
+        .join(logged, list(log.key), "left")
+        .observe(seen, F.count("*").alias("rows"), F.count("logged").alias("logged"))
+        .where("logged IS NULL")
+    )
+    store.write(
+        log, entries, replaces=(), worth_keeping=lambda _: seen.get["rows"] > seen.get["logged"]
     )
-    store.write(_log_of(source), entries, replaces=(), worth_keeping=lambda: seen.get["rows"] > 0)
     return seen.get["rows"]
 
 
 def read_quarantine(store: Store, source: str) -> DataFrame:
     """Everything refused under `source`, once, however often its batch was replayed."""
-    return store.read(_log_of(source)).distinct()
+    return store.read(LOGS[source])
+
+
+def held_records(store: Store, table: Table) -> DataFrame:
+    """An entity's quarantined records as they were when they were checked, numbers as doubles.
+
+    Each has its JSON as `record` and its `logged_reasons`. Those that came in a response have a
+    `page_no` and a `position`.
+    """
+    notes = {n: t for n, t in table.bookkeeping.items() if n not in (*UPSERT_LINEAGE, table.row_id)}
+    fields = {**table.columns, **notes}
+    schema = [
+        *[f"{n} {'double' if t.startswith(('int', 'decimal')) else t}" for n, t in fields.items()],
+        *[f"{name} int" for name in merge.RESPONSE_COLUMNS],
+    ]
+    record = F.from_json("record", ", ".join(schema))
+    entries = read_quarantine(store, table.name).withColumnRenamed("reasons", "logged_reasons")
+    return entries.select("*", F.inline(F.array(record)))
 
 
 def summary(store: Store) -> DataFrame:
@@ -44,8 +78,3 @@ def summary(store: Store) -> DataFrame:
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
     )
-
-
-def _log_of(source: str) -> Table:
-    columns = {**LINEAGE, "reasons": "array<string>", "record": "string"}
-    return Table(f"quarantine/{source}", columns, key=("seq", "record"), bookkeeping={})

@@ -6,14 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.operators import constraints
-from keelwatch.operators.merge import Precedence
+from keelwatch.operators.merge import ALWAYS, NEWER, Precedence
 from keelwatch.plans import kpi
 from keelwatch.plans.extract import FEED_OF
 from keelwatch.plans.load import LoadOptions, load_records
 from keelwatch.plans.normalize import normalize
 from keelwatch.plans.quarantine import quarantine
 from keelwatch.schema.feeds import RESPONSES_NAME
-from keelwatch.schema.tables import CERTIFICATES, CREW_MEMBERS, ENTITIES, MAINTENANCE_JOBS, Table
+from keelwatch.schema.tables import (
+    CERTIFICATES,
+    CREW_MEMBERS,
+    ENTITIES,
+    MAINTENANCE_JOBS,
+    VESSELS,
+    Table,
+)
 from keelwatch.settings import Settings
 from keelwatch.sources import responses
 from keelwatch.sources.payloads import read_fields
@@ -27,38 +34,42 @@ REFRESHABLE = tuple(table for table in ENTITIES if table not in (CREW_MEMBERS, M
 def stage(landed: DataFrame, store: Store) -> DataFrame:
     """Parse landed responses once, and quarantine the bodies that are not valid JSON."""
     parsed = materialize(responses.parse_bodies(landed), "responses")
-    invalid = parsed.where("NOT is_json").drop("is_json", "records")
+    invalid = parsed.where("NOT is_json").drop("is_json", "is_list", "records")
     quarantine(store, RESPONSES_NAME, invalid.withColumn("reasons", F.lit(["body:invalid_json"])))
     return parsed
 
 
-def refresh(landed: DataFrame, table: Table, store: Store, settings: Settings) -> DataFrame:
-    """Load one entity from landed responses, refresh the KPIs, and return the accepted records.
+def records_in(landed: DataFrame, table: Table, settings: Settings) -> DataFrame:
+    """An entity's transformed records in landed responses, neither checked nor stored."""
+    return _records(responses.parse_bodies(_own(landed, table)), table, settings)
 
-    The records count as later than anything stored. An entity that only moves its own counts
-    refreshes just those, which spares a scan of the readings.
+
+def refresh(
+    landed: DataFrame,
+    table: Table,
+    store: Store,
+    settings: Settings,
+    precedence: Precedence = NEWER,
+) -> DataFrame:
+    """Load one entity from its landed responses, refresh the KPIs, and return the accepted records.
+
+    By default a record overwrites no row that was fetched after it. Only the measures that the
+    entity can move are computed again.
     """
-    if table not in REFRESHABLE:
-        raise ValueError(f"{table.name} cannot be loaded from responses")
-    feed = FEED_OF[table]
-    parsed = stage(landed.where(F.col("feed") == feed.short_name), store)
-    records = normalize(read_fields(responses.unpack(parsed), feed.fields), table, settings)
-    load_records(records, table, store, LoadOptions(precedence=Precedence.ALWAYS))
-    if table in kpi.COUNTED_ROWS:
-        kpi.republish(store, settings, kpi.COUNTED_ROWS[table])
-    else:
-        kpi.publish(store, settings)
+    records = _records(stage(_own(landed, table), store), table, settings)
+    load_records(records, table, store, LoadOptions(precedence=precedence))
+    kpi.republish(store, settings, kpi.measures_of([table]))
     return constraints.accepted(records, table, store.read)
 
 
 def refresh_certificates(landed: DataFrame, store: Store, settings: Settings) -> DataFrame:
-    """Upsert the certificates in the responses and republish the certificate KPIs.
+    """Upsert the certificates in the responses, as later than all stored ones, and their KPIs.
 
     Returns every stored certificate with its `previous_status` and its `outcome`: `inserted`,
     `refreshed` if an accepted record matched it, or `untouched`.
     """
     before = store.read(CERTIFICATES).selectExpr("cert_id", "status AS previous_status")
-    accepted = refresh(landed, CERTIFICATES, store, settings)
+    accepted = refresh(landed, CERTIFICATES, store, settings, ALWAYS)
     matched = accepted.selectExpr("cert_id", "true AS matched").distinct()
     outcome = (
         F.when(F.col("previous_status").isNull(), "inserted")
@@ -72,3 +83,15 @@ def refresh_certificates(landed: DataFrame, store: Store, settings: Settings) ->
         .withColumn("outcome", outcome)
         .drop("matched")
     )
+
+
+def _own(landed: DataFrame, table: Table) -> DataFrame:
+    if table not in REFRESHABLE:
+        raise ValueError(f"{table.name} cannot be loaded from responses")
+    return landed.where(F.col("feed") == FEED_OF[table].short_name)
+
+
+def _records(parsed: DataFrame, table: Table, settings: Settings) -> DataFrame:
+    # The vessel list is always an array. A lone object is an error message, even if it has an id.
+    usable = parsed.where("is_list") if table is VESSELS else parsed
+    return normalize(read_fields(responses.unpack(usable), FEED_OF[table].fields), table, settings)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from keelwatch.plans import kpi, reports
-from keelwatch.schema.tables import ENTITIES, KPI_SNAPSHOTS, LINEAGE
+from keelwatch.schema.tables import ENTITIES, FIRST_LINEAGE, KPI_SNAPSHOTS, UPSERT_LINEAGE
 from keelwatch.settings import Settings
 from keelwatch.sources.store import Store, Tables
 
@@ -18,7 +18,7 @@ def register_views(store: Store, settings: Settings) -> None:
     The views show the store as it is now. Register them again after a load.
     """
     for table in ENTITIES:
-        rows = store.read(table, bookkeeping=True).drop(*LINEAGE)
+        rows = store.read(table, bookkeeping=True).drop(*UPSERT_LINEAGE, *FIRST_LINEAGE)
         rows.createOrReplaceTempView(table.sql_name or table.name)
     kpi.published(store).createOrReplaceTempView(KPI_SNAPSHOTS.sql_name)
     register_live_certificates(store, settings)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -18,6 +19,18 @@ from keelwatch.sources.store import Store, period_of, periods_in
 
 log = logging.getLogger(__name__)
 
+_UPSERT_COUNTS = {
+    "inserted": "outcome = 'inserted'",
+    "updated": "outcome = 'updated'",
+    "changed": "must_write",
+}
+_READING_COUNTS = {
+    "inserted": "is_fresh",
+    "revised_deltas": "NOT is_fresh",
+    "oversized_deltas": "change_hours IS NOT NULL AND delta_hours IS NULL",
+    "changed": "true",
+}
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -33,95 +46,112 @@ def merge_into(
     store: Store,
     table: Table,
     accepted: DataFrame,
-    precedence: Precedence = Precedence.NEWER,
+    precedence: Precedence = merge.NEWER,
+    *,
     recompute_deltas: bool = False,
+    small_batch: bool = False,
 ) -> Changes:
-    """Upsert or append conformed records, as the table requires.
+    """Upsert or append conformed records, as the table requires. No change means no new version.
 
-    The series read `accepted` twice, so it should be staged. `recompute_deltas` is explained at
-    `meters.delta_changes`.
+    The series read `accepted` more than once, so it should be staged. `recompute_deltas` is
+    explained at `meters.delta_changes`. A `small_batch` is upserted by `amend`.
     """
     batch = merge.collapse(accepted, table)
     if not store.exists(table):
         if table is RUNNING_HOURS:
-            readings = meters.with_deltas(batch).withColumn("is_fresh", F.lit(True))
-            return _write_readings(store, readings, replaces=[])
+            readings = meters.with_deltas(batch, dense=meters.dense_components(accepted))
+            return _write_readings(store, readings.withColumn("is_fresh", F.lit(True)), [], None)
         return append(store, table, batch)
-    if not table.append_only:
-        return upsert(store, table, batch, precedence)
-
-    # Only the periods that the batch falls in can hold its keys.
-    touched = periods_in(accepted, table)
-    fresh = merge.unseen(store.read(table, periods=touched), batch, table)
     if table is RUNNING_HOURS:
-        return _add_readings(store, fresh, touched, recompute_deltas)
-    return append(store, table, fresh)
+        return _add_readings(store, accepted, batch, recompute_deltas)
+    if table.append_only:
+        # Only the periods that the batch falls in can hold its keys.
+        stored = store.read(table, bookkeeping=True, periods=periods_in(accepted, table))
+        return append(store, table, merge.unseen(stored, batch, table))
+    return (amend if small_batch else upsert)(store, table, batch, precedence)
 
 
 def append(store: Store, table: Table, rows: DataFrame) -> Changes:
     """Add rows to a table without reading or rewriting the ones it has."""
-    return _write(store, table, rows, {"inserted": "true"}, replaces=[])
+    return _write(store, table, rows, {"inserted": "true", "changed": "true"}, replaces=[])
 
 
 def upsert(store: Store, table: Table, batch: DataFrame, precedence: Precedence) -> Changes:
     """Replace a table by the result of upserting a collapsed batch into it."""
     rows = merge.upsert(store.read(table, bookkeeping=True), batch, table, precedence)
-    counted = {outcome: f"outcome = '{outcome}'" for outcome in ("inserted", "updated")}
-    return _write(store, table, rows, counted, replaces=None)
+    return _write(store, table, rows, _UPSERT_COUNTS)
+
+
+def amend(store: Store, table: Table, batch: DataFrame, precedence: Precedence) -> Changes:
+    """Like `upsert`, but write only the rows that change. This suits a batch of few of the keys."""
+    mentioned = store.read(table, bookkeeping=True).join(batch, list(table.key), "left_semi")
+    rows = merge.upsert(mentioned, batch, table, precedence).where("must_write")
+    return _write(store, table, rows, _UPSERT_COUNTS, amends=True)
 
 
 def correct_stale_deltas(store: Store) -> Changes:
     """Recompute every stored meter delta that late readings have left stale."""
     stored = store.read(RUNNING_HOURS, bookkeeping=True)
+    renamed = stored.withColumnRenamed("delta_hours", "stored_delta")
     revised = (
-        meters.with_deltas(stored.withColumnRenamed("delta_hours", "stored_delta"))
+        meters.with_deltas(renamed, dense=meters.dense_components(stored))
         .where("delta_hours IS DISTINCT FROM stored_delta")
         .withColumn("is_fresh", F.lit(False))
     )
-    return _apply_reading_changes(store, revised)
+    return _apply_reading_changes(store, revised, reading_summary(store))
+
 
+def reading_summary(store: Store) -> DataFrame:
+    """The stored readings' summary. It is only derived from them if their last write made none."""
+    summary = store.summary(RUNNING_HOURS)
+    return meters.summarize(store.read(RUNNING_HOURS)) if summary is None else summary
 
-def _add_readings(store: Store, fresh: DataFrame, touched: list[str], recompute: bool) -> Changes:
-    """Append readings that fall in the `touched` periods. The others are scanned, not shuffled."""
-    untouched = set(store.periods(RUNNING_HOURS)) - set(touched)
-    far = meters.first_and_last(_stored_readings(store, untouched), period_of(RUNNING_HOURS))
-    neighbours = _stored_readings(store, touched).unionByName(far)
-    with staged(fresh, "fresh-readings") as readings:
-        changes = meters.delta_changes(neighbours, readings, recompute=recompute)
-        return _apply_reading_changes(store, changes)
 
+def _add_readings(store: Store, accepted: DataFrame, batch: DataFrame, recompute: bool) -> Changes:
+    """Append unseen readings. Stored days are only opened for late or repeated ones."""
+    summary = reading_summary(store)
+    days = periods_in(meters.days_to_consult(accepted, summary), RUNNING_HOURS)
+    near = _stored_readings(store, days)
+    newest = summary.drop("days").where(~period_of(RUNNING_HOURS).isin(days))
+    with staged(merge.unseen(near, batch, RUNNING_HOURS), "fresh-readings") as fresh:
+        changes = meters.delta_changes(union_all([near, newest]), fresh, recompute=recompute)
+        return _apply_reading_changes(store, changes, summary)
 
-def _apply_reading_changes(store: Store, changes: DataFrame) -> Changes:
-    """Append the fresh readings, and rewrite only the periods in which a stored one is revised."""
-    with staged(changes, "reading-changes") as changed:
-        revised = changed.where("NOT is_fresh")
-        rewritten = periods_in(revised, RUNNING_HOURS)
-        stored = _stored_readings(store, rewritten)
-        unchanged = stored.join(revised, list(RUNNING_HOURS.key), "left_anti")
-        return _write_readings(store, union_all([changed, unchanged]), rewritten)
 
+def _apply_reading_changes(store: Store, changes: DataFrame, summary: DataFrame) -> Changes:
+    """Append the fresh readings, and rewrite only the days in which a stored one is revised."""
+    seen = Observation()
+    revised_days = F.collect_set(F.when(~F.col("is_fresh"), period_of(RUNNING_HOURS)))
+    observed = changes.observe(seen, F.count("*").alias("rows"), revised_days.alias("days"))
+    with staged(observed, "reading-changes") as changed:
+        if not seen.get["rows"]:
+            return Changes()
+        stored = _stored_readings(store, seen.get["days"])
+        unchanged = merge.unseen(changed.where("NOT is_fresh"), stored, RUNNING_HOURS)
+        return _write_readings(store, union_all([changed, unchanged]), seen.get["days"], summary)
 
-def _stored_readings(store: Store, periods: Collection[str]) -> DataFrame:
-    return store.read(RUNNING_HOURS, bookkeeping=True, periods=periods)
 
+def _stored_readings(store: Store, days: Collection[str]) -> DataFrame:
+    return store.read(RUNNING_HOURS, bookkeeping=True, periods=days)
 
-def _write_readings(store: Store, rows: DataFrame, replaces: list[str]) -> Changes:
-    counted = {
-        "inserted": "is_fresh",
-        "revised_deltas": "NOT is_fresh",
-        "oversized_deltas": "change_hours IS NOT NULL AND delta_hours IS NULL",
-    }
-    changes = _write(store, RUNNING_HOURS, rows, counted, replaces)
+
+def _write_readings(
+    store: Store, rows: DataFrame, replaces: Collection[str], summary: DataFrame | None
+) -> Changes:
+    summarize = partial(meters.summarize, earlier=summary)
+    changes = _write(
+        store, RUNNING_HOURS, rows, _READING_COUNTS, replaces=replaces, summarize=summarize
+    )
     if changes.oversized_deltas:
         log.warning("%d meter deltas are too large to store", changes.oversized_deltas)
     return changes
 
 
 def _write(
-    store: Store, table: Table, rows: DataFrame, counted: dict[str, str], replaces: list[str] | None
+    store: Store, table: Table, rows: DataFrame, counts: Mapping[str, str], **options
 ) -> Changes:
-    """Write rows and count those that meet each SQL condition on the way, with no second pass."""
-    seen = Observation()
-    counts = [F.expr(f"count_if({condition}) AS {name}") for name, condition in counted.items()]
-    store.write(table, rows.observe(seen, *counts), replaces=replaces)
-    return Changes(**seen.get)
+    """Write rows and count the `Changes` among them. They are only kept if one is `changed`."""
+    counted = store.write(
+        table, rows, counts=counts, worth_keeping=lambda seen: seen["changed"] > 0, **options
+    )
+    return Changes(**{name: count for name, count in counted.items() if name != "changed"})

@@ -7,6 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.operators import meters
+from keelwatch.operators.frames import empty_frame, union_all
 from keelwatch.plans import breakdowns, export, kpi, reports, views
 from keelwatch.plans.direct import DirectReports
 from keelwatch.queries.run import Run
@@ -24,9 +25,11 @@ def stored_report_bundle(
     return reports.index(bundle, ["vessel_name"])
 
 
-def direct_report_bundle(spark: SparkSession, folder: str) -> DataFrame:
+def direct_report_bundle(
+    spark: SparkSession, folder: str, *, vessel_name: str | None = None
+) -> DataFrame:
     """Serve the nine result sets straight from the feeds; count their rows per vessel."""
-    return reports.index(_direct(spark, folder).bundle(), ["vessel_id", "vessel_name"])
+    return reports.index(_direct(spark, folder).bundle(vessel_name), ["vessel_id", "vessel_name"])
 
 
 def export_report_sections(
@@ -43,6 +46,20 @@ def export_report_sections(
     return export.manifest(spark, written)
 
 
+def export_printed_report(
+    spark: SparkSession,
+    folder: str,
+    *,
+    names: Collection[str] = tuple(export.DETAIL_SECTIONS),
+    vessel_name: str | None = None,
+) -> DataFrame:
+    """Export the detail sections as the text cells that are printed, and read them back."""
+    sections = export.printed_sections(_stored_bundle(Run(spark, folder), vessel_name), names)
+    written = export.write_export(spark, sections, scratch_path(spark, "printed"), "json")
+    no_rows = empty_frame(spark, dict.fromkeys(export.PRINTED_COLUMNS, "string"))
+    return union_all([no_rows, *written.values()])
+
+
 def format_report_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Certificates and voyages as printed: day-first dates, labels, day counts and short cells."""
     source = Run(spark, folder).tables

@@ -54,6 +54,12 @@ def check_invariants(spark: SparkSession, folder: str) -> DataFrame:
     return quality.broken_invariants(run.landing, run.settings)
 
 
+def check_stale_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored rows that are no longer sent, but still feed the KPIs and reports."""
+    run = Run(spark, folder)
+    return quality.stale_rows(run.landing, run.tables, run.settings)
+
+
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """What a full load puts in quarantine, per entity and reason."""
     return quarantine.summary(Run(spark, folder).load(*tables.ENTITIES))

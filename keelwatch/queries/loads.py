@@ -7,7 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelwatch.plans import catch_up, purge, refresh
+from keelwatch.operators.frames import union_all
+from keelwatch.operators.merge import ALWAYS
+from keelwatch.plans import catch_up, kpi, purge, refresh, retry, schedule
 from keelwatch.plans.audit import counts_frame, row_counts
 from keelwatch.plans.extract import Mode
 from keelwatch.plans.load import LoadOptions, run_load
@@ -18,6 +20,8 @@ from keelwatch.sources.landing import read_responses
 # The day on which the history was first loaded; nightly runs took over from there.
 FIRST_LOAD = date(2026, 4, 26)
 
+_NIGHTLY = LoadOptions(Mode.DELTA, count_records=False)
+
 
 def full_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load all ten entities, publish the KPI snapshot, and count records per entity and in all."""
@@ -59,6 +63,45 @@ def morning_certificate_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.refresh_certificates(read_responses(spark, folder), store, run.settings)
 
 
+def scheduled_run_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """The KPIs that one store publishes after each of five runs, none of which undoes a later one.
+
+    The night is followed by the morning's certificates and a replay of the night, by single runs
+    for vessels and readings, by the purge, and by the weekly catch-up of the two series.
+    """
+    run = Run(spark, folder)
+    store, settings = run.load(*tables.ENTITIES, before=run.settings.midnight()), run.settings
+    responses, snapshots = read_responses(spark, folder), {}
+
+    run_load(run.tonight, store, settings, _NIGHTLY)
+    snapshots["night"] = kpi.published(store)
+
+    refresh.refresh(responses, tables.CERTIFICATES, store, settings, ALWAYS)
+    run_load(run.tonight, store, settings, _NIGHTLY)
+    snapshots["morning"] = kpi.published(store)
+
+    for table in (tables.VESSELS, tables.RUNNING_HOURS):
+        refresh.refresh(responses, table, store, settings, ALWAYS)
+    snapshots["single"] = kpi.published(store)
+
+    schedule.purge_unlisted(store, schedule.listed_ids(run.landing, settings, responses), settings)
+    snapshots["purge"] = kpi.published(store)
+
+    series = tuple(table.name for table in catch_up.SERIES)
+    run_load(run.landing, store, settings, LoadOptions(Mode.CATCH_UP, series, count_records=False))
+    snapshots["weekly"] = kpi.published(store)
+    return union_all(rows.select(F.lit(n).alias("stage"), "*") for n, rows in snapshots.items())
+
+
+def retry_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """What becomes of each quarantined record once the day's vessel responses have been stored."""
+    run = Run(spark, folder)
+    store = run.load(*tables.ENTITIES, before=run.settings.midnight())
+    run_load(run.tonight, store, run.settings, _NIGHTLY)
+    refresh.refresh(read_responses(spark, folder), tables.VESSELS, store, run.settings, ALWAYS)
+    return retry.retry(store, run.settings)
+
+
 def dry_run_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Transform everything and write nothing; count records and broken invariants per entity."""
     run = Run(spark, folder)
@@ -73,7 +116,7 @@ def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
     run = Run(spark, folder)
     store = run.load(*tables.ENTITIES)
     before = row_counts(store, "rows_before")
-    retired = purge.retired(store, run.tonight)
+    retired = purge.retired(store, schedule.listed_ids(run.landing, run.settings))
     purged = counts_frame(spark, purge.delete(store, retired), purge.Purged)
     return before.join(purged, "entity").join(row_counts(store, "rows_after"), "entity")
 

@@ -1,4 +1,9 @@
-"""Look inside a load: what each of its stages would hand on, with nothing written."""
+"""Look at the records on their way into the tables, with nothing stored.
+
+`extract_*` show what was asked of the service: tonight's delta or, in another `mode`, the records
+of all runs. They leave out vessels that cannot be asked about, although a load takes whatever has
+landed for those too. `normalize_*` and `merge_*` show what those stages of a load hand on.
+"""
 
 from __future__ import annotations
 
@@ -13,54 +18,58 @@ from keelwatch.schema import tables
 from keelwatch.schema.tables import Table
 
 
-def extract_vessels(spark: SparkSession, folder: str) -> DataFrame:
+def extract_vessels(spark: SparkSession, folder: str, *, mode: Mode = Mode.DELTA) -> DataFrame:
     """Tonight's vessel list, as typed fields."""
-    return _extracted(spark, folder, tables.VESSELS)
+    return _extracted(spark, folder, tables.VESSELS, mode)
 
 
-def extract_components(spark: SparkSession, folder: str) -> DataFrame:
+def extract_components(spark: SparkSession, folder: str, *, mode: Mode = Mode.DELTA) -> DataFrame:
     """Tonight's machinery lists of the vessels that can be asked about."""
-    return _extracted(spark, folder, tables.COMPONENTS)
+    return _extracted(spark, folder, tables.COMPONENTS, mode)
 
 
-def extract_running_hours(spark: SparkSession, folder: str) -> DataFrame:
+def extract_running_hours(
+    spark: SparkSession, folder: str, *, mode: Mode = Mode.DELTA
+) -> DataFrame:
     """Tonight's meter readings of the last week, for the vessels that can be asked about."""
-    return _extracted(spark, folder, tables.RUNNING_HOURS)
+    return _extracted(spark, folder, tables.RUNNING_HOURS, mode)
 
 
-def extract_maintenance_jobs(spark: SparkSession, folder: str) -> DataFrame:
+def extract_maintenance_jobs(
+    spark: SparkSession, folder: str, *, mode: Mode = Mode.DELTA
+) -> DataFrame:
     """Tonight's active jobs and those finished in the last week, tagged with their feed."""
-    return _extracted(spark, folder, tables.MAINTENANCE_JOBS)
+    return _extracted(spark, folder, tables.MAINTENANCE_JOBS, mode)
 
 
-def extract_certificates(spark: SparkSession, folder: str) -> DataFrame:
+def extract_certificates(spark: SparkSession, folder: str, *, mode: Mode = Mode.DELTA) -> DataFrame:
     """Tonight's certificates of the vessels that can be asked about."""
-    return _extracted(spark, folder, tables.CERTIFICATES)
+    return _extracted(spark, folder, tables.CERTIFICATES, mode)
 
 
-def extract_qhse_reports(spark: SparkSession, folder: str) -> DataFrame:
+def extract_qhse_reports(spark: SparkSession, folder: str, *, mode: Mode = Mode.DELTA) -> DataFrame:
     """Tonight's safety and quality reports that are undated or due within thirty days."""
-    return _extracted(spark, folder, tables.QHSE_REPORTS)
+    return _extracted(spark, folder, tables.QHSE_REPORTS, mode)
 
 
-def extract_crew_members(spark: SparkSession, folder: str) -> DataFrame:
+def extract_crew_members(spark: SparkSession, folder: str, *, mode: Mode = Mode.DELTA) -> DataFrame:
     """Tonight's fleet-wide crew list, each member with the dates of their contract."""
-    return _extracted(spark, folder, tables.CREW_MEMBERS)
+    return _extracted(spark, folder, tables.CREW_MEMBERS, mode)
 
 
-def extract_rest_hours(spark: SparkSession, folder: str) -> DataFrame:
+def extract_rest_hours(spark: SparkSession, folder: str, *, mode: Mode = Mode.DELTA) -> DataFrame:
     """Tonight's rest records of the last week, whether or not they fall short."""
-    return _extracted(spark, folder, tables.REST_VIOLATIONS)
+    return _extracted(spark, folder, tables.REST_VIOLATIONS, mode)
 
 
-def extract_voyages(spark: SparkSession, folder: str) -> DataFrame:
+def extract_voyages(spark: SparkSession, folder: str, *, mode: Mode = Mode.DELTA) -> DataFrame:
     """Tonight's voyages that overlap the last week."""
-    return _extracted(spark, folder, tables.VOYAGES)
+    return _extracted(spark, folder, tables.VOYAGES, mode)
 
 
-def extract_parts(spark: SparkSession, folder: str) -> DataFrame:
+def extract_parts(spark: SparkSession, folder: str, *, mode: Mode = Mode.DELTA) -> DataFrame:
     """Tonight's stock lines of the vessels that can be asked about."""
-    return _extracted(spark, folder, tables.PARTS)
+    return _extracted(spark, folder, tables.PARTS, mode)
 
 
 def normalize_vessels(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,9 +136,9 @@ def merge_insert_ignore(spark: SparkSession, folder: str) -> DataFrame:
     return merge.unseen(stored, batch, table).select(*table.columns)
 
 
-def _extracted(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+def _extracted(spark: SparkSession, folder: str, table: Table, mode: Mode) -> DataFrame:
     run = Run(spark, folder)
-    return requested(run.tonight, table, run.settings, Mode.DELTA)
+    return requested(run.tonight if mode is Mode.DELTA else run.landing, table, run.settings, mode)
 
 
 def _normalized(spark: SparkSession, folder: str, table: Table) -> DataFrame:

@@ -7,6 +7,11 @@ from dataclasses import dataclass, field
 
 # Stored with every entity row: the arrival number and run of the record that decided it.
 LINEAGE = {"seq": "bigint", "fetched_at": "timestamp"}
+# Rows that can be overwritten also say whether that number is a response's instead of their feed's.
+UPSERT_LINEAGE = {**LINEAGE, "from_response": "boolean"}
+# Rows with kept columns also have the lineage of their first record, whose seq is null if it came
+# in a response.
+FIRST_LINEAGE = {"first_seq": "bigint", "first_fetched_at": "timestamp"}
 
 
 @dataclass(frozen=True)
@@ -31,7 +36,7 @@ class Period:
     """Files a table's rows in folders named after `column`, formatted with `pattern`."""
 
     column: str
-    pattern: str = "yyyy-MM"
+    pattern: str = "yyyy-MM-dd"
 
 
 @dataclass(frozen=True, eq=False)
@@ -51,6 +56,7 @@ class Table:
         bookkeeping: Columns that are stored beside the business columns, and their types.
         row_id: The bookkeeping column that identifies a row with a single number.
         period: How the table is partitioned, if it is.
+        summary: The columns of a small digest of the table that is committed along with it.
         sql_name: Its name in ad-hoc SQL, where that differs from `name`.
     """
 
@@ -63,9 +69,10 @@ class Table:
     allowed: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     defaults: Mapping[str, object] = field(default_factory=dict)
     foreign_keys: tuple[ForeignKey, ...] = ()
-    bookkeeping: Mapping[str, str] = field(default_factory=LINEAGE.copy)
+    bookkeeping: Mapping[str, str] = field(default_factory=UPSERT_LINEAGE.copy)
     row_id: str | None = None
     period: Period | None = None
+    summary: Mapping[str, str] | None = None
     sql_name: str | None = None
 
     def __repr__(self) -> str:
@@ -74,7 +81,7 @@ class Table:
     @property
     def stored_columns(self) -> dict[str, str]:
         """The business columns followed by the bookkeeping columns."""
-        return {**self.columns, **self.bookkeeping}
+        return {**self.columns, **self.bookkeeping, **(FIRST_LINEAGE if self.kept else {})}
 
 
 VESSELS = Table(
@@ -137,6 +144,14 @@ RUNNING_HOURS = Table(
     bookkeeping={"snapshot_id": "bigint", **LINEAGE},
     row_id="snapshot_id",
     period=Period("recorded_at"),
+    # Per component and vessel: the newest reading, and the days that have any.
+    summary={
+        "component_id": "string",
+        "vessel_id": "string",
+        "recorded_at": "timestamp",
+        "hours_value": "decimal(10,2)",
+        "days": "array<date>",
+    },
     sql_name="running_hours_snapshots",
 )
 
@@ -269,6 +284,9 @@ ENTITIES = (
     QHSE_REPORTS,
 )
 
+# The same in groups, none of whose members depends on its own or a later group.
+GENERATIONS = (ENTITIES[:1], ENTITIES[1:3], ENTITIES[3:])
+
 KPI_MEASURES = {
     "engine_hours_total": "decimal(20,2)",
     "engine_hours_last_7d": "decimal(20,2)",
@@ -290,7 +308,7 @@ KPI_SNAPSHOTS = Table(
     columns={"vessel_id": "string", "vessel_name": "string", "kpi_date": "date", **KPI_MEASURES},
     key=("vessel_id", "kpi_date"),
     bookkeeping={},
-    period=Period("kpi_date", "yyyy-MM-dd"),
+    period=Period("kpi_date"),
     sql_name="mv_kpi_vessel_daily",
 )
 

@@ -17,28 +17,54 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self.path = str(path).rstrip("/")
+        self.name = self.path.rpartition("/")[2]
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
 
-    def names(self, pattern: str) -> list[str]:
-        """The sorted names of the entries that match a glob; none if the folder is missing."""
+    def names(self, pattern: str) -> Iterator[str]:
+        """The names that match a glob, the last first; none if the folder is missing.
+
+        The folder is listed once, and a name only leaves the JVM when it is asked for.
+        """
         literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
         file_system, path = self._resolve(f"{literal}/{pattern}")
-        return sorted(entry.getPath().getName() for entry in file_system.globStatus(path) or ())
+        return (entry.getPath().getName() for entry in reversed(file_system.globStatus(path) or ()))
+
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        file_system, path = self._resolve(self.path)
+        return file_system.getContentSummary(path).getLength()
 
-    def touch(self, name: str) -> None:
-        """Create an empty file. Fails if it already exists."""
+    def read_text(self, name: str) -> str | None:
+        """The content of a small file, or None if there is no such file."""
         file_system, path = self._resolve(f"{self.path}/{name}")
-        file_system.create(path, False).close()
+        if not file_system.exists(path):
+            return None
+        stream = file_system.open(path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file. It only gets its name once it is whole."""
+        file_system, draft = self._resolve(f"{self.path}/{name}.draft")
+        stream = file_system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not file_system.rename(draft, self._resolve(f"{self.path}/{name}")[1]):
+            raise OSError(f"could not create {self.path}/{name}")
 
     def remove(self) -> None:
-        """Delete the folder. This is only for scratch folders that the caller has just made."""
+        """Delete the folder. This is only for folders that the caller has just made."""
         file_system, path = self._resolve(self.path)
         file_system.delete(path, True)
 
     def _resolve(self, location: str):
-        path = self._spark._jvm.org.apache.hadoop.fs.Path(location)
+        path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(location)
         return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
 
 
@@ -48,20 +74,22 @@ def next_version(folder: Folder) -> Folder:
     Nothing is overwritten in place, so a reader keeps a consistent view during a write and a failed
     write leaves no trace that readers can see. A folder takes one writer at a time.
     """
-    numbers = [int(name[1:]) for name in folder.names(_VERSIONS)]
-    return folder / f"v{max(numbers, default=0) + 1:08d}"
+    return folder / f"v{int(next(folder.names(_VERSIONS), 'v0')[1:]) + 1:08d}"
 
 
-def commit(version: Folder) -> None:
-    """Make a written version visible. Creating one empty file is atomic on object stores too."""
-    version.touch(_COMMITTED)
+def commit(version: Folder, note: str = "") -> None:
+    """Make a written version visible, along with a note to its readers."""
+    version.write_text(_COMMITTED, note)
 
 
-def all_versions(folder: Folder) -> list[Folder]:
+def all_versions(folder: Folder) -> Iterator[Folder]:
     """The versions of a folder, newest first, whether or not they were committed."""
-    return [folder / name for name in reversed(folder.names(_VERSIONS))]
+    return (folder / name for name in folder.names(_VERSIONS))
 
 
-def committed_versions(folder: Folder) -> Iterator[Folder]:
-    """The committed versions of a folder, newest first."""
-    return (version for version in all_versions(folder) if version.names(_COMMITTED))
+def newest_commit(folder: Folder) -> tuple[Folder, str] | None:
+    """The newest committed version of a folder and its note, if there is one."""
+    for version in all_versions(folder):
+        if (note := version.read_text(_COMMITTED)) is not None:
+            return version, note
+    return None

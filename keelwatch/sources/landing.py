@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from keelwatch.schema import feeds
 from keelwatch.schema.feeds import Feed
 from keelwatch.session import configure
+from keelwatch.sources.folders import Folder
 from keelwatch.sources.payloads import read_fields
 from keelwatch.sources.scratch import materialize
 
@@ -66,6 +67,11 @@ class Landing:
         return self.where(F.col("fetched_at") >= moment)
 
 
+def has_responses(spark: SparkSession, folder: str, file_format: str = "parquet") -> bool:
+    """Whether any whole responses were ever landed in a folder."""
+    return any(Folder(spark, folder).names(f"{feeds.RESPONSES_NAME}.{file_format}"))
+
+
 def read_responses(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
     """The whole response bodies that were landed in a folder."""
     path = f"{folder}/{feeds.RESPONSES_NAME}.{file_format}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,9 @@ from keelwatch.functions import values
 from keelwatch.operators.frames import select_once
 from keelwatch.schema.feeds import Field, Kind
 
+# Tells the JSON that is put around a record from the record itself, whose sender cannot guess it.
+MARK = f"m{secrets.token_hex(8)}"
+
 _STRICT_JSON = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
@@ -63,12 +67,13 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
     Spark stops after the first JSON value and overlooks whatever trails it. The text is therefore
     parsed inside a wrapper, whose end mark is only reached if the text is one whole value.
     """
-    return rows.selectExpr("*", f"""try_parse_json(concat('[', {text}, ',"end"]')) AS _document""")
+    wrapped = F.concat(F.lit("["), text, F.lit(f',"{MARK}"]'))
+    return rows.withColumn("_document", F.try_parse_json(wrapped))
 
 
 def document_as(sql_type: str) -> Column:
     """The parsed document as `sql_type`; null if it is invalid JSON or of another shape."""
-    is_whole = F.try_variant_get("_document", "$[1]", "string") == "end"
+    is_whole = F.try_variant_get("_document", "$[1]", "string") == MARK
     return F.when(is_whole, F.try_variant_get("_document", "$[0]", sql_type))
 
 
@@ -86,18 +91,19 @@ def _with_spellings(raw: DataFrame, column_of: Mapping[str, str]) -> DataFrame:
     Reading known names into a struct is about twice as fast as going through VARIANT. The
     wrapper catches trailing text, as in `with_document`.
     """
-    members = ", ".join(f"`{spelling}`: STRING" for spelling in column_of)
-    schema = f"values ARRAY<STRUCT<{members}>>, whole BOOLEAN, corrupt STRING"
-    wrapped = """concat('{"values":[', payload, '],"whole":true}')"""
+    members = ", ".join(f"`{spelling}`: STRING" for spelling in (*column_of, MARK))
+    schema = f"{MARK} ARRAY<STRUCT<{members}>>, corrupt STRING"
+    wrapped = f"""concat('{{"{MARK}":[', payload, ',{{"{MARK}":""}}]}}')"""
+    found = f"_json.{MARK}"
     is_object = (
-        "_json.whole AND _json.corrupt IS NULL "
-        "AND size(_json.values) = 1 AND get(_json.values, 0) IS NOT NULL"
+        f"_json.corrupt IS NULL AND get({found}, 0) IS NOT NULL AND get({found}, 1).{MARK} = ''"
     )
+    columns = ", ".join([*column_of.values(), "_mark"])
     parsed = raw.selectExpr("*", f"from_json({wrapped}, '{schema}', {_STRICT_JSON}) AS _json")
     return parsed.selectExpr(
         "*",
         f"({is_object}) IS NOT TRUE AS malformed",
-        f"inline_outer(IF({is_object}, _json.values, NULL)) AS ({', '.join(column_of.values())})",
+        f"inline_outer(IF({is_object}, slice({found}, 1, 1), NULL)) AS ({columns})",
     )
 
 

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.operators.ordered import SUM, Ordering, with_running
-from keelwatch.sources.payloads import document_as, with_document
+from keelwatch.sources.payloads import MARK, document_as, with_document
 
 _REQUEST = ("fetched_at", "feed", "vessel_id")
+_PARSED = ("body", "is_json", "is_list", "records")
+
+# Spark reads a number with an exponent, or with very many digits, as a double. In a body that may
+# have one, every number outside a string passes through the parser as marked text instead.
+_INEXACT_NUMBER = r"\d(?:[eE]|[\d.]{37})"
+_UP_TO_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?!\s*:)"
+)
 
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
@@ -17,26 +26,38 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     An array gives its elements and a non-empty object gives itself. Any other body gives none.
     Only a body that is not valid JSON is kept, so that it can be quarantined.
     """
-    value = document_as("variant")
-    members = document_as("map<string,variant>")
-    lone_object = F.when(F.size(members) > 0, F.array(value))
-    elements = F.coalesce(document_as("array<variant>"), lone_object)
+    value, items = document_as("variant"), document_as("array<variant>")
+    lone_object = F.when(F.size(document_as("map<string,variant>")) > 0, F.array(value))
+
+    def as_text(record: Column) -> Column:
+        text = F.to_json(record)
+        unquoted = F.regexp_replace(text, f'"{MARK}([^"]*)"', "$1")
+        return F.when(F.col("_quoted"), unquoted).otherwise(text)
+
+    records = F.transform(F.coalesce(items, lone_object), as_text)
+    quoted = F.regexp_replace("body", _UP_TO_NUMBER, f'$1"{MARK}$2"')
+    bodies = (
+        responses.distinct()
+        .withColumn("_quoted", F.col("body").rlike(_INEXACT_NUMBER))
+        .withColumn("_text", F.when(F.col("_quoted"), quoted).otherwise(F.col("body")))
+    )
     return (
-        with_document(responses.distinct(), "body")
+        with_document(bodies, "_text")
         .withColumns(
             {
                 "is_json": value.isNotNull(),
-                "records": F.coalesce(F.transform(elements, lambda v: F.to_json(v)), F.array()),
+                "is_list": items.isNotNull(),
+                "records": F.coalesce(records, F.array()),
             }
         )
         .withColumn("body", F.when(~F.col("is_json"), F.col("body")))
-        .drop("_document")
+        .drop("_quoted", "_text", "_document")
     )
 
 
 def unpack(parsed: DataFrame) -> DataFrame:
     """One row per record of the parsed responses, with its `position` in the body and `payload`."""
-    envelope = [name for name in parsed.columns if name not in ("body", "is_json", "records")]
+    envelope = [name for name in parsed.columns if name not in _PARSED]
     return parsed.select(*envelope, F.posexplode("records").alias("position", "payload"))
 
 

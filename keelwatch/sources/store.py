@@ -1,30 +1,32 @@
 """The stored tables: plain Parquet folders that change all at once or not at all.
 
-    <root>/<table>/v00000007/                   one write
-    <root>/<table>/v00000007/period=2026-05/    its rows of one period, if the table has periods
-    <root>/<table>/v00000007/_REPLACES_2026-05  earlier writes no longer count for that period
-    <root>/<table>/v00000007/_COMMITTED         written last
+    <root>/<table>/v00000007/                     one write
+    <root>/<table>/v00000007/period=2026-05-30/   its rows of one period, if the table has periods
+    <root>/<table>/v00000007/_COMMITTED           written last; lists the folders that now count
 
 Parquet has no transactions, and overwriting a folder exposes readers to half a table. So each write
-goes to a new version, which either adds rows or replaces some periods or the whole table.
+goes to a new version. A reader needs only the newest list, however many versions came before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator
+import json
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from keelwatch.operators.frames import empty_frame
+from keelwatch.operators.frames import empty_frame, union_all
 from keelwatch.schema.tables import Table
 from keelwatch.session import configure
-from keelwatch.sources.folders import Folder, all_versions, commit, committed_versions, next_version
+from keelwatch.sources.folders import Folder, all_versions, commit, newest_commit, next_version
 
 _PERIOD = "period="
-_REPLACES = "_REPLACES_"
-_EVERYTHING = "ALL"
+_SUMMARY = "summary"
+# Once a table's amendments have this share of its size, they are folded into it.
+_AMENDED_SHARE = 0.1
 
 
 class Tables(Protocol):
@@ -46,6 +48,15 @@ def periods_in(rows: DataFrame, table: Table) -> list[str]:
     return sorted(row[0] for row in rows.select(period_of(table)).distinct().collect())
 
 
+@dataclass(frozen=True)
+class _Contents:
+    """The folders of a table's rows, of those that take their place by key, and of its summary."""
+
+    rows: Sequence[str] = ()
+    amendments: Sequence[str] = ()
+    summary: Sequence[str] = ()
+
+
 class Store:
     """The tables under one root folder. Each table takes one writer at a time."""
 
@@ -55,11 +66,11 @@ class Store:
 
     def exists(self, table: Table) -> bool:
         """Whether the table has ever been written."""
-        return any(committed_versions(self.root / table.name))
+        return newest_commit(self.root / table.name) is not None
 
     def periods(self, table: Table) -> list[str]:
         """The periods that a partitioned table has rows in, oldest first."""
-        return sorted({period for period, _ in self._live_folders(table)})
+        return sorted(set(map(_period_in, self._contents(table).rows)))
 
     def read(
         self, table: Table, *, bookkeeping: bool = False, periods: Collection[str] | None = None
@@ -69,15 +80,17 @@ class Store:
         The frame keeps showing this state, whatever is written afterwards.
         """
         columns = table.stored_columns if bookkeeping else table.columns
-        paths = [
-            folder.path
-            for period, folder in self._live_folders(table)
-            if periods is None or period in periods
-        ]
-        if not paths:
-            return empty_frame(self.spark, columns)
-        schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
-        return self.spark.read.schema(schema).parquet(*paths)
+        contents = self._contents(table)
+        wanted = [name for name in contents.rows if periods is None or _period_in(name) in periods]
+        rows = self._scan(table, wanted, columns)
+        if contents.amendments:
+            return _amended(rows, self._scan(table, contents.amendments, columns), table)
+        return rows
+
+    def summary(self, table: Table) -> DataFrame | None:
+        """What the table's last write made of it with `summarize`; None if it made nothing."""
+        folders = self._contents(table).summary
+        return self._scan(table, folders, table.summary) if folders else None
 
     def write(
         self,
@@ -85,55 +98,110 @@ class Store:
         rows: DataFrame,
         *,
         replaces: Collection[str] | None = None,
-        worth_keeping: Callable[[], bool] = lambda: True,
-    ) -> None:
+        amends: bool = False,
+        summarize: Callable[[DataFrame], DataFrame] | None = None,
+        counts: Mapping[str, str] | None = None,
+        worth_keeping: Callable[[Mapping[str, int]], bool] = lambda counted: True,
+    ) -> dict[str, int]:
         """Write rows that take the place of the periods in `replaces`, or of the whole table.
 
-        An empty `replaces` appends. `worth_keeping` is asked once the rows are written, when
-        observed counts are known; if it says no, the table stays as it was.
+        An empty `replaces` appends. With `amends`, the rows only take the place of those with their
+        keys, and are kept beside a table without periods until enough have gathered to rewrite it.
+        `summarize` is given the written rows of a table with periods, and its result is committed
+        together with them.
+
+        Returns how many rows meet each SQL condition in `counts`, which takes no second pass. If
+        `worth_keeping` says no to those, the new folder is dropped and the table stays as it was.
         """
-        version = next_version(self.root / table.name)
-        typed = rows.selectExpr(
-            *[f"CAST(`{name}` AS {to}) AS `{name}`" for name, to in table.stored_columns.items()]
+        before, counts = self._contents(table), counts or {}
+        rows = rows.selectExpr(
+            *[f"CAST(`{name}` AS {to}) AS `{name}`" for name, to in table.stored_columns.items()],
+            *[f"{condition} AS _{name}" for name, condition in counts.items()],
         )
-        if table.period:
-            writer = typed.withColumn("period", period_of(table)).write.partitionBy("period")
+        beside = amends and self._has_few_amendments(table, before)
+        if beside:
+            rows = _amended(self._scan(table, before.amendments, table.stored_columns), rows, table)
+        elif amends:
+            rows = _amended(self.read(table, bookkeeping=True), rows, table)
+
+        version = next_version(self.root / table.name)
+        written, counted = _write_folders(rows, table, version, counts)
+        if not worth_keeping(counted):
+            version.remove()
+            return counted
+        if beside:
+            after = replace(before, amendments=written)
         else:
-            writer = typed.write
-        writer.parquet(version.path)
-        if worth_keeping():
-            for period in [_EVERYTHING] if replaces is None else replaces:
-                version.touch(_REPLACES + period)
-            commit(version)
+            staying = () if replaces is None else before.rows
+            after = _Contents([*(n for n in staying if _period_in(n) not in replaces), *written])
+        if summarize:
+            summary = summarize(self._scan(table, written, table.stored_columns))
+            summary.write.parquet((version / _SUMMARY).path)
+            after = replace(after, summary=[f"{version.name}/{_SUMMARY}"])
+        commit(version, json.dumps(asdict(after)))
+        return counted
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table that has grown by many small appends as one version of even files."""
-        rows = self.read(table, bookkeeping=True)
-        periods = {"period": period_of(table)} if table.period else {}
-        self.write(table, rows.withColumns(periods).hint("rebalance", *periods))
+        """Rewrite each period, or the table if it has none, that is spread over several writes."""
+        contents = self._contents(table)
+        periods = sorted(map(_period_in, [*contents.rows, *contents.amendments]))
+        if spread := {period for period, other in zip(periods, periods[1:]) if period == other}:
+            rows = self.read(table, bookkeeping=True, periods=spread)
+            summary = self.summary(table)
+            same_summary = None if summary is None else lambda _: summary
+            self.write(table, rows.hint("rebalance"), replaces=spread, summarize=same_summary)
 
     def superseded(self, table: Table) -> list[str]:
-        """The versions from before the table was last replaced whole, which no new reader opens.
+        """The versions before the newest commit that no new reader opens any part of.
 
-        The store deletes nothing, because it cannot know who is still reading. These folders are
-        for a retention job to remove.
+        The store deletes none of them, because it cannot know who is still reading. These folders
+        are for a retention job to remove.
         """
         folder = self.root / table.name
-        for version in committed_versions(folder):
-            if version.names(_REPLACES + _EVERYTHING):
-                return [older.path for older in all_versions(folder) if older.path < version.path]
-        return []
-
-    def _live_folders(self, table: Table) -> Iterator[tuple[str | None, Folder]]:
-        """The folders that make up the table now, each with its period."""
-        replaced: set[str] = set()
-        for version in committed_versions(self.root / table.name):
-            if table.period:
-                for name in version.names(f"{_PERIOD}*"):
-                    if (period := name.removeprefix(_PERIOD)) not in replaced:
-                        yield period, version / name
-            else:
-                yield None, version
-            replaced.update(name.removeprefix(_REPLACES) for name in version.names(f"{_REPLACES}*"))
-            if _EVERYTHING in replaced:
-                return
+        if not (newest := newest_commit(folder)):
+            return []
+        version, note = newest
+        live = {name.partition("/")[0] for names in json.loads(note).values() for name in names}
+        older = (other for other in all_versions(folder) if other.name < version.name)
+        return [other.path for other in older if other.name not in live]
+
+    def _contents(self, table: Table) -> _Contents:
+        newest = newest_commit(self.root / table.name)
+        return _Contents(**json.loads(newest[1])) if newest else _Contents()
+
+    def _scan(self, table: Table, folders: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, columns)
+        schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
+        paths = [(self.root / table.name / name).path for name in folders]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _has_few_amendments(self, table: Table, contents: _Contents) -> bool:
+        def size(folders: Sequence[str]) -> int:
+            return sum((self.root / table.name / name).size() for name in folders)
+
+        return size(contents.amendments) < _AMENDED_SHARE * size(contents.rows)
+
+
+def _write_folders(
+    rows: DataFrame, table: Table, version: Folder, counts: Collection[str]
+) -> tuple[list[str], dict[str, int]]:
+    if table.period:
+        # Rebalancing gives a small period one file, and still splits a large one over many tasks.
+        rows = rows.withColumn("period", period_of(table)).hint("rebalance", "period")
+    # Counting comes last. Before a shuffle, Spark would count a lost executor's rows twice.
+    seen = Observation()
+    if counts:
+        rows = rows.observe(seen, *[F.count_if(f"_{name}").alias(name) for name in counts])
+    writer = rows.drop(*[f"_{name}" for name in counts]).write
+    writer.parquet(version.path, partitionBy="period" if table.period else None)
+    periods = [f"{version.name}/{name}" for name in version.names(f"{_PERIOD}*")]
+    return periods if table.period else [version.name], seen.get if counts else {}
+
+
+def _period_in(folder: str) -> str:
+    return folder.partition(_PERIOD)[2]
+
+
+def _amended(rows: DataFrame, amendments: DataFrame, table: Table) -> DataFrame:
+    return union_all([amendments, rows.join(amendments, list(table.key), "left_anti")])

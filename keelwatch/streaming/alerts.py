@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keelwatch.functions.rules import ALARMING_CERTIFICATE_STATUSES
 from keelwatch.operators import constraints, merge
 from keelwatch.operators.lookup import lookup
-from keelwatch.operators.ordered import Ordering, number_slice, with_previous
+from keelwatch.operators.ordered import Ordering, with_previous
 from keelwatch.plans import writes
 from keelwatch.plans.normalize import transformed
 from keelwatch.schema import feeds
@@ -54,7 +54,7 @@ def certificate_alerts(store: Store, settings: Settings) -> StreamJob:
             # again, and are then recognised in the log.
             logged = store.read(ALERT_LOG, periods=periods_in(statuses, ALERT_LOG))
             writes.append(store, ALERT_LOG, merge.unseen(logged, alerts, ALERT_LOG))
-            writes.merge_into(store, LAST_STATUS, statuses, merge.Precedence.HIGHER_SEQ)
+            writes.merge_into(store, LAST_STATUS, statuses, merge.HIGHER_SEQ, small_batch=True)
 
     return StreamJob([feeds.CERTIFICATES], handle)
 
@@ -64,7 +64,7 @@ def new_alerts(statuses: DataFrame, last_status: DataFrame) -> DataFrame:
     known = last_status.selectExpr("cert_id", "seq AS known_seq", "status AS known_status")
     news = lookup(statuses, known, "cert_id").where("known_seq IS NULL OR seq > known_seq")
     return (
-        with_previous(news, Ordering(["cert_id"], ["seq"], number_slice("seq")), ["status"])
+        with_previous(news, Ordering(["cert_id"], ["seq"]), ["status"])
         .withColumn("previous_status", F.coalesce("previous.status", "known_status"))
         .where(F.col("status").isin(*ALARMING_CERTIFICATE_STATUSES))
         .where("status IS DISTINCT FROM previous_status")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.plans.extract import rest_records
@@ -10,7 +10,8 @@ from keelwatch.schema import feeds
 from keelwatch.schema.tables import Period, Table
 from keelwatch.settings import Settings
 from keelwatch.sources.landing import Landing
-from keelwatch.sources.store import Store, period_of
+from keelwatch.sources.scratch import staged
+from keelwatch.sources.store import Store, period_of, periods_in
 from keelwatch.streaming.deliveries import StreamJob
 
 DAILY_COMPLIANCE = Table(
@@ -26,7 +27,7 @@ DAILY_COMPLIANCE = Table(
     bookkeeping={},
     period=Period("period_date"),
 )
-# The least rest that each delivery reported for a member. Repeats do no harm to a minimum.
+# The least rest that has been reported for each member and day.
 MEMBER_DAYS = Table(
     "stream_state/member_days",
     columns={
@@ -42,17 +43,17 @@ MEMBER_DAYS = Table(
 
 
 def rest_compliance(store: Store, settings: Settings) -> StreamJob:
-    """Keep `DAILY_COMPLIANCE` current, recounting only the months that a delivery touches."""
+    """Keep `DAILY_COMPLIANCE` current, recounting only the days that a delivery has news of."""
 
     def handle(delivery: Landing) -> None:
-        seen = Observation()
-        reported = _least_per_member(rest_records(delivery)).observe(
-            seen, F.collect_set(period_of(MEMBER_DAYS)).alias("periods")
-        )
-        store.write(MEMBER_DAYS, reported, replaces=())
-        touched = seen.get["periods"]
-        counts = daily_compliance(store.read(MEMBER_DAYS, periods=touched), settings)
-        store.write(DAILY_COMPLIANCE, counts, replaces=touched)
+        with staged(_least_per_member(rest_records(delivery)), "member-days") as reported:
+            known = store.read(MEMBER_DAYS, periods=periods_in(reported, MEMBER_DAYS))
+            known = known.withColumnRenamed("rest_hours_actual", "known_least")
+            news = reported.join(known, list(MEMBER_DAYS.key), "left").where(
+                "known_least IS NULL OR rest_hours_actual < known_least"
+            )
+            if days := periods_in(news, MEMBER_DAYS):
+                _recount(store, reported.where(period_of(MEMBER_DAYS).isin(days)), days, settings)
 
     return StreamJob([feeds.REST_HOURS], handle)
 
@@ -71,6 +72,13 @@ def daily_compliance(records: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def _recount(store: Store, reported: DataFrame, days: list[str], settings: Settings) -> None:
+    least = _least_per_member(store.read(MEMBER_DAYS, periods=days).unionByName(reported))
+    # The counts go first. If the job stops between the two writes, the delivery is still news.
+    store.write(DAILY_COMPLIANCE, daily_compliance(least, settings), replaces=days)
+    store.write(MEMBER_DAYS, least, replaces=days)
+
+
 def _least_per_member(records: DataFrame) -> DataFrame:
     least = F.min("rest_hours_actual").alias("rest_hours_actual")
     return records.groupBy(*MEMBER_DAYS.key).agg(least)

@@ -1,7 +1,8 @@
 """Keep the crew table current from the crew list and the contract lookups, which are not in step.
 
 Both sides are remembered: each member as listed, with the dates from their own record, and every
-contract answer. Whichever side a delivery brings, the members it concerns are joined afresh.
+contract answer, filed by its fetch day. Whichever side a delivery brings, the members it concerns
+are joined afresh.
 """
 
 from __future__ import annotations
@@ -12,18 +13,18 @@ from keelwatch.concurrency import together
 from keelwatch.operators import constraints
 from keelwatch.operators.frames import union_all
 from keelwatch.operators.lookup import lookup
-from keelwatch.operators.merge import Precedence
+from keelwatch.operators.merge import ALWAYS, HIGHER_SEQ, collapse
 from keelwatch.plans import writes
 from keelwatch.plans.extract import CONTRACT_DATES, CONTRACT_KEY, with_contracts
 from keelwatch.plans.normalize import listed
 from keelwatch.plans.quarantine import quarantine
 from keelwatch.schema import feeds
-from keelwatch.schema.tables import CREW_MEMBERS, Table
+from keelwatch.schema.tables import CREW_MEMBERS, LINEAGE, Period, Table
 from keelwatch.settings import Settings
 from keelwatch.sources.landing import Landing
 from keelwatch.sources.payloads import sent
 from keelwatch.sources.scratch import staged
-from keelwatch.sources.store import Store
+from keelwatch.sources.store import Store, periods_in
 from keelwatch.streaming.deliveries import StreamJob
 
 LISTED_CREW = replace(CREW_MEMBERS, name="stream_state/listed_crew")
@@ -35,6 +36,9 @@ CONTRACT_ANSWERS = Table(
         **{sent(name): "boolean" for name in CONTRACT_DATES},
     },
     key=("seq",),
+    append_only=True,
+    bookkeeping=LINEAGE,
+    period=Period("fetched_at"),
 )
 
 
@@ -48,19 +52,21 @@ def crew_load(store: Store, settings: Settings) -> StreamJob:
             staged(delivery.fields(feeds.CONTRACTS), "contracts") as answers,
         ):
             accepted = constraints.valid(checked, CREW_MEMBERS)
+            listings = collapse(accepted, LISTED_CREW)
             together(
                 store.spark,
                 lambda: quarantine(store, CREW_MEMBERS.name, constraints.rejected(checked)),
-                lambda: writes.merge_into(store, LISTED_CREW, accepted, Precedence.HIGHER_SEQ),
-                lambda: writes.append(store, CONTRACT_ANSWERS, answers),
+                lambda: writes.amend(store, LISTED_CREW, listings, HIGHER_SEQ),
+                lambda: writes.merge_into(store, CONTRACT_ANSWERS, answers),
             )
 
             mentioned = union_all(rows.select("crew_member_id") for rows in (accepted, answers))
             members = store.read(LISTED_CREW, bookkeeping=True).join(
                 mentioned.distinct(), "crew_member_id", "left_semi"
             )
-            all_answers = store.read(CONTRACT_ANSWERS, bookkeeping=True)
-            theirs = lookup(all_answers, members.select(*CONTRACT_KEY), CONTRACT_KEY, "left_semi")
-            writes.upsert(store, CREW_MEMBERS, with_contracts(members, theirs), Precedence.ALWAYS)
+            days = periods_in(members, CONTRACT_ANSWERS)
+            of_those_days = store.read(CONTRACT_ANSWERS, bookkeeping=True, periods=days)
+            theirs = lookup(of_those_days, members.select(*CONTRACT_KEY), CONTRACT_KEY, "left_semi")
+            writes.amend(store, CREW_MEMBERS, with_contracts(members, theirs), ALWAYS)
 
     return StreamJob([feeds.CREW, feeds.CONTRACTS], handle)
