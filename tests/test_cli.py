@@ -55,11 +55,13 @@ def test_upkeep_commands_leave_a_sound_store_as_it_is(own_store, small_folder, t
         ["load", "--mode", "catch-up", "--entity", "running_hours", *landing],
         ["refresh", *landing],
         ["purge", *landing],
+        ["retry"],
         ["compact"],
         ["correct-deltas"],
         ["publish"],
         ["backfill", "--days", "2", *landing],
         ["export", "--section", "summary", "--to", str(tmp_path / "export")],
+        ["export", "--printed", "--section", "rest", "--to", str(tmp_path / "export")],
     ]
     for command in commands:
         assert main([*command, "--store", own_store.root.path, "--now", "2026-05-30T03:00"]) == 0

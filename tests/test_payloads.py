@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+from decimal import Decimal
 
 import pyarrow as pa
 import pytest
 
 from keelwatch.schema.feeds import Field, Kind
 from keelwatch.sources.payloads import read_fields
+from keelwatch.sources.responses import parse_bodies
 
 
 @pytest.fixture
@@ -83,7 +85,32 @@ def test_only_a_whole_json_object_is_a_record(read):
     malformed = [
         *[None, "", "null", "7", '"a"', '""', "[]", f"[{whole}]", '{"id": "a", "b'],
         *[whole + tail for tail in (" x", "}", "]", "]}", ",", ', "b": 1', whole, "," + whole)],
+        *[whole + tail for tail in ('],"whole":true} x', '],"b":[1', ",{}]} x")],
         *["{'id': 'a'}", '{"id": "a", "b": NaN}', '{"id": "a",}', '{"id": "a", "Id": "\\q"}'],
     ]
     verdicts = read(Kind.ID, [f" {whole}\n", "{}", *malformed], "struct(malformed, value)")
     assert verdicts == [(False, "a"), (False, None), *[(True, None)] * len(malformed)]
+
+
+def records_in(spark, bodies):
+    landed = spark.createDataFrame(pa.table({"seq": range(len(bodies)), "body": bodies}))
+    return [row.records for row in parse_bodies(landed).orderBy("seq").collect()]
+
+
+def test_only_a_whole_json_body_has_records(spark):
+    broken = ['[{"a":1}],"end"] junk', "[1],[2]", "[1e5", "{1e5: 1}", "[01e5]", "[1e5 2]", "[1e]"]
+    assert records_in(spark, broken) == [[]] * len(broken)
+
+
+def test_the_numbers_in_a_body_keep_their_exact_value(spark):
+    def exact(text):
+        return json.loads(text, parse_float=Decimal)
+
+    long_fraction = "0." + "123456789" * 6
+    bodies = [
+        '[{"a": 1e400, "b": [-1.5E-400, 7], "c": "say \\"1e5\\" 2", "d": true}, 0.1e1, "3"]',
+        f'[{{"a": {long_fraction}, "b": {10**60}}}]',
+        "[" + ", ".join(['{"a": "text"}'] * 20_000) + ", 1e400]",
+    ]
+    for body, records in zip(bodies, records_in(spark, bodies)):
+        assert list(map(exact, records)) == exact(body)

@@ -7,8 +7,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from keelwatch.analytics.crew import assignment_history
 from keelwatch.operators.lookup import lookup
-from keelwatch.operators.meters import with_deltas
+from keelwatch.operators.meters import dense_components, with_deltas
+from keelwatch.operators.ordered import Ordering, with_previous
 from keelwatch.queries import analysis, dashboard, kpis
 from tests.spark_options import options
 
@@ -48,7 +50,7 @@ def test_no_python_no_pairs_no_forced_broadcast_and_no_global_window(
 
 def test_each_scan_parses_its_payloads_once(spark, small_folder, plan_of):
     plan = plan_of(kpis.report_engine_hours(spark, small_folder))
-    assert plan.count("from_json(") == plan.count("FileScan")
+    assert plan.count("from_json(") == len(re.findall(r"FileScan parquet \[[^]]*payload", plan)) > 0
 
 
 def test_the_fetch_day_reaches_the_scan(spark, small_folder, plan_of):
@@ -79,3 +81,44 @@ def test_one_logger_is_spread_over_all_tasks(spark):
         shares = [row[1] for row in by_task.agg(F.sum("delta_hours")).collect()]
     assert sum(shares) == 59_999
     assert max(shares) < 60_000 / 4
+
+
+def test_only_the_slice_ends_of_a_dense_logger_are_shuffled_twice(spark, plan_of):
+    readings = spark.range(3_000_000).selectExpr(
+        "IF(id % 3 > 0, 'logger', string(id % 3000)) AS component_id",
+        "timestamp_seconds(id) AS recorded_at",
+        "id AS hours_value",
+    )
+    assert dense_components(readings) == ["logger"]
+    readings = readings.where("hours_value < 30000")
+    assert plan_of(with_deltas(readings, dense=[])).count("Exchange") == 1
+    deltas = with_deltas(readings, dense=["logger"])
+    assert sorted(deltas.collect()) == sorted(with_deltas(readings).collect())
+    final_plan, _ = plan_of(deltas).split("Initial Plan")
+    assert (final_plan.count("Range ("), final_plan.count("ReusedExchange")) == (1, 1)
+
+
+@pytest.mark.parametrize(
+    ("query", "most"), [(kpis.kpi_top_k, 39), (kpis.report_engine_hours, 14), (kpis.kpi_jobs, 6)]
+)
+def test_the_vessel_list_is_parsed_once_and_exchanges_are_bounded(
+    spark, small_folder, plan_of, query, most
+):
+    with options(spark, NO_BROADCASTS):
+        rows = query(spark, small_folder)
+        assert plan_of(rows).count("Exchange") <= most
+    assert not any("raw_vessels" in name for name in rows.inputFiles())
+
+
+def test_one_member_with_sparse_seqs_is_spread_over_all_tasks(spark, plan_of):
+    records = spark.range(40_000).selectExpr("'m1' AS crew_member_id", "id * 1000000 AS seq")
+    by_arrival = Ordering(["crew_member_id"], ["seq"])
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "40",
+    }
+    with options(spark, settings):
+        by_task = with_previous(records, by_arrival, ["seq"]).groupBy(F.spark_partition_id())
+        assert max(row[1] for row in by_task.agg(F.count("previous")).collect()) < 40_000 / 5
+    posts = records.selectExpr("*", "'A' AS vessel_id", "'cook' AS rank", "now() AS fetched_at")
+    assert "rangepartitioning" in plan_of(assignment_history(posts))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,11 +14,17 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from keelwatch.schema.tables import Period, Table
+from keelwatch.sources.folders import Folder
 from keelwatch.sources.scratch import materialize, scratch_path, staged
 
 NOTES = Table(
-    "notes", {"day": "date", "note": "string"}, key=("day",), bookkeeping={}, period=Period("day")
+    "notes",
+    {"day": "date", "note": "string"},
+    key=("day",),
+    bookkeeping={},
+    period=Period("day", "yyyy-MM"),
 )
+LABELS = Table("labels", {"id": "bigint", "label": "string"}, key=("id",), bookkeeping={})
 
 
 def notes(spark, **months):
@@ -57,7 +64,49 @@ def test_compaction_keeps_the_rows_and_supersedes_the_appends(spark, store):
     store.compact(NOTES)
     assert contents(store.read(NOTES)) == ["a", "b", "c"]
     assert len(store.read(NOTES).inputFiles()) == 2
-    assert [path[-2:] for path in store.superseded(NOTES)] == ["02", "01"]
+    assert [path[-2:] for path in store.superseded(NOTES)] == ["02"]
+    store.compact(NOTES)
+    assert len(list(Path(store.root.path, NOTES.name).iterdir())) == 3
+
+
+def test_opening_a_table_costs_the_same_however_many_versions_it_has(spark, store, monkeypatch):
+    store.write(NOTES, notes(spark, a=1))
+    first = Path(store.root.path, NOTES.name, "v00000001")
+    visits, resolve = [], Folder._resolve
+    monkeypatch.setattr(Folder, "_resolve", lambda *call: visits.append(call) or resolve(*call))
+
+    def calls_with(versions):
+        for number in range(2, versions + 1):
+            version = first.with_name(f"v{number:08d}")
+            version.mkdir(exist_ok=True)
+            shutil.copy(first / "_COMMITTED", version)
+        visits.clear()
+        assert contents(store.read(NOTES)) == ["a"]
+        return len(visits)
+
+    assert calls_with(10) == calls_with(1000) == 2
+    assert len(store.superseded(NOTES)) == 998
+
+
+def test_amendments_lie_beside_a_table_until_they_are_folded_in(spark, store):
+    def labelled(count, label):
+        return spark.range(count, numPartitions=1).selectExpr("id", f"{label} AS label")
+
+    def state():
+        rows = store.read(LABELS)
+        return rows.count(), sorted(rows.where("length(label) = 1").collect())
+
+    store.write(LABELS, labelled(5000, "md5(string(id))"))
+    original = set(store.read(LABELS).inputFiles())
+    for count, label in ((3, "'a'"), (1, "'b'")):
+        store.write(LABELS, labelled(count, label), amends=True)
+    assert original < set(store.read(LABELS).inputFiles())
+    assert state() == (5000, [(0, "b"), (1, "a"), (2, "a")])
+
+    for count, label in ((5001, "sha1(string(id))"), (1, "'c'")):
+        store.write(LABELS, labelled(count, label), amends=True)
+    assert not original & set(store.read(LABELS).inputFiles())
+    assert state() == (5001, [(0, "c")])
 
 
 def test_a_failed_write_is_never_seen(spark, store):

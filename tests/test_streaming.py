@@ -28,10 +28,11 @@ class CrashingStore(Store):
     armed = None
 
     def write(self, table, rows, **options):
-        super().write(table, rows, **options)
+        counted = super().write(table, rows, **options)
         if table is self.armed:
             self.armed = None
             raise OSError("a made-up crash")
+        return counted
 
 
 @pytest.fixture(scope="module")
@@ -113,8 +114,9 @@ def test_each_turn_of_a_certificate_alerts_once(store, settings, follow, expecte
     assert sorted(log.collect()) == turns
 
 
-def test_compliance_counts_each_member_once_a_day(store, settings, follow, expected):
-    follow(compliance.rest_compliance(store, settings), store, compliance.MEMBER_DAYS)
+@pytest.mark.parametrize("crash_after", [compliance.DAILY_COMPLIANCE, compliance.MEMBER_DAYS])
+def test_compliance_counts_each_member_once_a_day(store, settings, follow, expected, crash_after):
+    follow(compliance.rest_compliance(store, settings), store, crash_after)
     counts = (
         expected("rest_records")
         .filter("period_date IS NOT NULL")
