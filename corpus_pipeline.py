@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes the session, what the stage before kept, and the folder of the input tables. All but
-the last return the columns that they were given. `keelwatch.llm` says what each operator does with
-nulls, ties, repeated rows and very long texts. An empty input gives every stage an empty result.
+Each stage takes the session, what the stage before kept, and the folder of the input tables. All
+but the last return the columns that they were given. `keelwatch.llm` says what each operator does
+with nulls, ties, repeated rows and very long texts. An empty input gives every stage an empty
+result.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from keelwatch.llm.queries import read_table, trusted_ids
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, among them all with a null or empty text."""
+    """Drop the documents that the quality rules reject, such as those with a null or empty text."""
     return assess_quality(docs, trusted_ids(spark, sf_dir)).where("kept").select("row.*")
 
 
@@ -32,7 +33,8 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     changed, text = F.col("n_removed") > 0, F.col("kept_text")
     row = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.when(changed, F.length(text)).otherwise(F.col("row.n_chars")))
+        n_chars = F.when(changed, F.length(text)).otherwise(F.col("row.n_chars"))
+        row = row.withField("n_chars", n_chars)
     pages = remove_boilerplate(docs, site="source").where(~changed | text.rlike(r"\S"))
     return pages.select(row.alias("row")).select("row.*")
 
