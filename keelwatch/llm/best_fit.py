@@ -23,7 +23,7 @@ class Run(NamedTuple):
 
 
 def runs(histogram: Histogram, capacity: int) -> Iterator[Run]:
-    """Pack (size, count) pairs, given largest first. An item over the capacity gets its own shard."""
+    """Pack (size, count) pairs, given largest first. One over the capacity gets its own shard."""
     shards, opened, placed = _OpenShards(), 0, 0
     for size, count in histogram:
         end = placed + count

@@ -28,14 +28,15 @@ _END = ""
 class PositionalIndex:
     """The postings (`term`, `doc`, `position`) of a corpus, stored in the shared folder.
 
-    Terms are runs of ASCII letters, digits and any characters beyond ASCII, with A to Z lower-cased.
-    `doc` numbers the rows. Each ends with a posting of the empty term, which says who it is.
-    Intermediate results of more than `broadcast_bytes` are shuffled instead of broadcast.
+    Terms are runs of ASCII letters, digits and any characters beyond ASCII, with A to Z
+    lower-cased. `doc` numbers the rows. Each ends with a posting of the empty term, which says who
+    it is. Intermediate results of more than `broadcast_bytes` are shuffled instead of broadcast.
     """
 
     def __init__(self, docs: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> None:
         # The numbers only tie together postings that one task writes, so a retry may change them.
-        numbered = documents(docs).select("*", row_key(), F.monotonically_increasing_id().alias("doc"))
+        number = F.monotonically_increasing_id().alias("doc")
+        numbered = documents(docs).select("*", row_key(), number)
         words = numbered.select("*", F.posexplode(_words("text")).alias("position", "word"))
         identity = F.when(F.col("word") == _END, F.struct("doc_id", "row_key")).alias("identity")
         self.postings = stage(words.select(_term("word"), "doc", "position", identity), "postings")
@@ -49,9 +50,10 @@ class PositionalIndex:
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Find phrases, each given as a unique `phrase` id and its `terms`.
 
-        A match has the terms in order, with at most `slop` other words among them. Returns its `doc`,
-        `phrase`, `start` and `end` (half-open, counted in words) and `gaps`, the number of those
-        other words. Of the matches around one occurrence of the rarest term, the tightest is given.
+        A match has the terms in order, with at most `slop` other words among them. Returns its
+        `doc`, `phrase`, `start` and `end` (half-open, counted in words) and `gaps`, the number of
+        those other words. Of the matches around one occurrence of the rarest term, the tightest is
+        given.
         """
         terms = self._by_rarity(phrases)
         rare = self._postings_of(terms.where("rank <= 2").select("term"))
@@ -72,7 +74,7 @@ class PositionalIndex:
         before = _least_drift(F.sequence("pivot", F.lit(0), F.lit(-1)))
         after = _least_drift(F.sequence("pivot", F.col("length") - 1))
         return (
-            found.select("*", F.inline(F.array(F.struct(before.alias("before"), after.alias("after")))))
+            found.withColumns({"before": before, "after": after})
             .where(F.col("before") + F.col("after") <= slop)
             .selectExpr(
                 "doc",
@@ -84,7 +86,7 @@ class PositionalIndex:
         )
 
     def _by_rarity(self, phrases: DataFrame) -> DataFrame:
-        """Each phrase's terms with their `rank`, rarest first, and the rarest one's offset `pivot`."""
+        """Each phrase's terms with their `rank` by rarity, and `pivot`, the rarest one's offset."""
         terms = phrases.select(
             "phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
         )
@@ -107,8 +109,10 @@ class PositionalIndex:
             postings = postings.join(keys, wanted.columns, "left_semi")
         return postings
 
-    def _probe(self, starts: DataFrame, terms: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
-        """The terms that stand where a start expects them, or up to `slop` further from its pivot."""
+    def _probe(
+        self, starts: DataFrame, terms: DataFrame, postings: DataFrame, slop: int
+    ) -> DataFrame:
+        """The terms found where a start expects them, or up to `slop` further from its pivot."""
         outwards = F.signum(F.col("offset") - F.col("pivot")).cast("int")
         return (
             starts.join(self._small(terms.drop("length")), "phrase")
@@ -133,9 +137,10 @@ def contamination(
 
     A window is `window_words` consecutive words of an item, or all of a shorter one.
 
-    Returns for each row `doc_id`, `row_key`, `n_words`, `n_hit` (its words inside exact occurrences),
-    `items` (the ids of the items with one, as sorted strings), `contaminated` (whether there is one)
-    and `near_items` (those that only occur with up to `slop` other words in between).
+    Returns for each row `doc_id`, `row_key`, `n_words`, `n_hit` (its words inside exact
+    occurrences), `items` (the ids of the items with one, as sorted strings), `contaminated`
+    (whether there is one) and `near_items` (those that only occur with up to `slop` other words in
+    between).
 
     A null or empty text has no words: such a document is clean, and such an item matches nothing.
     An item with a null id contaminates but is not listed. Repeated items count once. Every row gets
@@ -198,7 +203,8 @@ def _words(text: str) -> Column:
 def _term(word: Column | str) -> Column:
     """A word with A to Z lower-cased. `lower` is much faster, but only right for ASCII."""
     exact = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.length(word) == F.octet_length(word), F.lower(word)).otherwise(exact).alias("term")
+    is_ascii = F.length(word) == F.octet_length(word)
+    return F.when(is_ascii, F.lower(word)).otherwise(exact).alias("term")
 
 
 def _windows(benchmark: DataFrame, width: int) -> DataFrame:
@@ -216,10 +222,10 @@ def _windows(benchmark: DataFrame, width: int) -> DataFrame:
 
 
 def _least_drift(offsets: Column) -> Column:
-    """How far the last of some terms must move out for them all to be in order; null if they can't."""
+    """How far out the last of some terms lies when all are in order; null if they cannot be."""
 
     def step(drift: Column, offset: Column) -> Column:
-        places = F.filter("found", lambda term: (term["offset"] == offset) & (term["drift"] >= drift))
+        places = F.filter("found", lambda term: (term.offset == offset) & (term.drift >= drift))
         return F.array_min(places["drift"])
 
     return F.aggregate(offsets, F.lit(0), step)

@@ -61,8 +61,9 @@ def similarity_groups(
 
     A null text, or one without words, has no shingles and is linked to nothing. Repeated rows are
     linked like any copies. A row without an id is linked too, but names no component: one made of
-    such rows has a null `component_id`. Other columns are ignored, and an empty table gives no rows.
-    `block_tokens` and `chunk_bytes` set how much a task holds at once, and do not change the result.
+    such rows has a null `component_id`. Other columns are ignored, and an empty table gives no
+    rows. `block_tokens` and `chunk_bytes` set how much a task holds at once, and do not change the
+    result.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
@@ -104,7 +105,9 @@ def similarity_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
     """Keep the first row of each of the `similarity_groups`, with all its columns.
 
     Of rows that agree in both id and text, even a text without words, one is kept.
@@ -190,9 +193,8 @@ class _Shingled:
 
 def _tiles(sets: DataFrame, classes: DataFrame, block_tokens: int) -> DataFrame:
     """Each class with its tokens, once for every tile (`route`, `low`, `high`) that it is in."""
-    trips = (
-        sets.join(classes, "node")
-        .select("node", "copies", "n_shingles", F.explode("routes").alias("route"))
+    trips = sets.join(classes, "node").select(
+        "node", "copies", "n_shingles", F.explode("routes").alias("route")
     )
     weight = F.sum(F.least(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)), F.lit(block_tokens)))
     meetings = (
@@ -204,10 +206,8 @@ def _tiles(sets: DataFrame, classes: DataFrame, block_tokens: int) -> DataFrame:
         lookup(trips, meetings, "route", "inner")
         .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .selectExpr(
-            "node", "copies", "route", "block", "least(block, other) AS low",
-            "greatest(block, other) AS high",
-        )
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select("node", "copies", "route", "block", "low", "high")
     )
     return tiles.join(sets.select("node", "n_shingles", "routes", "tokens"), "node")
 
@@ -225,7 +225,8 @@ def _join(tile: pa.Table, threshold: Fraction) -> pa.Table:
     earlier = routes.where(routes.values < route)
 
     def sets_of(rows: np.ndarray) -> Sets:
-        return Sets(arrays.from_lists(tile["tokens"].take(rows)), tile["n_shingles"].to_numpy()[rows])
+        block = tile.take(rows)
+        return Sets(arrays.from_lists(block["tokens"]), block["n_shingles"].to_numpy())
 
     groups, n_links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
     for number, similar in similar_sets(sets_of(stored), sets_of(probes), threshold):

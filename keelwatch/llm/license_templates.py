@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A text that stands for a licence. A `base` one must be found word for word, and always counts."""
+    """A text that stands for a licence. A `base` one counts wherever it is found verbatim."""
 
     label: str
     text: str
@@ -14,8 +14,8 @@ class Template(NamedTuple):
 
 
 _GNU_NOTICE = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the "
-    "GNU {}General Public License as published by the Free Software Foundation"
+    "This program is free software: you can redistribute it and/or modify it under the terms of "
+    "the GNU {}General Public License as published by the Free Software Foundation"
 )
 
 # The names of common licences, and the opening words of the notices that their stewards publish.

@@ -1,9 +1,10 @@
 """Find licence notices in documents by diagonal voting.
 
 Every run of a few words of a document is hashed and joined to the places where a template has the
-same run. Each hit votes for a *diagonal*, its place in the document minus its place in the template.
-A verbatim copy puts all its votes on one diagonal; words that were added or dropped move the rest to
-a neighbouring one. Neighbours are merged, and a span with enough votes is aligned word by word.
+same run. Each hit votes for a *diagonal*, its place in the document minus its place in the
+template. A verbatim copy puts all its votes on one diagonal; words that were added or dropped move
+the rest to a neighbouring one. Neighbours are merged, and a span with enough votes is aligned word
+by word.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from difflib import SequenceMatcher
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +27,8 @@ from keelwatch.llm.license_templates import TEMPLATES, Template
 
 _GRAMS = "row_key string, hashes array<long>"
 _RESULT = (
-    "doc_id long, n_words long, "
-    "matches array<struct<start: long, end: long, label: string, base: boolean, similarity: double>>"
+    "doc_id long, n_words long, matches "
+    "array<struct<start: long, end: long, label: string, base: boolean, similarity: double>>"
 )
 
 
@@ -55,9 +57,9 @@ def scan_licenses(
     Returns for each row `doc_id`, `n_words` and `matches`, in the order of the text: their `start`
     and `end` (half-open, counted in words), `label`, `base` and `similarity`.
 
-    A null or empty text has no words and no matches. Every row gets the matches of its own text, even
-    if its id is null or repeated. Equally similar matches all count. Other columns are ignored, and
-    an empty table gives no rows.
+    A null or empty text has no words and no matches. Every row gets the matches of its own text,
+    even if its id is null or repeated. Equally similar matches all count. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if gram_words < 1 or not 0 < min_similarity <= 1:
         raise ValueError("gram_words must be positive, and min_similarity above 0 and at most 1")
@@ -86,7 +88,7 @@ def _candidates(hits: DataFrame) -> DataFrame:
         .repartition("row_key")
         .withColumn("band", F.count_if(apart).over(by_diagonal))
         .groupBy("row_key", "template", "min_votes", "band")
-        .agg(F.sum("votes").alias("votes"), F.array_sort(F.collect_list("diagonal")).alias("diagonals"))
+        .agg(F.sum("votes").alias("votes"), F.collect_list("diagonal").alias("diagonals"))
         .where("votes >= min_votes")
         .groupBy("row_key")
         .agg(F.collect_list(F.struct("template", "diagonals")).alias("spans"))
@@ -100,7 +102,9 @@ def _words(column: pa.Array) -> texts.Words:
 class _Library:
     """The templates as words, with how many of those each may lose."""
 
-    def __init__(self, templates: Sequence[Template], gram_words: int, min_similarity: float) -> None:
+    def __init__(
+        self, templates: Sequence[Template], gram_words: int, min_similarity: float
+    ) -> None:
         words = _words(pa.array([template.text for template in templates], pa.string()))
         if not templates or not words.counts.all():
             raise ValueError("give at least one template, and a word in each")
@@ -115,7 +119,7 @@ class _Library:
         ]
 
     def places(self) -> pa.Table:
-        """The hash of each run of each template. An edit spoils at most as many as a run has words."""
+        """The hash of each run of each template. An edit spoils at most `width` of the runs."""
         places = []
         for number, (width, edits) in enumerate(zip(self._widths, self._max_edits)):
             words = self._hashes.row(number)
@@ -132,8 +136,8 @@ class _Library:
         for slab in texts.slabs(batches):
             words = _words(slab["text"]).hashes()
             for width in set(self._widths):
-                runs = Ragged(arrays.window_hashes(words.values, width).view(np.int64), words.offsets)
-                hashes = runs.where(runs.fits(width)).to_lists()
+                runs = arrays.window_hashes(words.values, width).view(np.int64)
+                hashes = Ragged(runs, words.offsets).where(words.fits(width)).to_lists()
                 yield pa.record_batch({"row_key": slab["row_key"], "hashes": hashes})
 
     def verify(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +149,7 @@ class _Library:
             spellings = words.spellings()
             matches = [
                 self._matches(spellings[start:end], spans) if spans else []
-                for spans, start, end in zip(slab["spans"].to_pylist(), words.offsets, words.offsets[1:])
+                for spans, (start, end) in zip(slab["spans"].to_pylist(), pairwise(words.offsets))
             ]
             yield pa.record_batch(
                 {

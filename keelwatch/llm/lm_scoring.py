@@ -23,7 +23,7 @@ _SCORES = (
     "doc_id long, n_tokens long, n_unknown long, "
     "target_entropy double, background_entropy double, score double"
 )
-# Stand-ins for word hashes: the markers of a text, and the key under which the vocabulary is counted.
+# Stand-ins for word hashes: the markers of a text, and the key that counts the vocabulary.
 _START, _END, _UNKNOWN, _VOCABULARY = arrays.scramble(np.arange(4))
 
 
@@ -40,26 +40,28 @@ def cross_entropy_difference(
 
     `target_ids` has the `doc_id` of the target documents. Tokens are words and runs of punctuation
     marks, followed by an end marker. Both models know the tokens that the target has `min_count`
-    times, and take all others as one unknown token. Both are of `order` n, and interpolate each order
-    with the one below by a Dirichlet prior of weight `prior`, down to a uniform distribution. The
-    background's counts are scaled to the size of the target, so that the two are smoothed alike.
-    A document is scored without its own counts, as if it had been held out.
+    times, and take all others as one unknown token. Both are of `order` n, and interpolate each
+    order with the one below by a Dirichlet prior of weight `prior`, down to a uniform distribution.
+    The background's counts are scaled to the size of the target, so that the two are smoothed
+    alike. A document is scored without its own counts, as if it had been held out.
 
-    Returns for each row `doc_id`, `n_tokens` (without the marker), `n_unknown`, `target_entropy` and
-    `background_entropy` in bits per token, and `score`, the first minus the second. A lower score
-    means more like the target.
+    Returns for each row `doc_id`, `n_tokens` (without the marker), `n_unknown`, `target_entropy`
+    and `background_entropy` in bits per token, and `score`, the first minus the second. A lower
+    score means more like the target.
 
     A null text, or one without tokens, adds to neither model and has null entropies and score.
     Repeated rows count and are scored each time. A row without an id is not in the target. With an
-    empty target the models are equal and all scores 0. Other columns are ignored, and an empty table
-    gives no rows. `chunk_bytes` sets how much a task holds at once, and does not change the result.
+    empty target the models are equal and all scores 0. Other columns are ignored, and an empty
+    table gives no rows. `chunk_bytes` sets how much a task holds at once, and does not change the
+    result.
     """
     if order < 1 or min_count < 1 or prior <= 0:
         raise ValueError("order, min_count and prior must be positive")
     chunks = Chunks(docs, chunk_bytes)
     tally = Tally(chunks.count)
     ids = target_ids.select(F.col("doc_id").cast("long"))
-    targets = stage(chunks.rows.select("chunk", "doc_id").join(ids, "doc_id", "left_semi"), "targets")
+    placed = chunks.rows.select("chunk", "doc_id")
+    targets = stage(placed.join(ids, "doc_id", "left_semi"), "targets")
 
     def ngrams(chunk, rows, target, word_replies):
         tokens = _Tokens(rows, target)
@@ -76,7 +78,7 @@ def cross_entropy_difference(
 
 
 class _Tokens:
-    """The tokens of one chunk, as numbers into its distinct ones, and their counts in the target."""
+    """A chunk's tokens, as numbers into its distinct ones, and their counts in the target."""
 
     def __init__(self, docs: pa.Table, target: pa.Table) -> None:
         self.codes, distinct = texts.split(texts.utf8(docs["text"]), texts.WORDS_AND_MARKS).codes()
@@ -87,7 +89,7 @@ class _Tokens:
 
 
 def _vocabulary(chunk: int, totals: Totals, min_count: int) -> tuple[np.ndarray, int]:
-    """Which of a chunk's tokens the models know, and of how many of those it is the first holder."""
+    """Which of a chunk's tokens the models know, and how many of those it is first to hold."""
     known = totals.counts[0] >= min_count
     return known, np.count_nonzero(known & (totals.origins == address(chunk, np.zeros(1))))
 

@@ -37,9 +37,10 @@ def pack(
 ) -> DataFrame:
     """Cut every document's ids into pieces and put those in sequences of at most `capacity` ids.
 
-    A document is its text's ids followed by `separator_id`. It first fills whole sequences. Its rest
-    is cut into equal pieces of at most `max_rest` ids, by default half the capacity, and those of
-    `pool_size` or more are balanced together. A larger `max_rest` means fewer cuts and more padding.
+    A document is its text's ids followed by `separator_id`. It first fills whole sequences. Its
+    rest is cut into equal pieces of at most `max_rest` ids, by default half the capacity, and those
+    of `pool_size` or more are balanced together. A larger `max_rest` means fewer cuts and more
+    padding.
 
     Returns for each piece `doc_id`, `start` (its document's ids before it), `length`, `ids` (as
     little-endian unsigned 32-bit numbers), `doc_tokens`, `sequence_id` and `offset` in that
@@ -51,7 +52,7 @@ def pack(
     """
     max_rest = (capacity + 1) // 2 if max_rest is None else max_rest
     if not 1 <= max_rest <= capacity or pool_size < 1:
-        raise ValueError("capacity and pool_size must be positive, and max_rest within the capacity")
+        raise ValueError("all sizes must be positive, and max_rest within the capacity")
     tokenizer_json = read_tokenizer(tokenizer_path)
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

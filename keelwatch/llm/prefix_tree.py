@@ -17,7 +17,7 @@ from keelwatch.llm.arrays import Ragged, changes
 
 
 class Sets(NamedTuple):
-    """Sets as ascending tokens. `sizes` also count tokens that no other set has, which are left out."""
+    """Sets as ascending tokens. Those that no other set has may count in `sizes` alone."""
 
     tokens: Ragged
     sizes: np.ndarray
@@ -65,7 +65,9 @@ class _Walkers:
         return self._ends[walkers] - passed
 
 
-def similar_sets(stored: Sets, probes: Sets, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
+def similar_sets(
+    stored: Sets, probes: Sets, threshold: Fraction
+) -> Iterator[tuple[int, np.ndarray]]:
     """Each stored set that is at least `threshold` similar to some probes, with those probes."""
     universe, codes = np.unique(
         np.concatenate([stored.tokens.values, probes.tokens.values]), return_inverse=True

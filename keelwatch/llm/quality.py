@@ -19,6 +19,7 @@ from keelwatch.llm import arrays, texts
 from keelwatch.llm.arrays import Ragged
 from keelwatch.llm.frames import boxed, documents
 
+_COUNTS = "bucket long, raw long, good long"
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "log_ratio double"
@@ -100,7 +101,7 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame, rules: QualityRules) ->
     counts = (
         documents(docs)
         .join(F.broadcast(sample), "doc_id", "left")
-        .mapInArrow(lambda batches: _count(batches, rules.buckets), "bucket long, raw long, good long")
+        .mapInArrow(lambda batches: _count(batches, rules.buckets), _COUNTS)
         .groupBy("bucket")
         .agg(F.sum("raw").alias("raw"), F.sum("good").alias("good"))
         .toArrow()
@@ -162,8 +163,8 @@ def _measure(text: Ragged, ratios: np.ndarray, rules: QualityRules) -> pa.Record
 
 def _duplicate_lines(words: texts.Words) -> np.ndarray:
     lines = texts.split(words.text, texts.LINES)
-    has_word = np.searchsorted(words.starts, lines.starts) < np.searchsorted(words.starts, lines.ends)
-    codes = lines.codes()[0].where(has_word)
+    first_word, end_word = np.searchsorted(words.starts, [lines.starts, lines.ends])
+    codes = lines.codes()[0].where(first_word < end_word)
     return codes.count_per_row(~arrays.changes(np.sort(codes.row_numbers() << 32 | codes.values)))
 
 

@@ -119,8 +119,9 @@ def best_fit_sharding(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lm_scoring(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's cross-entropy under a model of the trusted ones, less that under one of all."""
-    return cross_entropy_difference(read_table(spark, folder, "documents"), trusted_ids(spark, folder))
+    """Each document's cross-entropy under a model of the trusted ones, less that of the corpus."""
+    docs = read_table(spark, folder, "documents")
+    return cross_entropy_difference(docs, trusted_ids(spark, folder))
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Deal documents into shards by size, without dividing any group.
 
 Spark sizes the groups, ranks them and numbers the rows. `best_fit` plans on the histogram of the
-sizes alone, which is all that is collected: `n` distinct sizes add up to at least `n * n / 2` bytes,
-so it grows no faster than the square root of the corpus.
+sizes alone, which is all that is collected: `n` distinct sizes add up to at least `n * n / 2`
+bytes, so it grows no faster than the square root of the corpus.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ def assign_shards(
     most that size, or `n_shards`, for at most that many of near-equal size. A group that is larger
     than the capacity, or than an even share, gets a shard to itself.
 
-    Returns for each row `doc_id`, `size`, `text_crc32`, `shard` (from 0) and `slot`, its place in the
-    shard, from 0 and without gaps. Slots follow a hash, so a shard is read in a shuffled order.
+    Returns for each row `doc_id`, `size`, `text_crc32`, `shard` (from 0) and `slot`, its place in
+    the shard, from 0 and without gaps. Slots follow a hash, so a shard is read in a shuffled order.
 
     A null text has size 1 and checksum 0. Rows whose group is null or empty form one group. Every
     row gets a slot of its own, even if its id is null or it is repeated. Groups of equal size go by
@@ -69,21 +69,20 @@ def write_shards(
 
 def _members(docs: DataFrame, group: Column | str) -> DataFrame:
     configure(docs.sparkSession)
-    text = _as_bytes(F.col("text"))
+    text, shared = _as_bytes("text"), _as_bytes(group)
     return boxed(
         docs,
         F.col("doc_id").cast("long"),
         (F.octet_length(text).cast("long") + 1).alias("size"),
         F.crc32(text).alias("text_crc32"),
-        F.unhex(F.sha2(_as_bytes(F.col(group) if isinstance(group, str) else group), 256)).alias(
-            "group"
-        ),
+        F.unhex(F.sha2(shared, 256)).alias("group"),
         F.xxhash64(row_key()).alias("order"),
     )
 
 
-def _as_bytes(value: Column) -> Column:
-    return F.coalesce(value.cast("string"), F.lit("")).cast("binary")
+def _as_bytes(value: Column | str) -> Column:
+    column = F.col(value) if isinstance(value, str) else value
+    return F.coalesce(column.cast("string"), F.lit("")).cast("binary")
 
 
 def _group_shards(members: DataFrame, capacity: int | None, n_shards: int | None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Remove repeated strings of bytes, found as long common prefixes in a suffix array per shard.
 
-The prefixes are derived as in Beller, Gog, Ohlebusch and Schnattinger, "Computing the longest common
-prefix array based on the Burrows-Wheeler transform" (2013), but only up to the length of a repeat.
-`passages` says how the shards are formed.
+The prefixes are derived as in Beller, Gog, Ohlebusch and Schnattinger, "Computing the longest
+common prefix array based on the Burrows-Wheeler transform" (2013), but only up to the length of a
+repeat. `passages` says how the shards are formed.
 """
 
 from __future__ import annotations

@@ -53,8 +53,8 @@ def address(chunk: int | np.ndarray, places: np.ndarray) -> np.ndarray:
 class Tally:
     """Totals over `buckets` chunks: `replies` makes the notes from which a chunk reads `totals`.
 
-    With `short_keys`, keys are told apart by their bucket and 32 more bits. That halves the shuffle,
-    and about one key in ten thousand is then counted together with another.
+    With `short_keys`, keys are told apart by their bucket and 32 more bits. That halves the
+    shuffle, and about one key in ten thousand is then counted together with another.
     """
 
     def __init__(self, buckets: int, *, short_keys: bool = False, fan_out: int = FAN_OUT) -> None:
@@ -65,7 +65,7 @@ class Tally:
         self._strides = [self._radix**hop for hop in range(hops)]
 
     def replies(self, chunks: Chunks, count: Callable[..., Counts], *notes: DataFrame) -> DataFrame:
-        """Sum what `count`, which is called like the work of `Chunks.apply`, finds in each chunk."""
+        """Sum what `count`, called like the work of `Chunks.apply`, finds in each chunk."""
 
         def ask(chunk, *tables):
             keys, counts, places = count(chunk, *tables)
@@ -118,7 +118,7 @@ class Tally:
 def _reduce(
     buckets: np.ndarray, chunks: np.ndarray, keys: np.ndarray, places: np.ndarray, *counts
 ) -> list[np.ndarray]:
-    """Answer each entry with only what its chunk does not know, which for most keys is all zeros."""
+    """Answer each entry with only what its chunk does not know, which is mostly zeros."""
     order = np.argsort(keys)
     begins = changes(keys[order])
     starts = np.flatnonzero(begins)

@@ -65,7 +65,7 @@ def odd_corpus(seed: int = 0) -> Rows:
         *[originals[2]] * 25,
         *[edited(rng, originals[3], rng.randint(1, 4)) for _ in range(25)],
         *[edited(rng, rng.choice(originals), rng.randint(0, 5)) for _ in range(25)],
-        *[prose(rng, rng.randint(0, 30)) + passage + prose(rng, rng.randint(0, 9)) for _ in range(60)],
+        *[prose(rng, number // 2) + passage + prose(rng, number % 9) for number in range(60)],
         *[long_text, edited(rng, long_text, 40), originals[4].upper(), originals[5][:70]],
         *["ha " * 300, "ha " * 40, "a" * 3000, "a" * 49, "a" * 50, "\0 \0 x y\x1c" * 20] * 2,
         *[None, "", " \n\t", "one", "One", "one two", "two one", "É É", "é é", "..."] * 2,
@@ -94,7 +94,7 @@ def ids_frame(spark: SparkSession, ids) -> DataFrame:
 
 
 def bag(rows: DataFrame, *columns: str) -> Counter:
-    """The values of some columns, with lists and structs as tuples, and how often each row occurs."""
+    """How often each row of some columns occurs, with lists and structs as tuples."""
 
     def plain(value):
         return tuple(map(plain, value)) if isinstance(value, (list, tuple)) else value

@@ -42,7 +42,8 @@ def test_the_share_must_be_exceeded_and_the_minimum_reached(spark):
 
 def test_sites_can_be_hosts_and_pages_very_long(spark):
     body = "\n".join(map(str, range(100_000)))
-    pages = [("http://A.example/1", f"Home\n{body}"), ("https://a.example:8/", "Home"), ("%", "Home")]
+    urls = ["http://A.example/1", "https://a.example:8/", "%"]
+    pages = list(zip(urls, [f"Home\n{body}", "Home", "Home"]))
     found = cleaned(spark, pages, site=host_of("source"), min_pages=2)
     assert found == [(100_001, 1, body), (1, 1, ""), (1, 0, "Home")]
 

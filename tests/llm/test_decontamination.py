@@ -38,14 +38,18 @@ def brute_force(rows, items, width, slop):
     return results
 
 
-@pytest.mark.parametrize(("width", "slop", "options"), [(10, 1, {}), (4, 3, {"broadcast_bytes": 0})])
+@pytest.mark.parametrize(
+    ("width", "slop", "options"), [(10, 1, {}), (4, 3, {"broadcast_bytes": 0})]
+)
 def test_exact_and_near_matches_agree_with_brute_force(spark, width, slop, options):
     rng, rows = random.Random(7), odd_corpus(7)
     sources = rng.sample([text for _, text in rows if text and len(text) > 300], 30)
     texts = [edited(rng, text[40 : rng.randint(90, 200)], rng.randint(0, 3)) for text in sources]
-    items = list(enumerate([*texts, "ONE, two!", "one", "É é", "ha " * 12, "", None, "?", "nowhere"]))
+    texts += ["ONE, two!", "one", "É é", "ha " * 12, "", None, "?", "nowhere"]
+    items = list(enumerate(texts))
     items += [items[0], (None, sources[0][200:]), (3, sources[1][200:]), (100, texts[2])]
-    found = contamination(frame(spark, rows), frame(spark, items, "item_id"), width, slop, **options)
+    benchmark = frame(spark, items, "item_id")
+    found = contamination(frame(spark, rows), benchmark, width, slop, **options)
     wanted = brute_force(rows, items, width, slop)
     assert bag(found, *COLUMNS) == wanted
     assert any(near for *_, near in wanted)

@@ -28,11 +28,11 @@ def test_base_phrases_are_found_at_every_place_and_nowhere_else(spark):
     rng = random.Random(6)
     rows = odd_corpus(6)
     rows += [(rng.choice([n, 7, None]), " ".join(rng.choices(FRAGMENTS, k=60))) for n in range(150)]
-    rows += [rows[-1], (1, "MIT License " * 3000), (2, prose(rng, 30_000) + "general public license")]
+    rows += [rows[-1], (1, "MIT License " * 3000), (2, prose(rng, 30_000) + "Apache license")]
     wanted = Counter()
     for doc_id, text in rows:
         words = plain_words(text)
-        runs = [pair for width in (2, 3) for pair in enumerate(map(" ".join, windows(words, width)))]
+        runs = [pair for n in (2, 3) for pair in enumerate(map(" ".join, windows(words, n)))]
         places = sorted((start, PHRASES[run]) for start, run in runs if run in PHRASES)
         wanted[doc_id, len(words), tuple(places)] += 1
     assert wanted == Counter(

@@ -45,7 +45,8 @@ def brute_force(rows, target_ids, order, prior):
         for event in text:
             probability = 1 / (len(known) + 2)
             for gram in event:
-                seen, context = (scale * (model[g] - left_out[g]) for g in (gram, (*gram[:-1], None)))
+                history = (*gram[:-1], None)
+                seen, context = (scale * (model[g] - left_out[g]) for g in (gram, history))
                 probability = (seen + prior * probability) / (context + prior)
             loss -= math.log2(probability)
         return loss / len(text) if text else None
@@ -78,7 +79,7 @@ def test_entropies_match_brute_force(spark, order, sizes):
 def test_unseen_text_of_the_target_kind_scores_lower_than_any_other(spark):
     rng = random.Random(9)
     nautical = "ship port crew engine deck cargo tide sail hull mast".split()
-    texts = [" ".join(rng.choices(nautical, k=80)) if n % 3 == 0 else prose(rng, 80) for n in range(120)]
+    texts = [prose(rng, 80) if n % 3 else " ".join(rng.choices(nautical, k=80)) for n in range(120)]
     docs, target = frame(spark, list(enumerate(texts))), ids_frame(spark, range(0, 60, 3))
     ranked = cross_entropy_difference(docs, target).where("doc_id >= 60").orderBy("score").collect()
     assert [row.doc_id % 3 == 0 for row in ranked] == [True] * 20 + [False] * 40

@@ -18,7 +18,9 @@ from keelwatch.llm.packing import pack, sequences
 from keelwatch.llm.tokens import Encoder, read_tokenizer
 from tests.llm.corpus import frame, odd_corpus
 
-AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0   　.,'-1aZé船\0", "'s", "'ll", "<|endoftext|>"]
+SPACES = " \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000"
+AWKWARD = [*SPACES, *".,'-1aZé船\0", "'s", "'ll", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(AWKWARD), max_size=30).map("".join) | st.text()
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -32,7 +34,7 @@ def ids_of(packed: bytes) -> list[int]:
 
 
 @settings(deadline=None, database=None, max_examples=400)
-@given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=30).map("".join) | st.text(), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoders, batch):
     encoder, tokenizer = encoders
     ids = encoder.encode(texts.utf8(pa.array(batch)))

@@ -32,7 +32,7 @@ def brute_force(rows, split, join, width):
         for start, window in enumerate(windows(symbols, width)):
             if doc_id is not None and earliest[window] < doc_id:
                 gone[start : start + width] = [True] * width
-        runs = [list(run) for is_gone, run in groupby(range(len(gone)), gone.__getitem__) if is_gone]
+        runs = [list(run) for cut, run in groupby(range(len(gone)), gone.__getitem__) if cut]
         spans = tuple((run[0], run[-1] + 1) for run in runs)
         kept = join(symbol for symbol, is_gone in zip(symbols, gone) if not is_gone)
         results[doc_id, len(symbols), sum(gone), spans, kept] += 1
