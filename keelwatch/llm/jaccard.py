@@ -10,6 +10,10 @@
    *tile*. `prefix_tree` joins a tile, which reports a count and a group per set, but no pairs.
 5. The groups of all tiles are merged into connected components.
 
+Counting the links of `n` different near copies takes time in proportion to `n * n`. Finding their
+component does not: if no counts are asked for, each block first meets just one other, and the sets
+that this joins up are not compared with each other again.
+
 Shingles are compared by 57 bits of a hash. Two texts of 20,000 words have about three chances in a
 billion of sharing one of those by accident.
 """
@@ -31,6 +35,7 @@ from keelwatch.llm.chunks import CHUNK_BYTES, Chunks
 from keelwatch.llm.frames import boxed, row_key, stage
 from keelwatch.llm.prefix_tree import Sets, similar_sets
 from keelwatch.llm.tally import Counts, Tally, Totals, address
+from keelwatch.operators.frames import union_all
 from keelwatch.operators.graph import roots_by_shared
 from keelwatch.operators.lookup import lookup
 
@@ -38,6 +43,7 @@ _PROFILES = (
     "place long, doc_id long, row_key string, n_shingles long, "
     "digest binary, routes array<long>, tokens array<long>"
 )
+_LINKS = "node long, group long, n_links long"
 _HASH_BITS = 57
 _LEAST_WEIGHT = 512
 
@@ -47,6 +53,7 @@ def similarity_groups(
     shingle_words: int = 5,
     threshold: float = 0.8,
     *,
+    count_links: bool = True,
     block_tokens: int = 1 << 19,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
@@ -56,8 +63,8 @@ def similarity_groups(
     `shingle_words` words is one shingle.
 
     Returns for each row `doc_id`, `n_shingles`, `component_id` (the smallest id that links lead to,
-    its own included), `n_links` (the other rows that it is linked to), `is_first` (true for one row
-    of each component, which has that smallest id) and its `row_key`.
+    its own included), `is_first` (true for one row of each component, which has that smallest id),
+    its `row_key` and, with `count_links`, `n_links` (the other rows that it is linked to).
 
     A null text, or one without words, has no shingles and is linked to nothing. Repeated rows are
     linked like any copies. A row without an id is linked too, but names no component: one made of
@@ -75,16 +82,9 @@ def similarity_groups(
         .agg(F.min("place").alias("node"), F.count("*").alias("copies")),
         "shingle-classes",
     )
-    sets = profiles.where("routes IS NOT NULL").withColumnRenamed("place", "node")
-    links = stage(
-        _tiles(sets, classes.drop("digest"), block_tokens)
-        .groupBy("route", "low", "high")
-        .applyInArrow(lambda tile: _join(tile, ratio), "node long, group long, n_links long"),
-        "shingle-links",
-    )
-    linked_classes = classes.join(roots_by_shared(links, "node", "group"), "node", "left").join(
-        links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left"
-    )
+    meetings = _Meetings(profiles, classes, ratio, block_tokens)
+    found = meetings.roots_and_links() if count_links else meetings.roots()
+    linked_classes = classes.join(found, "node", "left")
 
     rows = profiles.select("place", "doc_id", "row_key", "n_shingles", "digest")
     members = lookup(rows.where("digest IS NOT NULL"), linked_classes, "digest", "inner")
@@ -98,9 +98,9 @@ def similarity_groups(
             "doc_id",
             "n_shingles",
             "coalesce(first.doc_id, doc_id) AS component_id",
-            "coalesce(copies - 1, 0) + coalesce(n_links, 0) AS n_links",
             "coalesce(first.place = place, true) AS is_first",
             "row_key",
+            *(["coalesce(copies - 1, 0) + coalesce(n_links, 0) AS n_links"] if count_links else []),
         )
     )
 
@@ -112,7 +112,7 @@ def drop_near_duplicates(
 
     Of rows that agree in both id and text, even a text without words, one is kept.
     """
-    firsts = similarity_groups(docs, shingle_words, threshold).where("is_first")
+    firsts = similarity_groups(docs, shingle_words, threshold, count_links=False).where("is_first")
     repeats = Window.partitionBy("row_key").orderBy(F.xxhash64(F.to_json("row")))
     return (
         boxed(docs, row_key())
@@ -191,25 +191,73 @@ class _Shingled:
         )
 
 
-def _tiles(sets: DataFrame, classes: DataFrame, block_tokens: int) -> DataFrame:
-    """Each class with its tokens, once for every tile (`route`, `low`, `high`) that it is in."""
-    trips = sets.join(classes, "node").select(
-        "node", "copies", "n_shingles", F.explode("routes").alias("route")
-    )
-    weight = F.sum(F.least(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)), F.lit(block_tokens)))
-    meetings = (
-        trips.groupBy("route")
-        .agg(F.count("*").alias("sets"), F.ceil(weight / block_tokens).alias("blocks"))
-        .where("sets > 1")
-    )
-    tiles = (
-        lookup(trips, meetings, "route", "inner")
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("node", "copies", "route", "block", "low", "high")
-    )
-    return tiles.join(sets.select("node", "n_shingles", "routes", "tokens"), "node")
+class _Meetings:
+    """The classes on their routes. A class goes by `node`, the place of its first row."""
+
+    def __init__(
+        self, profiles: DataFrame, classes: DataFrame, threshold: Fraction, block_tokens: int
+    ) -> None:
+        self._threshold = threshold
+        self._block_tokens = block_tokens
+        self._sets = profiles.where("routes IS NOT NULL").selectExpr(
+            "place AS node", "n_shingles", "routes", "tokens"
+        )
+        self._trips = self._sets.join(classes, "node").select(
+            "node", "copies", "n_shingles", F.explode("routes").alias("route")
+        )
+
+    def roots_and_links(self) -> DataFrame:
+        """For each linked class, its `n_links` and its `root` as in `roots`."""
+        links = self._links(self._in_blocks(self._trips), "sequence(0, blocks - 1)")
+        totals = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        return totals.join(_roots(links), "node", "left")
+
+    def roots(self) -> DataFrame:
+        """For each class that is not the first of its component, the `root` that is."""
+        trips = stage(self._in_blocks(self._trips), "shingle-trips")
+        links = self._links(trips, "IF(block = 0, sequence(0, blocks - 1), array(0, block))")
+        roots = _roots(links)
+        crowded = trips.where("blocks > 2").select(self._trips.columns)
+        if crowded.isEmpty():
+            return roots
+
+        crowded = crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        sizes = crowded.groupBy("route", "root").count()
+        cores = sizes.groupBy("route").agg(F.max(F.struct("count", "root")).root.alias("core"))
+        crowded = stage(lookup(crowded, cores, "route"), "crowded-trips")
+        rest = self._in_blocks(crowded.where("root <> core"), least_sets=1)
+        # A route's largest component so far gets blocks below 0, which meet all but each other.
+        core = self._in_blocks(crowded.where("root = core"), least_sets=1).drop("blocks")
+        core = lookup(core, rest.select("route", "blocks").distinct(), "route", "inner")
+        core = core.withColumn("block", -1 - F.col("block"))
+        rest = lookup(rest, core.groupBy("route").agg(F.min("block").alias("lowest")), "route")
+        more = self._links(union_all([rest, core]), "sequence(coalesce(lowest, 0), blocks - 1)")
+        return _roots(links.unionByName(more))
+
+    def _in_blocks(self, trips: DataFrame, least_sets: int = 2) -> DataFrame:
+        """Add the number of `blocks` that each trip's route needs, and the trip's own `block`."""
+        weight = F.least(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)), F.lit(self._block_tokens))
+        blocks = F.ceil(F.sum(weight) / self._block_tokens).alias("blocks")
+        routes = trips.groupBy("route").agg(F.count("*").alias("sets"), blocks)
+        busy = lookup(trips, routes.where(F.col("sets") >= least_sets), "route", "inner")
+        return busy.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+
+    def _links(self, trips: DataFrame, partners: str) -> DataFrame:
+        """Join each block with those that the SQL expression `partners` lists for its trips."""
+        threshold = self._threshold
+        return stage(
+            trips.withColumn("other", F.explode(F.expr(partners)))
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+            .select("node", "copies", "route", "block", "low", "high")
+            .join(self._sets, "node")
+            .groupBy("route", "low", "high")
+            .applyInArrow(lambda tile: _join(tile, threshold), _LINKS),
+            "shingle-links",
+        )
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    return roots_by_shared(links, "node", "group")
 
 
 def _join(tile: pa.Table, threshold: Fraction) -> pa.Table:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from fractions import Fraction
 
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from keelwatch.llm import arrays
 from keelwatch.llm.jaccard import drop_near_duplicates, similarity_groups
 from keelwatch.llm.prefix_tree import Sets, similar_sets
-from tests.llm.corpus import bag, frame, lower, odd_corpus, spaced_words, windows
+from tests.llm.corpus import bag, edited, frame, lower, odd_corpus, prose, spaced_words, windows
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "n_links")
 SETS = st.lists(
@@ -52,6 +53,17 @@ def test_groups_and_links_match_brute_force(spark, width, percent, sizes):
     assert bag(groups.where("is_first"), "doc_id") == firsts
 
 
+def test_without_counts_a_crowd_of_near_copies_forms_the_same_groups(spark):
+    rng = random.Random(12)
+    original = prose(rng, 120)
+    rows = [(number, edited(rng, original, rng.randint(1, 7))) for number in range(200)]
+    rows += [(number + 200, edited(rng, text, 1)) for number, text in rows[:100]]
+    groups = similarity_groups(frame(spark, rows), 4, 0.85, count_links=False, block_tokens=5000)
+    results, firsts = brute_force(rows, 4, Fraction(85, 100))
+    assert bag(groups, *COLUMNS[:3]) == Counter(row[:3] for row in results)
+    assert 10 < len(firsts) < 200
+
+
 def test_a_similarity_of_exactly_the_threshold_links_and_one_row_stays(spark):
     def text(first, last):
         return " ".join(f"w{number}" for number in range(first, last))
