@@ -54,13 +54,13 @@ def write_shards(
 ) -> None:
     """Write each of the shards of `assign_shards` as Parquet, in slot order, to `path/shard=<n>`.
 
-    All columns are written, except one named `shard`, which is replaced. `path` must be new.
+    A large shard is written by several tasks, and its files are in order by name. All columns are
+    written, except one named `shard`, which is replaced. `path` must be new.
     """
     members = _members(docs, group)
     (
         lookup(members, _group_shards(members, capacity, None), "group")
-        .repartition("shard")
-        .sortWithinPartitions("shard", "order", "group")
+        .orderBy("shard", "order", "group")
         .select(*[F.col("row")[name].alias(name) for name in docs.drop("shard").columns], "shard")
         .write.partitionBy("shard")
         .parquet(path)

@@ -81,7 +81,7 @@ def test_written_shards_hold_all_rows_and_whole_groups(spark, tmp_path):
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert bag(written.drop("shard")) == bag(docs)
     assert len(bag(written, "source", "shard")) == 8
-    assert len(list(tmp_path.glob("shards/shard=*/*.parquet"))) == 4
+    assert len(list(tmp_path.glob("shards/shard=*"))) == 4
 
 
 def test_an_empty_table_has_no_shards(spark):
