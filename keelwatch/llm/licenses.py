@@ -84,7 +84,7 @@ def _candidates(hits: DataFrame) -> DataFrame:
     return (
         hits.withColumn("diagonal", F.col("position") - F.col("place"))
         .groupBy("row_key", "template", "max_edits", "min_votes", "diagonal")
-        .agg(F.count("*").alias("votes"))
+        .agg(F.size(F.collect_set("place")).alias("votes"))
         .repartition("row_key")
         .withColumn("band", F.count_if(apart).over(by_diagonal))
         .groupBy("row_key", "template", "min_votes", "band")
