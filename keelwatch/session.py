@@ -27,6 +27,9 @@ PREFERRED_OPTIONS = {
     # Spark takes a file's size for the size of its rows when it considers a broadcast. These feeds
     # compress so well that millions of records would pass for a small table.
     "spark.sql.sources.fileCompressionFactor": "10",
+    # A series has a folder per day. For a few months of them, starting a job to list them takes
+    # longer than the listing.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
 }
 
 # These only save time, and can only be chosen before a session starts.

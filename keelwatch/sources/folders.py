@@ -7,6 +7,9 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+# Readers here go by a commit, or by the write having returned, and need no marker of Hadoop's.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _VERSIONS = "v[0-9]*"
 _COMMITTED = "_COMMITTED"
 

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelwatch.sources.folders import Folder
+from keelwatch.sources.folders import WRITE_OPTIONS, Folder
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -51,5 +51,5 @@ def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.options(**WRITE_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

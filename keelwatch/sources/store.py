@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from keelwatch.operators.frames import empty_frame, union_all
 from keelwatch.schema.tables import Table
 from keelwatch.session import configure
-from keelwatch.sources.folders import Folder, all_versions, commit, newest_commit, next_version
+from keelwatch.sources.folders import (
+    WRITE_OPTIONS,
+    Folder,
+    all_versions,
+    commit,
+    newest_commit,
+    next_version,
+)
 
 _PERIOD = "period="
 _SUMMARY = "summary"
@@ -136,7 +143,7 @@ class Store:
             after = _Contents([*(n for n in staying if _period_in(n) not in replaces), *written])
         if summarize:
             summary = summarize(self._scan(table, written, table.stored_columns))
-            summary.write.parquet((version / _SUMMARY).path)
+            summary.write.options(**WRITE_OPTIONS).parquet((version / _SUMMARY).path)
             after = replace(after, summary=[f"{version.name}/{_SUMMARY}"])
         commit(version, json.dumps(asdict(after)))
         return counted
@@ -193,7 +200,7 @@ def _write_folders(
     seen = Observation()
     if counts:
         rows = rows.observe(seen, *[F.count_if(f"_{name}").alias(name) for name in counts])
-    writer = rows.drop(*[f"_{name}" for name in counts]).write
+    writer = rows.drop(*[f"_{name}" for name in counts]).write.options(**WRITE_OPTIONS)
     writer.parquet(version.path, partitionBy="period" if table.period else None)
     periods = [f"{version.name}/{name}" for name in version.names(f"{_PERIOD}*")]
     return periods if table.period else [version.name], seen.get if counts else {}
