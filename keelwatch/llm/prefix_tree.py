@@ -80,21 +80,23 @@ def similar_sets(
         unions = probes.sizes[walkers] + size - overlaps
         return overlaps * threshold.denominator >= unions * threshold.numerator
 
-    walkers = np.arange(len(probes.sizes))
-    pending = [(child, walkers, np.zeros_like(walkers)) for child in root.children.values()]
+    at_root = np.arange(len(probes.sizes)), np.zeros_like(probes.sizes), probes.tokens.lengths
+    pending = [(child, *at_root) for child in root.children.values()]
     while pending:
-        node, walkers, overlaps = pending.pop()
-        overlaps = overlaps + everyone.overlaps(walkers, node.label)
+        node, walkers, overlaps, left = pending.pop()
+        reachable = overlaps + np.minimum(left, len(node.label) + node.longest_rest)
+        hopeful = suffices(reachable, walkers, node.smallest_size)
+        if not hopeful.any():
+            continue
+        walkers = walkers[hopeful]
+        overlaps = overlaps[hopeful] + everyone.overlaps(walkers, node.label)
         for number in node.ending:
             similar = walkers[suffices(overlaps, walkers, stored.sizes[number])]
             if len(similar):
                 yield number, similar
         if node.children:
-            rest = np.minimum(everyone.left_after(walkers, node.label[-1]), node.longest_rest)
-            hopeful = suffices(overlaps + rest, walkers, node.smallest_size)
-            if hopeful.any():
-                going_on = walkers[hopeful], overlaps[hopeful]
-                pending.extend((child, *going_on) for child in node.children.values())
+            left = everyone.left_after(walkers, node.label[-1])
+            pending.extend((child, walkers, overlaps, left) for child in node.children.values())
 
 
 def _build(sets: Sets) -> _Node:
