@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _GOLDEN = 0x9E3779B97F4A7C15
 
@@ -65,10 +66,10 @@ class Ragged(NamedTuple):
         return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
-def from_lists(column: pa.ChunkedArray) -> Ragged:
+def from_lists(column: pa.Array | pa.ChunkedArray) -> Ragged:
     """A column of lists of numbers, without nulls."""
-    lists = column.combine_chunks()
-    return Ragged(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
+    lengths = pc.list_value_length(column).to_numpy()
+    return Ragged(pc.list_flatten(column).to_numpy(), offsets_of(lengths))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -84,7 +85,8 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def slices(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Ragged:
     """One row for each of several ranges of values."""
-    return Ragged(values[ranges(starts, lengths)], offsets_of(lengths))
+    parts = [values[ranges(starts[a:b], lengths[a:b])] for a, b in portions(lengths, 1 << 18)]
+    return Ragged(np.concatenate([values[:0], *parts]), offsets_of(lengths))
 
 
 def changes(values: np.ndarray) -> np.ndarray:

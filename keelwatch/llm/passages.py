@@ -24,19 +24,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from keelwatch.llm import arrays, texts
 from keelwatch.llm.arrays import Ragged
 from keelwatch.llm.chunks import Chunks
-from keelwatch.llm.tally import Counts, Tally, Totals, address
+from keelwatch.llm.tally import Counts, Tally, Totals, address, located
 
 SPANS = "array<struct<start: long, end: long>>"
 
-_PASSAGES = "route long, doc_id long, chunk long, start long, end long, content binary"
+_PASSAGES = "route long, doc_id long, chunk long, starts array<long>, length long, content binary"
 _FOUND = "chunk long, start long, end long"
 _CACHED_SYMBOLS = 1 << 15
+_WINDOWS_AT_ONCE = 1 << 18
 _BITS_PER_LEVEL = 3
 
 
@@ -90,9 +90,9 @@ class Spans(NamedTuple):
     def per_row(self, symbols: Ragged) -> pa.Array:
         """Each row's spans as a column of type `SPANS`, counted from the row's own start."""
         origins = symbols.offsets[self.rows]
-        bounds = [self.starts - origins, self.ends - origins]
+        spans = pa.record_batch({"start": self.starts - origins, "end": self.ends - origins})
         offsets = np.searchsorted(self.rows, np.arange(len(symbols.offsets)))
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(bounds, ["start", "end"]))
+        return pa.ListArray.from_arrays(offsets, spans.to_struct_array())
 
 
 def spans_in(symbols: Ragged, found: pa.Table) -> Spans:
@@ -131,48 +131,77 @@ class _Anchored:
         self.counts = Counts(keys, [one_or_more_rows, load], first)
 
     def passages(self, chunk: int, totals: Totals) -> pa.Table:
-        """The passages that may repeat. Those that are known to have no content."""
-        starts, lengths, routes = self._routed_runs(totals)
-        rows = self._symbols.rows_at(starts)
-        begins = arrays.changes(routes) | arrays.changes(rows)
-        begins[1:] |= starts[1:] != (starts + lengths)[:-1]
-        runs = arrays.run_offsets(begins)
-        ends = (starts + lengths)[runs[1:] - 1] + self._method.window - 1
-        starts, routes, doc_ids = starts[begins], routes[begins], self._doc_ids.take(rows[begins])
-
-        words = self._words
-        first, last = (words.starts[starts], words.ends[ends - 1]) if words else (starts, ends)
-        content = arrays.slices(self._text.values, first, last - first).to_binary()
-        copies = _later_copies(content, doc_ids.to_numpy())
-        return pa.table(
-            {
-                "route": np.where(copies, address(chunk, starts), routes.view(np.int64)),
-                "doc_id": doc_ids,
-                "chunk": np.full(len(starts), chunk),
-                "start": starts,
-                "end": ends,
-                "content": pc.if_else(copies, b"", content),
-            }
-        )
-
-    def _routed_runs(self, totals: Totals) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start, length and route of each run of windows whose anchor is shared."""
+        """The passages that may repeat, and without content the spans of those that are copies."""
+        window = self._method.window
+        starts, ends, routes, crowded = self._routed(totals)
+        parts = [self._cut(chunk, starts[~crowded], ends[~crowded], routes[~crowded])]
+        if crowded.any():
+            starts, ends = starts[crowded], ends[crowded]
+            is_copy = self._compare(starts, ends).is_copy
+            parts.append(self._copies(chunk, starts[is_copy], ends[is_copy]))
+            places = arrays.ranges(starts[~is_copy], (ends - starts - window + 1)[~is_copy])
+            own_hashes = self._least_hashes(window)
+            for some in np.array_split(places, 1 + len(places) // _WINDOWS_AT_ONCE):
+                parts.append(self._cut(chunk, some, some + window, own_hashes[some]))
+        return pa.concat_tables(parts)
+
+    def _routed(self, totals: Totals) -> tuple[np.ndarray, ...]:
+        """Each passage's start, end and route, and whether that route would be too crowded."""
         holders, load = totals.counts
         shared = holders[self._keys] > 1
-        keys, starts, lengths = self._keys[shared], self._starts[shared], self._lengths[shared]
+        keys, starts = self._keys[shared], self._starts[shared]
+        ends = starts + self._lengths[shared]
         window, capacity = self._method.window, self._method.shard_symbols
 
         level = np.ceil(np.log2(load[keys]) / _BITS_PER_LEVEL).astype(np.int64) * _BITS_PER_LEVEL
         block = totals.origins[keys] // np.maximum(1, capacity >> level)
         routes = arrays.scramble(arrays.scramble(block) + level.astype(np.uint64))
-
         crowded = load[keys] * window > 4 * capacity
-        if not crowded.any():
-            return starts, lengths, routes
-        pieces = np.where(crowded, lengths, 1)
-        starts, single = arrays.ranges(starts, pieces), np.repeat(crowded, pieces)
-        routes = np.where(single, self._least_hashes(window)[starts], np.repeat(routes, pieces))
-        return starts, np.where(single, 1, np.repeat(lengths, pieces)), routes
+
+        begins = arrays.changes(routes) | arrays.changes(crowded)
+        begins |= arrays.changes(self._symbols.rows_at(starts))
+        begins[1:] |= starts[1:] != ends[:-1]
+        lasts = arrays.run_offsets(begins)[1:] - 1
+        return starts[begins], ends[lasts] + window - 1, routes[begins], crowded[begins]
+
+    def _cut(
+        self, chunk: int, starts: np.ndarray, ends: np.ndarray, routes: np.ndarray
+    ) -> pa.Table:
+        """One row for each distinct passage, with all its starts in its earliest document."""
+        content, codes, is_copy = self._compare(starts, ends)
+        earliest = np.flatnonzero(~is_copy)
+        earliest = earliest[arrays.stable_order(codes[earliest])]
+        places = Ragged(starts[earliest], arrays.run_offsets(arrays.changes(codes[earliest])))
+        one = earliest[places.offsets[:-1]]
+        distinct = self._rows(chunk, routes[one], places, (ends - starts)[one], content.take(one))
+        return pa.concat_tables([distinct, self._copies(chunk, starts[is_copy], ends[is_copy])])
+
+    def _compare(self, starts: np.ndarray, ends: np.ndarray) -> _Compared:
+        words = self._words
+        first, last = (words.starts[starts], words.ends[ends - 1]) if words else (starts, ends)
+        content = arrays.slices(self._text.values, first, last - first).to_binary()
+        return _compare(content, self._doc_ids.take(self._symbols.rows_at(starts)).to_numpy())
+
+    def _copies(self, chunk: int, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
+        starts, ends = arrays.merge_spans(starts, ends, self._symbols.rows_at(starts))
+        places = Ragged(starts, np.arange(len(starts) + 1))
+        no_content = pa.repeat(b"", len(starts))
+        return self._rows(chunk, address(chunk, starts), places, ends - starts, no_content)
+
+    def _rows(
+        self, chunk: int, routes: np.ndarray, places: Ragged, lengths: np.ndarray, content: pa.Array
+    ) -> pa.Table:
+        first_places = places.values[places.offsets[:-1]]
+        return pa.table(
+            {
+                "route": routes.view(np.int64),
+                "doc_id": self._doc_ids.take(self._symbols.rows_at(first_places)),
+                "chunk": np.full(len(routes), chunk),
+                "starts": places.to_lists(),
+                "length": lengths,
+                "content": content,
+            }
+        )
 
     def _least_hashes(self, width: int) -> np.ndarray:
         """For the window at each symbol, the least hash among its runs of `width` symbols."""
@@ -187,12 +216,19 @@ class _Anchored:
         return least
 
 
-def _later_copies(content: pa.Array, doc_ids: np.ndarray) -> np.ndarray:
-    """For each passage, whether a document with a smaller id has the very same one."""
+class _Compared(NamedTuple):
+    """Passages, a number that equal ones share, and whether an earlier document has the same."""
+
+    content: pa.Array
+    codes: np.ndarray
+    is_copy: np.ndarray
+
+
+def _compare(content: pa.Array, doc_ids: np.ndarray) -> _Compared:
     codes = content.dictionary_encode().indices.to_numpy()
     earliest = np.full(len(codes), np.iinfo(np.int64).max)
     np.minimum.at(earliest, codes, doc_ids)
-    return doc_ids > earliest[codes]
+    return _Compared(content, codes, doc_ids > earliest[codes])
 
 
 def _search(batches: Iterable[pa.RecordBatch], method: Method) -> Iterator[pa.RecordBatch]:
@@ -200,14 +236,13 @@ def _search(batches: Iterable[pa.RecordBatch], method: Method) -> Iterator[pa.Re
     waiting = []
     for batch in batches:
         passages = pa.concat_batches([*waiting, batch])
-        content = passages["content"]
-        copies = _later_copies(content, passages["doc_id"].to_numpy())
-        copies |= texts.byte_lengths(content) == 0
-        yield passages.select(["chunk", "start", "end"]).filter(copies)
+        content, _, is_copy = _compare(passages["content"], passages["doc_id"].to_numpy())
+        is_copy |= texts.byte_lengths(content) == 0
+        copies, passages = passages.filter(is_copy), passages.filter(~is_copy)
+        yield _in_chunks(copies, np.zeros(len(copies), np.int64), copies["length"].to_numpy())
 
-        passages = passages.filter(~copies)
         routes = arrays.run_offsets(arrays.changes(passages["route"].to_numpy()))
-        filled = arrays.offsets_of(pc.subtract(passages["end"], passages["start"]).to_numpy())
+        filled = arrays.offsets_of(passages["length"].to_numpy())
         cuts = arrays.portions(np.diff(filled[routes]), method.shard_symbols)
         shards = [passages[routes[first] : routes[last]] for first, last in cuts]
         yield from (_search_shard(shard, method) for shard in shards[:-1])
@@ -223,7 +258,17 @@ def _search_shard(passages: pa.RecordBatch, method: Method) -> pa.RecordBatch:
     starts = np.flatnonzero(method.repeats(symbols, owners.astype(np.int32), method.window))
     starts, ends = arrays.merge_spans(starts, starts + method.window, symbols.rows_at(starts))
     rows = symbols.rows_at(starts)
-    shift = passages["start"].to_numpy()[rows] - symbols.offsets[rows]
+    origins = symbols.offsets[rows]
+    return _in_chunks(passages.drop_columns("content").take(rows), starts - origins, ends - origins)
+
+
+def _in_chunks(passages: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    """Turn one span of each passage into spans of its chunk, wherever the passage stands there."""
+    places = arrays.from_lists(passages["starts"])
+    rows = places.row_numbers()
+    apart = address(rows, places.values)
+    starts, ends = arrays.merge_spans(apart + starts[rows], apart + ends[rows], rows)
+    rows, first = located(starts)
     return pa.record_batch(
-        {"chunk": passages["chunk"].take(rows), "start": starts + shift, "end": ends + shift}
+        {"chunk": passages["chunk"].take(rows), "start": first, "end": first + ends - starts}
     )

@@ -50,6 +50,11 @@ def address(chunk: int | np.ndarray, places: np.ndarray) -> np.ndarray:
     return chunk << _PLACE_BITS | places.astype(np.int64)
 
 
+def located(addresses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chunks and places that `address` was given."""
+    return np.divmod(addresses, 1 << _PLACE_BITS)
+
+
 class Tally:
     """Totals over `buckets` chunks: `replies` makes the notes from which a chunk reads `totals`.
 

@@ -71,6 +71,15 @@ def test_a_repeat_is_judged_on_the_input_and_never_crosses_documents(spark):
     }
 
 
+@pytest.mark.parametrize(
+    ("remove", "size"), [(remove_repeated_words, 1), (remove_repeated_bytes, 3)]
+)
+def test_one_word_a_million_times_over_stays_in_its_first_document(spark, remove, size):
+    rows = [(1, "ha " * 10**6), (2, "ha " * (10**6 + 5)), (3, "ha " * 20)]
+    found = remove(frame(spark, rows), chunk_bytes=10**6).select("doc_id", "n_removed")
+    assert dict(found.collect()) == {1: 0, 2: size * 1_000_005, 3: size * 20}
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_words, remove_repeated_bytes])
 @pytest.mark.parametrize("rows", [[], [(1, None), (None, "")]])
 def test_a_table_without_text_loses_nothing(spark, remove, rows):
