@@ -73,6 +73,7 @@ def cross_entropy_difference(
         return grams.scores(rows["doc_id"], tally.totals(chunk, grams.counts, gram_replies), prior)
 
     words = tally.replies(chunks, lambda _, rows, target: _Tokens(rows, target).counts, targets)
+    words = stage(words, "vocabulary")
     grams = tally.replies(chunks, lambda *chunk: ngrams(*chunk).counts, targets, words)
     return chunks.apply(score, _SCORES, targets, words, grams)
 
