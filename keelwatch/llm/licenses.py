@@ -99,6 +99,20 @@ def _words(column: pa.Array) -> texts.Words:
     return texts.split(texts.lower(texts.utf8(column)), texts.LETTERS_AND_DIGITS)
 
 
+def _unbeaten(matches: list[_Match]) -> list[_Match]:
+    """Of sorted matches, the base ones and those that no more similar one mostly overlaps."""
+    beaten, overlapping = set(), []
+    for match in (match for match in matches if not match.base):
+        overlapping = [other for other in overlapping if other.end > match.start]
+        for other in overlapping:
+            shared = min(match.end, other.end) - match.start
+            joint = max(match.end, other.end) - other.start
+            if 2 * shared > joint and match.similarity != other.similarity:
+                beaten.add(min(match, other, key=lambda rival: rival.similarity))
+        overlapping.append(match)
+    return [match for match in matches if match not in beaten]
+
+
 class _Library:
     """The templates as words, with how many of those each may lose."""
 
@@ -165,18 +179,7 @@ class _Library:
             for span in spans
             for diagonal in span["diagonals"]
         )
-        found = sorted({match for match in aligned if match})
-        beaten = set()
-        rivals = [match for match in found if not match.base]
-        for number, match in enumerate(rivals):
-            for other in map(rivals.__getitem__, range(number + 1, len(rivals))):
-                if other.start >= match.end:
-                    break
-                shared = min(match.end, other.end) - other.start
-                if 2 * shared > max(match.end, other.end) - match.start:
-                    best = max(match.similarity, other.similarity)
-                    beaten.update(m for m in (match, other) if m.similarity < best)
-        return [match for match in found if match not in beaten]
+        return _unbeaten(sorted({match for match in aligned if match}))
 
     def _align(self, words: pa.Array, number: int, diagonal: int) -> _Match | None:
         """Align a template with the words on a diagonal, and as far around as its edits reach."""
