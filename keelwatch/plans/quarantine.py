@@ -27,7 +27,8 @@ def quarantine(store: Store, source: str, refused: DataFrame) -> int:
     that is in the log already is counted, but not logged again.
     """
     log, seen = LOGS[source], Observation()
-    logged = store.read(log).select(*log.key, F.lit(True).alias("logged"))
+    overlap = store.read(log).where(F.col("seq") >= refused.select(F.min("seq")).scalar())
+    logged = overlap.select(*log.key, F.lit(True).alias("logged"))
     details = [name for name in refused.columns if name not in (*LINEAGE, "reasons")]
     entries = (
         refused.withColumn("record", F.to_json(F.struct(*details), _EXACT_TIMES))
