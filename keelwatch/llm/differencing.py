@@ -42,26 +42,22 @@ def partition(sizes: Sequence[int], count: int) -> list[Window]:
 
 
 def fit(sizes: Sequence[int], capacity: int) -> list[Window]:
-    """Partition sizes of at most `capacity`, raising the count until no window exceeds it.
+    """Partition sizes of at most `capacity` into few windows, none of which exceeds it.
 
-    The count starts at a lower bound and rises in doubling steps. The last step is then halved back
-    to a count that fits while the one below does not.
+    The count starts at a lower bound. Windows within the capacity are kept; the items of the others
+    add up to more than those can hold, and are partitioned again with a higher count.
     """
-
-    def attempt(count: int) -> list[Window] | None:
-        windows = partition(sizes, count)
-        return windows if all(load <= capacity for load, _ in windows) else None
-
     if max(sizes, default=0) > capacity:
         raise ValueError("an item exceeds the capacity")
-    count = max(math.ceil(sum(sizes) / capacity), sum(2 * size > capacity for size in sizes))
-    too_few = count - 1
-    while (windows := attempt(count)) is None:
-        too_few, count = count, count + 2 * (count - too_few)
-    while count - too_few > 1:
-        middle = (too_few + count) // 2
-        if fewer := attempt(middle):
-            windows, count = fewer, middle
-        else:
-            too_few = middle
+    windows, left = [], range(len(sizes))
+    while left:
+        own, overflow = [sizes[item] for item in left], []
+        count = max(math.ceil(sum(own) / capacity), sum(2 * size > capacity for size in own))
+        for load, places in partition(own, count):
+            items = tuple(left[place] for place in places)
+            if load <= capacity:
+                windows.append((load, items))
+            else:
+                overflow += items
+        left = overflow
     return windows

@@ -25,6 +25,9 @@ _PIECES = (
 )
 _ID_BYTES = 4
 
+# Some pieces, and for each window that they form, the numbers of its pieces.
+_Packed = tuple[pa.RecordBatch, Ragged]
+
 
 def pack(
     docs: DataFrame,
@@ -32,15 +35,14 @@ def pack(
     tokenizer_path: str | None = None,
     *,
     separator_id: int = 0,
-    max_rest: int | None = None,
-    pool_size: int = 512,
+    max_padding: float = 0.03,
+    pool_size: int = 1024,
 ) -> DataFrame:
     """Cut every document's ids into pieces and put those in sequences of at most `capacity` ids.
 
-    A document is its text's ids followed by `separator_id`. It first fills whole sequences. Its
-    rest is cut into equal pieces of at most `max_rest` ids, by default half the capacity, and those
-    of `pool_size` or more are balanced together. A larger `max_rest` means fewer cuts and more
-    padding.
+    A document is its text's ids followed by `separator_id`. It first fills whole sequences, and the
+    rests of about `pool_size` documents are balanced together. A rest is only cut further if its
+    sequence would have more than the share `max_padding` of padding and a sequence can be saved.
 
     Returns for each piece `doc_id`, `start` (its document's ids before it), `length`, `ids` (as
     little-endian unsigned 32-bit numbers), `doc_tokens`, `sequence_id` and `offset` in that
@@ -50,19 +52,15 @@ def pack(
     is repeated. Pieces of equal length go by the order of their documents, so a retried task packs
     as it did before. Other columns are ignored, and an empty table gives no rows.
     """
-    max_rest = (capacity + 1) // 2 if max_rest is None else max_rest
-    if not 1 <= max_rest <= capacity or pool_size < 1:
-        raise ValueError("all sizes must be positive, and max_rest within the capacity")
+    if capacity < 1 or pool_size < 1 or max_padding < 0:
+        raise ValueError("capacity and pool_size must be positive, and max_padding not negative")
     tokenizer_json = read_tokenizer(tokenizer_path)
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer_json)
-        pieces = (
-            _cut(slab["doc_id"], _ids(encoder, slab["text"], separator_id), capacity, max_rest)
-            for slab in texts.slabs(batches)
-        )
+        whole_texts = (_tokenized(slab, encoder, separator_id) for slab in texts.slabs(batches))
         next_id = TaskContext.get().partitionId() << 32
-        for packed, windows in _fill(pieces, capacity, pool_size):
+        for packed, windows in _fill(whole_texts, capacity, max_padding, pool_size):
             yield _numbered(packed, windows, next_id)
             next_id += len(windows.lengths)
 
@@ -90,51 +88,77 @@ def sequences(pieces: DataFrame, capacity: int = 1024, padding_id: int = 0) -> D
     )
 
 
-def _ids(encoder: Encoder, column: pa.Array, separator_id: int) -> Ragged:
-    ids = encoder.encode(texts.utf8(column))
-    closed = np.insert(ids.values, ids.offsets[1:], separator_id)
-    return Ragged(closed, arrays.offsets_of(ids.lengths + 1))
+def _tokenized(docs: pa.RecordBatch, encoder: Encoder, separator_id: int) -> pa.RecordBatch:
+    """Each document as one piece."""
+    ids = encoder.encode(texts.utf8(docs["text"]))
+    closed, lengths = np.insert(ids.values, ids.offsets[1:], separator_id), ids.lengths + 1
+    return pa.record_batch(
+        {
+            "doc_id": docs["doc_id"],
+            "start": np.zeros_like(lengths),
+            "length": lengths,
+            "ids": Ragged(closed, arrays.offsets_of(lengths)).to_binary(),
+            "doc_tokens": lengths,
+        }
+    )
 
 
-def _cut(doc_ids: pa.Array, ids: Ragged, capacity: int, max_rest: int) -> pa.RecordBatch:
-    whole, rest = np.divmod(ids.lengths, capacity)
-    parts = -(-rest // max_rest)
-    doc = np.repeat(np.arange(len(whole)), whole + parts)
-    number = arrays.ranges(np.zeros_like(whole), whole + parts)
-    in_rest = np.maximum(number - whole[doc], 0)
-    starts = (number - in_rest) * capacity + in_rest * rest[doc] // np.maximum(parts[doc], 1)
-    pieces = Ragged(ids.values, np.append(ids.offsets[doc] + starts, len(ids.values)))
+def _cut(pieces: pa.RecordBatch, widths: np.ndarray) -> pa.RecordBatch:
+    """Cut each piece into parts of its width, and a rest."""
+    lengths, packed = pieces["length"].to_numpy(), texts.utf8(pieces["ids"])
+    parts = -(-lengths // widths)
+    piece = np.repeat(np.arange(len(parts)), parts)
+    skipped = arrays.ranges(np.zeros_like(parts), parts) * widths[piece]
+    edges = np.append(packed.offsets[piece] + skipped * _ID_BYTES, len(packed.values))
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(doc),
-            "start": starts,
-            "length": pieces.lengths,
-            "ids": pieces.to_binary(),
-            "doc_tokens": ids.lengths[doc],
+            "doc_id": pieces["doc_id"].take(piece),
+            "start": pieces["start"].to_numpy()[piece] + skipped,
+            "length": np.diff(edges) // _ID_BYTES,
+            "ids": Ragged(packed.values, edges).to_binary(),
+            "doc_tokens": pieces["doc_tokens"].take(piece),
         }
     )
 
 
 def _fill(
-    batches: Iterable[pa.RecordBatch], capacity: int, pool_size: int
-) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
-    """Batches of pieces, each with the windows that they form. The last pool takes what is left."""
-
-    def balanced(pool: pa.RecordBatch) -> tuple[pa.RecordBatch, Ragged]:
-        windows = [items for _, items in differencing.fit(pool["length"].to_pylist(), capacity)]
-        return pool, Ragged(np.concatenate(windows), arrays.offsets_of(list(map(len, windows))))
-
+    batches: Iterable[pa.RecordBatch], capacity: int, max_padding: float, pool_size: int
+) -> Iterator[_Packed]:
+    """Put whole documents in windows. The last pool takes what is left, so that none is small."""
     waiting = []
-    for pieces in batches:
+    for batch in batches:
+        pieces = _cut(batch, np.full(len(batch), capacity))
         lengths = pieces["length"].to_numpy()
         whole = np.flatnonzero(lengths == capacity)
         yield pieces, Ragged(whole, np.arange(len(whole) + 1))
         rests = pa.concat_batches([*waiting, pieces.filter(lengths < capacity)])
         while len(rests) >= 2 * pool_size:
-            yield balanced(rests[:pool_size])
+            yield from _balance(rests[:pool_size], capacity, max_padding)
             rests = rests[pool_size:]
-        waiting = [rests] if len(rests) else []
-    yield from map(balanced, waiting)
+        waiting = [rests]
+    for rests in waiting:
+        yield from _balance(rests, capacity, max_padding)
+
+
+def _balance(pool: pa.RecordBatch, capacity: int, max_padding: float) -> Iterator[_Packed]:
+    """Fit a pool into windows. The pieces of the loosely filled ones are cut and refitted."""
+
+    def items_of(windows: list[differencing.Window]) -> Ragged:
+        items = np.array([item for _, own in windows for item in own], np.int64)
+        return Ragged(items, arrays.offsets_of([len(own) for _, own in windows]))
+
+    least_load = (1 - max_padding) * capacity
+    while True:
+        windows = differencing.fit(pool["length"].to_pylist(), capacity)
+        loose = [(load, items) for load, items in windows if load < least_load]
+        if sum(capacity - load for load, _ in loose) < capacity:
+            yield pool, items_of(windows)
+            return
+        yield pool, items_of([(load, items) for load, items in windows if load >= least_load])
+        pool = pool.take(items_of(loose).values)
+        # Differencing needs unequal sizes, so even pieces of one length are cut in varied places.
+        kept_share = np.linspace(0.5, 1, len(pool), endpoint=False)
+        pool = _cut(pool, 1 + ((pool["length"].to_numpy() - 1) * kept_share).astype(np.int64))
 
 
 def _numbered(pieces: pa.RecordBatch, windows: Ragged, first_id: int) -> pa.RecordBatch:

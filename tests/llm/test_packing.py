@@ -60,7 +60,15 @@ def test_every_id_is_packed_once_and_little_is_padding(spark, capacity):
         filled[piece.sequence_id] += piece.length
     assert found == wanted
     assert max(filled.values()) <= capacity
-    assert wanted.total() >= 0.95 * capacity * len(filled)
+    assert wanted.total() >= 0.97 * capacity * len(filled)
+
+
+@pytest.mark.parametrize(("max_padding", "n_sequences"), [(1, 100), (0.03, 60)])
+def test_documents_are_only_cut_to_save_padding(spark, max_padding, n_sequences):
+    docs = frame(spark, [(number, " a" * 599) for number in range(100)]).coalesce(1)
+    pieces = pack(docs, 1000, max_padding=max_padding).collect()
+    assert len({piece.sequence_id for piece in pieces}) in (n_sequences, n_sequences + 1)
+    assert (len(pieces) == 100) == (max_padding == 1)
 
 
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
@@ -88,7 +96,7 @@ def test_differencing_gives_the_textbook_partitions():
     assert loads(differencing.partition([8, 7, 6, 5, 4], 2)) == [14, 16]
     assert loads(differencing.partition([8, 7, 6, 5, 4], 3)) == [8, 11, 11]
     assert loads(differencing.fit([8, 7, 6, 5, 4], 16)) == [14, 16]
-    assert loads(differencing.fit([8, 7, 6, 5, 4], 15)) == [8, 11, 11]
+    assert loads(differencing.fit([8, 7, 6, 5, 4], 15)) == [7, 9, 14]
 
 
 @settings(deadline=None, database=None)
