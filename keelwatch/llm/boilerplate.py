@@ -61,15 +61,14 @@ def remove_boilerplate(
     per_site = (
         boilerplate_lines(docs, site, max_share, min_pages)
         .groupBy("site")
-        .agg(F.collect_list("line_hash").alias("boilerplate"))
+        .agg(F.sort_array(F.collect_list("line_hash")).alias("boilerplate"))
+        .withColumn("strides", _strides(F.array_size("boilerplate")))
     )
-    pages = boxed(docs, _site(site), _lines(F.col("text")).alias("lines"))
-    pages = lookup(pages, broadcast_if_small(stage(per_site, "boilerplate")), "site")
-
-    def stays(line: Column) -> Column:
-        return ~F.array_contains("boilerplate", _line_hash(line)).eqNullSafe(True)
-
-    return pages.withColumn("kept", F.filter("lines", stays)).select(
+    per_site = broadcast_if_small(stage(per_site, "boilerplate"))
+    pages = lookup(boxed(docs, _site(site)), per_site, "site")
+    pages = pages.withColumn("lines", _lines(F.col("row.text")))
+    kept = F.zip_with("lines", F.transform("lines", _line_hash), _unless_boilerplate)
+    return pages.withColumn("kept", F.array_compact(kept)).select(
         "row",
         F.zeroifnull(F.array_size("lines")).cast("long").alias("n_lines"),
         F.zeroifnull(F.array_size("lines") - F.array_size("kept")).cast("long").alias("n_removed"),
@@ -77,6 +76,26 @@ def remove_boilerplate(
     )
 
 
+def _strides(size: Column) -> Column:
+    """The powers of two up to `size`, largest first: the steps of a binary search."""
+    exponents = F.sequence(F.length(F.bin(size)) - 1, F.lit(0))
+    return F.transform(exponents, lambda exponent: F.pow(2, exponent).cast("int"))
+
+
+def _unless_boilerplate(line: Column, line_hash: Column) -> Column:
+    """The line, or null if its hash is in the ascending `boilerplate` of its site.
+
+    This is a binary search, since a scan would take the square of a long page that a site repeats.
+    """
+
+    def advance(place: Column, stride: Column) -> Column:
+        ahead = place + stride
+        return F.when(F.get("boilerplate", ahead) <= line_hash, ahead).otherwise(place)
+
+    nearest = F.get("boilerplate", F.aggregate("strides", F.lit(0), advance))
+    return F.when(nearest == line_hash, None).otherwise(line)
+
+
 def _site(site: Column | str) -> Column:
     column = F.col(site) if isinstance(site, str) else site
     return F.coalesce(column.cast("string"), F.lit("")).alias("site")

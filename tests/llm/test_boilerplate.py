@@ -48,6 +48,18 @@ def test_sites_can_be_hosts_and_pages_very_long(spark):
     assert found == [(100_001, 1, body), (1, 1, ""), (1, 0, "Home")]
 
 
+def test_any_amount_of_boilerplate_is_told_from_the_lines_between(spark):
+    amounts = [*range(1, 18), 60_000]
+    pages, expected = [], []
+    for amount in amounts:
+        for page in "ab":
+            own = [f"{page}{number}" for number in range(amount)]
+            mixed = (f"menu {number}\n{line}" for number, line in enumerate(own))
+            pages.append((f"site {amount}", "\n".join(mixed)))
+            expected.append((2 * amount, amount, "\n".join(own)))
+    assert cleaned(spark, pages, min_pages=2) == expected
+
+
 def test_repeated_rows_are_pages_and_keep_all_their_columns(spark):
     docs = frame(spark, [(None, "x")] * 5, source=["a"] * 5)
     pages = remove_boilerplate(docs)
