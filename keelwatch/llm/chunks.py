@@ -3,6 +3,9 @@
 A document's chunk is a hash of its id and text, so copies and sources are spread evenly. A chunk's
 rows always come in the same order. A later pass, or the retry of a lost task, can therefore be told
 about a place in a chunk by its number alone. The passes of one query share one shuffle of the text.
+
+Rows that agree in both id and text have one hash. If the repeats of one row would overfill a chunk,
+all rows are numbered and dealt by their number. The numbers are stored, so a retry sees the same.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelwatch.llm.frames import documents, row_key
+from keelwatch.llm.frames import documents, row_key, stage
 from keelwatch.operators.frames import union_all
 
 CHUNK_BYTES = 4 << 20
@@ -28,10 +31,19 @@ class Chunks:
     """Documents in `count` chunks. `rows` holds their `chunk`, `doc_id`, `text` and `row_key`."""
 
     def __init__(self, docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> None:
-        docs = documents(docs)
-        size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0]
-        self.count = math.ceil((size or 1) / chunk_bytes)
-        chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count))
+        docs, dealt_by = documents(docs), F.xxhash64("doc_id", "text")
+        size = (F.zeroifnull(F.octet_length("text")) + _ROW_BYTES).alias("size")
+        all_bytes, repeated_bytes = (
+            docs.groupBy(dealt_by, size)
+            .count()
+            .selectExpr("coalesce(sum(size * count), 1)", "coalesce(max(size * (count - 1)), 0)")
+            .first()
+        )
+        if repeated_bytes > chunk_bytes:
+            docs = stage(docs.withColumn("number", F.monotonically_increasing_id()), "numbered")
+            dealt_by = F.xxhash64("number")
+        self.count = math.ceil(all_bytes / chunk_bytes)
+        chunk = F.pmod(dealt_by, F.lit(self.count))
         self.rows = docs.select(chunk.alias("chunk"), "doc_id", "text", row_key())
 
     def apply(self, work: Callable[..., pa.Table], schema: str, *notes: DataFrame) -> DataFrame:
