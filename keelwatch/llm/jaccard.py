@@ -3,14 +3,15 @@
 1. Shingles are counted over the corpus and put in one global order, the rarest first. Similar sets
    share a shingle among their first few, their *prefix* (Bayardo, Ma and Srikant, 2007). A document
    whose prefix is all its own can link with nothing.
-2. Equal sets become one *class*, so that copies are never paired.
+2. Sets of one size that differ only in shingles that no other has would take the same path through
+   the trie, and become one *class*. So neither copies nor the fillings of one form are ever paired.
 3. A class is sent along one *route* for each document that is the first to hold a shingle of its
    prefix. Sets that share such a shingle meet, yet a near copy travels once, not once per shingle.
 4. A route with more sets than a task should hold is cut into blocks, and each two blocks are a
    *tile*. `prefix_tree` joins a tile, which reports a count and a group per set, but no pairs.
 5. The groups of all tiles are merged into connected components.
 
-Counting the links of `n` different near copies takes time in proportion to `n * n`. Finding their
+Counting the links among `n` similar classes takes time in proportion to `n * n`. Finding their
 component does not: if no counts are asked for, each block first meets just one other, and the sets
 that this joins up are not compared with each other again.
 
@@ -41,7 +42,7 @@ from keelwatch.operators.lookup import lookup
 
 _PROFILES = (
     "place long, doc_id long, row_key string, n_shingles long, "
-    "digest binary, routes array<long>, tokens array<long>"
+    "digest binary, links_within boolean, routes array<long>, tokens array<long>"
 )
 _LINKS = "node long, group long, n_links long"
 _HASH_BITS = 57
@@ -86,11 +87,13 @@ def similarity_groups(
     found = meetings.roots_and_links() if count_links else meetings.roots()
     linked_classes = classes.join(found, "node", "left")
 
-    rows = profiles.select("place", "doc_id", "row_key", "n_shingles", "digest")
+    rows = profiles.drop("routes", "tokens")
     members = lookup(rows.where("digest IS NOT NULL"), linked_classes, "digest", "inner")
-    members = stage(members.withColumn("root", F.coalesce("root", "node")), "shingle-members")
+    root = F.expr("coalesce(root, IF(links_within, node, place))")
+    members = stage(members.withColumn("root", root), "shingle-members")
     rank = F.struct(F.isnull("doc_id"), "doc_id", "place")
     firsts = members.groupBy("root").agg(F.min(rank).alias("first"))
+    n_links = "coalesce(IF(links_within, copies - 1, 0), 0) + coalesce(n_links, 0) AS n_links"
     return (
         lookup(members, firsts, "root", "inner")
         .unionByName(rows.where("digest IS NULL"), allowMissingColumns=True)
@@ -100,7 +103,7 @@ def similarity_groups(
             "coalesce(first.doc_id, doc_id) AS component_id",
             "coalesce(first.place = place, true) AS is_first",
             "row_key",
-            *(["coalesce(copies - 1, 0) + coalesce(n_links, 0) AS n_links"] if count_links else []),
+            *([n_links] if count_links else []),
         )
     )
 
@@ -157,7 +160,11 @@ class _Shingled:
         self.counts = Counts(keys, [np.bincount(codes)], first_holder)
 
     def profiles(self, chunk: int, totals: Totals, threshold: Fraction) -> pa.Table:
-        """Each row's size; a digest if it may link; routes and tokens for a digest's first row."""
+        """Each row's size and, if it may link, the digest of its class.
+
+        `links_within` says whether two sets of that class are similar to each other. Only the first
+        row of a class has `routes` and `tokens`.
+        """
         (frequency,) = totals.counts
         rarity = np.minimum(np.ceil(2 * np.log2(frequency)), 63).astype(np.int64)
         ordered = rarity << _HASH_BITS | (self.counts.keys >> 64 - _HASH_BITS).astype(np.int64)
@@ -166,14 +173,15 @@ class _Shingled:
         shared = self._sets.where(frequency[self._sets.values] > 1)
         least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
         prefixes = np.where(sizes > 0, shared.lengths - least_overlap + 1, 0)
+        union_of_two = 2 * sizes - shared.lengths
+        links_within = shared.lengths * threshold.denominator >= union_of_two * threshold.numerator
 
         digests, routes, tokens = ([None] * len(sizes) for _ in range(3))
         seen = set()
         for row in np.flatnonzero(prefixes > 0):
             codes = shared.row(row)
             codes = codes[np.argsort(ordered[codes])]
-            unique_mark = places[row] if len(codes) < sizes[row] else -1
-            digests[row] = xxhash.xxh3_128_digest(np.append(ordered[codes], unique_mark))
+            digests[row] = xxhash.xxh3_128_digest(np.append(ordered[codes], sizes[row]))
             if digests[row] not in seen:
                 seen.add(digests[row])
                 routes[row] = np.unique(totals.origins[codes[: prefixes[row]]])
@@ -185,6 +193,7 @@ class _Shingled:
                 "row_key": self._docs["row_key"],
                 "n_shingles": sizes,
                 "digest": pa.array(digests, pa.binary()),
+                "links_within": links_within,
                 "routes": pa.array(routes, pa.list_(pa.int64())),
                 "tokens": pa.array(tokens, pa.list_(pa.int64())),
             }
@@ -207,13 +216,11 @@ class _Meetings:
         )
 
     def roots_and_links(self) -> DataFrame:
-        """For each linked class, its `n_links` and its `root` as in `roots`."""
-        links = self._links(self._in_blocks(self._trips), "sequence(0, blocks - 1)")
-        totals = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-        return totals.join(_roots(links), "node", "left")
+        """Like `roots`, with `n_links`: the rows of other classes that each row is linked to."""
+        return _merged(self._links(self._in_blocks(self._trips), "sequence(0, blocks - 1)"))
 
     def roots(self) -> DataFrame:
-        """For each class that is not the first of its component, the `root` that is."""
+        """For each class that is linked to another, its `root`: the first of its component."""
         trips = stage(self._in_blocks(self._trips), "shingle-trips")
         links = self._links(trips, "IF(block = 0, sequence(0, blocks - 1), array(0, block))")
         roots = _roots(links)
@@ -256,8 +263,15 @@ class _Meetings:
         )
 
 
+def _merged(links: DataFrame) -> DataFrame:
+    """Each class's `n_links` and `root` over all tiles."""
+    totals = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    rooted = totals.join(roots_by_shared(links, "node", "group"), "node", "left")
+    return rooted.withColumn("root", F.coalesce("root", "node"))
+
+
 def _roots(links: DataFrame) -> DataFrame:
-    return roots_by_shared(links, "node", "group")
+    return _merged(links).drop("n_links")
 
 
 def _join(tile: pa.Table, threshold: Fraction) -> pa.Table:

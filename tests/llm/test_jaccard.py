@@ -64,6 +64,31 @@ def test_without_counts_a_crowd_of_near_copies_forms_the_same_groups(spark):
     assert 10 < len(firsts) < 200
 
 
+def filled_in(form, own_words, count):
+    """Texts that have the 40 words of one form, followed by words that no other text has."""
+    shared = [f"{form}{place}" for place in range(40)]
+    own = ([f"{form}-{number}-{place}" for place in range(own_words)] for number in range(count))
+    return [" ".join(shared + words) for words in own]
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_the_fillings_of_a_form_are_linked_only_where_they_are_similar(spark, count_links):
+    at_the_threshold, below_it = filled_in("a", 5, 6), filled_in("b", 6, 6)
+    through_the_blank_form = [*filled_in("c", 9, 6), *filled_in("c", 10, 6), *filled_in("c", 0, 1)]
+    rows = list(enumerate([*at_the_threshold, *below_it, *through_the_blank_form]))
+    groups = similarity_groups(frame(spark, rows), 1, count_links=count_links, chunk_bytes=2000)
+    results, firsts = brute_force(rows, 1, Fraction(4, 5))
+    columns = COLUMNS if count_links else COLUMNS[:3]
+    assert bag(groups, *columns) == Counter(row[: len(columns)] for row in results)
+    assert len(firsts) == 1 + 6 + 1
+
+
+def test_the_links_in_a_mass_of_fillings_and_of_repeated_rows_are_all_counted(spark):
+    rows = [*enumerate(filled_in("a", 1, 30_000)), *[(-1, *filled_in("b", 0, 1))] * 30_000]
+    groups = similarity_groups(frame(spark, rows), chunk_bytes=1 << 20)
+    assert bag(groups, "component_id", "n_links") == {(0, 29_999): 30_000, (-1, 29_999): 30_000}
+
+
 def test_a_similarity_of_exactly_the_threshold_links_and_one_row_stays(spark):
     def text(first, last):
         return " ".join(f"w{number}" for number in range(first, last))
