@@ -43,8 +43,10 @@ def assign_shards(
     table gives no rows.
     """
     members = stage(_members(docs, group).drop("row"), "shard-members")
-    placed = stage(lookup(members, _group_shards(members, capacity, n_shards), "group"), "shards")
-    return with_position(placed, Ordering(["shard"], ["order", "group"]), "slot").select(
+    placed = lookup(members, _group_shards(members, capacity, n_shards), "group")
+    # Stored numbers tell repeated rows apart, so that a mass of them can be cut into slices too.
+    placed = stage(placed.withColumn("number", F.monotonically_increasing_id()), "shards")
+    return with_position(placed, Ordering(["shard"], ["order", "group", "number"]), "slot").select(
         "doc_id", "size", "text_crc32", "shard", (F.col("slot") - 1).alias("slot")
     )
 
