@@ -10,12 +10,16 @@ from keelwatch.sources.scratch import materialize
 
 BROADCAST_BYTES = 16 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def documents(docs: DataFrame) -> DataFrame:
     """Only `doc_id` and `text`, in the types and with the session options that operators expect."""
-    configure(docs.sparkSession)
+    options = configure(docs.sparkSession).conf
+    # A default batch is tens of megabytes of text, which the JVM and Python both hold off the heap.
+    if options.get(_BATCH_BYTES, None) is None:
+        options.set(_BATCH_BYTES, "2m")
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 

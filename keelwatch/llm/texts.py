@@ -102,3 +102,5 @@ def slabs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, end in portions(byte_lengths(batch["text"]), SLAB_BYTES):
             yield batch[start:end]
+    # A Python worker outlives its task, and Arrow's pool would stay at its largest size.
+    pa.default_memory_pool().release_unused()

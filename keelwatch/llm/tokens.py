@@ -16,7 +16,8 @@ from keelwatch.llm.arrays import Ragged
 
 ID_TYPE = "<u4"
 
-_REMEMBERED_WORDS = 1 << 19
+_KNOWN = pa.schema({"word": pa.binary(), "ids": pa.binary()})
+_REMEMBERED_WORDS = 1 << 18
 _BYTES_PER_CALL = 1 << 12
 
 
@@ -41,7 +42,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _byte_level_lengths(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.RecordBatch.from_pylist([], _KNOWN)
 
     def encode(self, text: Ragged) -> Ragged:
         """Each text's ids, as little-endian unsigned 32-bit numbers."""
@@ -54,17 +55,22 @@ class Encoder:
         return Ragged(ids.values, ids.offsets[np.searchsorted(edges, text.offsets)])
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        ids = pa.array(list(map(self._known.get, _objects(words))), pa.binary())
-        new_words = words.filter(ids.is_null())
-        new_ids = self._encode_words(new_words)
-        self._known.update(zip(_objects(new_words), _objects(new_ids)))
-        return pc.replace_with_mask(ids, ids.is_null(), new_ids)
+        """The ids of some distinct words. The words that were used last are remembered.
+
+        They are held in Arrow arrays: as Python objects they would take several times the memory,
+        and a worker would not give it back after its task.
+        """
+        is_wanted = pc.is_in(self._known["word"], words)
+        found, others = self._known.filter(is_wanted), self._known.filter(pc.invert(is_wanted))
+        new_words = words.filter(pc.invert(pc.is_in(words, found["word"])))
+        new = pa.record_batch([new_words, self._encode_words(new_words)], schema=_KNOWN)
+        used = pa.concat_batches([found, new])
+        self._known = pa.concat_batches([used, others])[:_REMEMBERED_WORDS]
+        return used["ids"].take(pc.index_in(words, used["word"]))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode many words per call, and tell their ids apart by the bytes that they stand for."""
-        strings, sizes = _objects(words.view(pa.string())), texts.byte_lengths(words)
+        strings, sizes = _strings(words), texts.byte_lengths(words)
         calls = (self._ids(strings[a:b]) for a, b in arrays.portions(sizes, _BYTES_PER_CALL))
         ids = np.fromiter(chain.from_iterable(calls), ID_TYPE)
         token_starts = arrays.offsets_of(self._token_bytes[ids])
@@ -109,8 +115,8 @@ def _word_edges(text: Ragged) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
-def _objects(values: pa.Array) -> list:
-    return values.to_numpy(zero_copy_only=False).tolist()
+def _strings(words: pa.Array) -> list[str]:
+    return words.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
 
 
 def _as_ids(packed: pa.Array) -> Ragged:

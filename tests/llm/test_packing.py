@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from keelwatch.llm import differencing, texts
+from keelwatch.llm import differencing, texts, tokens
 from keelwatch.llm.packing import pack, sequences
 from keelwatch.llm.tokens import Encoder, read_tokenizer
 from tests.llm.corpus import frame, odd_corpus
@@ -33,6 +33,14 @@ def ids_of(packed: bytes) -> list[int]:
     return np.frombuffer(packed, "<u4").tolist()
 
 
+def test_words_that_were_forgotten_are_encoded_again(encoders, monkeypatch):
+    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 20)
+    encoder, tokenizer = encoders
+    for _, text in odd_corpus()[:60]:
+        ids = encoder.encode(texts.utf8(pa.array([text], pa.string())))
+        assert ids.values.tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
 @settings(deadline=None, database=None, max_examples=400)
 @given(st.lists(TEXTS, min_size=1))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoders, batch):
