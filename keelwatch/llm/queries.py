@@ -7,27 +7,33 @@ independent DuckDB statement of the same name, which the tests compare it with.
 
 from __future__ import annotations
 
+from hashlib import sha256
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelwatch.llm.alignment import align_tokenizers
 from keelwatch.llm.boilerplate import remove_boilerplate
 from keelwatch.llm.decontamination import contamination
+from keelwatch.llm.frames import stage
 from keelwatch.llm.jaccard import similarity_groups
 from keelwatch.llm.licenses import scan_licenses
 from keelwatch.llm.lm_scoring import cross_entropy_difference
 from keelwatch.llm.packing import pack
 from keelwatch.llm.quality import assess_quality
 from keelwatch.llm.sharding import assign_shards
+from keelwatch.llm.simhash import fingerprint_groups, fingerprints
 from keelwatch.llm.substrings import remove_repeated_words
 from keelwatch.llm.suffixes import remove_repeated_bytes
+from keelwatch.llm.vector_codes import compress_vectors
+from keelwatch.operators.lookup import lookup
 
 SQL_FOLDER = Path(__file__).parent / "sql"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table `documents`, `labels` or `benchmark` of a folder."""
+    """The table `documents`, `embeddings`, `labels` or `benchmark` of a folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -131,5 +137,37 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return assessed.select("row.doc_id", *measures, "base_failed", "kept", "log_ratio")
 
 
+def vector_code_compression(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding as eight numbers into trained codebooks, with its error and its label's."""
+    compressed = compress_vectors(
+        read_table(spark, folder, "embeddings"), 8, 16, 6, keep=["vec_id", "label"]
+    )
+    # Wrapped in a struct, the null label is a key like any other.
+    label = F.struct("row.label").alias("label")
+    codes = stage(compressed.codes.select("row.vec_id", label, "code", "error"), "codes")
+    per_label = codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, compressed.codebooks.flat)).encode()).hexdigest()
+    return lookup(codes, per_label, "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual its links are."""
+    aligned = align_tokenizers(read_table(spark, folder, "documents"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256")
+
+
+def simhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash over shingles of three words, and its group within three bits."""
+    groups = fingerprint_groups(fingerprints(read_table(spark, folder, "documents"), 3), 3)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
 def _count(elements: str) -> Column:
     return F.size(elements).cast("long")

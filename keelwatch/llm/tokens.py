@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
@@ -16,15 +17,46 @@ from keelwatch.llm.arrays import Ragged
 
 ID_TYPE = "<u4"
 
-_KNOWN = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 _REMEMBERED_WORDS = 1 << 18
 _BYTES_PER_CALL = 1 << 12
 
 
+def tokenizer_file(path: str | None, default_name: str) -> Path:
+    """The given file, or else the one of the default name in the folder `TOKENIZER_DIR`."""
+    return Path(path) if path else Path(os.environ["TOKENIZER_DIR"]) / default_name
+
+
 def read_tokenizer(path: str | None = None) -> str:
     """A tokenizer's JSON text. The default is `byte_bpe_50k.json` in the folder `TOKENIZER_DIR`."""
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json"
-    return file.read_text(encoding="utf-8")
+    return tokenizer_file(path, "byte_bpe_50k.json").read_text(encoding="utf-8")
+
+
+class WordMemo:
+    """Remembers what was worked out for the words that were used last.
+
+    They are held in Arrow arrays: as Python objects they would take several times the memory, and a
+    worker would not give it back after its task.
+    """
+
+    def __init__(self) -> None:
+        self._known: pa.RecordBatch | None = None
+
+    def look_up(
+        self, words: pa.Array, work_out: Callable[[pa.Array], dict[str, pa.Array]]
+    ) -> pa.RecordBatch:
+        """A row for each of some distinct words. `work_out` gives the columns of the new ones."""
+        if self._known is None:
+            self._known = pa.record_batch({"word": words[:0], **work_out(words[:0])})
+        places = pc.index_in(self._known["word"], words)
+        found, others = self._known.filter(places.is_valid()), self._known.filter(places.is_null())
+        rows = np.full(len(words), -1)
+        rows[places.drop_null().to_numpy()] = np.arange(len(found))
+        new_words = words.filter(rows < 0)
+        rows[rows < 0] = len(found) + np.arange(len(new_words))
+        new = pa.record_batch({"word": new_words, **work_out(new_words)})
+        known = pa.concat_batches([found, new, others])
+        self._known = known[:_REMEMBERED_WORDS]
+        return known.take(rows)
 
 
 class Encoder:
@@ -32,49 +64,40 @@ class Encoder:
 
     A byte-level tokenizer never lets a token run from a word into the white space, comma or full
     stop after it. Its texts can be cut there, and the ids of the parts looked up. Any other kind of
-    tokenizer is handed whole texts.
+    tokenizer is handed whole texts. With `special_as_text`, the strings of special tokens are
+    encoded like any other text.
     """
 
-    def __init__(self, tokenizer_json: str) -> None:
+    def __init__(self, tokenizer_json: str, *, special_as_text: bool = False) -> None:
         # Spark runs one task per core, so threads of the tokenizer's own would only compete.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_bytes = _byte_level_lengths(self._tokenizer)
-        self._known = pa.RecordBatch.from_pylist([], _KNOWN)
+        self._tokenizer.encode_special_tokens = special_as_text
+        self.token_bytes = _byte_level_lengths(self._tokenizer)
+        self._memo = WordMemo()
 
     def encode(self, text: Ragged) -> Ragged:
         """Each text's ids, as little-endian unsigned 32-bit numbers."""
-        if self._token_bytes is None:
+        if self.token_bytes is None:
             whole = text.to_binary().view(pa.string()).to_pylist()
             return _as_ids(pa.array([np.array(self._ids([t]), ID_TYPE).tobytes() for t in whole]))
-        edges = _word_edges(text)
+        edges = word_edges(text)
         words = Ragged(text.values, edges).to_binary().dictionary_encode()
-        ids = _as_ids(self._look_up(words.dictionary).take(words.indices))
+        known = self._memo.look_up(
+            words.dictionary, lambda new: {"ids": self.encode_words(new).to_binary()}
+        )
+        ids = _as_ids(known["ids"].take(words.indices))
         return Ragged(ids.values, ids.offsets[np.searchsorted(edges, text.offsets)])
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of some distinct words. The words that were used last are remembered.
-
-        They are held in Arrow arrays: as Python objects they would take several times the memory,
-        and a worker would not give it back after its task.
-        """
-        is_wanted = pc.is_in(self._known["word"], words)
-        found, others = self._known.filter(is_wanted), self._known.filter(pc.invert(is_wanted))
-        new_words = words.filter(pc.invert(pc.is_in(words, found["word"])))
-        new = pa.record_batch([new_words, self._encode_words(new_words)], schema=_KNOWN)
-        used = pa.concat_batches([found, new])
-        self._known = pa.concat_batches([used, others])[:_REMEMBERED_WORDS]
-        return used["ids"].take(pc.index_in(words, used["word"]))
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
+    def encode_words(self, words: pa.Array) -> Ragged:
         """Encode many words per call, and tell their ids apart by the bytes that they stand for."""
         strings, sizes = _strings(words), texts.byte_lengths(words)
         calls = (self._ids(strings[a:b]) for a, b in arrays.portions(sizes, _BYTES_PER_CALL))
         ids = np.fromiter(chain.from_iterable(calls), ID_TYPE)
-        token_starts = arrays.offsets_of(self._token_bytes[ids])
-        return Ragged(ids, np.searchsorted(token_starts, arrays.offsets_of(sizes))).to_binary()
+        token_starts = arrays.offsets_of(self.token_bytes[ids])
+        return Ragged(ids, np.searchsorted(token_starts, arrays.offsets_of(sizes)))
 
     def _ids(self, parts: list[str]) -> list[int]:
         encode = self._tokenizer.encode_batch_fast
@@ -82,7 +105,7 @@ class Encoder:
 
 
 def _byte_level_lengths(tokenizer: Tokenizer) -> np.ndarray | None:
-    """The number of bytes that each id stands for, if texts may be cut at `_word_edges`."""
+    """The number of bytes that each id stands for, if texts may be cut at `word_edges`."""
     splitter, vocabulary = tokenizer.pre_tokenizer, tokenizer.get_vocab()
     added = tokenizer.get_added_tokens_decoder().values()
     added_text = texts.utf8(pa.array([token.content for token in added], pa.string()))
@@ -93,7 +116,7 @@ def _byte_level_lengths(tokenizer: Tokenizer) -> np.ndarray | None:
         and not splitter.add_prefix_space
         and all(byte in vocabulary for byte in splitter.alphabet())
         and all(t.content.isascii() and not (t.lstrip or t.rstrip or t.single_word) for t in added)
-        and np.array_equal(_word_edges(added_text), added_text.offsets)
+        and np.array_equal(word_edges(added_text), added_text.offsets)
     ):
         return None
     lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -101,7 +124,7 @@ def _byte_level_lengths(tokenizer: Tokenizer) -> np.ndarray | None:
     return lengths
 
 
-def _word_edges(text: Ragged) -> np.ndarray:
+def word_edges(text: Ragged) -> np.ndarray:
     """Where texts start and end, and where a word is certain to end."""
     data, kind = text.values, texts.kinds_of(text, texts.WORDS_AND_MARKS)
     cuts = np.flatnonzero(kind[1:] < kind[:-1]) + 1
