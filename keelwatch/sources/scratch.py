@@ -7,11 +7,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.sources.folders import WRITE_OPTIONS, Folder
 
+# The folders that `materialize` has made within the innermost `keeping_only_last`.
+_made: ContextVar[list[Folder]] = ContextVar("made")
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path under `spark.checkpoint.dir`, which every executor can reach.
@@ -34,7 +38,24 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This is for results with several readers. They are computed once, survive the loss of an
     executor, and have a known size when Spark picks a join.
     """
-    return _write_and_read(rows, scratch_path(rows.sparkSession, purpose))
+    own_folder = Folder(rows.sparkSession, scratch_path(rows.sparkSession, purpose))
+    _made.get([]).append(own_folder)
+    return _write_and_read(rows, own_folder.path)
+
+
+@contextmanager
+def keeping_only_last() -> Iterator[None]:
+    """For a block that ends by materializing its result: remove what it materialized before."""
+    made: list[Folder] = []
+    outer, entered = _made.get([]), _made.set(made)
+    try:
+        yield
+        outer += made[-1:]
+        del made[-1:]
+    finally:
+        _made.reset(entered)
+        for own_folder in made:
+            own_folder.remove()
 
 
 @contextmanager
