@@ -2,67 +2,67 @@
 
 from __future__ import annotations
 
+import tomllib
+from collections.abc import Iterator
+from importlib.resources import files
+from itertools import product
 from typing import NamedTuple
 
+# The conditions of the Creative Commons licences by their codes, with the ways they are spelled.
+_CC_CONDITIONS = {
+    "by": ("Attribution",),
+    "nc": ("NonCommercial", "Non-Commercial"),
+    "nd": ("NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"),
+    "sa": ("ShareAlike", "Share Alike"),
+}
+_CC_LICENSES = ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")
+_CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
 
 class Template(NamedTuple):
-    """A text that stands for a licence. A `base` one counts wherever it is found verbatim."""
+    """A text that stands for a licence.
+
+    Attributes:
+        base: It must be found verbatim, and then counts whatever else matches there.
+        exact: It must be found verbatim, like a name in which every word matters.
+        fallback: It only counts in a document in which no other kind matches.
+    """
 
     label: str
     text: str
     base: bool = False
+    exact: bool = False
+    fallback: bool = False
 
 
-_GNU_NOTICE = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of "
-    "the GNU {}General Public License as published by the Free Software Foundation"
-)
+def parse_templates(catalogue: str) -> Iterator[Template]:
+    """The templates in a TOML text laid out like `license_notices.toml`.
+
+    Each paragraph of a notice is one, so that it is found when it is quoted without the others.
+    """
+    for label, entry in tomllib.loads(catalogue).items():
+        tags = [f"SPDX-License-Identifier: {identifier}" for identifier in entry.get("spdx", ())]
+        for name in (*entry.get("names", ()), *tags):
+            yield Template(label, name, exact=True)
+        for paragraph in filter(str.strip, entry.get("notice", "").split("\n\n")):
+            yield Template(label, paragraph)
+
+
+def _creative_commons() -> Iterator[Template]:
+    for code in _CC_LICENSES:
+        spellings = product(*[_CC_CONDITIONS[condition] for condition in code.split("-")])
+        names = [" ".join(["Creative Commons", *conditions]) for conditions in spellings]
+        # Without a version or a second condition, "cc by" is too common in ordinary text.
+        names += [f"CC {code} {version}" for version in (_CC_VERSIONS if code == "by" else [""])]
+        for name in (*names, f"creativecommons.org/licenses/{code}"):
+            yield Template(f"cc-{code}", name, exact=True)
+
 
-# The names of common licences, and the opening words of the notices that their stewards publish.
 TEMPLATES = (
     Template("mit", "MIT License", base=True),
     Template("apache", "Apache License", base=True),
     Template("gpl", "General Public License", base=True),
-    Template("mit", "SPDX-License-Identifier: MIT"),
-    Template(
-        "mit",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        'software and associated documentation files (the "Software"), to deal in the Software '
-        "without restriction",
-    ),
-    Template("apache", "SPDX-License-Identifier: Apache"),
-    Template(
-        "apache",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
-        "except in compliance with the License",
-    ),
-    Template("gpl", "SPDX-License-Identifier: GPL"),
-    Template("gpl", _GNU_NOTICE.format("")),
-    Template("lgpl", "Lesser General Public License"),
-    Template("lgpl", _GNU_NOTICE.format("Lesser ")),
-    Template("agpl", "Affero General Public License"),
-    Template("agpl", _GNU_NOTICE.format("Affero ")),
-    Template("bsd", "BSD License"),
-    Template("bsd", "SPDX-License-Identifier: BSD"),
-    Template(
-        "bsd",
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met",
-    ),
-    Template(
-        "isc",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-        "without fee is hereby granted",
-    ),
-    Template("mpl", "Mozilla Public License"),
-    Template("unlicense", "This is free and unencumbered software released into the public domain"),
-    Template("cc0", "CC0 1.0 Universal"),
-    Template("cc-by", "CC BY 4.0"),
-    Template("cc-by-sa", "CC BY-SA"),
-    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
-    Template("cc-by-nc", "CC BY-NC"),
-    Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    Template("cc-by-nd", "CC BY-ND"),
-    Template("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
-    Template("proprietary", "All rights reserved"),
+    *parse_templates((files(__package__) / "license_notices.toml").read_text(encoding="utf-8")),
+    *_creative_commons(),
+    Template("proprietary", "All rights reserved", exact=True, fallback=True),
 )

@@ -39,6 +39,11 @@ class _Match(NamedTuple):
     base: bool
     similarity: float
 
+    @property
+    def margin(self) -> float:
+        """By how many words the agreeing part of the span outweighs the rest."""
+        return (self.end - self.start) * (2 * self.similarity - 1)
+
 
 def scan_licenses(
     docs: DataFrame,
@@ -51,14 +56,15 @@ def scan_licenses(
 
     Words are runs of ASCII letters, digits and any other characters beyond ASCII, with A to Z
     lower-cased. The similarity of a span is the number of its words that align with the template,
-    over the length of the longer of the two. Base templates, and those too short to spare a word,
-    must be found exactly. Of other matches that mostly overlap, the most similar one counts.
+    over the length of the longer of the two. Of two matches that overlap in most of the shorter,
+    the one with the wider margin of agreeing words counts, so "CC BY-NC-SA" is not also read as "CC
+    BY-NC". `Template` lists the exceptions.
 
     Returns for each row `doc_id`, `n_words` and `matches`, in the order of the text: their `start`
     and `end` (half-open, counted in words), `label`, `base` and `similarity`.
 
     A null or empty text has no words and no matches. Every row gets the matches of its own text,
-    even if its id is null or repeated. Equally similar matches all count. Other columns are
+    even if its id is null or repeated. Matches that tie all count. Other columns are
     ignored, and an empty table gives no rows.
     """
     if gram_words < 1 or not 0 < min_similarity <= 1:
@@ -100,15 +106,15 @@ def _words(column: pa.Array) -> texts.Words:
 
 
 def _unbeaten(matches: list[_Match]) -> list[_Match]:
-    """Of sorted matches, the base ones and those that no more similar one mostly overlaps."""
+    """Of sorted matches, the base ones and those that no better one mostly overlaps."""
     beaten, overlapping = set(), []
     for match in (match for match in matches if not match.base):
         overlapping = [other for other in overlapping if other.end > match.start]
         for other in overlapping:
             shared = min(match.end, other.end) - match.start
-            joint = max(match.end, other.end) - other.start
-            if 2 * shared > joint and match.similarity != other.similarity:
-                beaten.add(min(match, other, key=lambda rival: rival.similarity))
+            shorter = min(match.end - match.start, other.end - other.start)
+            if 2 * shared > shorter and match.margin != other.margin:
+                beaten.add(min(match, other, key=lambda rival: rival.margin))
         overlapping.append(match)
     return [match for match in matches if match not in beaten]
 
@@ -128,8 +134,8 @@ class _Library:
         self._spellings = Ragged(words.spellings().to_numpy(zero_copy_only=False), words.offsets)
         self._widths = np.minimum(words.counts, gram_words).tolist()
         self._max_edits = [
-            0 if template.base else length - math.ceil(round(length * min_similarity, 9))
-            for template, length in zip(templates, words.counts.tolist())
+            0 if own.base or own.exact else length - math.ceil(round(length * min_similarity, 9))
+            for own, length in zip(templates, words.counts.tolist())
         ]
 
     def places(self) -> pa.Table:
@@ -174,12 +180,16 @@ class _Library:
             )
 
     def _matches(self, words: pa.Array, spans: list[dict]) -> list[_Match]:
-        aligned = (
-            self._align(words, span["template"], diagonal)
-            for span in spans
-            for diagonal in span["diagonals"]
-        )
-        return _unbeaten(sorted({match for match in aligned if match}))
+        def found(fallback: bool) -> set[_Match]:
+            aligned = (
+                self._align(words, span["template"], diagonal)
+                for span in spans
+                if self._templates[span["template"]].fallback == fallback
+                for diagonal in span["diagonals"]
+            )
+            return {match for match in aligned if match}
+
+        return _unbeaten(sorted(found(fallback=False) or found(fallback=True)))
 
     def _align(self, words: pa.Array, number: int, diagonal: int) -> _Match | None:
         """Align a template with the words on a diagonal, and as far around as its edits reach."""
@@ -187,7 +197,7 @@ class _Library:
         first = max(0, diagonal - slack)
         span = words[first : diagonal + len(wanted) + slack].to_pylist()
         *blocks, _ = SequenceMatcher(None, span, wanted, autojunk=False).get_matching_blocks()
-        label, _, base = self._templates[number]
+        label, _, base, *_ = self._templates[number]
         best = None
         for skipped, head in enumerate(blocks):
             agreeing = 0

@@ -7,16 +7,31 @@ from collections import Counter
 
 import pytest
 
+from keelwatch.llm import queries
 from keelwatch.llm.license_templates import TEMPLATES, Template
 from keelwatch.llm.licenses import scan_licenses
-from tests.llm.corpus import frame, odd_corpus, plain_words, prose, windows
+from tests.llm.corpus import edited, frame, odd_corpus, plain_words, prose, windows
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 FRAGMENTS = [*"MIT mit License LICENSE licensed Apache general Public é 2".split(), "_", "-", "\n"]
+PARAGRAPHS = [template for template in TEMPLATES if not (template.base or template.exact)]
 
 
 def notice(label):
-    return max((template.text for template in TEMPLATES if template.label == label), key=len)
+    return [template.text for template in PARAGRAPHS if template.label == label]
+
+
+def best_similarity(words, wanted):
+    """The highest similarity of any span, by the longest common subsequence from every offset."""
+    best = 0
+    for start in (place for place, word in enumerate(words) if word in wanted[: len(wanted) // 4]):
+        common = [0] * (len(wanted) + 1)
+        for length, word in enumerate(words[start:], 1):
+            before = common[:]
+            for n, other in enumerate(wanted):
+                common[n + 1] = max(before[n] + (word == other), before[n + 1], common[n])
+            best = max(best, common[-1] / max(length, len(wanted)))
+    return best
 
 
 def scanned(spark, texts, **options):
@@ -42,10 +57,10 @@ def test_base_phrases_are_found_at_every_place_and_nowhere_else(spark):
 
 
 def test_an_edited_notice_is_one_span_and_a_scrambled_one_is_none(spark):
-    words = plain_words(notice("bsd"))
-    edited = [*words[:5], "extra", "words", *words[5:14], *words[15:]]
+    words = plain_words(notice("bsd")[0])
+    altered = [*words[:5], "extra", "words", *words[5:14], *words[15:]]
     swapped = [*words[:4], *words[8:12], *words[4:8], *words[16:20], *words[12:16], *words[20:]]
-    texts = [["one", "two", *edited, "end"], [*words, *words], swapped, words[:12]]
+    texts = [["one", "two", *altered, "end"], [*words, *words], swapped, words[:12]]
     found = scanned(spark, map(" ".join, texts))
     n = len(words)
     assert [[(m.label, m.start, m.end) for m in matches] for matches in found] == [
@@ -64,6 +79,50 @@ def test_every_template_finds_itself_and_beats_its_lookalikes(spark):
         assert all(match.similarity == 1 for match in matches)
 
 
+def test_voting_finds_the_near_matches_that_aligning_at_every_offset_does(spark):
+    rng = random.Random(4)
+    templates = [Template(str(number), own.text) for number, own in enumerate(PARAGRAPHS[:12])]
+    texts, wanted = [], []
+    for template in templates * 10:
+        words = plain_words(template.text)
+        altered = edited(rng, " ".join(words), rng.randint(1, len(words) // 3))
+        texts.append(f"{prose(rng, 9)} {altered} {prose(rng, 9)}")
+        wanted.append((template.label, best_similarity(plain_words(texts[-1]), words)))
+    found = [
+        (max((m.similarity for m in matches if m.label == label), default=0), best)
+        for matches, (label, best) in zip(scanned(spark, texts, templates=templates), wanted)
+    ]
+    assert all(similarity <= best for similarity, best in found)
+    recalled = [similarity >= 0.8 for similarity, best in found if 0.8 <= best < 1]
+    assert len(recalled) > 80 and sum(recalled) >= 0.97 * len(recalled)
+
+
+def test_the_query_labels_common_headers(spark, tmp_path):
+    # The copyright lines are made up for the test.
+    lesser = " ".join(notice("lgpl")).replace("program", "library").replace(" 3 ", " 2.1 ")
+    labelled = {
+        "Copyright 2026 Nobody. All rights reserved. " + " ".join(notice("bsd")): "bsd",
+        "Copyright 2026 Nobody. All rights reserved.": "proprietary",
+        "See the MIT License, or else the Apache License.": "apache,mit",
+        notice("mit")[1].replace("Software", "Library"): "mit",
+        notice("mit")[2]: "mit",
+        " ".join(notice("unlicense")): "unlicense",
+        lesser: "gpl,lgpl",
+        "under a Creative Commons Attribution 4.0 International License": "cc-by",
+        "Creative Commons Attribution-Non-Commercial-Share Alike 3.0": "cc-by-nc-sa",
+        "CC BY-NC-SA 4.0": "cc-by-nc-sa",
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl",
+        "# SPDX-License-Identifier: AGPL-3.0-only": "agpl",
+        "SPDX-License-Identifier: MPL-2.0": "mpl",
+        "Please cc by Friday all who hold a license.": "",
+    }
+    frame(spark, list(enumerate(labelled))).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.license_scan(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.labels for row in rows] == list(labelled.values())
+    assert rows[2][2:6] == (2, 2, 7, "apache,mit") and rows[3][2:6] == (0, None, None, "")
+    assert [row.score for row in (rows[2], rows[3], rows[-1])] == [1, 0.95, 0]
+
+
 def test_templates_can_be_given_and_a_table_can_be_empty(spark):
     (matches,) = scanned(spark, ["Secret secret, MIT License"], templates=[Template("s", "secret")])
     assert [(match.label, match.start) for match in matches] == [("s", 0), ("s", 1)]
