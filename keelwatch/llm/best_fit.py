@@ -22,44 +22,41 @@ class Run(NamedTuple):
     shard: int
 
 
-def runs(histogram: Histogram, capacity: int) -> Iterator[Run]:
-    """Pack (size, count) pairs, given largest first. One over the capacity gets its own shard."""
-    shards, opened, placed = _OpenShards(), 0, 0
+def runs(histogram: Histogram, capacity: int, n_shards: int = 0) -> Iterator[Run]:
+    """Pack (size, count) pairs, given largest first, each into the tightest shard that it fits.
+
+    An item that fits none opens a shard, even if it is over the capacity. With `n_shards`, that
+    many are open from the start and there are no more, so it goes to the one with most room
+    instead.
+    """
+    shards, opened, placed = _OpenShards(), n_shards, 0
+    for shard in range(n_shards):
+        shards.add(capacity, shard)
     for size, count in histogram:
         end = placed + count
         while placed < end:
-            room, shard = shards.take_tightest(size) or (max(capacity, size), opened)
+            chosen = shards.take_tightest(size) or (shards.take_roomiest() if n_shards else None)
+            room, shard = chosen or (capacity, opened)
             opened = max(opened, shard + 1)
-            taken = min(end - placed, room // size)
+            taken = min(end - placed, max(room // size, 1))
             yield Run(placed, placed + taken, shard)
             placed += taken
-            if room > taken * size:
-                shards.add(room - taken * size, shard)
+            shards.add(room - taken * size, shard)
 
 
-def capacity_for(histogram: Histogram, n_shards: int) -> int:
-    """A capacity at which `runs` needs at most `n_shards`, and one less than which is too small.
+def even_share(histogram: Histogram, n_shards: int) -> int:
+    """The capacity at which `runs` fills a fixed number of shards near equally.
 
-    This is the MULTIFIT search of Coffman, Garey and Johnson (1978), and leaves the shards near
-    equal. It starts from an even share of the items that do not need a shard to themselves.
+    It is an even share of the items that do not need a shard to themselves. A shard only exceeds it
+    by an item that it took as the emptiest. So the shared shards differ by at most one of their
+    items, and none stays empty if there are items enough.
     """
-
-    def suffices(capacity: int) -> bool:
-        return all(run.shard < n_shards for run in runs(histogram, capacity))
-
     total, sharing = sum(size * count for size, count in histogram), n_shards
     for size, count in histogram:
         if size * sharing <= total:
             break
         total, sharing = total - size * count, sharing - count
-    enough = max(1, -(-total // sharing))
-    too_small = enough - 1
-    while not suffices(enough):
-        too_small, enough = enough, enough + 4 * (enough - too_small)
-    while enough - too_small > 1:
-        middle = (too_small + enough) // 2
-        too_small, enough = (too_small, middle) if suffices(middle) else (middle, enough)
-    return enough
+    return total // sharing
 
 
 @dataclass
@@ -71,7 +68,7 @@ class _Node:
 
 
 class _OpenShards:
-    """The shards that have room left, in a treap ordered by that room and then by their number."""
+    """The shards, in a treap ordered by the room they have left and then by their number."""
 
     def __init__(self) -> None:
         self._root: _Node | None = None
@@ -94,6 +91,13 @@ class _OpenShards:
         self._root = _merge(too_tight, fitting)
         return tightest.key if tightest else None
 
+    def take_roomiest(self) -> tuple[int, int]:
+        """Remove the first of the shards with the most room; return its room and number."""
+        roomiest = self._root
+        while roomiest.right:
+            roomiest = roomiest.right
+        return self.take_tightest(roomiest.key[0])
+
 
 def _split(node: _Node | None, key: tuple[int, int]) -> tuple[_Node | None, _Node | None]:
     """The trees of the keys below `key`, and of the others."""

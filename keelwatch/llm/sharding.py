@@ -31,8 +31,9 @@ def assign_shards(
     """Put every document in a shard, together with all that have the same value of `group`.
 
     A document's size is its text's UTF-8 bytes plus 1. Give either `capacity`, for few shards of at
-    most that size, or `n_shards`, for at most that many of near-equal size. A group that is larger
-    than the capacity, or than an even share, gets a shard to itself.
+    most that size, or `n_shards`, for that many of near-equal size. A group that is larger than the
+    capacity, or than an even share, gets a shard to itself. Of `n_shards`, the others then differ
+    by at most one group, and none is empty unless the groups are too few.
 
     Returns for each row `doc_id`, `size`, `text_crc32`, `shard` (from 0) and `slot`, its place in
     the shard, from 0 and without gaps. Slots follow a hash, so a shard is read in a shuffled order.
@@ -94,7 +95,8 @@ def _group_shards(members: DataFrame, capacity: int | None, n_shards: int | None
     groups = stage(members.groupBy("group").agg(F.sum("size").alias("size")), "shard-groups")
     counted = groups.groupBy("size").count().toArrow().sort_by([("size", "descending")])
     histogram = list(zip(counted["size"].to_pylist(), counted["count"].to_pylist()))
-    runs = best_fit.runs(histogram, capacity or best_fit.capacity_for(histogram, n_shards))
+    capacity = capacity or best_fit.even_share(histogram, n_shards)
+    runs = best_fit.runs(histogram, capacity, n_shards or 0)
     plan = pa.table(list(np.fromiter(runs, (np.int64, 3)).T), names=best_fit.Run._fields)
 
     # A run is a range of ranks. Joining on blocks of ranks keeps the range test an equi-join.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from keelwatch.llm import best_fit
@@ -42,12 +42,25 @@ def test_runs_place_every_item_where_best_fit_does(sizes, capacity):
     assert shards == one_at_a_time(sizes, capacity)[0]
 
 
-@settings(deadline=None, database=None)
-@given(SIZES, st.integers(1, 9))
-def test_the_capacity_for_a_number_of_shards_is_near_an_even_share(sizes, n_shards):
-    capacity = best_fit.capacity_for(histogram_of(sizes), n_shards)
-    assert len(one_at_a_time(sizes, capacity)[1]) <= n_shards
-    assert capacity <= sum(sizes) / n_shards + max(sizes, default=1)
+@settings(deadline=None, database=None, max_examples=500)
+@given(SIZES | st.lists(st.sampled_from([10, 11, 400]), max_size=120), st.integers(1, 9))
+@example([10] * 17, 8)
+@example([10] * 100, 8)
+def test_a_fixed_number_of_shards_differ_by_at_most_one_group(sizes, n_shards):
+    histogram, held = histogram_of(sizes), [[] for _ in range(n_shards)]
+    capacity = best_fit.even_share(histogram, n_shards)
+    for run in best_fit.runs(histogram, capacity, n_shards):
+        held[run.shard] += sorted(sizes, reverse=True)[run.first : run.end]
+    assert sorted(sum(held, [])) == sorted(sizes)
+    assert sum(map(bool, held)) == min(n_shards, len(sizes))
+    shared = [own for own in held if len(own) != 1 or own[0] <= capacity]
+    loads, largest = list(map(sum, shared)), max(sum(shared, []), default=0)
+    assert max(loads, default=0) - min(loads, default=0) <= largest <= capacity
+
+
+def test_groups_of_one_size_leave_no_shard_empty(spark):
+    rows = [(number, f"{number % 17:09}") for number in range(170)]
+    assert sorted(loads_of(assign_shards(frame(spark, rows), n_shards=8))) == [200] * 7 + [300]
 
 
 def test_groups_fill_shards_of_a_fixed_capacity_and_every_row_gets_a_slot(spark):
