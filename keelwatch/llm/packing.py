@@ -7,10 +7,10 @@ nothing is shuffled and the memory needed does not grow with the corpus.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,13 +58,16 @@ def pack(
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer_json)
-        whole_texts = (_tokenized(slab, encoder, separator_id) for slab in texts.slabs(batches))
-        next_id = TaskContext.get().partitionId() << 32
-        for packed, windows in _fill(whole_texts, capacity, max_padding, pool_size):
-            yield _numbered(packed, windows, next_id)
-            next_id += len(windows.lengths)
-
-    return documents(docs).sortWithinPartitions("doc_id", "text").mapInArrow(work, _PIECES)
+        for partition, slabs in groupby(texts.slabs(batches), lambda slab: slab["partition"][0]):
+            whole_texts = (_tokenized(slab, encoder, separator_id) for slab in slabs)
+            next_id = partition.as_py() << 32
+            for packed, windows in _fill(whole_texts, capacity, max_padding, pool_size):
+                yield _numbered(packed, windows, next_id)
+                next_id += len(windows.lengths)
+
+    # The task's own number would not do: after a coalesce, one task packs several partitions.
+    in_order = documents(docs).sortWithinPartitions("doc_id", "text")
+    return in_order.withColumn("partition", F.spark_partition_id()).mapInArrow(work, _PIECES)
 
 
 def sequences(pieces: DataFrame, capacity: int = 1024, padding_id: int = 0) -> DataFrame:

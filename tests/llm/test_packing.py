@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from keelwatch.llm import differencing, texts, tokens
+from keelwatch.llm import differencing, queries, texts, tokens
 from keelwatch.llm.packing import pack, sequences
 from keelwatch.llm.tokens import Encoder, read_tokenizer
 from tests.llm.corpus import frame, odd_corpus
@@ -71,6 +72,20 @@ def test_every_id_is_packed_once_and_little_is_padding(spark, capacity):
     assert wanted.total() >= 0.97 * capacity * len(filled)
 
 
+def test_sequences_stay_apart_when_one_task_packs_several_files(spark, tmp_path):
+    rows = list(enumerate(text for _, text in odd_corpus(4)))
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    encode = Tokenizer.from_str(read_tokenizer()).encode
+    ids = [np.array([*encode(text or "").ids, 0], "<u4") for _, text in rows]
+    pieces, filled = queries.sequence_packing(spark, str(tmp_path)).coalesce(1).collect(), Counter()
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start :][: piece.length])
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert len({sequence_id >> 32 for sequence_id in filled}) > 1
+    assert max(filled.values()) <= 1024 and filled.total() == sum(map(len, ids))
+
+
 @pytest.mark.parametrize(("max_padding", "n_sequences"), [(1, 100), (0.03, 60)])
 def test_documents_are_only_cut_to_save_padding(spark, max_padding, n_sequences):
     docs = frame(spark, [(number, " a" * 599) for number in range(100)]).coalesce(1)
@@ -113,3 +128,13 @@ def test_fitted_windows_hold_each_item_once_within_the_capacity(sizes):
     windows = differencing.fit(sizes, 30)
     assert sorted(item for _, items in windows for item in items) == list(range(len(sizes)))
     assert all(load == sum(sizes[item] for item in items) <= 30 for load, items in windows)
+
+
+@pytest.mark.parametrize("count", [2, 3, 7])
+def test_differencing_equals_a_plain_version_that_stores_every_window(count):
+    sizes = np.random.default_rng(count).integers(1, 10**9, 60).tolist()
+    partials = [[0] * (count - 1) + [size] for size in sizes]
+    while len(partials) > 1:
+        *partials, second, first = sorted(partials, key=lambda loads: loads[-1] - loads[0])
+        partials.append(sorted(map(sum, zip(first, reversed(second)))))
+    assert sorted(load for load, _ in differencing.partition(sizes, count)) == partials[0]
