@@ -1,8 +1,8 @@
 """Align a corpus's tokens under two tokenizers, to carry labels or logits from one to the other.
 
 Tokenizer A is a byte-level one for `tokenizers`, and B a SentencePiece model. Both see each text
-after one space. The offsets at which both end a token cut a text into *groups*, and two tokens whose
-bytes overlap are a *link*.
+after one space. The offsets at which both end a token cut a text into *groups*, and two tokens
+whose bytes overlap are a *link*.
 
 A first pass counts the documents that link each pair of ids. Tasks sum their own counts, so however
 common a pair is, a task shuffles it once. A second pass scores each document's links by those

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelwatch.session import configure
@@ -13,6 +18,10 @@ BROADCAST_BYTES = 16 << 20
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session, how many threads rely on `_SHUFFLE_CLEANUP` having been switched on here.
+_cleaning = Counter()
+_cleaning_lock = Lock()
+
 
 def documents(docs: DataFrame) -> DataFrame:
     """Only `doc_id` and `text`, in the types and with the session options that operators expect."""
@@ -39,13 +48,8 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
 
     Spark would keep those files until it next collects garbage, beside those of the next phase.
     """
-    options = rows.sparkSession.conf
-    before = options.get(_SHUFFLE_CLEANUP)
-    options.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _shuffle_cleanup(rows.sparkSession):
         return materialize(rows, purpose)
-    finally:
-        options.set(_SHUFFLE_CLEANUP, before)
 
 
 def fits_broadcast(rows: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
@@ -57,3 +61,20 @@ def fits_broadcast(rows: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Mark staged rows for a broadcast if they are within the limit. Larger ones are shuffled."""
     return F.broadcast(rows) if fits_broadcast(rows, limit) else rows
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Keep the session's option on until the last of any concurrent blocks has ended."""
+    with _cleaning_lock:
+        is_ours = bool(_cleaning[spark]) or spark.conf.get(_SHUFFLE_CLEANUP).lower() != "true"
+        _cleaning[spark] += is_ours
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _cleaning_lock:
+            _cleaning[spark] -= is_ours
+            if not _cleaning[spark]:
+                del _cleaning[spark]
+                spark.conf.set(_SHUFFLE_CLEANUP, not is_ours)

@@ -3,8 +3,8 @@
 Each vector is cut into parts, and each part is replaced by the number of its nearest entry in that
 part's codebook. The codebooks are trained on all vectors by Lloyd's rounds. The distances from
 every part to a few fixed `pivots` are stored once, and let each round skip the entries that cannot
-be nearest. A round scans that table and shuffles one set of sums per task. Only the codebooks, whose
-size the parameters fix, reach the driver.
+be nearest. A round scans that table and shuffles one set of sums per task. Only the codebooks,
+whose size the parameters fix, reach the driver.
 """
 
 from __future__ import annotations

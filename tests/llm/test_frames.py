@@ -1,10 +1,11 @@
-"""How much text reaches a Python worker at once."""
+"""How much text reaches a Python worker at once, and what staging does to the session."""
 
 from __future__ import annotations
 
 import pyarrow as pa
 
-from keelwatch.llm.frames import documents
+from keelwatch.concurrency import in_parallel
+from keelwatch.llm.frames import documents, stage
 
 
 def test_long_documents_reach_python_a_few_megabytes_at_a_time(spark):
@@ -17,3 +18,10 @@ def test_long_documents_reach_python_a_few_megabytes_at_a_time(spark):
     sizes = [size for (size,) in documents(docs).mapInArrow(measure, "size long").collect()]
     assert sum(sizes) > 30_000_000
     assert max(sizes) < 3_000_000
+
+
+def test_concurrent_stages_leave_the_session_as_they_found_it(spark):
+    option = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(option)
+    in_parallel(spark, lambda size: stage(spark.range(10**size), "numbers"), range(6))
+    assert spark.conf.get(option) == before
