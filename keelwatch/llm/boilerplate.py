@@ -18,13 +18,13 @@ def host_of(url: Column | str) -> Column:
 
 
 def boilerplate_lines(
-    docs: DataFrame, site: Column | str = "source", max_share: float = 0.02, min_pages: int = 5
+    docs: DataFrame, site: Column | str = "source", max_share: float = 0.02, min_pages: int = 2
 ) -> DataFrame:
     """The lines that are on more than `max_share` of a site's pages, and on `min_pages` at least.
 
-    Returns `site`, `line_hash`, `n_pages` and `site_pages`. Without the minimum, every line of a
-    small site would exceed the share. Both counts combine before the shuffle, so neither a large
-    site nor a ubiquitous line weighs on one task.
+    Returns `site`, `line_hash`, `n_pages` and `site_pages`. By default the minimum only asks that a
+    line repeats, since on a small site one page alone exceeds the share. Both counts combine before
+    the shuffle, so neither a large site nor a ubiquitous line weighs on one task.
     """
     configure(docs.sparkSession)
     pages = docs.select(_site(site), _lines(F.col("text")).alias("lines"))
@@ -41,13 +41,23 @@ def boilerplate_lines(
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: Column | str = "source", max_share: float = 0.02, min_pages: int = 5
+    docs: DataFrame,
+    site: Column | str = "source",
+    max_share: float = 0.02,
+    min_pages: int = 2,
+    *,
+    spare_copies: bool = False,
 ) -> DataFrame:
     """Remove each site's `boilerplate_lines` from all its pages.
 
     Lines end at a line feed and compare without the ASCII white space around them. Blank lines are
     never boilerplate, and the lines that stay are left as they are.
 
+    A page that a site has many copies of consists of frequent lines, and every copy would be
+    emptied. With `spare_copies`, the lines are counted a second time, over only the pages that
+    would keep at least half their bytes. Copies then keep their body and lose what those pages
+    share.
+
     Returns for each row `row` (all its columns, as a struct, so that no name can clash), `n_lines`,
     `n_removed` and `kept_text`.
 
@@ -57,19 +67,28 @@ def remove_boilerplate(
     """
     if not 0 < max_share <= 1:
         raise ValueError("max_share must be above 0 and at most 1")
+    pages = boxed(docs, _site(site))
+    cleaned = _without(pages, boilerplate_lines(docs, site, max_share, min_pages))
+    if spare_copies:
+        is_copy = F.octet_length("kept_text") < F.octet_length("row.text") / 2
+        others = cleaned.where(~is_copy.eqNullSafe(True)).select("site", "row.text")
+        cleaned = _without(pages, boilerplate_lines(others, "site", max_share, min_pages))
+    return cleaned.drop("site")
+
+
+def _without(pages: DataFrame, boilerplate: DataFrame) -> DataFrame:
     # However many pages a site has, fewer than its mean lines per page / max_share can qualify.
     per_site = (
-        boilerplate_lines(docs, site, max_share, min_pages)
-        .groupBy("site")
+        boilerplate.groupBy("site")
         .agg(F.sort_array(F.collect_list("line_hash")).alias("boilerplate"))
         .withColumn("strides", _strides(F.array_size("boilerplate")))
     )
-    per_site = broadcast_if_small(stage(per_site, "boilerplate"))
-    pages = lookup(boxed(docs, _site(site)), per_site, "site")
+    pages = lookup(pages, broadcast_if_small(stage(per_site, "boilerplate")), "site")
     pages = pages.withColumn("lines", _lines(F.col("row.text")))
     kept = F.zip_with("lines", F.transform("lines", _line_hash), _unless_boilerplate)
     return pages.withColumn("kept", F.array_compact(kept)).select(
         "row",
+        "site",
         F.zeroifnull(F.array_size("lines")).cast("long").alias("n_lines"),
         F.zeroifnull(F.array_size("lines") - F.array_size("kept")).cast("long").alias("n_removed"),
         F.array_join("kept", "\n").alias("kept_text"),

@@ -7,7 +7,7 @@ WITH site_pages AS (
 ), boilerplate AS (
     SELECT site, bare, true AS removed FROM lines WHERE bare <> ''
     GROUP BY site, bare, total
-    HAVING count(DISTINCT doc_id) >= 5 AND 100 * count(DISTINCT doc_id) > 2 * total
+    HAVING count(DISTINCT doc_id) >= 2 AND 100 * count(DISTINCT doc_id) > 2 * total
 ), cleaned AS (
     SELECT
         doc_id, count(*) AS n_lines, count(removed) AS n_removed,

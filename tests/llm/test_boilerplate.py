@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
+import pytest
+
 from keelwatch.llm.boilerplate import host_of, remove_boilerplate
 from tests.llm.corpus import bag, frame
 
@@ -12,6 +17,36 @@ def cleaned(spark, pages, **options):
     return [(row.n_lines, row.n_removed, row.kept_text) for row in rows]
 
 
+def plainly_cleaned(pages, counted, max_share):
+    totals = Counter(site for site, _ in counted)
+    seen = Counter()
+    for site, text in counted:
+        seen.update({(site, line.strip()) for line in text.split("\n") if line.strip()})
+    frequent = {key for key, n in seen.items() if n > 1 and n / totals[key[0]] > max_share}
+    return [
+        "\n".join(line for line in text.split("\n") if (site, line.strip()) not in frequent)
+        for site, text in pages
+    ]
+
+
+@pytest.mark.parametrize("spare_copies", [False, True])
+def test_removal_equals_counting_in_a_dictionary(spark, spare_copies):
+    rng = random.Random(2)
+
+    def line():
+        return rng.choice(["", " "]) + rng.choice([*[f"line {int(300 ** rng.random())}"] * 5, ""])
+
+    pages = [(rng.choice("aaaabbc"), "\n".join(line() for _ in range(n % 9))) for n in range(200)]
+    pages += [("b", "line 1\nthe body of a page\nthat has many copies")] * 30
+    wanted = plainly_cleaned(pages, pages, 0.1)
+    if spare_copies:
+        others = [page for page, kept in zip(pages, wanted) if 2 * len(kept) >= len(page[1])]
+        wanted = plainly_cleaned(pages, others, 0.1)
+    found = cleaned(spark, pages, max_share=0.1, spare_copies=spare_copies)
+    assert [kept for _, _, kept in found] == wanted
+    assert wanted[-1] == ("the body of a page\nthat has many copies" if spare_copies else "")
+
+
 def test_a_line_is_boilerplate_only_on_the_site_that_repeats_it(spark):
     pages = [
         ("a", "Menu\none\n\nMenu"),
