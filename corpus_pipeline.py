@@ -18,6 +18,7 @@ from keelwatch.llm.jaccard import drop_near_duplicates
 from keelwatch.llm.packing import pack
 from keelwatch.llm.quality import assess_quality
 from keelwatch.llm.queries import read_table, trusted_ids
+from keelwatch.sources.scratch import keeping_only_last
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,15 +29,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines, and drop the documents that had nothing else.
 
-    A document that loses a line gets a new `n_chars`. All others stay exactly as they are.
+    A line goes if it is on over 2 % of a source's pages and on five at least, since fewer share
+    short lines by chance. Copies, near copies and repeated rows keep their body however many there
+    are, so that the next stage can keep one. A document that loses a line gets a new `n_chars`. All
+    others stay exactly as they are.
     """
     changed, text = F.col("n_removed") > 0, F.col("kept_text")
     row = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
         n_chars = F.when(changed, F.length(text)).otherwise(F.col("row.n_chars"))
         row = row.withField("n_chars", n_chars)
-    pages = remove_boilerplate(docs, site="source").where(~changed | text.rlike(r"\S"))
-    return pages.select(row.alias("row")).select("row.*")
+    pages = remove_boilerplate(docs, "source", max_share=0.02, min_pages=5, spare_copies=True)
+    return pages.where(~changed | text.rlike(r"\S")).select(row.alias("row")).select("row.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,9 +70,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Filter, clean, deduplicate, decontaminate and pack the documents in a folder of tables.
 
-    Each stage is written as Parquet under `spark.checkpoint.dir`, and read back for the next.
+    Each stage is written as Parquet under `spark.checkpoint.dir`, and read back for the next. Only
+    the last one's table is left there.
     """
     docs = read_table(spark, sf_dir, "documents")
-    for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+    with keeping_only_last():
+        for name, apply in STAGES:
+            with keeping_only_last():
+                docs = stage(apply(spark, docs, sf_dir), name)
     return docs
