@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,8 @@ import corpus_pipeline
 from keelwatch.llm.frames import stage
 from keelwatch.llm.queries import read_table
 from keelwatch.llm.tokens import read_tokenizer
-from tests.llm.corpus import bag, frame, prose
+from keelwatch.sources.scratch import scratch_path
+from tests.llm.corpus import bag, edited, frame, prose
 
 _RNG = random.Random(11)
 CLEAN = {number: prose(_RNG, 30_000 if number == 9 else 150).strip() for number in range(40)}
@@ -58,12 +61,30 @@ def test_each_stage_drops_only_what_it_is_for_and_keeps_the_columns(spark, folde
     assert bag(docs, "doc_id", "text", "n_chars") == {(i, t, len(t)): 1 for i, t in wanted.items()}
 
 
-def test_the_packed_pieces_decode_to_the_clean_documents(spark, folder):
-    ids = defaultdict(list)
+def test_of_any_number_of_copies_on_one_source_one_stays_with_its_body(spark, folder):
+    rng, rows, wanted = random.Random(3), [], {}
+    for source, (copies, edits) in enumerate([(5, 0), (5, 1), (500, 0), (500, 1)]):
+        for number in range(1000 * source, 1000 * source + 50):
+            wanted[number] = "\n".join(" ".join(prose(rng, 20).split()) for _ in range(8))
+            rows.append((number, f"{wanted[number]}\n{FOOTER}"))
+        bodies = (edited(rng, wanted[number], edits) for _ in range(copies - 1))
+        rows += [(n, f"{body}\n{FOOTER}") for n, body in enumerate(bodies, number + 1)]
+    rows += [rows[0]] * 4
+    docs = frame(spark, rows, source=[str(doc_id // 1000) for doc_id, _ in rows])
+    for name, apply in corpus_pipeline.STAGES[1:3]:
+        docs = stage(apply(spark, docs, folder), name)
+    assert bag(docs, "doc_id", "text") == dict.fromkeys(wanted.items(), 1)
+
+
+def test_the_packed_pieces_decode_to_the_clean_documents_and_nothing_else_is_left(spark, folder):
+    scratch, ids = Path(urlparse(scratch_path(spark, "any")).path).parent, defaultdict(list)
+    before = set(scratch.glob("*"))
     for piece in corpus_pipeline.run(spark, folder).orderBy("start").collect():
         ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     decode = Tokenizer.from_str(read_tokenizer()).decode
     assert {doc_id: decode(own[:-1]) for doc_id, own in ids.items()} == {**CLEAN, None: UNNAMED}
+    (left,) = set(scratch.glob("*")) - before
+    assert left.name.startswith("sequence_packing")
 
 
 @pytest.mark.parametrize(("name", "apply"), corpus_pipeline.STAGES)
