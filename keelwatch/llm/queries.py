@@ -44,13 +44,13 @@ def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies, by a similarity of 0.85 over shingles of four words."""
-    groups = similarity_groups(read_table(spark, folder, "documents"), 4, 0.85)
-    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+    groups = similarity_groups(read_table(spark, folder, "documents"), 4, 0.85, count_links=False)
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the lines that are on more than 2 % of the pages of its source."""
-    pages = remove_boilerplate(read_table(spark, folder, "documents"), site="source")
+    """Each document without the lines that are on over 2 % of its source's pages, and on two."""
+    pages = remove_boilerplate(read_table(spark, folder, "documents"), "source", 0.02, min_pages=2)
     return pages.select("row.doc_id", "row.source", "n_lines", "n_removed", "kept_text")
 
 

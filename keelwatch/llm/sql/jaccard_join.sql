@@ -22,6 +22,5 @@ WITH RECURSIVE words AS (
 SELECT
     doc_id,
     coalesce(n, 0) AS n_shingles,
-    (SELECT min(reached) FROM reachable WHERE reachable.doc_id = documents.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = documents.doc_id) AS n_links
+    (SELECT min(reached) FROM reachable WHERE reachable.doc_id = documents.doc_id) AS component_id
 FROM documents LEFT JOIN sizes USING (doc_id)

@@ -13,7 +13,7 @@ from tests.side_by_side import side_by_side
 SQL = statements(queries.SQL_FOLDER)
 # The columns of each query after `doc_id`. Those without a type are BIGINT.
 COLUMNS = {
-    "jaccard_join": "n_shingles component_id n_links",
+    "jaccard_join": "n_shingles component_id",
     "line_dedup": "source:string n_lines n_removed kept_text:string",
     "sequence_packing": "start length ids_crc32 doc_tokens sequence_id offset",
     "substring_dedup": "n_words n_removed kept_sha256:string",
@@ -30,6 +30,8 @@ COLUMNS = {
         "n_words word_chars n_symbols n_dup_lines n_repeat_words "
         "base_failed:boolean kept:boolean log_ratio:double"
     ),
+    "tokenizer_alignment": "n_a n_b n_groups n_links n_best count_sum groups_sha256:string",
+    "simhash_dedup": "fingerprint:string component_id",
 }
 
 
