@@ -9,10 +9,10 @@ from keelwatch.operators import merge
 from keelwatch.operators.frames import union_all
 from keelwatch.schema.feeds import RESPONSES_NAME
 from keelwatch.schema.tables import ENTITIES, LINEAGE, UPSERT_LINEAGE, Table
+from keelwatch.sources.landing import EXACT_TIMES
 from keelwatch.sources.store import Store
 
 _COLUMNS = {**LINEAGE, "reasons": "array<string>", "record": "string"}
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 LOGS = {
     source: Table(f"quarantine/{source}", _COLUMNS, key=(*LINEAGE, "record"), bookkeeping={})
@@ -31,7 +31,7 @@ def quarantine(store: Store, source: str, refused: DataFrame) -> int:
     logged = overlap.select(*log.key, F.lit(True).alias("logged"))
     details = [name for name in refused.columns if name not in (*LINEAGE, "reasons")]
     entries = (
-        refused.withColumn("record", F.to_json(F.struct(*details), _EXACT_TIMES))
+        refused.withColumn("record", F.to_json(F.struct(*details), EXACT_TIMES))
         .select(*_COLUMNS)
         .distinct()
         .join(logged, list(log.key), "left")

@@ -26,7 +26,7 @@ def scope(landing: Landing, settings: Settings, mode: Mode) -> Landing:
     own_run = landing.fetched_since(settings.midnight())
     replayed = [FEED_OF[table] for table in SERIES] if mode is Mode.CATCH_UP else []
     sources = dict.fromkeys(replayed, landing)
-    return Landing(landing.spark, lambda feed: sources.get(feed, own_run).read(feed))
+    return Landing(landing.spark, lambda feed, *days: sources.get(feed, own_run).scan(feed, *days))
 
 
 def own_responses(landed: DataFrame, settings: Settings) -> DataFrame:

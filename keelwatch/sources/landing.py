@@ -1,29 +1,46 @@
-"""The landing area: raw feeds as they were fetched, read with their declared schemas."""
+"""The landing area: raw feeds as they were fetched, read with their declared schemas.
+
+    <landing>/raw_vessels.parquet/fetch_day=2026-05-30/...
+
+A feed may be one file or a flat folder, but is best filed by the UTC day of its `fetched_at`, as
+`land` does. A run then neither lists nor opens the files of days that it does not take. That
+matters most for JSON, which has no statistics to skip a file by.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime, timedelta, timezone
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelwatch.concurrency import in_parallel
+from keelwatch.operators.frames import union_all
 from keelwatch.schema import feeds
 from keelwatch.schema.feeds import Feed
 from keelwatch.session import configure
-from keelwatch.sources.folders import Folder
+from keelwatch.sources.folders import WRITE_OPTIONS, Folder
 from keelwatch.sources.payloads import read_fields
 from keelwatch.sources.scratch import materialize
 
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+_FETCH_DAY = "fetch_day"
+
 
 @dataclass(frozen=True)
 class Landing:
-    """The feeds that a run works on. `read` gives the raw rows of one feed."""
+    """The feeds that a run works on.
+
+    `scan` gives the raw rows of a feed. It is told the first and the last fetch day that are
+    wanted, and may leave out the rows of other days.
+    """
 
     spark: SparkSession
-    read: Callable[[Feed], DataFrame]
+    scan: Callable[[Feed, date, date], DataFrame]
     _parsed: dict[Feed, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
@@ -34,15 +51,19 @@ class Landing:
         """
 
         @cache
-        def read(feed: Feed) -> DataFrame:
-            return spark.read.load(f"{folder}/{feed.name}.{file_format}", file_format, feed.schema)
+        def files_of(feed: Feed) -> _Files:
+            return _Files(spark, folder, feed.name, file_format, feed.schema)
 
-        return cls(configure(spark), read)
+        return cls(configure(spark), lambda feed, *days: files_of(feed).scan(*days))
 
     @classmethod
     def of(cls, spark: SparkSession, frames: Mapping[Feed, DataFrame]) -> Landing:
         """Feeds that are DataFrames already, such as the parts of a micro-batch."""
-        return cls(configure(spark), frames.__getitem__)
+        return cls(configure(spark), lambda feed, *days: frames[feed])
+
+    def read(self, feed: Feed) -> DataFrame:
+        """The raw rows of a feed."""
+        return self.scan(feed, date.min, date.max)
 
     def fields(self, feed: Feed) -> DataFrame:
         """Every record of a feed, with its fields as typed columns."""
@@ -54,17 +75,25 @@ class Landing:
         """Keep a feed's typed columns in scratch space, for a job that reads it more than once."""
         self._parsed[feed] = materialize(self.fields(feed), feed.name)
 
-    def where(self, condition: Column) -> Landing:
-        """The rows of every feed that meet a condition on `seq` or `fetched_at`."""
-        return Landing(self.spark, lambda feed: self.read(feed).where(condition))
+    def where(self, condition: Column, first: date = date.min, last: date = date.max) -> Landing:
+        """The rows of every feed that meet a condition on `seq` or `fetched_at`.
+
+        The condition must hold on no fetch day before `first` or after `last`.
+        """
+
+        def scan(feed: Feed, start: date, end: date) -> DataFrame:
+            return self.scan(feed, max(start, first), min(end, last)).where(condition)
+
+        return Landing(self.spark, scan)
 
     def fetched_before(self, moment: datetime) -> Landing:
         """The records of the runs that started before a moment."""
-        return self.where(F.col("fetched_at") < moment)
+        last = _day_of(moment - timedelta.resolution)
+        return self.where(F.col("fetched_at") < moment, last=last)
 
     def fetched_since(self, moment: datetime) -> Landing:
         """The records of the runs that started at or after a moment."""
-        return self.where(F.col("fetched_at") >= moment)
+        return self.where(F.col("fetched_at") >= moment, first=_day_of(moment))
 
 
 def has_responses(spark: SparkSession, folder: str, file_format: str = "parquet") -> bool:
@@ -72,7 +101,84 @@ def has_responses(spark: SparkSession, folder: str, file_format: str = "parquet"
     return any(Folder(spark, folder).names(f"{feeds.RESPONSES_NAME}.{file_format}"))
 
 
-def read_responses(spark: SparkSession, folder: str, file_format: str = "parquet") -> DataFrame:
-    """The whole response bodies that were landed in a folder."""
-    path = f"{folder}/{feeds.RESPONSES_NAME}.{file_format}"
-    return configure(spark).read.load(path, file_format, feeds.RESPONSES_SCHEMA)
+def read_responses(
+    spark: SparkSession, folder: str, file_format: str = "parquet", first: date = date.min
+) -> DataFrame:
+    """The whole response bodies in a folder. Days before `first` are left out if they are filed."""
+    name, schema = feeds.RESPONSES_NAME, feeds.RESPONSES_SCHEMA
+    return _Files(configure(spark), folder, name, file_format, schema).scan(first, date.max)
+
+
+def land(rows: DataFrame, name: str, folder: str, file_format: str = "parquet") -> None:
+    """Add raw rows to the feed of this name, or to the responses, filed by their fetch day.
+
+    Nothing that has landed is replaced. Rows that are landed twice are copies, which count once.
+    """
+    configure(rows.sparkSession)
+    filed = rows.withColumn(_FETCH_DAY, F.to_date("fetched_at")).hint("rebalance", _FETCH_DAY)
+    writer = filed.write.options(**WRITE_OPTIONS, **EXACT_TIMES)
+    writer.save(f"{folder}/{name}.{file_format}", file_format, "append", _FETCH_DAY)
+
+
+def land_delivery(
+    spark: SparkSession, delivery: str, folder: str, file_format: str = "parquet"
+) -> list[str]:
+    """`land` all that a folder laid out like a landing holds, and return the names of its feeds."""
+    schemas = {feed.name: feed.schema for feed in feeds.ALL}
+    schemas[feeds.RESPONSES_NAME] = feeds.RESPONSES_SCHEMA
+    present = set(Folder(configure(spark), delivery).names(f"*.{file_format}"))
+
+    def land_feed(name: str) -> None:
+        rows = _Files(spark, delivery, name, file_format, schemas[name]).scan(date.min, date.max)
+        land(rows, name, folder, file_format)
+
+    delivered = [name for name in schemas if f"{name}.{file_format}" in present]
+    return list(in_parallel(spark, land_feed, delivered))
+
+
+def inventory(landing: Landing) -> DataFrame:
+    """Per `feed` and `fetch_day` of an opened landing: its rows, and the range of their seqs.
+
+    `misfiled` counts the rows that lie outside the folder of their day. In another day's folder,
+    their own night misses them; outside all such folders, every night has to read them.
+    """
+    folder = F.regexp_extract("_metadata.file_path", f".*/{_FETCH_DAY}=([^/]+)/", 1)
+    day = F.to_date("fetched_at")
+    columns = [day.alias(_FETCH_DAY), "seq", (folder != day.cast("string")).alias("misfiled")]
+    named = (landing.read(own).select(F.lit(own.name).alias("feed"), *columns) for own in feeds.ALL)
+    return union_all(named).groupBy("feed", _FETCH_DAY).agg(
+        F.count("*").alias("landed_rows"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        F.count_if("misfiled").alias("misfiled"),
+    )
+
+
+class _Files:
+    """The files of one feed. Those outside the folders of fetch days are always read."""
+
+    def __init__(
+        self, spark: SparkSession, landing: str, name: str, file_format: str, schema: str
+    ) -> None:
+        self._folder = Folder(spark, landing) / f"{name}.{file_format}"
+        is_filed = any(self._folder.names(f"{_FETCH_DAY}=*"))
+        self._names = sorted(self._folder.names("[^_.]*")) if is_filed else None
+
+        @cache
+        def load(*paths: str) -> DataFrame:
+            return spark.read.load(list(paths), file_format, schema, recursiveFileLookup=True)
+
+        self._load = load
+
+    def scan(self, first: date, last: date) -> DataFrame:
+        def is_wanted(name: str) -> bool:
+            column, _, day = name.partition("=")
+            return column != _FETCH_DAY or first.isoformat() <= day <= last.isoformat()
+
+        if self._names is None:
+            return self._load(self._folder.path)
+        return self._load(*[(self._folder / name).path for name in self._names if is_wanted(name)])
+
+
+def _day_of(moment: datetime) -> date:
+    return moment.astimezone(timezone.utc).date()
