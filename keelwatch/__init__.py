@@ -9,6 +9,7 @@ from keelwatch.plans.load import LoadOptions, run_load
 from keelwatch.session import start_session
 from keelwatch.settings import Settings
 from keelwatch.sources.landing import Landing
+from keelwatch.sources.partitions import Layout
 from keelwatch.sources.store import Store
 
 logging.getLogger(__name__).addHandler(logging.NullHandler())
@@ -16,6 +17,7 @@ logging.getLogger(__name__).addHandler(logging.NullHandler())
 __all__ = [
     "DerivedTables",
     "Landing",
+    "Layout",
     "LoadFailed",
     "LoadOptions",
     "Mode",

@@ -11,17 +11,20 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.plans import (
+    drilldown,
     export,
     history,
     kpi,
+    movements,
     purge,
     quarantine,
+    readings,
     refresh,
     reports,
     retry,
+    runs,
     schedule,
     views,
-    writes,
 )
 from keelwatch.plans.audit import LoadFailed, counts_frame
 from keelwatch.plans.direct import DirectReports
@@ -30,7 +33,7 @@ from keelwatch.plans.load import LoadOptions, run_load
 from keelwatch.schema import tables
 from keelwatch.session import start_session
 from keelwatch.settings import Settings
-from keelwatch.sources.landing import Landing, has_responses, read_responses
+from keelwatch.sources.landing import Landing, has_responses, land_delivery, read_responses
 from keelwatch.sources.store import Store
 from keelwatch.streaming import alerts, compliance, crew, loads
 
@@ -39,11 +42,13 @@ ENTITY_NAMES = tuple(table.name for table in tables.ENTITIES)
 SPECIAL_STREAMS = {
     tables.CREW_MEMBERS.name: crew.crew_load,
     "kpi": loads.kpi_refresh,
+    "daily_snapshots": loads.daily_snapshots,
     "certificate_alerts": alerts.certificate_alerts,
     "rest_compliance": compliance.rest_compliance,
 }
 STORED_TABLES = (
     *tables.ENTITIES,
+    tables.METER_STATE,
     tables.KPI_SNAPSHOTS,
     *quarantine.LOGS.values(),
     alerts.ALERT_LOG,
@@ -52,6 +57,7 @@ STORED_TABLES = (
     compliance.MEMBER_DAYS,
     crew.LISTED_CREW,
     crew.CONTRACT_ANSWERS,
+    runs.PROGRESS,
 )
 
 
@@ -70,6 +76,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _land(spark: SparkSession, settings: Settings, args: Namespace) -> None:
+    """Add a folder of fetched feeds to the landing, filed by fetch day."""
+    print(*land_delivery(spark, args.delivery, args.landing, args.landing_format), sep="\n")
+
+
 def _load(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Load landed feeds into the store and publish the KPI snapshot."""
     options = LoadOptions(
@@ -125,8 +136,8 @@ def _purge(spark: SparkSession, settings: Settings, args: Namespace) -> None:
 def _correct_deltas(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Recompute the meter deltas that late readings have left stale, and republish the KPIs."""
     store = Store(spark, args.store)
-    print(f"{writes.correct_stale_deltas(store).revised_deltas} deltas corrected")
-    kpi.republish(store, settings, kpi.ENGINE_MEASURES)
+    print(f"{readings.correct_stale_deltas(store).revised_deltas} deltas corrected")
+    movements.refresh(store, settings)
 
 
 def _compact(spark: SparkSession, settings: Settings, args: Namespace) -> None:
@@ -134,6 +145,8 @@ def _compact(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     store = Store(spark, args.store)
     for table in STORED_TABLES:
         store.compact(table)
+        if table is tables.RUNNING_HOURS:
+            readings.update_state(store)
         for path in store.superseded(table):
             print(path)
 
@@ -149,6 +162,14 @@ def _direct_reports(spark: SparkSession, settings: Settings, args: Namespace) ->
     _write_bundle(spark, DirectReports(_landing(spark, args), settings).bundle(args.vessel), args)
 
 
+def _vessel(spark: SparkSession, settings: Settings, args: Namespace) -> None:
+    """Write everything that is stored about the vessels with these ids."""
+    found = drilldown.records(Store(spark, args.store), *args.ids)
+    in_order = found.orderBy("vessel_id", "entity", "record_id", "event_at")
+    export.write_export(spark, {"records": in_order}, args.to, args.format)
+    print(export.current_export(spark, args.to))
+
+
 def _export(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Export the fleet report's summary and detail sections."""
     store = Store(spark, args.store)
@@ -170,7 +191,9 @@ def _sql(spark: SparkSession, settings: Settings, args: Namespace) -> None:
 def _stream(spark: SparkSession, settings: Settings, args: Namespace) -> None:
     """Follow the landing folder and process each delivery."""
     store = Store(spark, args.store)
-    if args.job in SPECIAL_STREAMS:
+    if args.job == "kpi":
+        job = loads.kpi_refresh(store, settings, fixed_clock=args.now is not None)
+    elif args.job in SPECIAL_STREAMS:
         job = SPECIAL_STREAMS[args.job](store, settings)
     else:
         job = loads.entity_load(store, settings, [tables.entity_named(args.job)])
@@ -184,7 +207,7 @@ def _landing(spark: SparkSession, args: Namespace) -> Landing:
 
 
 def _responses(spark: SparkSession, settings: Settings, args: Namespace) -> DataFrame:
-    landed = read_responses(spark, args.landing, args.landing_format)
+    landed = read_responses(spark, args.landing, args.landing_format, settings.today)
     return schedule.own_responses(landed, settings)
 
 
@@ -208,7 +231,8 @@ def _parser() -> ArgumentParser:
     output = ArgumentParser(add_help=False)
     output.add_argument("--to", required=True, help="the folder to write into")
     output.add_argument("--format", choices=list(export.FORMATS), default="csv")
-    output.add_argument("--vessel", help="keep only the vessels with this name")
+    report = ArgumentParser(add_help=False, parents=[output])
+    report.add_argument("--vessel", help="keep only the vessels with this name")
 
     parser = ArgumentParser(prog="keelwatch", description="Fleet-operations analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -219,6 +243,7 @@ def _parser() -> ArgumentParser:
         own.set_defaults(command=action)
         return own
 
+    command("land", _land, landing).add_argument("delivery", help="a folder of fetched feeds")
     load = command("load", _load, landing, store)
     load.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.DELTA.value)
     load.add_argument("--since", type=_moment, help="read all feeds from this moment on")
@@ -235,9 +260,10 @@ def _parser() -> ArgumentParser:
     command("purge", _purge, landing, store)
     command("correct-deltas", _correct_deltas, store)
     command("compact", _compact, store)
-    command("reports", _reports, store, output)
-    command("direct-reports", _direct_reports, landing, output)
-    sections = command("export", _export, store, output)
+    command("reports", _reports, store, report)
+    command("direct-reports", _direct_reports, landing, report)
+    command("vessel", _vessel, store, output).add_argument("ids", nargs="+", metavar="id")
+    sections = command("export", _export, store, report)
     sections.add_argument("--section", action="append", choices=export.SECTIONS)
     sections.add_argument("--printed", action="store_true", help="the details as finished text")
     sql = command("sql", _sql, store)

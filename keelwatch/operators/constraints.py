@@ -16,6 +16,8 @@ from keelwatch.operators.lookup import lookup
 from keelwatch.schema.tables import ForeignKey, Table
 
 UNKNOWN_PARENT = "unknown_parent"
+KNOWN_FROM = "known_from"
+LANE = "lane"
 
 ReadTable = Callable[[Table], DataFrame]
 
@@ -27,15 +29,16 @@ class RecordsRejected(ValueError):
 def with_reasons(records: DataFrame, table: Table, read: ReadTable | None = None) -> DataFrame:
     """Add `is_valid` and, for the records that are not, the `reasons` why.
 
-    Foreign keys are checked only when `read` is there to supply the parent tables.
+    Foreign keys are checked only when `read` is there to supply the parent tables. A parent row
+    with a `KNOWN_FROM` only counts for the records fetched from then on. A parent table with a
+    `LANE` is joined by that column too, which leaves the records partitioned by both.
     """
     rules = row_rules(records, table)
     links = table.foreign_keys if read else ()
     for link in links:
-        parents = read(link.parent).selectExpr(link.column, f"true AS {_found(link)}")
-        records = lookup(records, parents, link.column)
+        records = _with_parent(records, read(link.parent), link)
         is_set = f"{link.column} IS NOT NULL" if link.optional else "true"
-        rules[f"{link.column}:{UNKNOWN_PARENT}"] = f"{is_set} AND {_found(link)} IS NULL"
+        rules[f"{link.column}:{UNKNOWN_PARENT}"] = f"{is_set} AND {_found(link)} IS NOT TRUE"
 
     is_broken = " OR ".join(f"({broken})" for broken in rules.values()) or "false"
     names = "".join(f", IF({broken}, '{reason}', NULL)" for reason, broken in rules.items())
@@ -91,6 +94,19 @@ def conform(records: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def _with_parent(records: DataFrame, parents: DataFrame, link: ForeignKey) -> DataFrame:
+    extras = [name for name in (LANE, KNOWN_FROM) if name in parents.columns]
+    parents = parents.selectExpr(link.column, *extras, f"true AS {_found(link)}")
+    if LANE in extras:
+        joined = records.join(parents, [link.column, LANE], "left")
+    else:
+        joined = lookup(records, parents, link.column)
+    if KNOWN_FROM not in extras:
+        return joined
+    in_time = F.col(KNOWN_FROM) <= F.col("fetched_at")
+    return joined.withColumn(_found(link), in_time).drop(KNOWN_FROM)
+
+
 def _found(link: ForeignKey) -> str:
     return f"_has_{link.parent.name}"
 

@@ -42,8 +42,9 @@ def _within_feed(condition: str) -> str:
     return f"IF(new.from_response OR old.from_response, {by_fetch}, {condition})"
 
 
-# For scheduled runs: a run wins unless it only replays what is older in every way.
-NEWER = Precedence(_within_feed("new.seq > old.seq OR new.fetched_at > old.fetched_at"))
+# For scheduled runs: the later run wins, and within a run the higher seq. As this is one total
+# order, no replay can undo anything.
+NEWER = Precedence(_within_feed("(new.fetched_at, new.seq) > (old.fetched_at, old.seq)"))
 # For streams, whose deliveries follow seq.
 HIGHER_SEQ = Precedence(_within_feed("new.seq > old.seq"))
 # For a batch that is known to be later than anything stored.
@@ -70,23 +71,28 @@ def latest(records: DataFrame, key: Sequence[str], columns: Sequence[str]) -> Da
     return records.groupBy(*key).agg(*[F.max_by(name, "seq").alias(name) for name in columns])
 
 
-def collapse(records: DataFrame, table: Table, within: Sequence[str] = ()) -> DataFrame:
+def collapse(
+    records: DataFrame, table: Table, within: Sequence[str] = (), *, by_run: bool = False
+) -> DataFrame:
     """Reduce conformed records to one stored row per key, and per value of `within`.
 
     The result is what applying the records one by one would leave: the first record gives the
     table's kept columns, or the whole row if the table is append-only, and the last gives the rest.
-    Rows that were collapsed from a feed can be collapsed further.
+    A feed's records go by their seq or, `by_run`, by their fetch time first. Rows that were
+    collapsed from a feed can be collapsed further.
     """
     unpacked = set(RESPONSE_COLUMNS) <= set(records.columns)
-    last = "struct(fetched_at, page_no, seq, position)" if unpacked else "seq"
     earliest = "first_" if "first_seq" in records.columns else ""
-    first = last if unpacked else f"{earliest}seq"
+    order = "struct({0}fetched_at, {0}seq)" if by_run else "{0}seq"
+    last = "struct(fetched_at, page_no, seq, position)" if unpacked else order.format("")
+    first = last if unpacked else order.format(earliest)
+    first_seq = f"min_by({earliest}seq, {first})"
     # A feed record's seq is its own. Unpacked records have none, and get a negative key hash.
     key_hash = f"xxhash64({', '.join(table.key)}) | {-(2**63)}L"
     derived = {
-        table.row_id: key_hash if unpacked else "min(seq)",
+        table.row_id: key_hash if unpacked else first_seq,
         "from_response": str(unpacked),
-        "first_seq": "CAST(NULL AS BIGINT)" if unpacked else f"min({first})",
+        "first_seq": "CAST(NULL AS BIGINT)" if unpacked else first_seq,
         "first_fetched_at": f"min_by({earliest}fetched_at, {first})",
     }
 

@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch.operators.frames import union_all
-from keelwatch.operators.lookup import lookup
 from keelwatch.operators.ordered import (
     Ordering,
     time_slice,
@@ -18,9 +17,15 @@ from keelwatch.operators.ordered import (
 )
 from keelwatch.schema.tables import RUNNING_HOURS
 
+PAIRING = ("is_first", "previous_hours")
+
 _CHANGE = "hours_value - previous.hours_value"
 _DELTA = f"try_cast({_CHANGE} AS {RUNNING_HOURS.columns['delta_hours']})"
 
+# The days since 1970 whose bits are set in a meter's `days`.
+_DAYS_READ = """flatten(transform(map_entries(days), span -> filter(
+    sequence(64 * span.key, 64 * span.key + 63), d -> getbit(span.value, d & 63) = 1)))"""
+
 _DENSE_READINGS = 1_000_000
 _MOST_DENSE = 5000
 _SAMPLED_SHARE = 1e-4
@@ -62,55 +67,119 @@ def with_deltas(
     return paired.withColumns(deltas).drop("previous")
 
 
-def delta_changes(stored: DataFrame, fresh: DataFrame, *, recompute: bool) -> DataFrame:
-    """The rows to write when `fresh` readings join the stored ones, told apart by `is_fresh`.
+def with_pairing(records: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Add the `PAIRING` columns to a feed's records, with one sort of each component's.
+
+    `is_first` marks one record of each instant, which has its lowest seq. `previous_hours` is the
+    value of the last such record before.
+    """
+    in_order = Window.partitionBy("component_id", *within).orderBy("recorded_at", "seq")
+    is_first = ~F.lag("recorded_at").over(in_order).eqNullSafe(F.col("recorded_at"))
+    last_first = F.last(F.when(F.col("is_first"), F.col("hours_value")), ignorenulls=True)
+    previous = last_first.over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return records.withColumn("is_first", is_first).withColumn("previous_hours", previous)
+
+
+def paired_deltas(firsts: DataFrame) -> DataFrame:
+    """The `delta_changes` of an empty table, from the first records of whole components."""
+    hours = F.col("previous_hours").cast(RUNNING_HOURS.columns["hours_value"]).alias("hours_value")
+    deltas = {"delta_hours": F.expr(_DELTA), "change_hours": F.expr(_CHANGE)}
+    paired = firsts.withColumns({"previous": F.struct(hours), "is_fresh": F.lit(True)})
+    return paired.withColumns(deltas).drop("previous")
 
-    These are the fresh readings with their deltas, and the stored readings right after them whose
+
+def delta_changes(
+    batch: DataFrame, stored: DataFrame | None = None, *, recompute: bool = False
+) -> DataFrame:
+    """The rows to write when a batch joins the stored readings, told apart by `is_fresh`.
+
+    These are the unseen readings with their deltas, and the stored readings right after them whose
     delta changes. A null delta is always filled. One that a late reading has made stale is only
-    corrected with `recompute`. `stored` need only hold the readings next to the fresh ones.
+    corrected with `recompute`. `stored` need only hold the readings at and next to the batch's.
+    Either side may have a key a few times. The lowest seq then counts, and a row without one last.
     """
-    rows = union_all(
-        [
-            fresh.withColumn("is_fresh", F.lit(True)),
-            _surrounding(stored, fresh).withColumn("is_fresh", F.lit(False)),
-        ]
-    )
+    rows = batch.drop(*PAIRING).withColumn("is_fresh", F.lit(True))
+    if stored is not None:
+        rows = union_all([rows, stored.withColumn("is_fresh", F.lit(False))])
     delta = _DELTA if recompute else f"coalesce(delta_hours, {_DELTA})"
+    stored_first = ["is_fresh", F.asc_nulls_last("seq")]
     return (
-        with_previous(rows, meter_order(), ["hours_value", "is_fresh"])
+        with_previous(rows, meter_order(), ["hours_value", "is_fresh"], first_by=stored_first)
         .where(f"is_fresh OR (previous.is_fresh AND delta_hours IS DISTINCT FROM {delta})")
         .withColumns({"delta_hours": F.expr(delta), "change_hours": F.expr(_CHANGE)})
         .drop("previous")
     )
 
 
-def summarize(readings: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """The summary of the readings table: of these readings, and of those that `earlier` covers."""
-    newest = F.max("recorded_at").alias("recorded_at"), _newest("hours_value")
-    days = F.collect_set(F.to_date("recorded_at")).alias("days")
-    summary = readings.groupBy("component_id", "vessel_id").agg(*newest, days)
-    if earlier is None:
-        return summary
-    all_days = F.array_distinct(F.flatten(F.collect_list("days"))).alias("days")
-    return summary.unionByName(earlier).groupBy("component_id", "vessel_id").agg(*newest, all_days)
+def with_neighbours(records: DataFrame) -> DataFrame:
+    """Each key's first record by `run` and seq, with the value and run of those on either side."""
+    first = F.min_by(F.struct(*records.columns), F.struct("run", F.isnull("seq"), "seq"))
+    readings = records.groupBy(*RUNNING_HOURS.key).agg(first.alias("first")).select("first.*")
+    return with_previous(readings, meter_order(), ["hours_value", "run"], following=True)
 
 
-def days_to_consult(batch: DataFrame, summary: DataFrame) -> DataFrame:
-    """As `recorded_at`, the stored days that may hold a batch's keys or the readings next to them.
+def changes_run_by_run(series: DataFrame) -> DataFrame:
+    """The `delta_changes` of several runs in turn, each with the run that it was `filled_in`.
 
-    A reading that is newer than its component's newest needs none, as the summary has that one.
+    `series` is staged from `with_neighbours`, and its stored readings have run 0. A reading that
+    comes before its final predecessor takes the first delta that fits meanwhile. That can only be
+    from a reading whose own successor is still to come. So only the readings that wait for a
+    neighbour are laid out run by run, and only for as long as they wait.
     """
-    arrivals = batch.groupBy("component_id", F.to_date("recorded_at").alias("day")).agg(
-        F.min("recorded_at").alias("earliest")
+    key, until = list(RUNNING_HOURS.key), "greatest(previous.run, following.run) - 1"
+    waiting = series.where(f"run <= {until}").selectExpr(
+        *key, "hours_value", "previous.run AS awaited", f"explode(sequence(run, {until})) AS run"
+    )
+    meanwhile = (
+        with_previous(waiting, meter_order(["run"]), ["hours_value"])
+        .where(f"run < awaited AND {_DELTA} IS NOT NULL")
+        .groupBy(key)
+        .agg(F.expr("min_by(struct(previous.hours_value, run), run) AS stand_in"))
     )
-    around = "array_max(filter(days, d -> d < day)), day, array_min(filter(days, d -> d > day))"
     return (
-        arrivals.join(summary, "component_id")
-        .where("earliest <= recorded_at")
-        .selectExpr(f"explode(array_compact(array({around}))) AS recorded_at")
+        series.where("run > 0 OR (previous.run > 0 AND delta_hours IS NULL)")
+        .join(meanwhile, key, "left")
+        .withColumn("previous", F.coalesce("stand_in", "previous"))
+        .withColumns({"delta_hours": F.expr(_DELTA), "change_hours": F.expr(_CHANGE)})
+        .selectExpr("*", "run > 0 AS is_fresh", "greatest(run, previous.run, 1) AS filled_in")
+        .where("is_fresh OR delta_hours IS NOT NULL")
+        .drop("previous", "following", "stand_in", "run")
     )
 
 
+def summarize(readings: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The state of each meter after these readings. It may have seen some of them `earlier`."""
+    meter, day = ["component_id", "vessel_id"], "unix_date(date(recorded_at))"
+    columns = [*meter, "recorded_at", "hours_value"]
+    spans = readings.selectExpr(
+        *columns, f"shiftright({day}, 6) AS span", f"shiftleft(1L, {day} & 63) AS bits"
+    )
+    if earlier is not None:
+        spans = spans.unionByName(earlier.selectExpr(*columns, "explode(days) AS (span, bits)"))
+    newest = F.max("recorded_at").alias("recorded_at"), _newest("hours_value")
+    days = F.map_from_entries(F.array_sort(F.collect_list(F.struct("span", "bits"))))
+    per_span = spans.groupBy(*meter, "span").agg(*newest, F.bit_or("bits").alias("bits"))
+    return per_span.groupBy(meter).agg(*newest, days.alias("days"))
+
+
+def days_read(state: DataFrame) -> DataFrame:
+    """Each `component_id` with, as `recorded_at`, each day on which its state has a reading."""
+    return _on_days(state, _DAYS_READ)
+
+
+def days_to_consult(batch: DataFrame, state: DataFrame) -> DataFrame:
+    """Of the `days_read`, those that may hold a batch's keys or the readings next to them.
+
+    A reading that is newer than its component's newest needs none, as the state has that one.
+    """
+    day = F.unix_date(F.to_date("recorded_at")).alias("day")
+    arrivals = batch.groupBy("component_id", day).agg(F.min("recorded_at").alias("earliest"))
+    late = arrivals.join(state, "component_id").where("earliest <= recorded_at")
+    around = """array_compact(array(array_max(filter(known, d -> d < day)),
+        IF(array_contains(known, day), day, NULL), array_min(filter(known, d -> d > day))))"""
+    return _on_days(late.withColumn("known", F.expr(_DAYS_READ)), around)
+
+
 def thin_history(readings: DataFrame, since: datetime, within: Sequence[str] = ()) -> DataFrame:
     """The readings from `since` on, and each component's newest earlier one on each vessel.
 
@@ -136,17 +205,6 @@ def _newest(column: str) -> Column:
     return F.max_by(column, "recorded_at").alias(column)
 
 
-def _surrounding(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The stored readings among a component's fresh ones, and the nearest on either side."""
-    spans = fresh.groupBy("component_id").agg(
-        F.min("recorded_at").alias("earliest"), F.max("recorded_at").alias("newest")
-    )
-    moment = F.col("recorded_at")
-    nearest_in_span = F.least(F.greatest(moment, "earliest"), "newest")
-    distance = F.abs(F.unix_micros(moment) - F.unix_micros(nearest_in_span))
-    return (
-        lookup(stored, spans, "component_id", "inner")
-        .groupBy("component_id", nearest_in_span, moment < nearest_in_span)
-        .agg(F.min_by(F.struct(*stored.columns), distance).alias("reading"))
-        .select("reading.*")
-    )
+def _on_days(meters: DataFrame, days: str) -> DataFrame:
+    daily = meters.selectExpr("component_id", f"explode({days}) AS number")
+    return daily.selectExpr("component_id", "date_from_unix_date(number) AS recorded_at")

@@ -63,20 +63,30 @@ def number_slice(number: str, width: int = 2**14) -> Column:
 
 
 def with_previous(
-    rows: DataFrame, ordering: Ordering, columns: Sequence[str], *, following: bool = False
+    rows: DataFrame,
+    ordering: Ordering,
+    columns: Sequence[str],
+    *,
+    following: bool = False,
+    first_by: Sequence[str | Column] = (),
 ) -> DataFrame:
     """Add `previous`, a struct of `columns` from the row before, null for a group's first row.
 
-    With `following`, a struct of that name holds the same columns from the row after.
+    With `following`, a struct of that name holds the same columns from the row after. With
+    `first_by`, rows may tie within a slice, and only the first of them in that order is kept.
     """
+    rows = _sliced(rows, ordering)
+    if first_by:
+        place = F.struct(*ordering.by)
+        before = F.lag(place).over(_inside_slice(ordering).orderBy(*ordering.by, *first_by))
+        rows = rows.withColumn("_ties", before.eqNullSafe(place)).where("NOT _ties").drop("_ties")
     value = F.struct(*columns)
     steps = {"previous": F.lag, "following": F.lead} if following else {"previous": F.lag}
     inside, across = _inside_slice(ordering), _across_slices(ordering)
     near = {name: step(value).over(inside) for name, step in steps.items()}
     far = {name: F.coalesce(name, step(value).over(across)) for name, step in steps.items()}
     return (
-        _sliced(rows, ordering)
-        .withColumns({**near, "_at_end": _is_at_end(inside)})
+        rows.withColumns({**near, "_at_end": _is_at_end(inside)})
         .withColumns(far)
         .drop("_slice", "_at_end")
     )

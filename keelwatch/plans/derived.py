@@ -8,13 +8,12 @@ from functools import cache, cached_property
 from pyspark.sql import DataFrame
 
 from keelwatch.operators import constraints, merge, meters
-from keelwatch.plans import kpi
+from keelwatch.plans import kpi, readings
 from keelwatch.plans.normalize import listed, transformed
 from keelwatch.schema import feeds
 from keelwatch.schema.tables import KPI_MEASURES, RUNNING_HOURS, VESSELS, Table
 from keelwatch.settings import Settings
 from keelwatch.sources.landing import Landing
-from keelwatch.sources.payloads import read_fields
 from keelwatch.sources.scratch import materialize
 
 
@@ -61,9 +60,7 @@ class DerivedTables:
 
     @cached_property
     def _dense_components(self) -> list[str]:
-        feed = feeds.RUNNING_HOURS
-        raw = self._landing.read(feed)
-        return meters.dense_components(raw, lambda sample: read_fields(sample, feed.fields[:1]))
+        return readings.dense_in_feed(self._landing.read(feeds.RUNNING_HOURS))
 
     def _plan_merged(self, table: Table) -> DataFrame:
         rows = merge.collapse(self.accepted(table), table)

@@ -8,18 +8,22 @@ whose partial step leaves one row per vessel and task, and only the sums meet th
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping
-from datetime import date
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta
+from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.operators.constraints import ReadTable
 from keelwatch.operators.frames import union_all
-from keelwatch.plans.writes import reading_summary
+from keelwatch.plans.readings import is_current
 from keelwatch.schema import tables
 from keelwatch.schema.tables import KPI_MEASURES, KPI_SNAPSHOTS, Table
 from keelwatch.settings import Settings
-from keelwatch.sources.store import Store
+from keelwatch.sources.partitions import Partitions, since, size_of
+from keelwatch.sources.store import Store, Version
 
 KEY = list(KPI_SNAPSHOTS.key)
 ENGINE_MEASURES = ("engine_hours_total", "engine_hours_last_7d")
@@ -47,6 +51,64 @@ COUNTED_ROWS = {
 # With their parents, these are all the tables that the KPIs read.
 MEASURED_TABLES = (tables.RUNNING_HOURS, tables.REST_VIOLATIONS, *COUNTED_ROWS)
 
+# Parents are opened last, so that they hold every id that a child's version refers to.
+_SOURCES = (*MEASURED_TABLES, tables.METER_STATE, tables.CREW_MEMBERS, tables.VESSELS)
+_WINDOWS = ("engine_hours_days", "violation_days")
+
+
+@dataclass(frozen=True)
+class Basis:
+    """What a snapshot shows: one version of each stored table, at the clock of `settings`."""
+
+    settings: Settings
+    versions: Mapping[Table, Version]
+
+    @classmethod
+    def current(cls, store: Store, settings: Settings) -> Basis:
+        """The tables as they are now."""
+        return cls(settings, {table: store.open(table) for table in _SOURCES})
+
+    @classmethod
+    def last_published(cls, store: Store) -> Basis | None:
+        """That of the snapshot written last, if it has one and all of it can still be read."""
+        if not (note := store.open(KPI_SNAPSHOTS).note):
+            return None
+        versions = {table: store.reopen(table, note["versions"][table.name]) for table in _SOURCES}
+        settings = Settings(datetime.fromisoformat(note["now"]), **note["windows"])
+        return None if None in versions.values() else cls(settings, versions)
+
+    @property
+    def note(self) -> dict[str, Any]:
+        """What is committed with a snapshot; nothing if a later one could not be moved from it."""
+        described = {
+            "now": self.settings.now.isoformat(),
+            "windows": {name: getattr(self.settings, name) for name in _WINDOWS},
+            "versions": {table.name: self.versions[table].number for table in _SOURCES},
+        }
+        return described if self._has_meter_state else {}
+
+    def counted(self, table: Table) -> Partitions:
+        """A table's partitions or, of the two series, those of the days that the KPIs cover."""
+        first_days = {
+            tables.RUNNING_HOURS: self.settings.recent_since.date(),
+            tables.REST_VIOLATIONS: self.settings.day(-self.settings.violation_days),
+        }
+        stored = self.versions[table].partitions
+        return since(stored, first_days[table]) if table in first_days else stored
+
+    def read(self, store: Store, table: Table) -> DataFrame:
+        """The rows that are `counted`. The readings come with each meter's newest, however old."""
+        rows = store.read(table, bookkeeping=True, partitions=self.counted(table))
+        if table is not tables.RUNNING_HOURS:
+            return rows
+        if not self._has_meter_state:
+            return store.read(table, partitions=self.versions[table].partitions)
+        return union_all([rows, self.read(store, tables.METER_STATE).drop("days")])
+
+    @property
+    def _has_meter_state(self) -> bool:
+        return is_current(self.versions[tables.METER_STATE], self.versions[tables.RUNNING_HOURS])
+
 
 def vessel_kpis(
     read: ReadTable, settings: Settings, measures: Collection[str] = KPI_MEASURES
@@ -60,16 +122,24 @@ def vessel_kpis(
 
 
 def daily_kpis(
-    read_dated: ReadTable, settings: Settings, measures: Collection[str] = KPI_MEASURES
+    read_dated: ReadTable,
+    settings: Settings,
+    measures: Collection[str] = KPI_MEASURES,
+    clock: Column | None = None,
 ) -> DataFrame:
-    """The KPIs of any number of days, from tables whose rows each carry a `kpi_date`."""
+    """The KPIs of any number of days, from tables whose rows each carry a `kpi_date`.
+
+    `clock` is the moment of each day's snapshot, by default the run's time of day.
+    """
+    if clock is None:
+        clock = F.col("kpi_date").cast("timestamp") + F.lit(settings.now - settings.midnight())
     contributions = [
         counted(read_dated(table), conditions)
         for table, conditions in COUNTED_ROWS.items()
         if any(name in measures for name in conditions)
     ]
     if any(name in measures for name in ENGINE_MEASURES):
-        contributions.append(_engine_hours(read_dated(tables.RUNNING_HOURS), settings))
+        contributions.append(_engine_hours(read_dated(tables.RUNNING_HOURS), settings, clock))
     if any(name in measures for name in CREW_MEASURES):
         crew, violations = read_dated(tables.CREW_MEMBERS), read_dated(tables.REST_VIOLATIONS)
         contributions.append(_crew(crew, violations, settings))
@@ -93,43 +163,25 @@ def add_up(
     )
 
 
-def measures_of(moved: Collection[Table]) -> list[str]:
-    """The measures that a change in these tables can move."""
-    of_table = {
-        **COUNTED_ROWS,
-        tables.VESSELS: KPI_MEASURES,
-        tables.CREW_MEMBERS: CREW_MEASURES,
-        tables.RUNNING_HOURS: ENGINE_MEASURES,
-        tables.REST_VIOLATIONS: CREW_MEASURES,
-    }
-    return [name for name in KPI_MEASURES if any(name in of_table.get(t, ()) for t in moved)]
-
-
 def publish(store: Store, settings: Settings) -> None:
-    """Compute the run date's snapshot from the stored tables and replace that day only."""
-    rows = vessel_kpis(_reader(store, settings), settings)
-    store.write(KPI_SNAPSHOTS, rows, replaces=[settings.today.isoformat()])
+    """Count the run date's snapshot from the stored tables and replace that day only.
 
+    After a small change, `movements.refresh` gives the same for less.
+    """
+    basis = Basis.current(store, settings)
+    store.write(
+        KPI_SNAPSHOTS,
+        vessel_kpis(partial(basis.read, store), settings),
+        replaces=[settings.today.isoformat()],
+        period_bytes=size_of(basis.counted(tables.VESSELS)),
+        note=basis.note,
+    )
 
-def republish(store: Store, settings: Settings, measures: Collection[str]) -> None:
-    """Refresh some measures of the run date's snapshot, or publish it if it is not there yet.
 
-    A snapshot that comes out the same is not replaced.
-    """
-    day = settings.today.isoformat()
-    if day not in store.periods(KPI_SNAPSHOTS):
-        publish(store, settings)
-    elif measures:
-        refreshed = ["vessel_name", *measures]
-        old = published(store, settings.today).withColumn("old", F.struct(*refreshed))
-        new = vessel_kpis(_reader(store, settings), settings, measures)
-        store.write(
-            KPI_SNAPSHOTS,
-            new.join(old.drop(*refreshed), KEY, "left").fillna(0),
-            replaces=[day],
-            counts={"rows": "true", "same": f"struct({', '.join(refreshed)}) <=> old"},
-            worth_keeping=lambda counted: not counted["rows"] == counted["same"] == old.count(),
-        )
+def last_clock(store: Store) -> datetime | None:
+    """The moment that the snapshot written last was published for, if that is known."""
+    text = store.open(KPI_SNAPSHOTS).note.get("now")
+    return datetime.fromisoformat(text) if text else None
 
 
 def published(store: Store, day: date | None = None) -> DataFrame:
@@ -138,30 +190,9 @@ def published(store: Store, day: date | None = None) -> DataFrame:
     return store.read(KPI_SNAPSHOTS, periods=periods)
 
 
-def _reader(store: Store, settings: Settings) -> ReadTable:
-    """Of the series, read only the days that the KPIs cover, and each meter's newest value."""
-
-    def since(table: Table, first: date) -> DataFrame:
-        # Years of more than four digits are written with a plus sign, which sorts before digits.
-        days = [day for day in store.periods(table) if day >= first.isoformat() or day[0] == "+"]
-        return store.read(table, periods=days)
-
-    def read(table: Table) -> DataFrame:
-        if table is tables.RUNNING_HOURS:
-            first = settings.recent_since.date()
-            idle = reading_summary(store).drop("days").where(F.to_date("recorded_at") < first)
-            return union_all([since(table, first), idle])
-        if table is tables.REST_VIOLATIONS:
-            return since(table, settings.day(-settings.violation_days))
-        return store.read(table)
-
-    return read
-
-
-def _engine_hours(readings: DataFrame, settings: Settings) -> DataFrame:
+def _engine_hours(readings: DataFrame, settings: Settings, clock: Column) -> DataFrame:
     """Per component: its newest meter value, and the hours it ran lately."""
-    look_back = settings.midnight() - settings.recent_since
-    is_recent = F.col("recorded_at") >= F.col("kpi_date").cast("timestamp") - F.lit(look_back)
+    is_recent = F.col("recorded_at") >= clock - F.lit(timedelta(days=settings.engine_hours_days))
     return (
         readings.groupBy(*KEY, "component_id")
         .agg(

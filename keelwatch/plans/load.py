@@ -3,31 +3,38 @@
 from __future__ import annotations
 
 import logging
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 from threading import Event
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from keelwatch.concurrency import in_parallel, together
-from keelwatch.operators import constraints
+from keelwatch.operators import constraints, meters
+from keelwatch.operators.constraints import ReadTable
 from keelwatch.operators.frames import union_all
 from keelwatch.operators.merge import NEWER, Precedence
-from keelwatch.plans import kpi
+from keelwatch.plans import kpi, readings
 from keelwatch.plans.audit import EntityAudit, LoadAudit, LoadFailed
+from keelwatch.plans.changes import Changes
 from keelwatch.plans.extract import FEED_OF, Mode
 from keelwatch.plans.invariants import is_offending
 from keelwatch.plans.normalize import transformed
 from keelwatch.plans.quarantine import quarantine
-from keelwatch.plans.writes import Changes, merge_into
-from keelwatch.schema.tables import ENTITIES, Table, entity_named
+from keelwatch.plans.writes import merge_into
+from keelwatch.schema.tables import ENTITIES, RUNNING_HOURS, Table, entity_named
 from keelwatch.settings import Settings
 from keelwatch.sources.landing import Landing
+from keelwatch.sources.pruning import with_own_parents
 from keelwatch.sources.scratch import staged
 from keelwatch.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+# About what a stored row takes, to size a table's buckets before it has been written.
+_ROW_BYTES = 32
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -40,7 +47,7 @@ class LoadOptions:
         strict: Fail an entity, leaving its table as it was, if any of its records is rejected.
         precedence: When a record overwrites the stored row with its key.
         recompute_deltas: Also correct the stored meter deltas that late readings make stale.
-        small_batch: Write only the upserted rows that change, instead of their whole table.
+        small_batch: The records name few of the parents, so look up only those.
         count_records: Count raw, transformed and offending records, which costs a shuffle.
         publish: Publish the KPI snapshot afterwards.
     """
@@ -104,31 +111,47 @@ def load_records(
 ) -> EntityAudit:
     """Check one entity's transformed records, quarantine the rejected and merge the rest.
 
-    `raw`, the feed that the records came from, is only needed to count them.
+    `raw`, the feed that the records came from, is used to count them and to find dense meters.
     """
+    whole_parents = nullcontext((records, store.read))
+    parents = with_own_parents(store, table, records) if options.small_batch else whole_parents
+    with parents as (records, read_parent):
+        audit = _check_and_merge(records, read_parent, table, store, options, raw)
+    log.info("%s", audit)
+    return audit
+
+
+def _check_and_merge(
+    records: DataFrame,
+    read_parent: ReadTable,
+    table: Table,
+    store: Store,
+    options: LoadOptions,
+    raw: DataFrame | None,
+) -> EntityAudit:
+    if is_paired := table is RUNNING_HOURS and raw is not None:
+        dense = readings.dense_in_feed(raw)
+        verdicts = readings.checked_and_paired(records, read_parent, dense)
+    else:
+        verdicts = constraints.with_reasons(records, table, read_parent)
     seen = Observation()
-    verdicts = constraints.with_reasons(records, table, store.read).observe(
-        seen, F.expr("count_if(is_valid) AS valid"), F.expr("count_if(NOT is_valid) AS invalid")
-    )
-    with staged(verdicts, table.name) as checked:
+    tallies = F.expr("count_if(is_valid) AS valid"), F.expr("count_if(NOT is_valid) AS invalid")
+    with staged(verdicts.observe(seen, *tallies, period_bytes(table)), table.name) as checked:
 
         def merge() -> Changes:
             if not seen.get["valid"]:
                 return Changes()
-            accepted = constraints.valid(checked, table)
-            return merge_into(
-                store,
-                table,
-                accepted,
-                options.precedence,
-                recompute_deltas=options.recompute_deltas,
-                small_batch=options.small_batch,
-            )
+            accepted, size = constraints.valid(checked, table), seen.get["period_bytes"]
+            if is_paired:
+                return readings.add_paired(store, accepted, dense, options.recompute_deltas, size)
+            choices = {"recompute_deltas": options.recompute_deltas, "period_bytes": size}
+            return merge_into(store, table, accepted, options.precedence, **choices)
 
         def refuse() -> int:
             if not seen.get["invalid"]:
                 return 0
-            return quarantine(store, table.name, constraints.rejected(checked))
+            refused = constraints.rejected(checked).drop(*meters.PAIRING)
+            return quarantine(store, table.name, refused)
 
         def count() -> dict[str, int]:
             if raw is None or not options.count_records:
@@ -138,9 +161,17 @@ def load_records(
         if options.strict and seen.get["invalid"]:
             raise constraints.RecordsRejected(f"{refuse()} records were rejected")
         changes, rejected, counts = together(store.spark, merge, refuse, count)
-    audit = EntityAudit(table.name, rejected=rejected, **counts, **asdict(changes))
-    log.info("%s", audit)
-    return audit
+    return EntityAudit(table.name, rejected=rejected, **counts, **asdict(changes))
+
+
+def period_bytes(table: Table) -> Column:
+    """An aggregate that estimates the room that records will take in a day of their table."""
+
+    def distinct(value: Column) -> Column:
+        return F.greatest(F.approx_count_distinct(value, rsd=0.15), F.lit(1))
+
+    days = distinct(F.to_date(table.period.column)) if table.period else 1
+    return F.ceil(distinct(F.xxhash64(*table.key)) * _ROW_BYTES / days).alias("period_bytes")
 
 
 def _count_records(raw: DataFrame, records: DataFrame, table: Table) -> dict[str, int]:

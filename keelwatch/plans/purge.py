@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from keelwatch.concurrency import in_parallel
 from keelwatch.operators.frames import any_of
 from keelwatch.operators.lookup import lookup
+from keelwatch.plans.readings import update_state
 from keelwatch.schema import tables
 from keelwatch.schema.tables import ENTITIES, Table
+from keelwatch.sources import partitions
 from keelwatch.sources.scratch import materialize
-from keelwatch.sources.store import Store, period_of
+from keelwatch.sources.store import Store
 
 # The entities that others depend on, each after its own parents.
 PARENTS = (tables.VESSELS, tables.COMPONENTS, tables.CREW_MEMBERS)
@@ -42,7 +44,7 @@ def delete(store: Store, ids: Mapping[Table, DataFrame]) -> list[Purged]:
 
     A child row goes with its parent, except that a vessel's crew are only unassigned. Children are
     rewritten before their parents, so no stored key ever dangles and an interrupted purge can be
-    run again. A table, or a day of a series, that loses nothing is left as it is.
+    run again. A partition that loses nothing is left as it is.
     """
     if not set(ids) <= set(PARENTS):
         raise ValueError("only vessels, components and crew members can be deleted by id")
@@ -53,25 +55,22 @@ def delete(store: Store, ids: Mapping[Table, DataFrame]) -> list[Purged]:
         doomed[table] = materialize(marked.where("deleted").select(*table.key), "doomed")
 
     def rewrite(table: Table) -> Purged:
-        marked = _with_fate(store.read(table, bookkeeping=True), table, doomed)
-        period = period_of(table) if table.period else F.lit(None)
-        deleted, unassigned, periods = (
+        stored = store.open(table).partitions
+        marked = _with_fate(store.read(table, partitions=stored), table, doomed)
+        places = partitions.addresses(table, stored)
+        deleted, unassigned, found = (
             marked.where("deleted OR unassigned")
-            .agg(F.count_if("deleted"), F.count_if("unassigned"), F.collect_set(period))
+            .agg(F.count_if("deleted"), F.count_if("unassigned"), places)
             .first()
         )
-        if deleted or unassigned:
-            affected = store.read(table, bookkeeping=True, periods=periods or None)
-            survivors = _with_fate(affected, table, doomed).where("NOT deleted")
-            store.write(table, survivors, replaces=periods or None, summarize=summarizer(table))
+        if affected := partitions.at(stored, found):
+            rows = store.read(table, bookkeeping=True, partitions=affected)
+            survivors = _with_fate(rows, table, doomed).where("NOT deleted")
+            store.write(table, survivors, replaces=affected)
+        if table is tables.RUNNING_HOURS:
+            update_state(store)
         return Purged(table.name, deleted, unassigned)
 
-    def summarizer(table: Table) -> Callable[[DataFrame], DataFrame] | None:
-        if (summary := store.summary(table)) is None:
-            return None
-        surviving = _with_fate(summary, table, doomed).where("NOT deleted")
-        return lambda _: surviving.select(*table.summary)
-
     results: dict[Table, Purged] = {}
     for generation in reversed(tables.GENERATIONS):
         results |= in_parallel(store.spark, rewrite, generation)

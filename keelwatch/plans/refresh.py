@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keelwatch.operators import constraints
 from keelwatch.operators.merge import ALWAYS, NEWER, Precedence
-from keelwatch.plans import kpi
+from keelwatch.plans import movements
 from keelwatch.plans.extract import FEED_OF
 from keelwatch.plans.load import LoadOptions, load_records
 from keelwatch.plans.normalize import normalize
@@ -53,12 +53,12 @@ def refresh(
 ) -> DataFrame:
     """Load one entity from its landed responses, refresh the KPIs, and return the accepted records.
 
-    By default a record overwrites no row that was fetched after it. Only the measures that the
-    entity can move are computed again.
+    By default a record overwrites no row that was fetched after it. The KPIs are moved by what
+    has changed.
     """
     records = _records(stage(_own(landed, table), store), table, settings)
     load_records(records, table, store, LoadOptions(precedence=precedence))
-    kpi.republish(store, settings, kpi.measures_of([table]))
+    movements.refresh(store, settings)
     return constraints.accepted(records, table, store.read)
 
 

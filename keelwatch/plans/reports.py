@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from keelwatch.functions import rules, text
 from keelwatch.operators.frames import union_all
 from keelwatch.operators.lookup import lookup
+from keelwatch.plans import drilldown
 from keelwatch.schema import tables
 from keelwatch.settings import Settings
-from keelwatch.sources.store import Tables
+from keelwatch.sources.store import Store, Tables
 
 # For each report: the direction and column it is shown by, then the columns that break ties.
 _DISPLAY_ORDER = {
@@ -36,7 +37,12 @@ _DISPLAY_ORDER = {
 def bundle(
     source: Tables, kpis: DataFrame, settings: Settings, vessel_name: str | None = None
 ) -> dict[str, DataFrame]:
-    """The nine result sets of the dashboard, for the fleet or for the vessels of one name."""
+    """The nine result sets of the dashboard, for the fleet or for the vessels of one name.
+
+    Of a store, only the rows of those vessels are then read.
+    """
+    if vessel_name is not None and isinstance(source, Store):
+        source = drilldown.named(source, vessel_name)
     reports = {
         "kpi": kpis,
         "certs": certificates(source),

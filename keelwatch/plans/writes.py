@@ -1,45 +1,27 @@
-"""Merge accepted records into a stored table in one all-or-nothing write."""
+"""Merge accepted records into a stored table in one all-or-nothing write.
 
-from __future__ import annotations
+A merge opens only the partitions that its keys hash to, so its cost follows the batch.
+"""
 
-import logging
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass
-from functools import partial
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from keelwatch.operators import merge, meters
-from keelwatch.operators.frames import union_all
+from keelwatch.operators import merge
 from keelwatch.operators.merge import Precedence
+from keelwatch.plans import readings
+from keelwatch.plans.changes import Changes, write_changes
 from keelwatch.schema.tables import RUNNING_HOURS, Table
-from keelwatch.sources.scratch import staged
-from keelwatch.sources.store import Store, period_of, periods_in
-
-log = logging.getLogger(__name__)
+from keelwatch.sources.partitions import holding
+from keelwatch.sources.pruning import candidates
+from keelwatch.sources.store import Store
 
+_APPEND_COUNTS = {"inserted": "true", "changed": "true"}
 _UPSERT_COUNTS = {
     "inserted": "outcome = 'inserted'",
     "updated": "outcome = 'updated'",
     "changed": "must_write",
 }
-_READING_COUNTS = {
-    "inserted": "is_fresh",
-    "revised_deltas": "NOT is_fresh",
-    "oversized_deltas": "change_hours IS NOT NULL AND delta_hours IS NULL",
-    "changed": "true",
-}
-
-
-@dataclass(frozen=True)
-class Changes:
-    """What a write did, in the terms of `audit.EntityAudit`."""
-
-    inserted: int = 0
-    updated: int = 0
-    revised_deltas: int = 0
-    oversized_deltas: int = 0
 
 
 def merge_into(
@@ -48,110 +30,40 @@ def merge_into(
     accepted: DataFrame,
     precedence: Precedence = merge.NEWER,
     *,
+    by_run: bool = False,
     recompute_deltas: bool = False,
-    small_batch: bool = False,
+    period_bytes: int = 0,
 ) -> Changes:
     """Upsert or append conformed records, as the table requires. No change means no new version.
 
-    The series read `accepted` more than once, so it should be staged. `recompute_deltas` is
-    explained at `meters.delta_changes`. A `small_batch` is upserted by `amend`.
+    `accepted` is read more than once, so it should be staged. `by_run` is explained at
+    `merge.collapse`, `recompute_deltas` at `meters.delta_changes`, and `period_bytes` at
+    `Store.write`.
     """
-    batch = merge.collapse(accepted, table)
-    if not store.exists(table):
-        if table is RUNNING_HOURS:
-            readings = meters.with_deltas(batch, dense=meters.dense_components(accepted))
-            return _write_readings(store, readings.withColumn("is_fresh", F.lit(True)), [], None)
-        return append(store, table, batch)
+    batch = merge.collapse(accepted, table, by_run=by_run)
     if table is RUNNING_HOURS:
-        return _add_readings(store, accepted, batch, recompute_deltas)
+        return readings.add(store, batch, accepted, recompute_deltas, period_bytes)
     if table.append_only:
-        # Only the periods that the batch falls in can hold its keys.
-        stored = store.read(table, bookkeeping=True, periods=periods_in(accepted, table))
-        return append(store, table, merge.unseen(stored, batch, table))
-    return (amend if small_batch else upsert)(store, table, batch, precedence)
-
-
-def append(store: Store, table: Table, rows: DataFrame) -> Changes:
-    """Add rows to a table without reading or rewriting the ones it has."""
-    return _write(store, table, rows, {"inserted": "true", "changed": "true"}, replaces=[])
-
-
-def upsert(store: Store, table: Table, batch: DataFrame, precedence: Precedence) -> Changes:
-    """Replace a table by the result of upserting a collapsed batch into it."""
-    rows = merge.upsert(store.read(table, bookkeeping=True), batch, table, precedence)
-    return _write(store, table, rows, _UPSERT_COUNTS)
-
-
-def amend(store: Store, table: Table, batch: DataFrame, precedence: Precedence) -> Changes:
-    """Like `upsert`, but write only the rows that change. This suits a batch of few of the keys."""
-    mentioned = store.read(table, bookkeeping=True).join(batch, list(table.key), "left_semi")
-    rows = merge.upsert(mentioned, batch, table, precedence).where("must_write")
-    return _write(store, table, rows, _UPSERT_COUNTS, amends=True)
+        return append_unseen(store, table, batch, accepted, period_bytes)
+    touched = holding(store.open(table).partitions, table, accepted)
+    rows, counts = batch, _APPEND_COUNTS
+    if touched:
+        stored = store.read(table, bookkeeping=True, partitions=touched)
+        rows, counts = merge.upsert(stored, batch, table, precedence), _UPSERT_COUNTS
+    return write_changes(store, table, rows, counts, replaces=touched, period_bytes=period_bytes)
 
 
-def correct_stale_deltas(store: Store) -> Changes:
-    """Recompute every stored meter delta that late readings have left stale."""
-    stored = store.read(RUNNING_HOURS, bookkeeping=True)
-    renamed = stored.withColumnRenamed("delta_hours", "stored_delta")
-    revised = (
-        meters.with_deltas(renamed, dense=meters.dense_components(stored))
-        .where("delta_hours IS DISTINCT FROM stored_delta")
-        .withColumn("is_fresh", F.lit(False))
-    )
-    return _apply_reading_changes(store, revised, reading_summary(store))
-
-
-def reading_summary(store: Store) -> DataFrame:
-    """The stored readings' summary. It is only derived from them if their last write made none."""
-    summary = store.summary(RUNNING_HOURS)
-    return meters.summarize(store.read(RUNNING_HOURS)) if summary is None else summary
-
-
-def _add_readings(store: Store, accepted: DataFrame, batch: DataFrame, recompute: bool) -> Changes:
-    """Append unseen readings. Stored days are only opened for late or repeated ones."""
-    summary = reading_summary(store)
-    days = periods_in(meters.days_to_consult(accepted, summary), RUNNING_HOURS)
-    near = _stored_readings(store, days)
-    newest = summary.drop("days").where(~period_of(RUNNING_HOURS).isin(days))
-    with staged(merge.unseen(near, batch, RUNNING_HOURS), "fresh-readings") as fresh:
-        changes = meters.delta_changes(union_all([near, newest]), fresh, recompute=recompute)
-        return _apply_reading_changes(store, changes, summary)
-
-
-def _apply_reading_changes(store: Store, changes: DataFrame, summary: DataFrame) -> Changes:
-    """Append the fresh readings, and rewrite only the days in which a stored one is revised."""
-    seen = Observation()
-    revised_days = F.collect_set(F.when(~F.col("is_fresh"), period_of(RUNNING_HOURS)))
-    observed = changes.observe(seen, F.count("*").alias("rows"), revised_days.alias("days"))
-    with staged(observed, "reading-changes") as changed:
-        if not seen.get["rows"]:
-            return Changes()
-        stored = _stored_readings(store, seen.get["days"])
-        unchanged = merge.unseen(changed.where("NOT is_fresh"), stored, RUNNING_HOURS)
-        return _write_readings(store, union_all([changed, unchanged]), seen.get["days"], summary)
-
-
-def _stored_readings(store: Store, days: Collection[str]) -> DataFrame:
-    return store.read(RUNNING_HOURS, bookkeeping=True, periods=days)
-
-
-def _write_readings(
-    store: Store, rows: DataFrame, replaces: Collection[str], summary: DataFrame | None
+def append_unseen(
+    store: Store, table: Table, batch: DataFrame, records: DataFrame, period_bytes: int = 0
 ) -> Changes:
-    summarize = partial(meters.summarize, earlier=summary)
-    changes = _write(
-        store, RUNNING_HOURS, rows, _READING_COUNTS, replaces=replaces, summarize=summarize
-    )
-    if changes.oversized_deltas:
-        log.warning("%d meter deltas are too large to store", changes.oversized_deltas)
-    return changes
+    """Add the rows of a batch whose key is new to a table with periods, rewriting nothing.
 
-
-def _write(
-    store: Store, table: Table, rows: DataFrame, counts: Mapping[str, str], **options
-) -> Changes:
-    """Write rows and count the `Changes` among them. They are only kept if one is `changed`."""
-    counted = store.write(
-        table, rows, counts=counts, worth_keeping=lambda seen: seen["changed"] > 0, **options
-    )
-    return Changes(**{name: count for name, count in counted.items() if name != "changed"})
+    The keys are taken from `records`, the staged rows that the batch was made of. They choose the
+    partitions to check, however old, and a Bloom filter of them keeps nearly all other stored keys
+    out of the exact comparison.
+    """
+    if stored := store.open(table).partitions:
+        keys = records.select(*dict.fromkeys([*table.key, *table.bucket_key, table.period.column]))
+        batch = merge.unseen(candidates(store, table, keys, stored), batch, table)
+    options = {"replaces": (), "period_bytes": period_bytes}
+    return write_changes(store, table, batch, _APPEND_COUNTS, **options)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.operators import meters
 from keelwatch.operators.frames import empty_frame, union_all
-from keelwatch.plans import breakdowns, export, kpi, reports, views
+from keelwatch.plans import breakdowns, drilldown, export, headlines, kpi, reports, views
 from keelwatch.plans.direct import DirectReports
 from keelwatch.queries.run import Run
 from keelwatch.schema import tables
@@ -32,6 +32,19 @@ def direct_report_bundle(
     return reports.index(_direct(spark, folder).bundle(vessel_name), ["vessel_id", "vessel_name"])
 
 
+def vessel_drilldown(
+    spark: SparkSession, folder: str, *, vessel_ids: Collection[str] | None = None
+) -> DataFrame:
+    """Every stored row of some vessels, by default of the ten most in need of attention."""
+    run = Run(spark, folder)
+    store = run.load(*tables.ENTITIES)
+    if vessel_ids is None:
+        kpi.publish(store, run.settings)
+        worst = headlines.most_at_risk(kpi.published(store), 10)
+        vessel_ids = [row.vessel_id for row in worst.collect()]
+    return drilldown.records(store, *vessel_ids)
+
+
 def export_report_sections(
     spark: SparkSession,
     folder: str,

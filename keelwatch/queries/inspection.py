@@ -9,7 +9,8 @@ from keelwatch.plans import profiles, quality, quarantine, refresh
 from keelwatch.queries.run import Run
 from keelwatch.schema import tables
 from keelwatch.sources import responses
-from keelwatch.sources.landing import read_responses
+from keelwatch.sources.landing import Landing, inventory, land_delivery, read_responses
+from keelwatch.sources.scratch import scratch_path
 
 
 def scan_json_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,6 +19,13 @@ def scan_json_responses(spark: SparkSession, folder: str) -> DataFrame:
     return responses.numbered_records(parsed)
 
 
+def file_landing_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """File flat feeds into a landing by fetch day, and list what each of its folders holds."""
+    filed = scratch_path(spark, "landing")
+    land_delivery(spark, folder, filed)
+    return inventory(Landing.open(spark, filed))
+
+
 def extract_load_window(spark: SparkSession, folder: str) -> DataFrame:
     """For each record of the five dated feeds, whether the nightly and the weekly run take it."""
     run = Run(spark, folder)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.concurrency import in_parallel
-from keelwatch.plans import headlines, history, kpi, reports
+from keelwatch.plans import headlines, history, kpi, movements, reports
 from keelwatch.plans.direct import DirectReports, reconcile
+from keelwatch.plans.load import LoadOptions, run_load
 from keelwatch.queries.run import Run
 from keelwatch.schema import feeds, tables
 from keelwatch.sources.scratch import materialize
@@ -78,6 +82,17 @@ def kpi_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return history.backfill(run.landing, run.store, run.settings)
 
 
+def kpi_overnight_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How far tonight's records and the passing of a day have moved each measure of each vessel."""
+    run = Run(spark, folder)
+    store = run.load(*kpi.MEASURED_TABLES, before=run.settings.midnight())
+    before = kpi.Basis.current(store, replace(run.settings, now=run.settings.now - timedelta(1)))
+    names = tuple(table.name for table in tables.with_ancestors(kpi.MEASURED_TABLES))
+    options = LoadOptions(entities=names, count_records=False, publish=False)
+    run_load(run.tonight, store, run.settings, options)
+    return movements.per_measure(store, before, kpi.Basis.current(store, run.settings))
+
+
 def fleet_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's headline figures, for the whole fleet and for each vessel name."""
     return headlines.summary(_headline_shares(Run(spark, folder)))

@@ -55,8 +55,8 @@ class Table:
         foreign_keys: The parents that must hold a record's ids.
         bookkeeping: Columns that are stored beside the business columns, and their types.
         row_id: The bookkeeping column that identifies a row with a single number.
-        period: How the table is partitioned, if it is.
-        summary: The columns of a small digest of the table that is committed along with it.
+        period: How the table is filed by date, if it is.
+        hashed: The columns of its `bucket_key`, where that is not the usual one.
         sql_name: Its name in ad-hoc SQL, where that differs from `name`.
     """
 
@@ -72,7 +72,7 @@ class Table:
     bookkeeping: Mapping[str, str] = field(default_factory=UPSERT_LINEAGE.copy)
     row_id: str | None = None
     period: Period | None = None
-    summary: Mapping[str, str] | None = None
+    hashed: tuple[str, ...] = ()
     sql_name: str | None = None
 
     def __repr__(self) -> str:
@@ -83,6 +83,17 @@ class Table:
         """The business columns followed by the bookkeeping columns."""
         return {**self.columns, **self.bookkeeping, **(FIRST_LINEAGE if self.kept else {})}
 
+    @property
+    def bucket_key(self) -> tuple[str, ...]:
+        """The columns whose hash decides a row's bucket: its key, apart from its date."""
+        dated = self.period and self.period.column
+        return self.hashed or tuple(name for name in self.key if name != dated)
+
+    @property
+    def file_order(self) -> tuple[str, ...]:
+        """The columns that stored files are sorted by, which keeps a vessel's rows together."""
+        return tuple(n for n in dict.fromkeys(["vessel_id", *self.key]) if n in self.stored_columns)
+
 
 VESSELS = Table(
     "vessels",
@@ -144,15 +155,22 @@ RUNNING_HOURS = Table(
     bookkeeping={"snapshot_id": "bigint", **LINEAGE},
     row_id="snapshot_id",
     period=Period("recorded_at"),
-    # Per component and vessel: the newest reading, and the days that have any.
-    summary={
+    sql_name="running_hours_snapshots",
+)
+
+# Per component and vessel: the newest reading, and the days that have any, as 64 bits to a number.
+METER_STATE = Table(
+    "meter_state",
+    columns={
         "component_id": "string",
         "vessel_id": "string",
         "recorded_at": "timestamp",
         "hours_value": "decimal(10,2)",
-        "days": "array<date>",
+        "days": "map<int,bigint>",
     },
-    sql_name="running_hours_snapshots",
+    key=("component_id", "vessel_id"),
+    bookkeeping={},
+    hashed=("component_id",),
 )
 
 MAINTENANCE_JOBS = Table(

@@ -6,6 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The longest list of ids that a Parquet scan is given to skip row groups and pages by.
+PUSHED_VALUES = 200
+
 REQUIRED_OPTIONS = {
     # Fetch days, load windows and times without an offset are all in UTC.
     "spark.sql.session.timeZone": "UTC",
@@ -30,6 +33,8 @@ PREFERRED_OPTIONS = {
     # A series has a folder per day. For a few months of them, starting a job to list them takes
     # longer than the listing.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
+    # Of a longer list, a scan only looks at the lowest and the highest value.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(PUSHED_VALUES),
 }
 
 # These only save time, and can only be chosen before a session starts.

@@ -16,6 +16,11 @@ _PARSERS = {
 }
 
 
+def moment_at(micros: int) -> datetime:
+    """The moment that Spark's `unix_micros` stands for, whatever zone this machine is in."""
+    return datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=micros)
+
+
 @dataclass(frozen=True)
 class Settings:
     """Parameters of one run. Nothing reads the system clock, so any day can be run again.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -30,14 +31,15 @@ class Folder:
 
         The folder is listed once, and a name only leaves the JVM when it is asked for.
         """
-        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-        file_system, path = self._resolve(f"{literal}/{pattern}")
-        return (entry.getPath().getName() for entry in reversed(file_system.globStatus(path) or ()))
+        return (entry.getPath().getName() for entry in reversed(self._glob(pattern)))
 
-    def size(self) -> int:
-        """The bytes of all files in the folder."""
-        file_system, path = self._resolve(self.path)
-        return file_system.getContentSummary(path).getLength()
+    def sizes(self, depth: int) -> dict[str, int]:
+        """The bytes of Parquet in each folder so far below this one, named from this one down."""
+        sizes = Counter()
+        for entry in self._glob("*/" * depth + "*.parquet"):
+            names = entry.getPath().toString().split("/")
+            sizes["/".join(names[-depth - 2 : -1])] += entry.getLen()
+        return sizes
 
     def read_text(self, name: str) -> str | None:
         """The content of a small file, or None if there is no such file."""
@@ -66,6 +68,11 @@ class Folder:
         file_system, path = self._resolve(self.path)
         file_system.delete(path, True)
 
+    def _glob(self, pattern: str):
+        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+        file_system, path = self._resolve(f"{literal}/{pattern}")
+        return file_system.globStatus(path) or ()
+
     def _resolve(self, location: str):
         path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(location)
         return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
@@ -77,7 +84,7 @@ def next_version(folder: Folder) -> Folder:
     Nothing is overwritten in place, so a reader keeps a consistent view during a write and a failed
     write leaves no trace that readers can see. A folder takes one writer at a time.
     """
-    return folder / f"v{int(next(folder.names(_VERSIONS), 'v0')[1:]) + 1:08d}"
+    return _numbered(folder, int(next(folder.names(_VERSIONS), "v0")[1:]) + 1)
 
 
 def commit(version: Folder, note: str = "") -> None:
@@ -96,3 +103,13 @@ def newest_commit(folder: Folder) -> tuple[Folder, str] | None:
         if (note := version.read_text(_COMMITTED)) is not None:
             return version, note
     return None
+
+
+def numbered_commit(folder: Folder, number: int) -> tuple[Folder, str] | None:
+    """The version of a folder that has this number and its note, if it is there and committed."""
+    version = _numbered(folder, number)
+    return None if (note := version.read_text(_COMMITTED)) is None else (version, note)
+
+
+def _numbered(folder: Folder, number: int) -> Folder:
+    return folder / f"v{number:08d}"

@@ -1,8 +1,7 @@
 """The stored tables: plain Parquet folders that change all at once or not at all.
 
-    <root>/<table>/v00000007/                     one write
-    <root>/<table>/v00000007/period=2026-05-30/   its rows of one period, if the table has periods
-    <root>/<table>/v00000007/_COMMITTED           written last; lists the folders that now count
+    <root>/<table>/v00000007/             one write, cut into `partitions`
+    <root>/<table>/v00000007/_COMMITTED   written last; lists the partitions that now count
 
 Parquet has no transactions, and overwriting a folder exposes readers to half a table. So each write
 goes to a new version. A reader needs only the newest list, however many versions came before it.
@@ -11,30 +10,32 @@ goes to a new version. A reader needs only the newest list, however many version
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
-from typing import Protocol
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field
+from functools import lru_cache
+from itertools import chain
+from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from keelwatch.operators.frames import empty_frame, union_all
+from keelwatch.operators.frames import empty_frame
 from keelwatch.schema.tables import Table
 from keelwatch.session import configure
-from keelwatch.sources.folders import (
-    WRITE_OPTIONS,
-    Folder,
-    all_versions,
-    commit,
-    newest_commit,
-    next_version,
+from keelwatch.sources import folders
+from keelwatch.sources.folders import Folder
+from keelwatch.sources.partitions import (
+    Layout,
+    Partition,
+    Partitions,
+    bucket_of,
+    by_period,
+    covering_folders,
+    in_periods,
+    period_of,
+    size_of,
 )
 
-_PERIOD = "period="
-_SUMMARY = "summary"
-# Once a table's amendments have this share of its size, they are folded into it.
-_AMENDED_SHARE = 0.1
-
 
 class Tables(Protocol):
     """Where KPIs and reports get their tables from."""
@@ -45,118 +46,145 @@ class Tables(Protocol):
         """A table's rows, optionally with its bookkeeping columns."""
 
 
-def period_of(table: Table) -> Column:
-    """The period that each row of a partitioned table is filed under."""
-    return F.date_format(table.period.column, table.period.pattern)
-
+@dataclass(frozen=True)
+class Version:
+    """A table as one write left it, with that writer's `note`. Number 0 is the empty table."""
 
-def periods_in(rows: DataFrame, table: Table) -> list[str]:
-    """The periods that the rows fall in. The calendar bounds their number, not the data."""
-    return sorted(row[0] for row in rows.select(period_of(table)).distinct().collect())
+    number: int = 0
+    partitions: Partitions = frozenset()
+    note: Mapping[str, Any] = field(default_factory=dict)
 
+    @classmethod
+    def parse(cls, folder: Folder, text: str) -> Version:
+        """The version in a folder, from the text that it was committed with."""
+        return cls._parse(int(folder.name[1:]), text)
 
-@dataclass(frozen=True)
-class _Contents:
-    """The folders of a table's rows, of those that take their place by key, and of its summary."""
-
-    rows: Sequence[str] = ()
-    amendments: Sequence[str] = ()
-    summary: Sequence[str] = ()
+    @classmethod
+    @lru_cache(maxsize=32)
+    def _parse(cls, number: int, text: str) -> Version:
+        listed = json.loads(text)
+        partitions = frozenset(Partition.parse(*entry) for entry in listed["partitions"].items())
+        return cls(number, partitions, listed["note"])
 
 
 class Store:
     """The tables under one root folder. Each table takes one writer at a time."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, layout: Layout | None = None) -> None:
         self.spark = configure(spark)
         self.root = Folder(spark, root)
+        self.layout = layout or Layout.from_conf(spark)
+
+    def open(self, table: Table) -> Version:
+        """The table's newest version."""
+        newest = folders.newest_commit(self.root / table.name)
+        return Version.parse(*newest) if newest else Version()
+
+    def reopen(self, table: Table, number: int) -> Version | None:
+        """The version of this number, or None if a retention job has removed any part of it."""
+        newest, home = self.open(table), self.root / table.name
+        if number in (0, newest.number):
+            return newest if number else Version()
+        if not (found := folders.numbered_commit(home, number)):
+            return None
+        earlier = Version.parse(*found)
+        outdated = {partition.version for partition in earlier.partitions - newest.partitions}
+        return earlier if all(folders.numbered_commit(home, n) for n in outdated) else None
 
     def exists(self, table: Table) -> bool:
         """Whether the table has ever been written."""
-        return newest_commit(self.root / table.name) is not None
+        return self.open(table).number > 0
 
     def periods(self, table: Table) -> list[str]:
         """The periods that a partitioned table has rows in, oldest first."""
-        return sorted(set(map(_period_in, self._contents(table).rows)))
+        return sorted(by_period(self.open(table).partitions))
 
     def read(
-        self, table: Table, *, bookkeeping: bool = False, periods: Collection[str] | None = None
+        self,
+        table: Table,
+        *,
+        bookkeeping: bool = False,
+        periods: Collection[str] | None = None,
+        partitions: Partitions | None = None,
     ) -> DataFrame:
-        """The table as it is now, or only some of its periods; empty if it was never written.
+        """The table as it is now, or only some periods or partitions; empty if never written.
 
         The frame keeps showing this state, whatever is written afterwards.
         """
         columns = table.stored_columns if bookkeeping else table.columns
-        contents = self._contents(table)
-        wanted = [name for name in contents.rows if periods is None or _period_in(name) in periods]
-        rows = self._scan(table, wanted, columns)
-        if contents.amendments:
-            return _amended(rows, self._scan(table, contents.amendments, columns), table)
-        return rows
-
-    def summary(self, table: Table) -> DataFrame | None:
-        """What the table's last write made of it with `summarize`; None if it made nothing."""
-        folders = self._contents(table).summary
-        return self._scan(table, folders, table.summary) if folders else None
+        partitions = self.open(table).partitions if partitions is None else partitions
+        partitions = partitions if periods is None else in_periods(partitions, periods)
+        if not partitions:
+            return empty_frame(self.spark, columns)
+        schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
+        paths = [(self.root / table.name / name).path for name in covering_folders(partitions)]
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def write(
         self,
         table: Table,
         rows: DataFrame,
         *,
-        replaces: Collection[str] | None = None,
-        amends: bool = False,
-        summarize: Callable[[DataFrame], DataFrame] | None = None,
+        replaces: Collection[str | Partition] | None = None,
+        period_bytes: int = 0,
+        note: Mapping[str, Any] | None = None,
         counts: Mapping[str, str] | None = None,
         worth_keeping: Callable[[Mapping[str, int]], bool] = lambda counted: True,
     ) -> dict[str, int]:
-        """Write rows that take the place of the periods in `replaces`, or of the whole table.
+        """Write rows in place of the periods or partitions in `replaces`, or of the whole table.
 
-        An empty `replaces` appends. With `amends`, the rows only take the place of those with their
-        keys, and are kept beside a table without periods until enough have gathered to rewrite it.
-        `summarize` is given the written rows of a table with periods, and its result is committed
-        together with them.
+        An empty `replaces` appends. A period gets its number of buckets from the size that it had,
+        or from `period_bytes` if that estimate for the new rows is higher.
 
         Returns how many rows meet each SQL condition in `counts`, which takes no second pass. If
         `worth_keeping` says no to those, the new folder is dropped and the table stays as it was.
         """
-        before, counts = self._contents(table), counts or {}
+        before, counts = self.open(table).partitions, counts or {}
+        replaces = before if replaces is None else set(replaces)
+        replaced = frozenset(own for own in before if own in replaces or own.period in replaces)
+        places = self._places(table, in_periods(before, by_period(replaced)), period_bytes)
         rows = rows.selectExpr(
             *[f"CAST(`{name}` AS {to}) AS `{name}`" for name, to in table.stored_columns.items()],
             *[f"{condition} AS _{name}" for name, condition in counts.items()],
         )
-        beside = amends and self._has_few_amendments(table, before)
-        if beside:
-            rows = _amended(self._scan(table, before.amendments, table.stored_columns), rows, table)
-        elif amends:
-            rows = _amended(self.read(table, bookkeeping=True), rows, table)
-
-        version = next_version(self.root / table.name)
-        written, counted = _write_folders(rows, table, version, counts)
-        if not worth_keeping(counted):
-            version.remove()
-            return counted
-        if beside:
-            after = replace(before, amendments=written)
+        if places:
+            # This gives a small partition one file, and still splits a large one over many tasks.
+            rows = rows.withColumns(places).hint("rebalance", *places)
+        # Counting comes last. Before a shuffle, Spark would count a lost executor's rows twice.
+        seen = Observation()
+        if counts:
+            rows = rows.observe(seen, *[F.count_if(f"_{name}").alias(name) for name in counts])
+        rows = rows.drop(*[f"_{name}" for name in counts])
+        writer = rows.sortWithinPartitions(*places, *table.file_order).write
+
+        version = folders.next_version(self.root / table.name)
+        writer.options(**folders.WRITE_OPTIONS, **self.layout.parquet_options)
+        writer.parquet(version.path, partitionBy=list(places) or None)
+        counted = seen.get if counts else {}
+        if worth_keeping(counted):
+            written = {Partition.parse(*entry) for entry in version.sizes(len(places)).items()}
+            _commit(version, (before - replaced) | written, note or {})
         else:
-            staying = () if replaces is None else before.rows
-            after = _Contents([*(n for n in staying if _period_in(n) not in replaces), *written])
-        if summarize:
-            summary = summarize(self._scan(table, written, table.stored_columns))
-            summary.write.options(**WRITE_OPTIONS).parquet((version / _SUMMARY).path)
-            after = replace(after, summary=[f"{version.name}/{_SUMMARY}"])
-        commit(version, json.dumps(asdict(after)))
+            version.remove()
         return counted
 
+    def annotate(self, table: Table, note: Mapping[str, Any]) -> None:
+        """Give a table another note, leaving its rows as they are."""
+        if (newest := self.open(table)).note != note:
+            _commit(folders.next_version(self.root / table.name), newest.partitions, note)
+
     def compact(self, table: Table) -> None:
-        """Rewrite each period, or the table if it has none, that is spread over several writes."""
-        contents = self._contents(table)
-        periods = sorted(map(_period_in, [*contents.rows, *contents.amendments]))
-        if spread := {period for period, other in zip(periods, periods[1:]) if period == other}:
-            rows = self.read(table, bookkeeping=True, periods=spread)
-            summary = self.summary(table)
-            same_summary = None if summary is None else lambda _: summary
-            self.write(table, rows.hint("rebalance"), replaces=spread, summarize=same_summary)
+        """Rewrite each period whose buckets overlap, or are far too large or too small."""
+        newest = self.open(table)
+
+        def is_untidy(own: list[Partition]) -> bool:
+            count, *others = {partition.buckets for partition in own}
+            overlap = others or len({partition.bucket for partition in own}) < len(own)
+            return bool(overlap) or not 0.5 <= self.layout.buckets_for(size_of(own)) / count <= 2
+
+        if untidy := [name for name, own in by_period(newest.partitions).items() if is_untidy(own)]:
+            rows = self.read(table, bookkeeping=True, periods=untidy).hint("rebalance")
+            self.write(table, rows, replaces=untidy, note=newest.note)
 
     def superseded(self, table: Table) -> list[str]:
         """The versions before the newest commit that no new reader opens any part of.
@@ -164,51 +192,27 @@ class Store:
         The store deletes none of them, because it cannot know who is still reading. These folders
         are for a retention job to remove.
         """
-        folder = self.root / table.name
-        if not (newest := newest_commit(folder)):
-            return []
-        version, note = newest
-        live = {name.partition("/")[0] for names in json.loads(note).values() for name in names}
-        older = (other for other in all_versions(folder) if other.name < version.name)
-        return [other.path for other in older if other.name not in live]
-
-    def _contents(self, table: Table) -> _Contents:
-        newest = newest_commit(self.root / table.name)
-        return _Contents(**json.loads(newest[1])) if newest else _Contents()
-
-    def _scan(self, table: Table, folders: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, columns)
-        schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
-        paths = [(self.root / table.name / name).path for name in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _has_few_amendments(self, table: Table, contents: _Contents) -> bool:
-        def size(folders: Sequence[str]) -> int:
-            return sum((self.root / table.name / name).size() for name in folders)
-
-        return size(contents.amendments) < _AMENDED_SHARE * size(contents.rows)
-
-
-def _write_folders(
-    rows: DataFrame, table: Table, version: Folder, counts: Collection[str]
-) -> tuple[list[str], dict[str, int]]:
-    if table.period:
-        # Rebalancing gives a small period one file, and still splits a large one over many tasks.
-        rows = rows.withColumn("period", period_of(table)).hint("rebalance", "period")
-    # Counting comes last. Before a shuffle, Spark would count a lost executor's rows twice.
-    seen = Observation()
-    if counts:
-        rows = rows.observe(seen, *[F.count_if(f"_{name}").alias(name) for name in counts])
-    writer = rows.drop(*[f"_{name}" for name in counts]).write.options(**WRITE_OPTIONS)
-    writer.parquet(version.path, partitionBy="period" if table.period else None)
-    periods = [f"{version.name}/{name}" for name in version.names(f"{_PERIOD}*")]
-    return periods if table.period else [version.name], seen.get if counts else {}
-
-
-def _period_in(folder: str) -> str:
-    return folder.partition(_PERIOD)[2]
-
-
-def _amended(rows: DataFrame, amendments: DataFrame, table: Table) -> DataFrame:
-    return union_all([amendments, rows.join(amendments, list(table.key), "left_anti")])
+        newest = self.open(table)
+        live = {partition.version for partition in newest.partitions}
+        numbered = ((int(v.name[1:]), v) for v in folders.all_versions(self.root / table.name))
+        return [v.path for number, v in numbered if number < newest.number and number not in live]
+
+    def _places(self, table: Table, earlier: Partitions, period_bytes: int) -> dict[str, Column]:
+        """The columns that name each row's folder. With one bucket throughout, it goes unnamed."""
+        places = {"period": period_of(table)} if table.period else {}
+        least = self.layout.buckets_for(period_bytes)
+        larger = {
+            period: count
+            for period, own in by_period(earlier).items()
+            if (count := self.layout.buckets_for(size_of(own))) > least
+        }
+        if larger or least > 1:
+            of_period = F.create_map(*map(F.lit, chain(*{"": least, **larger}.items())))
+            buckets = F.coalesce(F.try_element_at(of_period, period_of(table)), F.lit(least))
+            places["bucket"] = F.concat(bucket_of(table, buckets), F.lit("-of-"), buckets)
+        return places
+
+
+def _commit(version: Folder, partitions: Partitions, note: Mapping[str, Any]) -> None:
+    sizes = {partition.folder: partition.size for partition in sorted(partitions)}
+    folders.commit(version, json.dumps({"partitions": sizes, "note": note}))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from keelwatch.functions.rules import ALARMING_CERTIFICATE_STATUSES
 from keelwatch.operators import constraints, merge
+from keelwatch.operators.constraints import ReadTable
 from keelwatch.operators.lookup import lookup
 from keelwatch.operators.ordered import Ordering, with_previous
 from keelwatch.plans import writes
@@ -15,8 +16,9 @@ from keelwatch.schema import feeds
 from keelwatch.schema.tables import CERTIFICATES, Period, Table
 from keelwatch.settings import Settings
 from keelwatch.sources.landing import Landing
+from keelwatch.sources.pruning import candidates, with_own_parents
 from keelwatch.sources.scratch import staged
-from keelwatch.sources.store import Store, periods_in
+from keelwatch.sources.store import Store
 from keelwatch.streaming.deliveries import StreamJob
 
 ALERT_LOG = Table(
@@ -44,17 +46,21 @@ LAST_STATUS = Table(
 def certificate_alerts(store: Store, settings: Settings) -> StreamJob:
     """Append to `ALERT_LOG` each record that turns its certificate's status to an alarming one."""
 
+    def statuses_of(records: DataFrame, read_parent: ReadTable) -> DataFrame:
+        columns = [name for name in ALERT_LOG.columns if name != "previous_status"]
+        return constraints.accepted(records, CERTIFICATES, read_parent).select(columns).distinct()
+
     def handle(delivery: Landing) -> None:
         records = transformed(delivery, CERTIFICATES, settings)
-        accepted = constraints.accepted(records, CERTIFICATES, store.read)
-        columns = [name for name in ALERT_LOG.columns if name != "previous_status"]
-        with staged(accepted.select(columns).distinct(), "statuses") as statuses:
-            alerts = new_alerts(statuses, store.read(LAST_STATUS, bookkeeping=True))
+        with (
+            with_own_parents(store, CERTIFICATES, records) as unchecked,
+            staged(statuses_of(*unchecked), "statuses") as statuses,
+        ):
+            known = candidates(store, LAST_STATUS, statuses.select(*LAST_STATUS.key))
             # The log goes first. If the job stops between the two writes, the same alerts are found
             # again, and are then recognised in the log.
-            logged = store.read(ALERT_LOG, periods=periods_in(statuses, ALERT_LOG))
-            writes.append(store, ALERT_LOG, merge.unseen(logged, alerts, ALERT_LOG))
-            writes.merge_into(store, LAST_STATUS, statuses, merge.HIGHER_SEQ, small_batch=True)
+            writes.append_unseen(store, ALERT_LOG, new_alerts(statuses, known), statuses)
+            writes.merge_into(store, LAST_STATUS, statuses, merge.HIGHER_SEQ)
 
     return StreamJob([feeds.CERTIFICATES], handle)
 

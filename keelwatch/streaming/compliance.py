@@ -10,8 +10,10 @@ from keelwatch.schema import feeds
 from keelwatch.schema.tables import Period, Table
 from keelwatch.settings import Settings
 from keelwatch.sources.landing import Landing
+from keelwatch.sources.partitions import period_of, periods_in
+from keelwatch.sources.pruning import candidates
 from keelwatch.sources.scratch import staged
-from keelwatch.sources.store import Store, period_of, periods_in
+from keelwatch.sources.store import Store
 from keelwatch.streaming.deliveries import StreamJob
 
 DAILY_COMPLIANCE = Table(
@@ -47,7 +49,7 @@ def rest_compliance(store: Store, settings: Settings) -> StreamJob:
 
     def handle(delivery: Landing) -> None:
         with staged(_least_per_member(rest_records(delivery)), "member-days") as reported:
-            known = store.read(MEMBER_DAYS, periods=periods_in(reported, MEMBER_DAYS))
+            known = candidates(store, MEMBER_DAYS, reported.select(*MEMBER_DAYS.key))
             known = known.withColumnRenamed("rest_hours_actual", "known_least")
             news = reported.join(known, list(MEMBER_DAYS.key), "left").where(
                 "known_least IS NULL OR rest_hours_actual < known_least"

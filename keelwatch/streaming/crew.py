@@ -12,8 +12,7 @@ from dataclasses import replace
 from keelwatch.concurrency import together
 from keelwatch.operators import constraints
 from keelwatch.operators.frames import union_all
-from keelwatch.operators.lookup import lookup
-from keelwatch.operators.merge import ALWAYS, HIGHER_SEQ, collapse
+from keelwatch.operators.merge import ALWAYS, HIGHER_SEQ
 from keelwatch.plans import writes
 from keelwatch.plans.extract import CONTRACT_DATES, CONTRACT_KEY, with_contracts
 from keelwatch.plans.normalize import listed
@@ -23,8 +22,9 @@ from keelwatch.schema.tables import CREW_MEMBERS, LINEAGE, Period, Table
 from keelwatch.settings import Settings
 from keelwatch.sources.landing import Landing
 from keelwatch.sources.payloads import sent
+from keelwatch.sources.pruning import candidates, with_own_parents
 from keelwatch.sources.scratch import staged
-from keelwatch.sources.store import Store, periods_in
+from keelwatch.sources.store import Store
 from keelwatch.streaming.deliveries import StreamJob
 
 LISTED_CREW = replace(CREW_MEMBERS, name="stream_state/listed_crew")
@@ -39,6 +39,7 @@ CONTRACT_ANSWERS = Table(
     append_only=True,
     bookkeeping=LINEAGE,
     period=Period("fetched_at"),
+    hashed=("crew_member_id",),
 )
 
 
@@ -48,25 +49,23 @@ def crew_load(store: Store, settings: Settings) -> StreamJob:
     def handle(delivery: Landing) -> None:
         records = listed(delivery, CREW_MEMBERS, settings)
         with (
-            staged(constraints.with_reasons(records, CREW_MEMBERS, store.read), "crew") as checked,
+            with_own_parents(store, CREW_MEMBERS, records) as (records, read_parent),
+            staged(constraints.with_reasons(records, CREW_MEMBERS, read_parent), "crew") as checked,
             staged(delivery.fields(feeds.CONTRACTS), "contracts") as answers,
         ):
             accepted = constraints.valid(checked, CREW_MEMBERS)
-            listings = collapse(accepted, LISTED_CREW)
             together(
                 store.spark,
                 lambda: quarantine(store, CREW_MEMBERS.name, constraints.rejected(checked)),
-                lambda: writes.amend(store, LISTED_CREW, listings, HIGHER_SEQ),
+                lambda: writes.merge_into(store, LISTED_CREW, accepted, HIGHER_SEQ),
                 lambda: writes.merge_into(store, CONTRACT_ANSWERS, answers),
             )
 
             mentioned = union_all(rows.select("crew_member_id") for rows in (accepted, answers))
-            members = store.read(LISTED_CREW, bookkeeping=True).join(
+            members = candidates(store, LISTED_CREW, mentioned).join(
                 mentioned.distinct(), "crew_member_id", "left_semi"
             )
-            days = periods_in(members, CONTRACT_ANSWERS)
-            of_those_days = store.read(CONTRACT_ANSWERS, bookkeeping=True, periods=days)
-            theirs = lookup(of_those_days, members.select(*CONTRACT_KEY), CONTRACT_KEY, "left_semi")
-            writes.amend(store, CREW_MEMBERS, with_contracts(members, theirs), ALWAYS)
+            theirs = candidates(store, CONTRACT_ANSWERS, members.select(*CONTRACT_KEY))
+            writes.merge_into(store, CREW_MEMBERS, with_contracts(members, theirs), ALWAYS)
 
     return StreamJob([feeds.CREW, feeds.CONTRACTS], handle)
