@@ -8,8 +8,9 @@ import pytest
 
 from keelwatch import LoadFailed, LoadOptions, Store, run_load
 from keelwatch.cli import SPECIAL_STREAMS, STORED_TABLES, main
+from keelwatch.operators import meters
 from keelwatch.plans import kpi
-from keelwatch.schema.tables import CERTIFICATES, REST_VIOLATIONS, RUNNING_HOURS
+from keelwatch.schema.tables import CERTIFICATES, METER_STATE, RUNNING_HOURS
 from keelwatch.streaming import compliance, loads
 from tests.small_fleet import ROWS, record
 from tests.watched_store import WatchedStore
@@ -42,7 +43,7 @@ def add(land, settings):
 def test_readings_open_and_rewrite_only_the_days_next_to_them(watched, add, settings):
     add(watched, *[reading(date(2025, 5, 1) + timedelta(15 * n), 10 * n) for n in range(26)])
 
-    watched.opened.clear()
+    watched.watch()
     add(watched, reading("2026-05-30", 304))
     assert watched.days_opened(RUNNING_HOURS) == set()
     assert watched.days_last_written(RUNNING_HOURS) == {"2026-05-30"}
@@ -51,20 +52,29 @@ def test_readings_open_and_rewrite_only_the_days_next_to_them(watched, add, sett
     assert watched.days_opened(RUNNING_HOURS) == {"2025-05-16", "2025-05-31"}
     assert watched.days_last_written(RUNNING_HOURS) == {"2025-05-20", "2025-05-31"}
 
-    watched.opened.clear()
+    watched.watch()
     kpi.publish(watched, settings)
     assert min(watched.days_opened(RUNNING_HOURS)) == "2026-05-28"
     deltas = pump_deltas(watched)
     assert [deltas[day] for day in ("2025-05-20", "2025-05-31", "2026-05-30")] == [3, 7, 4]
 
 
+def test_the_state_of_a_meter_knows_all_its_days_from_a_few_numbers(own_store, add):
+    days = [date(2026, 5, 28) - timedelta(back) for back in (0, 1, 63, 64, 65, 21_000)]
+    add(own_store, *[reading(day, 1) for day in days])
+    state = own_store.read(METER_STATE).where("component_id = 'pump'")
+    assert sorted(row.recorded_at for row in meters.days_read(state).collect()) == days[::-1]
+    (pump,) = state.collect()
+    assert (pump.hours_value, len(pump.days)) == (300, 3)
+
+
 def test_a_fault_while_a_day_is_rewritten_changes_nothing(spark, own_store, add):
     class FailingStore(Store):
         def write(self, table, rows, **options):
-            assert options["replaces"] == ["2026-05-28"]
-            super().write(table, rows, **{**options, "summarize": self.fail})
+            assert [partition.period for partition in options["replaces"]] == ["2026-05-28"]
+            super().write(table, rows, **{**options, "worth_keeping": self.fail})
 
-        def fail(self, written):
+        def fail(self, counted):
             raise OSError("a made-up fault")
 
     late = reading("2026-05-01", 250)
@@ -75,19 +85,18 @@ def test_a_fault_while_a_day_is_rewritten_changes_nothing(spark, own_store, add)
     assert pump_deltas(own_store) == {"2026-05-01": None, "2026-05-28": 50}
 
 
-def test_a_delivery_of_certificates_reads_no_series(watched, land, settings):
+def test_a_delivery_of_certificates_reads_no_other_child_table(watched, land, settings):
     renewal = record("A", id="c1", expiryDate="2030-01-01")
     loads.kpi_refresh(watched, settings).handle(land(raw_certificates=[renewal]))
-    assert not watched.days_opened(RUNNING_HOURS) | watched.days_opened(REST_VIOLATIONS)
+    assert set(watched.partitions_opened()) == {"vessels", "certificates", "kpi_vessel_daily"}
     totals = kpi.published(watched).selectExpr("sum(certs_valid)", "sum(rest_violations_30d)")
     assert totals.first() == (2, 2)
-    assert watched.spark.read.parquet(f"{watched.root.path}/certificates/v00000002").count() == 1
 
 
 def test_compliance_recounts_only_the_days_with_news(watched, land, settings):
     job = compliance.rest_compliance(watched, settings)
     job.handle(land(**ROWS))
-    watched.opened.clear()
+    watched.watch()
     short = record("A", crewMemberId="m2", date="2026-05-27", restHours=4)
     job.handle(land(raw_rest_hours=[short]))
     assert watched.days_opened(compliance.MEMBER_DAYS) == {"2026-05-27"}
@@ -114,4 +123,4 @@ def test_a_replayed_delivery_makes_no_version_and_all_tables_compact(watched, la
     certificates = sorted(watched.read(CERTIFICATES).collect())
     assert main(["compact", "--store", watched.root.path]) == 0
     assert sorted(watched.read(CERTIFICATES).collect()) == certificates
-    assert len(watched.superseded(CERTIFICATES)) == 2
+    assert [path[-2:] for path in watched.superseded(CERTIFICATES)] == ["01"]

@@ -11,8 +11,9 @@ from pathlib import Path
 import pytest
 
 from keelwatch import Landing, LoadFailed, LoadOptions, Mode, run_load
-from keelwatch.plans import history, kpi, purge, refresh, writes
+from keelwatch.plans import history, kpi, purge, refresh
 from keelwatch.plans.quarantine import read_quarantine
+from keelwatch.plans.readings import correct_stale_deltas
 from keelwatch.schema import tables
 from keelwatch.sources.landing import read_responses
 from tests.landing_files import write_landing
@@ -70,6 +71,16 @@ def test_empty_and_replayed_batches_change_nothing(own_store, load):
         assert [rows_of(own_store, tables.entity_named(n)) for n in entities.split()] == expected
 
 
+def test_replays_cannot_flip_a_row_whose_seq_and_fetch_time_disagree(own_store, load):
+    fetched_later = record(id="C", name="Later")
+    higher_seq = record(id="C", name="Earlier", days_ago=1)
+    names = []
+    for sent in (higher_seq, fetched_later, higher_seq):
+        load(own_store, "vessels", {"raw_vessels": [sent]}, count_records=False)
+        names.append(rows_of(own_store, tables.VESSELS)[-1].name)
+    assert names == ["Earlier", "Later", "Later"]
+
+
 @pytest.mark.parametrize(("recompute", "last_delta"), [(False, 30), (True, 20)])
 def test_a_late_reading_leaves_the_next_delta_stale_unless_recomputed(
     own_store, load, recompute, last_delta
@@ -87,7 +98,7 @@ def test_stale_deltas_can_be_corrected_later(own_store, load):
     for batch in ([reading("03-01", 270), reading("06-01", 305)], [reading("04-01", 280)]):
         load(own_store, "running_hours", {"raw_running_hours": batch})
     assert pump_deltas(own_store) == [None, 10, 30, 5]
-    assert writes.correct_stale_deltas(own_store).revised_deltas == 1
+    assert correct_stale_deltas(own_store).revised_deltas == 1
     assert pump_deltas(own_store) == [None, 10, 20, 5]
 
 

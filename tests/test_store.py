@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,8 +14,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from keelwatch import Layout, Store
 from keelwatch.schema.tables import Period, Table
 from keelwatch.sources.folders import Folder
+from keelwatch.sources.partitions import holding
 from keelwatch.sources.scratch import materialize, scratch_path, staged
 
 NOTES = Table(
@@ -88,25 +91,36 @@ def test_opening_a_table_costs_the_same_however_many_versions_it_has(spark, stor
     assert len(store.superseded(NOTES)) == 998
 
 
-def test_amendments_lie_beside_a_table_until_they_are_folded_in(spark, store):
-    def labelled(count, label):
-        return spark.range(count, numPartitions=1).selectExpr("id", f"{label} AS label")
-
-    def state():
-        rows = store.read(LABELS)
-        return rows.count(), sorted(rows.where("length(label) = 1").collect())
-
-    store.write(LABELS, labelled(5000, "md5(string(id))"))
-    original = set(store.read(LABELS).inputFiles())
-    for count, label in ((3, "'a'"), (1, "'b'")):
-        store.write(LABELS, labelled(count, label), amends=True)
-    assert original < set(store.read(LABELS).inputFiles())
-    assert state() == (5000, [(0, "b"), (1, "a"), (2, "a")])
-
-    for count, label in ((5001, "sha1(string(id))"), (1, "'c'")):
-        store.write(LABELS, labelled(count, label), amends=True)
-    assert not original & set(store.read(LABELS).inputFiles())
-    assert state() == (5001, [(0, "c")])
+def test_buckets_are_split_as_they_are_rewritten_and_keys_are_still_found(spark, store):
+    def labelled(ids, label):
+        return spark.range(ids.start, ids.stop).selectExpr("id", f"{label} AS label")
+
+    def relabel(number):
+        key = labelled(range(number, number + 1), "'new'")
+        touched = holding(finer.open(LABELS).partitions, LABELS, key)
+        others = finer.read(LABELS, partitions=touched).where(F.col("id") != number)
+        finer.write(LABELS, others.union(key), replaces=touched)
+        return [partition.buckets for partition in touched]
+
+    def bucket_counts():
+        return Counter(partition.buckets for partition in finer.open(LABELS).partitions)
+
+    coarse, finer = (Store(spark, store.root.path, Layout(size)) for size in (100_000, 30_000))
+    coarse.write(LABELS, labelled(range(5000), "md5(string(id))"), period_bytes=200_000)
+    assert (relabel(7), relabel(7)) == ([2], [8])
+    assert bucket_counts() == {2: 1, 8: 4}
+    finer.compact(LABELS)
+    assert bucket_counts() == {8: 8}
+    assert finer.read(LABELS).selectExpr("count(*)", "count_if(label = 'new')").first() == (5000, 1)
+
+
+def test_an_earlier_version_can_be_reopened_with_its_note(spark, store):
+    store.write(NOTES, notes(spark, a=1), note={"by": "first"})
+    store.annotate(NOTES, {"by": "second"})
+    store.write(NOTES, notes(spark, b=1))
+    second = store.reopen(NOTES, 2)
+    assert second.note == {"by": "second"} and store.open(NOTES).note == {}
+    assert contents(store.read(NOTES, partitions=second.partitions)) == ["a"]
 
 
 def test_a_failed_write_is_never_seen(spark, store):

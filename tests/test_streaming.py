@@ -7,13 +7,14 @@ import shutil
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from keelwatch import Landing, LoadOptions, Store, run_load
+from keelwatch import Landing, Layout, LoadOptions, Store, run_load
 from keelwatch.plans import kpi
 from keelwatch.plans.quarantine import read_quarantine
 from keelwatch.queries.cross_check import statements
 from keelwatch.schema import tables
 from keelwatch.streaming import alerts, compliance, crew, loads
 from tests.comparison import assert_same_rows, open_feeds
+from tests.crashing_store import CrashingStore
 from tests.landing_files import write_feed
 
 SQL = statements()
@@ -22,19 +23,6 @@ DELIVERIES = [[(0, 0.4)], [(0.4, 0.7)], [(0.1, 0.3), (0.6, 1)]]
 AHEAD_THEN_BEHIND = [[(0, 0.6)], [], [(0.5, 1)]]
 
 
-class CrashingStore(Store):
-    """Once armed with a table, fails right after its next write of that table has succeeded."""
-
-    armed = None
-
-    def write(self, table, rows, **options):
-        counted = super().write(table, rows, **options)
-        if table is self.armed:
-            self.armed = None
-            raise OSError("a made-up crash")
-        return counted
-
-
 @pytest.fixture(scope="module")
 def parents(spark, settings, messy_folder, tmp_path_factory):
     store = Store(spark, tmp_path_factory.mktemp("parents"))
@@ -45,7 +33,8 @@ def parents(spark, settings, messy_folder, tmp_path_factory):
 
 @pytest.fixture
 def store(spark, parents, tmp_path):
-    return CrashingStore(spark, shutil.copytree(parents, tmp_path / "store"))
+    """A store whose buckets are so small that they are split from one delivery to the next."""
+    return CrashingStore(spark, shutil.copytree(parents, tmp_path / "store"), Layout(3000))
 
 
 @pytest.fixture
@@ -77,7 +66,8 @@ def follow(spark, expected, tmp_path):
 
 
 def test_six_streams_end_in_the_tables_and_kpis_of_one_load(store, settings, follow, expected):
-    follow(loads.kpi_refresh(store, settings), store, crash_after=tables.RUNNING_HOURS)
+    job = loads.kpi_refresh(store, settings, fixed_clock=True)
+    follow(job, store, crash_after=tables.RUNNING_HOURS)
     results = {
         "kpi_vessel_daily": kpi.published(store),
         "load_running_hours": store.read(tables.RUNNING_HOURS),

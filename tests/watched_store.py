@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import re
+from collections import Counter
 from pathlib import Path
+from urllib.parse import urlparse
 
 from keelwatch import Store
 from keelwatch.schema.tables import Table
@@ -12,15 +13,25 @@ from keelwatch.schema.tables import Table
 class WatchedStore(Store):
     def __init__(self, *location) -> None:
         super().__init__(*location)
-        self.opened: set[str] = set()
+        self.watch()
+
+    def watch(self) -> None:
+        """Start afresh, and watch the files that are stored by now."""
+        self._stored = set(Path(self.root.path).rglob("*.parquet"))
+        self._opened: set[Path] = set()
 
     def read(self, table, **options):
         rows = super().read(table, **options)
-        self.opened.update(rows.inputFiles())
+        files = self._stored & {Path(urlparse(name).path) for name in rows.inputFiles()}
+        self._opened.update(file.parent.relative_to(self.root.path) for file in files)
         return rows
 
     def days_opened(self, table: Table) -> set[str]:
-        return set(re.findall(rf"/{table.name}/v\d+/period=([^/]+)", " ".join(self.opened)))
+        own = (folder for folder in self._opened if folder.is_relative_to(table.name))
+        return {folder.relative_to(table.name).parts[1].removeprefix("period=") for folder in own}
+
+    def partitions_opened(self) -> Counter:
+        return Counter(folder.parts[0] for folder in self._opened)
 
     def days_last_written(self, table: Table) -> set[str]:
         newest = max(Path(self.root.path, table.name).iterdir())
