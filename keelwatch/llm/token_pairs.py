@@ -6,8 +6,7 @@ so a text's alignment is that of its words end to end, and each distinct word is
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import accumulate, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -37,22 +36,28 @@ class Aligned(NamedTuple):
     words: pa.RecordBatch
 
 
-def slices(a_ends: Sequence[int], b_ends: Sequence[int]) -> Iterator[tuple[slice, slice]]:
-    """Cut two lists of tokens, given by the offsets they end at, wherever both end together."""
-    a_index = {end: index for index, end in enumerate([0, *a_ends])}
-    b_index = {end: index for index, end in enumerate([0, *b_ends])}
-    for start, end in pairwise(sorted(a_index.keys() & b_index.keys())):
-        yield slice(a_index[start], a_index[end]), slice(b_index[start], b_index[end])
+def common_cuts(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where to slice two lists of tokens, given the offsets that they end at, into groups.
 
+    B's ends are hashed into a dictionary from end to index, in which all of A's are looked up. The
+    ends that both have come out in A's order, and so are sorted.
+    """
+    b_index = pc.index_in(a_ends, pa.array(b_ends))
+    common = np.flatnonzero(b_index.is_valid()), b_index.drop_null().to_numpy()
+    return tuple(np.append(0, indexes + 1) for indexes in common)
+
+
+def overlaps(a_ends: Ragged, b_ends: Ragged) -> tuple[Ragged, Ragged]:
+    """Expand each slice of the two lists into its links, as the indexes of their A and B tokens.
 
-def overlaps(
-    a: slice, b: slice, a_ends: Sequence[int], b_ends: Sequence[int]
-) -> Iterator[tuple[int, int]]:
-    """The tokens of two `slices` that overlap. No two end together before the last ones do."""
-    i, j = a.start, b.start
-    while i < a.stop and j < b.stop:
-        yield i, j
-        i, j = (i + 1, j) if a_ends[i] < b_ends[j] else (i, j + 1)
+    Within a slice only the last tokens end together. So each end of either side closes one link,
+    between the two tokens that hold the byte before it.
+    """
+    inner_b = np.delete(b_ends.values, b_ends.offsets[1:] - 1)
+    link_ends = np.sort(np.append(a_ends.values, inner_b), kind="stable")
+    offsets = arrays.offsets_of(a_ends.lengths + b_ends.lengths - 1)
+    indexes = (np.searchsorted(side.values, link_ends) for side in (a_ends, b_ends))
+    return tuple(Ragged(own, offsets) for own in indexes)
 
 
 class Vocabularies:
@@ -63,14 +68,15 @@ class Vocabularies:
             raise ValueError("tokenizer A must be byte-level, without a normalizer or prefix")
         model = SentencePieceProcessor(model_proto=b_model)
         self.a_json, self.b_model = a_json, b_model
-        self.b_bytes = [_piece_bytes(model, number) for number in range(model.get_piece_size())]
+        pieces = [_piece_bytes(model, number) for number in range(model.get_piece_size())]
+        self.b_bytes = pa.array(pieces, pa.binary())
         # Whether some piece has one byte right after another, or a character could.
         self.joined = np.zeros((256, 256), bool)
         self.joined[0x80:, 0x80:0xC0] = True
-        for before, after in {pair for piece in self.b_bytes for pair in pairwise(piece)}:
+        for before, after in {pair for piece in pieces for pair in pairwise(piece)}:
             self.joined[before, after] = True
         self.guard_ids = model.encode(_GUARD)
-        is_kept = b"".join(self.b_bytes[number] for number in self.guard_ids) == b" " + _GUARD
+        is_kept = b"".join(pieces[number] for number in self.guard_ids) == b" " + _GUARD
         stands_alone = not (self.joined[_GUARD[0]].any() or self.joined[:, _GUARD[0]].any())
         self.can_cut = is_kept and stands_alone
 
@@ -81,8 +87,8 @@ class Aligner:
     def __init__(self, vocabularies: Vocabularies) -> None:
         self._known = vocabularies
         self._a = Encoder(vocabularies.a_json, special_as_text=True)
-        self._a_sizes = self._a.token_bytes.tolist()
         self._b = SentencePieceProcessor(model_proto=vocabularies.b_model)
+        self._b_sizes = texts.byte_lengths(vocabularies.b_bytes)
         self._memo = WordMemo()
 
     def align(self, column: pa.Array) -> Aligned:
@@ -109,45 +115,43 @@ class Aligner:
         return np.flatnonzero(is_edge)
 
     def _align_words(self, words: pa.Array) -> dict[str, pa.Array]:
-        spellings = words.to_numpy(zero_copy_only=False).tolist()
-        a = self._a.encode_words(words)
-        all_a = a.values.tolist()
-        a_lists = (all_a[start:end] for start, end in pairwise(a.offsets.tolist()))
-        n_b, n_groups, groups, links = [], [], [], []
-        for spelling, a_ids, b_ids in zip(spellings, a_lists, self._encode_b(spellings)):
-            own_groups, own_links = self._align_word(spelling, a_ids, b_ids)
-            n_b.append(len(b_ids))
-            n_groups.append(len(own_groups))
-            groups.append(";".join(own_groups))
-            links.append(own_links)
+        """Align words end to end. A spells every word; one that B does not gets no tokens."""
+        a, b = self._a.encode_words(words), self._encode_b(words)
+        spelled = _joined(self._known.b_bytes.take(b.values), b.offsets, b"")
+        intact = pc.equal(spelled, words).to_numpy(zero_copy_only=False)
+        a, b = (ids.where(np.repeat(intact, ids.lengths)) for ids in (a, b))
+
+        a_ends = np.cumsum(self._a.token_bytes[a.values], dtype=np.int64)
+        b_ends = np.cumsum(self._b_sizes[b.values], dtype=np.int64)
+        a_cuts, b_cuts = common_cuts(a_ends, b_ends)
+        in_a, in_b = overlaps(Ragged(a_ends, a_cuts), Ragged(b_ends, b_cuts))
+        links = a.values[in_a.values].astype(np.int64) << ID_BITS | b.values[in_b.values]
+        sides = [
+            _joined(pa.array(ids.values).cast(pa.string()), cuts, ",")
+            for ids, cuts in ((a, a_cuts), (b, b_cuts))
+        ]
+        first_groups = np.searchsorted(a_cuts, a.offsets)
         return {
             "n_a": pa.array(a.lengths, pa.int32()),
-            "n_b": pa.array(n_b, pa.int32()),
-            "n_groups": pa.array(n_groups, pa.int32()),
-            "groups": pa.array(groups, pa.string()),
-            "links": pa.array(links, pa.list_(pa.int64())),
+            "n_b": pa.array(b.lengths, pa.int32()),
+            "n_groups": pa.array(np.diff(first_groups), pa.int32()),
+            "groups": _joined(pc.binary_join_element_wise(*sides, "|"), first_groups, ";"),
+            "links": Ragged(links, in_a.offsets[first_groups]).to_lists(),
         }
 
-    def _align_word(
-        self, spelling: bytes, a_ids: list[int], b_ids: list[int]
-    ) -> tuple[list[str], list[int]]:
-        """A word's groups and links; none if B's pieces do not spell it. A's always do."""
-        pieces = [self._known.b_bytes[number] for number in b_ids]
-        if b"".join(pieces) != spelling:
-            return [], []
-        a_ends = list(accumulate([self._a_sizes[number] for number in a_ids]))
-        b_ends = list(accumulate(map(len, pieces)))
-        a_names, b_names, groups, links = list(map(str, a_ids)), list(map(str, b_ids)), [], []
-        for a, b in slices(a_ends, b_ends):
-            groups.append(f"{','.join(a_names[a])}|{','.join(b_names[b])}")
-            links += [a_ids[i] << ID_BITS | b_ids[j] for i, j in overlaps(a, b, a_ends, b_ends)]
-        return groups, links
-
-    def _encode_b(self, spellings: list[bytes]) -> list[list[int]]:
-        if not self._known.can_cut:
-            return [self._b.encode(text[1:]) for text in spellings]
-        guarded = self._b.encode([_GUARD + word for word in spellings], num_threads=1)
-        return [ids[len(self._known.guard_ids) :] for ids in guarded]
+    def _encode_b(self, words: pa.Array) -> Ragged:
+        """B adds a word's leading space itself. A word without one is encoded after the guard."""
+        spaced = pc.and_(pc.starts_with(words, " "), pc.greater(pc.binary_length(words), 1))
+        guarded = pc.binary_join_element_wise(_GUARD, words, b"")
+        given = pc.if_else(spaced, pc.binary_replace_slice(words, 0, 1, b""), guarded)
+        encoded = self._b.encode(given.to_numpy(zero_copy_only=False).tolist(), num_threads=1)
+        ids = arrays.from_lists(pa.array(encoded, pa.list_(pa.int32())))
+        skipped = np.where(spaced, 0, len(self._known.guard_ids))
+        return arrays.slices(ids.values, ids.offsets[:-1] + skipped, ids.lengths - skipped)
+
+
+def _joined(parts: pa.Array, offsets: np.ndarray, separator: str | bytes) -> pa.Array:
+    return pc.binary_join(Ragged(parts, offsets).to_lists(), separator)
 
 
 def _piece_bytes(model: SentencePieceProcessor, number: int) -> bytes:
