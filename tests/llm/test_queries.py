@@ -57,3 +57,12 @@ def test_every_document_is_reported_and_the_sql_agrees(results, sample_folder, n
     assert set(rows["doc_id"].to_pylist()) == set(ids.to_pylist())
     if name in SQL:
         assert_same_rows(rows, database.sql(SQL[name]).to_arrow_table())
+
+
+def test_the_vector_codes_agree_with_their_sql(spark, sample_folder):
+    database = duckdb.connect()
+    database.read_parquet(f"{sample_folder}/embeddings.parquet").create_view("embeddings")
+    expected = database.sql(SQL["vector_code_compression"]).to_arrow_table()
+    rows = queries.vector_code_compression(spark, sample_folder).toArrow()
+    assert rows.schema.types == expected.schema.types
+    assert_same_rows(rows, expected)
