@@ -136,7 +136,7 @@ def addresses(
     """
     finest = F.lit(max((partition.buckets for partition in partitions), default=1))
     period = F.lit("") if any_period else period_of(table)
-    address = F.concat_ws("/", period, bucket_of(table, finest).cast("string"))
+    address = F.concat(period, F.lit("/"), bucket_of(table, finest))
     return F.collect_set(address if where is None else F.when(where, address))
 
 

@@ -183,8 +183,9 @@ class Store:
             return bool(overlap) or not 0.5 <= self.layout.buckets_for(size_of(own)) / count <= 2
 
         if untidy := [name for name, own in by_period(newest.partitions).items() if is_untidy(own)]:
-            rows = self.read(table, bookkeeping=True, periods=untidy).hint("rebalance")
-            self.write(table, rows, replaces=untidy, note=newest.note)
+            rows = self.read(table, bookkeeping=True, periods=untidy)
+            gathered = rows if table.period else rows.hint("rebalance")
+            self.write(table, gathered, replaces=untidy, note=newest.note)
 
     def superseded(self, table: Table) -> list[str]:
         """The versions before the newest commit that no new reader opens any part of.

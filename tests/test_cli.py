@@ -48,6 +48,14 @@ def test_the_command_line_delivers_all_nine_result_sets(
     assert len({path.parent for path in folder.glob("*/*.csv")}) == 9
 
 
+def test_the_command_line_writes_one_vessel_s_records(spark, small_store, tmp_path):
+    output = ["--to", str(tmp_path), "--format", "json"]
+    assert main(["vessel", "B", "unknown", "--store", small_store.root.path, *output]) == 0
+    files = sorted(Path(export.current_export(spark, str(tmp_path))).glob("*/*.json"))
+    rows = [json.loads(line) for file in files for line in file.read_text().splitlines()]
+    assert [row["record_id"] for row in rows] == "c3 winch m3 j3 q3 winch B t2".split()
+
+
 def test_upkeep_commands_leave_a_sound_store_as_it_is(own_store, small_folder, tmp_path):
     expected = sorted(kpi.published(own_store).collect())
     landing = ["--landing", small_folder]

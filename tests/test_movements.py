@@ -60,7 +60,7 @@ def test_vessels_crew_and_violations_that_change_together(
 
 def test_the_windows_follow_the_clock_either_way(own_store, settings, no_recount):
     # The one recent delta is from May 29th at 08:00, and the violations are from May 28th.
-    for hours in (6 * 24 + 5, 6 * 24 + 6, 29 * 24, 28 * 24, 1):
+    for hours in (6 * 24 + 5, 6 * 24 + 6, 29 * 24, 29 * 24 + 1, 28 * 24, 1):
         later = replace(settings, now=NOW + timedelta(hours=hours))
         movements.refresh(own_store, later)
         assert_as_recounted(own_store, later)
