@@ -25,9 +25,18 @@ def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     has at most 2**20 rows of two numbers. About one other row in 200 passes at four million keys,
     and one in five at sixteen million.
     """
+    return _probe(rows, keys, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that `probably_among` leaves out."""
+    return _probe(rows, keys, "left_anti")
+
+
+def _probe(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     # The constant keeps this hash apart from the one that buckets the stored tables.
     hashed = F.xxhash64(F.lit("bloom"), *keys.columns).alias("_hash")
     words = keys.select(hashed).groupBy(F.expr(f"{_WORD} AS _word"))
     bloom = F.broadcast(words.agg(F.expr(f"bit_or({_MASK}) AS _bits")))
     passes = F.expr(f"{_WORD} = _word AND ({_MASK}) & ~_bits = 0")
-    return rows.select("*", hashed).join(bloom, passes, "left_semi").drop("_hash")
+    return rows.select("*", hashed).join(bloom, passes, how).drop("_hash")

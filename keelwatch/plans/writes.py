@@ -8,14 +8,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from keelwatch.operators import merge
+from keelwatch.operators.bloom import probably_among, surely_not_among
+from keelwatch.operators.frames import union_all
 from keelwatch.operators.merge import Precedence
 from keelwatch.plans import readings
 from keelwatch.plans.changes import Changes, write_changes
 from keelwatch.schema.tables import RUNNING_HOURS, Table
-from keelwatch.sources.partitions import holding
+from keelwatch.sources.partitions import holding, size_of
 from keelwatch.sources.pruning import candidates
 from keelwatch.sources.store import Store
 
+# If a batch falls in several buckets and is under this share of them, their other rows bypass the
+# join. That takes a second scan of them, and saves a shuffle.
+_FEW_KEYS = 0.25
+
 _APPEND_COUNTS = {"inserted": "true", "changed": "true"}
 _UPSERT_COUNTS = {
     "inserted": "outcome = 'inserted'",
@@ -45,11 +51,16 @@ def merge_into(
         return readings.add(store, batch, accepted, recompute_deltas, period_bytes)
     if table.append_only:
         return append_unseen(store, table, batch, accepted, period_bytes)
+
     touched = holding(store.open(table).partitions, table, accepted)
     rows, counts = batch, _APPEND_COUNTS
     if touched:
-        stored = store.read(table, bookkeeping=True, partitions=touched)
-        rows, counts = merge.upsert(stored, batch, table, precedence), _UPSERT_COUNTS
+        stored, bystanders = store.read(table, bookkeeping=True, partitions=touched), []
+        if len(touched) > 1 and period_bytes < _FEW_KEYS * size_of(touched):
+            keys = accepted.select(*table.key)
+            stored, bystanders = probably_among(stored, keys), [surely_not_among(stored, keys)]
+        merged = merge.upsert(stored, batch, table, precedence)
+        rows, counts = union_all([merged, *bystanders]), _UPSERT_COUNTS
     return write_changes(store, table, rows, counts, replaces=touched, period_bytes=period_bytes)
 
 

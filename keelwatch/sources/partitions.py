@@ -23,8 +23,9 @@ from keelwatch.schema.tables import Table
 from keelwatch.settings import CONF_PREFIX
 
 _FOLDER = re.compile(r"v(\d+)(?:/period=([^/]+))?(?:/bucket=(\d+)-of-(\d+))?")
-# Beyond this, buckets grow instead, which keeps a table's list of partitions quick to read.
-_MOST_BUCKETS = 1 << 12
+# Beyond these, buckets grow instead, which keeps a table's list of partitions quick to read.
+_MOST_BUCKETS = 1 << 16
+_MOST_BUCKETS_PER_PERIOD = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -56,9 +57,10 @@ class Layout:
             "parquet.page.row.count.limit": self.page_rows,
         }
 
-    def buckets_for(self, size: int) -> int:
+    def buckets_for(self, table: Table, size: int) -> int:
         """The number of buckets for so many bytes: a power of two, so that finer ones nest."""
-        return min(1 << (max(size - 1, 0) // self.bucket_bytes).bit_length(), _MOST_BUCKETS)
+        most = _MOST_BUCKETS_PER_PERIOD if table.period else _MOST_BUCKETS
+        return min(1 << (max(size - 1, 0) // self.bucket_bytes).bit_length(), most)
 
 
 class Partition(NamedTuple):

@@ -180,7 +180,8 @@ class Store:
         def is_untidy(own: list[Partition]) -> bool:
             count, *others = {partition.buckets for partition in own}
             overlap = others or len({partition.bucket for partition in own}) < len(own)
-            return bool(overlap) or not 0.5 <= self.layout.buckets_for(size_of(own)) / count <= 2
+            needed = self.layout.buckets_for(table, size_of(own))
+            return bool(overlap) or not count / 2 <= needed <= count * 2
 
         if untidy := [name for name, own in by_period(newest.partitions).items() if is_untidy(own)]:
             rows = self.read(table, bookkeeping=True, periods=untidy)
@@ -201,11 +202,11 @@ class Store:
     def _places(self, table: Table, earlier: Partitions, period_bytes: int) -> dict[str, Column]:
         """The columns that name each row's folder. With one bucket throughout, it goes unnamed."""
         places = {"period": period_of(table)} if table.period else {}
-        least = self.layout.buckets_for(period_bytes)
+        least = self.layout.buckets_for(table, period_bytes)
         larger = {
             period: count
             for period, own in by_period(earlier).items()
-            if (count := self.layout.buckets_for(size_of(own))) > least
+            if (count := self.layout.buckets_for(table, size_of(own))) > least
         }
         if larger or least > 1:
             of_period = F.create_map(*map(F.lit, chain(*{"": least, **larger}.items())))

@@ -26,8 +26,8 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 METERS = ("vessels", "components", "running_hours")
 
 
-def only(*entities):
-    return LoadOptions(entities=entities, count_records=False, publish=False)
+def only(*entities, **choices):
+    return LoadOptions(entities=entities, count_records=False, publish=False, **choices)
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +60,17 @@ def test_a_delivery_of_one_job_reads_and_writes_one_bucket_of_each_table(fleet,
     assert totals.first() == (VESSELS, VESSELS * PER_VESSEL - 1, 1)
 
 
+def test_scattered_keys_join_none_of_the_rows_beside_them(fleet, land, settings):
+    sent = [record("V0", id=f"J{n}", dueDate="2026-01-01") for n in range(0, 21_000, 100)]
+    as_delivered = only("maintenance_jobs", small_batch=True)
+    with measured(fleet.spark) as cost:
+        (audit,) = run_load(land(raw_jobs=sent), fleet, settings, as_delivered).entities
+    assert (audit.inserted, audit.updated) == (10, 200)
+    assert sum(rows > 2 * len(sent) for rows in cost.shuffled_by_stage.values()) == 1
+    statuses = dict(fleet.read(MAINTENANCE_JOBS).groupBy("status").count().collect())
+    assert statuses == {"open": VESSELS * PER_VESSEL - 200, "overdue": 210}
+
+
 def test_a_late_reading_writes_about_as_much_in_a_tenfold_fleet(fleet, land, settings, tmp_path):
     tenth = Store(fleet.spark, tmp_path / "tenth", FINE_LAYOUT)
     run_load(large_fleet(fleet.spark, VESSELS // 10), tenth, settings, only(*METERS))
