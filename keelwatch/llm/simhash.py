@@ -76,8 +76,9 @@ def fingerprint_groups(
     firsts = rows.dropna(subset="fingerprint").groupBy("fingerprint").agg(F.min("doc_id"))
     distinct = stage(firsts.toDF("fingerprint", "first_id"), "distinct-fingerprints")
 
-    index = _ByteIndex(max_distance)
-    tiles = index.tiles(distinct, block_size).repartition(*_TILE).sortWithinPartitions(*_TILE)
+    routes = routes_for(_BYTES - max_distance)
+    index = _ByteIndex(routes, max_distance)
+    tiles = _tiles(distinct, routes, block_size).repartition(*_TILE).sortWithinPartitions(*_TILE)
     groups = stage(tiles.mapInArrow(index.join, "fingerprint long, group long"), "tile-groups")
     rooted = distinct.join(roots_by_shared(groups, "fingerprint", "group"), "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
@@ -121,32 +122,32 @@ def _bytes_of(numbers: np.ndarray) -> np.ndarray:
     return numbers.view(np.uint8).reshape(-1, _BYTES)
 
 
+def _tiles(distinct: DataFrame, routes: list[Route], block_size: int) -> DataFrame:
+    """Each `fingerprint` once for each tile that it is in, with its `block`."""
+    masks = (sum(0xFF << 8 * position for position in route) for route in routes)
+    signed = np.fromiter(masks, np.uint64).view(np.int64).tolist()
+    cells = F.array(*[F.col("fingerprint").bitwiseAND(mask) for mask in signed])
+    members = distinct.select("fingerprint", F.posexplode(cells).alias("route", "cell"))
+    n_blocks = F.ceil(F.count("*") / block_size).alias("n_blocks")
+    crowded = members.groupBy("route", "cell").agg(n_blocks).where("n_blocks > 1")
+    return (
+        lookup(members, broadcast_if_small(stage(crowded, "crowded-cells")), ["route", "cell"])
+        .fillna(1, "n_blocks")
+        .withColumn("block", F.pmod(F.xxhash64("fingerprint"), "n_blocks"))
+        .withColumn("other", F.explode(F.expr("sequence(0, n_blocks - 1)")))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select(*_TILE, "block", "fingerprint")
+    )
+
+
 class _ByteIndex:
-    """The sharded index: Spark deals fingerprints into `tiles`, and tasks `join` those."""
+    """Within a task, indexes and joins the tiles of one batch after the other."""
 
-    def __init__(self, max_distance: int) -> None:
+    def __init__(self, routes: list[Route], max_distance: int) -> None:
         self._max_distance = max_distance
-        self._routes = routes_for(_BYTES - max_distance)
-        self._indexed = np.array([np.setdiff1d(range(_BYTES), route) for route in self._routes])
+        self._indexed = np.array([np.setdiff1d(range(_BYTES), route) for route in routes])
         # The members of a cell share their route's bytes already.
-        self._min_tally = _BYTES - max_distance - len(self._routes[0])
-
-    def tiles(self, distinct: DataFrame, block_size: int) -> DataFrame:
-        """Each `fingerprint` once for each tile that it is in, with its `block`."""
-        masks = (sum(0xFF << 8 * position for position in route) for route in self._routes)
-        signed = np.fromiter(masks, np.uint64).view(np.int64).tolist()
-        cells = F.array(*[F.col("fingerprint").bitwiseAND(mask) for mask in signed])
-        members = distinct.select("fingerprint", F.posexplode(cells).alias("route", "cell"))
-        n_blocks = F.ceil(F.count("*") / block_size).alias("n_blocks")
-        crowded = members.groupBy("route", "cell").agg(n_blocks).where("n_blocks > 1")
-        return (
-            lookup(members, broadcast_if_small(stage(crowded, "crowded-cells")), ["route", "cell"])
-            .fillna(1, "n_blocks")
-            .withColumn("block", F.pmod(F.xxhash64("fingerprint"), "n_blocks"))
-            .withColumn("other", F.explode(F.expr("sequence(0, n_blocks - 1)")))
-            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-            .select(*_TILE, "block", "fingerprint")
-        )
+        self._min_tally = _BYTES - max_distance - len(routes[0])
 
     def join(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Give each fingerprint that has a link a `group`, one of those that it is linked with."""
