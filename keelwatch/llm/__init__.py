@@ -1,10 +1,11 @@
 """Operators that prepare a text corpus for training a language model.
 
-They take a DataFrame of documents with an integer `doc_id` and a string `text`. Unless an operator
-says otherwise:
+All but `vector_codes` take a DataFrame of documents with an integer `doc_id` and a string `text`.
+Unless an operator says otherwise:
 
 - every row is a document and gets its own result, even if its id is null or repeated;
-- a null text is an empty text, and a text may be as long as one row can be;
+- a null text is an empty text;
+- a text is processed whole by one task, which needs many times its size in memory;
 - an empty table gives an empty result with the usual columns;
 - other columns may have any name. They are ignored, or passed on as they are by the operators that
   return their input.
