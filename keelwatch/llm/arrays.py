@@ -139,9 +139,10 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     if width == 1:
         return hashes
     tail = 1 if width % 2 else width // 2
-    heads = window_hashes(hashes, width - tail)
+    head = width - tail
+    heads = window_hashes(hashes, head)
     combined = heads * pow(_GOLDEN, tail, 2**64)
-    combined[:-tail] += (hashes if tail == 1 else heads)[tail:]
+    combined[:-head] += (hashes if tail == 1 else heads)[head:]
     return combined
 
 

@@ -43,7 +43,7 @@ def brute_force(rows, width, threshold):
 
 @pytest.mark.parametrize(
     ("width", "percent", "sizes"),
-    [(4, 85, {}), (2, 60, {"block_tokens": 4000, "chunk_bytes": 20_000})],
+    [(4, 85, {}), (5, 80, {}), (2, 60, {"block_tokens": 4000, "chunk_bytes": 20_000})],
 )
 def test_groups_and_links_match_brute_force(spark, width, percent, sizes):
     rows = odd_corpus(3)
