@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.sources.folders import WRITE_OPTIONS, Folder
 
+# A task that writes several partitions at once buffers a row group for each.
+_ROW_GROUP_BYTES = 16 << 20
+
 # The folders that `materialize` has made within the innermost `keeping_only_last`.
 _made: ContextVar[list[Folder]] = ContextVar("made")
 
@@ -32,15 +35,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/keelwatch-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Write rows to scratch space and read them back.
 
     This is for results with several readers. They are computed once, survive the loss of an
-    executor, and have a known size when Spark picks a join.
+    executor, and have a known size when Spark picks a join. With `partition_by`, a filter on that
+    column leaves the files of its other values unread.
     """
     own_folder = Folder(rows.sparkSession, scratch_path(rows.sparkSession, purpose))
     _made.get([]).append(own_folder)
-    return _write_and_read(rows, own_folder.path)
+    return _write_and_read(rows, own_folder.path, partition_by)
 
 
 @contextmanager
@@ -71,6 +75,9 @@ def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         own_folder.remove()
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.options(**WRITE_OPTIONS).parquet(path)
+def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    writer = rows.write.options(**WRITE_OPTIONS)
+    if partition_by:
+        writer = writer.partitionBy(partition_by).option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
