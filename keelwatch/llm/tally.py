@@ -5,8 +5,9 @@ for each would take several times the room of the text, so they travel in compre
 chunk sums its own counts first: however hot a key is, a chunk sends it once.
 
 There are as many buckets of keys as there are chunks, so a bucket is about as large as a chunk. If
-there are too many for a chunk to send each a well-filled parcel, the parcels are regrouped on the
-way, by one digit of the address at a time.
+there are too many for a chunk to send each a well-filled parcel, the parcels go through relays, by
+one digit of the bucket at a time. A relay sums what it receives before passing it on, and the
+totals come back the same way. So no relay or bucket gets a key more than `fan_out` times.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from keelwatch.llm.chunks import Chunks
 
 FAN_OUT = 1024
 
-_PARCELS = "chunk long, parcel array<binary>"
+_PARCELS = "chunk long, sender long, parcel array<binary>"
 _PLACE_BITS = 32
 
 
@@ -44,6 +45,9 @@ class Totals(NamedTuple):
     counts: Sequence[np.ndarray]
     origins: np.ndarray
 
+    def take(self, rows: np.ndarray) -> Totals:
+        return Totals([column[rows] for column in self.counts], self.origins[rows])
+
 
 def address(chunk: int | np.ndarray, places: np.ndarray) -> np.ndarray:
     """One number for a place in a chunk, unique in the corpus."""
@@ -65,74 +69,136 @@ class Tally:
     def __init__(self, buckets: int, *, short_keys: bool = False, fan_out: int = FAN_OUT) -> None:
         hops = max(1, math.ceil(math.log(buckets, fan_out)))
         self._buckets = buckets
-        self._key_mask = 2 ** (32 if short_keys else 64) - 1
-        self._radix = math.floor(buckets ** (1 / hops)) + 1
+        self._short_keys = short_keys
+        self._radix = next(radix for radix in range(1, buckets + 1) if radix**hops >= buckets)
         self._strides = [self._radix**hop for hop in range(hops)]
 
     def replies(self, chunks: Chunks, count: Callable[..., Counts], *notes: DataFrame) -> DataFrame:
         """Sum what `count`, called like the work of `Chunks.apply`, finds in each chunk."""
 
         def ask(chunk, *tables):
-            keys, counts, places = count(chunk, *tables)
-            columns = [self._bucket(keys), np.full(len(keys), chunk), keys & self._key_mask, places]
-            by_place = stable_order(places)
-            return self._post(chunk, [column[by_place] for column in (*columns, *counts)])
+            own = count(chunk, *tables)
+            return self._ask(chunk, self._entries(chunk, own).take(stable_order(own.places)), 1)
+
+        def forward(stride):
+            return lambda key, asked: self._ask(key[0].as_py(), self._merge(asked).sums, stride)
 
-        def answer(key, parcels):
-            return self._post(key[0].as_py(), _reduce(*_open(parcels)))
+        def answer(key, asked):
+            merged = self._merge(asked)
+            return merged.reply(key[0].as_py(), Totals(merged.sums.counts, merged.sums.origins))
 
-        asked = self._relay(chunks.apply(ask, _PARCELS, *notes))
-        return self._relay(asked.groupBy("chunk").applyInArrow(answer, _PARCELS))
+        def pass_back(stride):
+            def relay(key, asked, replies):
+                merged = self._merge(asked)
+                return merged.reply(key[0].as_py(), self._read(merged.sums, replies, stride))
+
+            return relay
+
+        asked, relays = chunks.apply(ask, _PARCELS, *notes), []
+        for stride in self._strides[1:]:
+            # A relay reads one shuffle on both ways; new aliases tell it from the replies.
+            relays.append((asked.toDF(*asked.columns).groupBy("chunk"), stride))
+            asked = asked.groupBy("chunk").applyInArrow(forward(stride), _PARCELS)
+        replies = asked.groupBy("chunk").applyInArrow(answer, _PARCELS)
+        for received, stride in reversed(relays):
+            both_ways = received.cogroup(replies.groupBy("chunk"))
+            replies = both_ways.applyInArrow(pass_back(stride), _PARCELS)
+        return replies
 
     def totals(self, chunk: int, own: Counts, replies: pa.Table) -> Totals:
         """Read a chunk's replies, given the same counts that it sent."""
         if not len(own.keys):
             return Totals(own.counts, address(chunk, own.places))
-        _, buckets, *columns = _open(replies)
-        # Replies carry no keys: each bucket answers in the order that it was asked in.
         by_place = stable_order(own.places)
-        reply = np.empty(len(own.keys), np.int64)
-        reply[by_place[stable_order(self._bucket(own.keys)[by_place])]] = stable_order(buckets)
-        first, *elsewhere = (column[reply] for column in columns)
+        totals = self._read(self._entries(chunk, own).take(by_place), replies, 1)
+        return totals.take(_inverse(by_place))
+
+    def _entries(self, chunk: int, own: Counts) -> _Entries:
+        buckets = ((own.keys >> 32) * self._buckets >> 32).astype(np.int64)
+        keys = own.keys & 0xFFFFFFFF if self._short_keys else own.keys
+        return _Entries(buckets, keys, address(chunk, own.places), own.counts)
+
+    def _ask(self, here: int, entries: _Entries, stride: int) -> pa.Table:
+        """Send entries one digit nearer to their buckets."""
+        digits = entries.buckets // stride % self._radix
+        order = stable_order(digits)
+        stops = here + (digits[order] - here // stride % self._radix) * stride
+        buckets, keys, origins, counts = entries.take(order)
+        return _post(here, stops, [buckets, keys, origins, *counts])
+
+    def _read(self, asked: _Entries, replies: pa.Table, stride: int) -> Totals:
+        """Replies carry no keys: each stop answers in the order that it was asked in."""
+        reply = _inverse(stable_order(asked.buckets // stride % self._radix))
+        first, *elsewhere = (column[reply] for column in _open(replies)[1:])
         return Totals(
-            [here + there for here, there in zip(own.counts, elsewhere)],
-            np.where(first > 0, first - 1, address(chunk, own.places)),
+            [here + there for here, there in zip(asked.counts, elsewhere)],
+            np.where(first > 0, first - 1, asked.origins),
         )
 
-    def _bucket(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys >> 32) * self._buckets >> 32).astype(np.int64)
+    def _merge(self, parcels: pa.Table) -> _Merged:
+        """Sum entries per key. The result does not depend on the order in which parcels come."""
+        senders, buckets, keys, origins, *counts = _open(parcels)
+        whole_keys = buckets << 32 | keys if self._short_keys else keys
+        order = np.argsort(whole_keys)
+        begins = changes(whole_keys[order])
+        starts = np.flatnonzero(begins)
+        # Lower senders speak for earlier chunks, so a key's first entry has its first address.
+        firsts = np.minimum.reduceat(order, starts)
+        by_origin = stable_order(firsts)
+        firsts = firsts[by_origin]
+        groups = np.empty(len(keys), np.int64)
+        groups[order] = _inverse(by_origin)[np.cumsum(begins) - 1]
+        sums = [np.add.reduceat(column[order], starts)[by_origin] for column in counts]
+        summed = _Entries(buckets[firsts], keys[firsts], origins[firsts], sums)
+        return _Merged(senders, Totals(counts, origins), groups, summed)
+
+
+class _Entries(NamedTuple):
+    """Distinct keys, with their first addresses and their counts in some of the chunks."""
+
+    buckets: np.ndarray
+    keys: np.ndarray
+    origins: np.ndarray
+    counts: Sequence[np.ndarray]
 
-    def _relay(self, parcels: DataFrame) -> DataFrame:
-        def forward(stride):
-            return lambda key, arrived: self._post(key[0].as_py(), _open(arrived), stride)
+    def take(self, rows: np.ndarray) -> _Entries:
+        counts = [column[rows] for column in self.counts]
+        return _Entries(self.buckets[rows], self.keys[rows], self.origins[rows], counts)
 
-        for stride in self._strides[1:]:
-            parcels = parcels.groupBy("chunk").applyInArrow(forward(stride), _PARCELS)
-        return parcels
 
-    def _post(self, here: int, columns: list[np.ndarray], stride: int = 1) -> pa.Table:
-        """Pack entries, whose first column is their destination, by one digit of it."""
-        digits = columns[0] // stride % self._radix
-        order = stable_order(digits)
-        offsets = run_offsets(changes(digits[order]))
-        stops = here + (digits[order[offsets[:-1]]] - here // stride % self._radix) * stride
-        parcels = zip(*(_compress(column[order], offsets) for column in columns))
-        return pa.table({"chunk": stops, "parcel": pa.array(parcels, pa.list_(pa.binary()))})
-
-
-def _reduce(
-    buckets: np.ndarray, chunks: np.ndarray, keys: np.ndarray, places: np.ndarray, *counts
-) -> list[np.ndarray]:
-    """Answer each entry with only what its chunk does not know, which is mostly zeros."""
-    order = np.argsort(keys)
-    begins = changes(keys[order])
-    starts = np.flatnonzero(begins)
-    group = np.empty(len(keys), np.int64)
-    group[order] = np.cumsum(begins) - 1
-    own = address(chunks, places)
-    first = np.minimum.reduceat(own[order], starts)[group]
-    elsewhere = [np.add.reduceat(column[order], starts)[group] - column for column in counts]
-    return [chunks, buckets, np.where(first == own, 0, first + 1), *elsewhere]
+class _Merged(NamedTuple):
+    """Each received entry's sender, what that knows already, and its place among the `sums`."""
+
+    senders: np.ndarray
+    known: Totals
+    groups: np.ndarray
+    sums: _Entries
+
+    def reply(self, here: int, totals: Totals) -> pa.Table:
+        """Answer each entry with only what its sender does not know, which is mostly zeros."""
+        counts, origins = totals.take(self.groups)
+        first = np.where(origins == self.known.origins, 0, origins + 1)
+        elsewhere = [total - own for total, own in zip(counts, self.known.counts)]
+        return _post(here, self.senders, [first, *elsewhere])
+
+
+def _inverse(order: np.ndarray) -> np.ndarray:
+    places = np.empty(len(order), np.int64)
+    places[order] = np.arange(len(order))
+    return places
+
+
+def _post(here: int, stops: np.ndarray, columns: list[np.ndarray]) -> pa.Table:
+    """Pack entries, which are sorted by their `stops`, into one parcel for each stop."""
+    offsets = run_offsets(changes(stops))
+    parcels = zip(*(_compress(column, offsets) for column in columns))
+    return pa.table(
+        {
+            "chunk": stops[offsets[:-1]],
+            "sender": np.full(len(offsets) - 1, here),
+            "parcel": pa.array(parcels, pa.list_(pa.binary())),
+        }
+    )
 
 
 def _compress(column: np.ndarray, offsets: np.ndarray) -> list[bytes]:
@@ -145,7 +211,7 @@ def _compress(column: np.ndarray, offsets: np.ndarray) -> list[bytes]:
 
 
 def _open(parcels: pa.Table) -> list[np.ndarray]:
-    """The columns of some parcels, one parcel after the other."""
+    """Each entry's sender, and then the columns of some parcels, in the order of their senders."""
     decompress = zstandard.ZstdDecompressor().decompress
 
     def numbers(packed: bytes) -> np.ndarray:
@@ -155,5 +221,9 @@ def _open(parcels: pa.Table) -> list[np.ndarray]:
             wide[:, weight] = plane
         return wide.view("<i8").ravel()
 
-    columns = zip(*parcels["parcel"].to_pylist())
-    return [np.concatenate([numbers(packed) for packed in column]) for column in columns]
+    parcels = parcels.sort_by("sender")
+    columns = []
+    for column in zip(*parcels["parcel"].to_pylist()):
+        parts = [numbers(packed) for packed in column]
+        columns.append(np.concatenate(parts))
+    return [np.repeat(parcels["sender"].to_numpy(), [len(part) for part in parts]), *columns]
