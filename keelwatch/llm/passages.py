@@ -13,6 +13,8 @@ of symbols is routed by its content alone:
    own hash.
 4. Consecutive windows with one route form a *passage*. Exact copies of a passage are folded into
    the earliest, before the shuffle and after it, and whole routes are gathered into shards.
+   A passage that every chunk holds would still reach its route once per chunk, so in a corpus of
+   more than `FOLDED_CHUNKS` the copies are first folded within groups of that many.
 
 Hashes only decide where text goes. Whether it repeats is decided on the symbols themselves.
 """
@@ -24,7 +26,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keelwatch.llm import arrays, texts
 from keelwatch.llm.arrays import Ragged
@@ -32,8 +36,9 @@ from keelwatch.llm.chunks import Chunks
 from keelwatch.llm.tally import Counts, Tally, Totals, address, located
 
 SPANS = "array<struct<start: long, end: long>>"
+PASSAGES = "route long, doc_id long, chunk long, starts array<long>, length long, content binary"
+FOLDED_CHUNKS = 1 << 15
 
-_PASSAGES = "route long, doc_id long, chunk long, starts array<long>, length long, content binary"
 _FOUND = "chunk long, start long, end long"
 _CACHED_SYMBOLS = 1 << 15
 _WINDOWS_AT_ONCE = 1 << 18
@@ -67,13 +72,30 @@ def repeated_spans(chunks: Chunks, method: Method) -> DataFrame:
 
     replies = tally.replies(chunks, lambda _, docs: _Anchored(docs, method).counts)
     return (
-        chunks.apply(cut, _PASSAGES, replies)
+        fold_copies(chunks.apply(cut, PASSAGES, replies), chunks.count, FOLDED_CHUNKS)
         .repartition("route")
         .sortWithinPartitions("route")
         .mapInArrow(lambda batches: _search(batches, method), _FOUND)
     )
 
 
+def fold_copies(passages: DataFrame, n_chunks: int, fan_in: int) -> DataFrame:
+    """Fold equal passages within ever larger groups of chunks, until `fan_in` groups are left.
+
+    No row is lost. A copy gives up its content, which marks all of it as a repeat, and leaves its
+    route for one of its own.
+    """
+    width = fan_in
+    while width < n_chunks:
+        passages = (
+            passages.repartition("route", F.expr(f"chunk DIV {width}"))
+            .sortWithinPartitions("route", "content")
+            .mapInArrow(lambda batches: map(_fold, batches), PASSAGES)
+        )
+        width *= fan_in
+    return passages
+
+
 class Spans(NamedTuple):
     """Maximal spans among the symbols of a chunk, in order, and the row that each is in."""
 
@@ -231,6 +253,16 @@ def _compare(content: pa.Array, doc_ids: np.ndarray) -> _Compared:
     return _Compared(content, codes, doc_ids > earliest[codes])
 
 
+def _fold(passages: pa.RecordBatch) -> pa.RecordBatch:
+    content, _, is_copy = _compare(passages["content"], passages["doc_id"].to_numpy())
+    places = arrays.from_lists(passages["starts"])
+    own_routes = address(passages["chunk"].to_numpy(), places.values[places.offsets[:-1]])
+    columns = dict(zip(passages.column_names, passages.columns))
+    columns["route"] = np.where(is_copy, own_routes, passages["route"].to_numpy())
+    columns["content"] = pc.if_else(is_copy, pa.scalar(b"", content.type), content)
+    return pa.record_batch(columns)
+
+
 def _search(batches: Iterable[pa.RecordBatch], method: Method) -> Iterator[pa.RecordBatch]:
     """Gather passages, which arrive sorted by route, into shards and search one at a time."""
     waiting = []

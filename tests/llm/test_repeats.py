@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from keelwatch.llm import arrays, suffixes
+from keelwatch.llm import arrays, passages, suffixes
 from keelwatch.llm.arrays import Ragged
 from keelwatch.llm.substrings import FMIndex, remove_repeated_words
 from keelwatch.llm.suffixes import remove_repeated_bytes
@@ -59,6 +59,26 @@ def test_repeated_bytes_match_brute_force(spark, width, sizes):
     assert bag(found) == brute_force(rows, lambda text: (text or "").encode(), bytes, width)
 
 
+def test_folding_within_groups_of_chunks_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(passages, "FOLDED_CHUNKS", 3)
+    rows = odd_corpus(3)
+    words = remove_repeated_words(frame(spark, rows), 13, shard_words=128, chunk_bytes=20_000)
+    assert bag(words) == brute_force(rows, spaced_words, " ".join, 13)
+    kept = remove_repeated_bytes(frame(spark, rows), 50, chunk_bytes=20_000)
+    assert bag(kept) == brute_force(rows, lambda text: (text or "").encode(), bytes, 50)
+
+
+def test_a_passage_of_every_chunk_reaches_its_route_at_most_once_per_group(spark):
+    rows = [(-7, 5000 - chunk, chunk, [3, 40], 5, b"hello") for chunk in range(1000)]
+    folded = passages.fold_copies(spark.createDataFrame(rows, passages.PASSAGES), 1000, 10)
+    folded = folded.collect()
+    whole = [row.chunk for row in folded if row.content]
+    assert 999 in whole
+    assert len({chunk // 100 for chunk in whole}) == len(whole)
+    assert len({row.route for row in folded if not row.content} - {-7}) == 1000 - len(whole)
+    assert sorted(row[1:5] for row in folded) == sorted(row[1:5] for row in rows)
+
+
 def test_a_repeat_is_judged_on_the_input_and_never_crosses_documents(spark):
     rows = [(1, "a b c"), (2, "d e f"), (3, "b c d e"), (4, "x a b c y"), (5, "b c y z")]
     found = remove_repeated_words(frame(spark, rows), 3)
