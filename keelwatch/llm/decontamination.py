@@ -3,6 +3,10 @@
 No Python runs on the executors. The index is a stored table of postings. A phrase is looked up from
 its rarest term, whose few postings say where it could start; the postings of its other terms are
 then only probed there. Neither a common term nor a large benchmark makes rows for all its pairs.
+
+The postings are partitioned into tiers by how common their term is, so that the look-up of rare
+terms skips the few terms that make up most of a corpus. A hash of the term would skip nothing: a
+benchmark has enough rare terms to touch every partition.
 """
 
 from __future__ import annotations
@@ -19,10 +23,15 @@ from keelwatch.llm.frames import (
     documents,
     row_key,
     stage,
+    stage_in_parts,
 )
+from keelwatch.sources.scratch import keeping_only_last
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _END = ""
+_END_TIER = -1
+_TIER_RATIO = 4
+_RAREST_TIER = 7
 
 
 class PositionalIndex:
@@ -30,7 +39,8 @@ class PositionalIndex:
 
     Terms are runs of ASCII letters, digits and any characters beyond ASCII, with A to Z
     lower-cased. `doc` numbers the rows. Each ends with a posting of the empty term, which says who
-    it is. Intermediate results of more than `broadcast_bytes` are shuffled instead of broadcast.
+    it is; those postings are a tier of their own. `frequencies` has the `count` of each `term`.
+    Intermediate results of more than `broadcast_bytes` are shuffled instead of broadcast.
     """
 
     def __init__(self, docs: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> None:
@@ -39,12 +49,15 @@ class PositionalIndex:
         numbered = documents(docs).select("*", row_key(), number)
         words = numbered.select("*", F.posexplode(_words("text")).alias("position", "word"))
         identity = F.when(F.col("word") == _END, F.struct("doc_id", "row_key")).alias("identity")
-        self.postings = stage(words.select(_term("word"), "doc", "position", identity), "postings")
+        postings = words.select(_term("word"), "doc", "position", identity)
+        self.frequencies = stage(postings.groupBy("term").count(), "term-counts")
+        self._tiers = stage(_common_tiers(self.frequencies), "term-tiers")
+        self.postings = stage_in_parts(self._with_tier(postings), "postings", "tier")
         self._broadcast_bytes = broadcast_bytes
 
     def documents(self) -> DataFrame:
         """The `doc`, `doc_id`, `row_key` and `n_words` of each indexed row."""
-        ends = self.postings.where("identity IS NOT NULL")
+        ends = self.postings.where(F.col("tier") == _END_TIER)
         return ends.select("doc", "identity.*", F.col("position").cast("long").alias("n_words"))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -56,15 +69,14 @@ class PositionalIndex:
         given.
         """
         terms = self._by_rarity(phrases)
-        rare = self._postings_of(terms.where("rank <= 2").select("term"))
-        rare = stage(rare, "rare-postings")
+        rare = stage(self._postings_of(terms.where("rank <= 2")), "rare-postings")
         starts = rare.join(self._small(terms.where("rank = 1")), "term").select(
             "doc", "phrase", "length", (F.col("position") - F.col("offset")).alias("origin")
         )
         seconded = self._probe(starts, terms.where("rank = least(2, length)"), rare, slop)
         starts = stage(seconded.select(starts.columns).distinct(), "phrase-starts")
 
-        nearby = self._postings_of(starts.select("doc"), terms.select("term"))
+        nearby = self._postings_of(terms, starts.select("doc"))
         found = (
             self._probe(starts, terms, nearby, slop)
             .groupBy(*starts.columns, "pivot")
@@ -90,9 +102,8 @@ class PositionalIndex:
         terms = phrases.select(
             "phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
         )
-        frequencies = self._postings_of(terms.select("term")).groupBy("term").count()
         rarest_first = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset")
-        ranked = terms.join(frequencies, "term", "left").withColumns(
+        ranked = terms.join(self.frequencies, "term", "left").withColumns(
             {
                 "rank": F.row_number().over(rarest_first),
                 "pivot": F.first("offset").over(rarest_first),
@@ -101,13 +112,23 @@ class PositionalIndex:
         )
         return stage(ranked.where("least > 0").drop("count", "least"), "phrase-terms")
 
-    def _postings_of(self, *filters: DataFrame) -> DataFrame:
-        """The postings that agree with a row of each filter in that filter's columns."""
-        postings = self.postings.drop("identity")
-        for wanted in filters:
-            keys = self._small(stage(wanted.distinct(), "wanted-postings"))
-            postings = postings.join(keys, wanted.columns, "left_semi")
-        return postings
+    def _with_tier(self, rows: DataFrame) -> DataFrame:
+        tier = F.when(F.col("term") == _END, _END_TIER).otherwise(F.col("tier"))
+        return (
+            rows.join(F.broadcast(self._tiers), F.xxhash64("term") == F.col("hash"), "left")
+            .withColumn("tier", F.coalesce(tier, F.lit(_RAREST_TIER)))
+            .drop("hash")
+        )
+
+    def _postings_of(self, terms: DataFrame, docs: DataFrame | None = None) -> DataFrame:
+        """The postings of some terms, perhaps only in some `docs`. Other tiers stay unread."""
+        wanted = stage(self._with_tier(terms.select("term").distinct()), "wanted-terms")
+        tiers = wanted.agg(F.collect_set("tier")).first()[0]
+        postings = self.postings.where(F.col("tier").isin(tiers)).drop("identity", "tier")
+        if docs is not None:
+            docs = self._small(stage(docs.distinct(), "wanted-documents"))
+            postings = postings.join(docs, "doc", "left_semi")
+        return postings.join(self._small(wanted.select("term")), "term", "left_semi")
 
     def _probe(
         self, starts: DataFrame, terms: DataFrame, postings: DataFrame, slop: int
@@ -151,7 +172,8 @@ def contamination(
         raise ValueError("window_words must be positive, and slop not negative")
     index = PositionalIndex(docs, broadcast_bytes)
     windows = stage(_windows(benchmark, window_words), "benchmark-windows")
-    matches = stage(index.search(windows.select("phrase", "terms").distinct(), slop), "matches")
+    with keeping_only_last():
+        matches = stage(index.search(windows.select("phrase", "terms").distinct(), slop), "matches")
 
     earlier = Window.partitionBy("doc").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     new_words = F.col("end") - F.greatest("start", F.max("end").over(earlier))
@@ -207,6 +229,21 @@ def _term(word: Column | str) -> Column:
     return F.when(is_ascii, F.lower(word)).otherwise(exact).alias("term")
 
 
+def _common_tiers(frequencies: DataFrame) -> DataFrame:
+    """The `tier` of each common term, by its `hash`. Terms that share a hash share a tier.
+
+    Tier n has the terms that make up between 4 ** -(n + 1) and 4 ** -n of the postings. The rarest
+    tier is left out, so there are at most 4 ** 7 rows of two numbers, whatever the corpus.
+    """
+    total = frequencies.agg(F.sum("count")).first()[0] or 0
+    tier = F.log(float(_TIER_RATIO), F.lit(total) / F.col("count")).cast("int")
+    return (
+        frequencies.where(F.col("count") > total // _TIER_RATIO**_RAREST_TIER)
+        .groupBy(F.xxhash64("term").alias("hash"))
+        .agg(F.min(tier).alias("tier"))
+    )
+
+
 def _windows(benchmark: DataFrame, width: int) -> DataFrame:
     """Each `item` with the `terms` of each of its windows, and a `phrase` id for those terms."""
     words = F.transform(F.array_remove(_words("text"), _END), _term)

@@ -17,10 +17,12 @@ BROADCAST_BYTES = 16 << 20
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
-# Per session, how many threads rely on `_SHUFFLE_CLEANUP` having been switched on here.
-_cleaning = Counter()
-_cleaning_lock = Lock()
+# Per session and option, how many blocks rely on its having been set here, and its earlier value.
+_holders = Counter()
+_earlier = {}
+_options_lock = Lock()
 
 
 def documents(docs: DataFrame) -> DataFrame:
@@ -48,10 +50,16 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
 
     Spark would keep those files until it next collects garbage, beside those of the next phase.
     """
-    with _shuffle_cleanup(rows.sparkSession):
+    with _holding(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return materialize(rows, purpose)
 
 
+def stage_in_parts(rows: DataFrame, purpose: str, column: str) -> DataFrame:
+    """Materialize rows in a folder per value of a column. Up to 15 values need no sort."""
+    with _holding(rows.sparkSession, _OPEN_FILES, "16"):
+        return materialize(rows, purpose, column)
+
+
 def fits_broadcast(rows: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
     """Whether staged rows, measured as JSON text, take at most `limit` bytes."""
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
@@ -64,17 +72,18 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFra
 
 
 @contextmanager
-def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Keep the session's option on until the last of any concurrent blocks has ended."""
-    with _cleaning_lock:
-        is_ours = bool(_cleaning[spark]) or spark.conf.get(_SHUFFLE_CLEANUP).lower() != "true"
-        _cleaning[spark] += is_ours
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _holding(spark: SparkSession, option: str, value: str) -> Iterator[None]:
+    """Keep a session's option at a value until the last of any concurrent blocks has ended."""
+    key = spark, option
+    with _options_lock:
+        _earlier.setdefault(key, spark.conf.get(option))
+        _holders[key] += 1
+        spark.conf.set(option, value)
     try:
         yield
     finally:
-        with _cleaning_lock:
-            _cleaning[spark] -= is_ours
-            if not _cleaning[spark]:
-                del _cleaning[spark]
-                spark.conf.set(_SHUFFLE_CLEANUP, not is_ours)
+        with _options_lock:
+            _holders[key] -= 1
+            if not _holders[key]:
+                del _holders[key]
+                spark.conf.set(option, _earlier.pop(key))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow as pa
 
 from keelwatch.concurrency import in_parallel
-from keelwatch.llm.frames import documents, stage
+from keelwatch.llm.frames import documents, stage, stage_in_parts
 
 
 def test_long_documents_reach_python_a_few_megabytes_at_a_time(spark):
@@ -20,6 +20,14 @@ def test_long_documents_reach_python_a_few_megabytes_at_a_time(spark):
     assert max(sizes) < 3_000_000
 
 
+def test_staging_in_parts_keeps_every_row_and_restores_the_session(spark):
+    option = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(option)
+    rows = spark.range(0, 200, 1, 2).selectExpr("id", "nullif(int(id % 20), 0) AS part")
+    assert sorted(stage_in_parts(rows, "numbers", "part").collect()) == rows.collect()
+    assert spark.conf.get(option) == before
+
+
 def test_concurrent_stages_leave_the_session_as_they_found_it(spark):
     option = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(option)
