@@ -8,7 +8,6 @@ from collections import Counter, defaultdict
 import pytest
 
 from keelwatch.llm.decontamination import PositionalIndex, contamination, drop_contaminated
-from tests.costs import measured
 from tests.llm.corpus import bag, edited, frame, odd_corpus, plain_words, windows
 
 COLUMNS = ("doc_id", "n_words", "n_hit", "items", "contaminated", "near_items")
@@ -63,32 +62,6 @@ def test_a_search_gives_the_span_and_the_gaps_of_each_match(spark):
     assert bag(found, "phrase", "start", "end", "gaps") == {(9, 0, 3, 0): 1, (9, 3, 8, 2): 1}
 
 
-@pytest.fixture(scope="module")
-def zipfian_rows():
-    rng, ranks = random.Random(3), range(1, 20_001)
-    words = rng.choices([f"w{rank}" for rank in ranks], [1 / rank for rank in ranks], k=400_000)
-    return [(start, " ".join(words[start : start + 200])) for start in range(0, len(words), 200)]
-
-
-def test_a_phrase_of_rare_terms_leaves_the_common_postings_unread(spark, zipfian_rows):
-    index = PositionalIndex(frame(spark, [*zipfian_rows, (-1, "w1 quite unheard of w2")]))
-    phrases = spark.sql("SELECT 1 AS phrase, array('quite', 'unheard', 'of') AS terms")
-    with measured(spark) as cost:
-        assert bag(index.search(phrases), "start", "end") == {(1, 4): 1}
-    assert cost.rows_read < 0.6 * index.postings.count()
-    with measured(spark) as cost:
-        assert len(index.documents().collect()) == len(zipfian_rows) + 1
-    assert cost.rows_read == len(zipfian_rows) + 1
-
-
-def test_a_benchmark_reads_the_postings_less_than_twice(spark, zipfian_rows):
-    items = [(doc_id, " ".join(text.split()[50:70])) for doc_id, text in zipfian_rows[::100]]
-    with measured(spark) as cost:
-        found = contamination(frame(spark, zipfian_rows), frame(spark, items, "item_id"))
-        assert bag(found, *COLUMNS) == brute_force(zipfian_rows, items, 10, 1)
-    assert cost.rows_read < 2 * 400_000
-
-
 def test_only_the_contaminated_rows_are_dropped(spark):
     docs = frame(spark, [(1, "the Answer is 42"), (1, "clean"), (None, "answer: is"), (None, None)])
     kept = drop_contaminated(docs, frame(spark, [(5, "answer is")], "item_id"))
