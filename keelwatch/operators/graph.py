@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.operators.lookup import lookup
-from keelwatch.sources.scratch import materialize
+from keelwatch.sources.scratch import keeping_only_last, materialize
 
 
+@keeping_only_last()
 def roots_by_shared(memberships: DataFrame, node: str, attribute: str) -> DataFrame:
     """Group the nodes that share an attribute, directly or through other nodes.
 

@@ -5,15 +5,19 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keelwatch.sources.folders import WRITE_OPTIONS, Folder
 
-# The folders that `materialize` has made within the innermost `keeping_only_last`.
+Arguments = ParamSpec("Arguments")
+
+# The folders that `materialize` has made within the innermost `_removing_unkept`.
 _made: ContextVar[list[Folder]] = ContextVar("made")
 
 
@@ -46,16 +50,26 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def keeping_only_last() -> Iterator[None]:
     """For a block that ends by materializing its result: remove what it materialized before."""
-    made: list[Folder] = []
-    outer, entered = _made.get([]), _made.set(made)
-    try:
+    with _removing_unkept() as (made, kept):
         yield
-        outer += made[-1:]
-        del made[-1:]
-    finally:
-        _made.reset(entered)
-        for own_folder in made:
-            own_folder.remove()
+        kept += made[-1:]
+
+
+def keeping_only_read(job: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Have a job remove all that it materializes but the tables that its result scans.
+
+    The result must not read any of them in a subquery alone. If the job fails, all are removed.
+    """
+
+    @wraps(job)
+    def tidy_job(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        with _removing_unkept() as (made, kept):
+            result = job(*args, **kwargs)
+            scanned = {file.split("/")[-2] for file in result.inputFiles()}
+            kept += [own_folder for own_folder in made if own_folder.name in scanned]
+            return result
+
+    return tidy_job
 
 
 @contextmanager
@@ -71,6 +85,22 @@ def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         own_folder.remove()
 
 
+@contextmanager
+def _removing_unkept() -> Iterator[tuple[list[Folder], list[Folder]]]:
+    """The folders that a block materializes, and a list for those that are to outlast it."""
+    made: list[Folder] = []
+    kept: list[Folder] = []
+    outer, entered = _made.get([]), _made.set(made)
+    try:
+        yield made, kept
+    finally:
+        _made.reset(entered)
+        outer += kept
+        for own_folder in made:
+            if own_folder not in kept:
+                own_folder.remove()
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.options(**WRITE_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

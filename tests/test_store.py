@@ -18,7 +18,7 @@ from keelwatch import Layout, Store
 from keelwatch.schema.tables import Period, Table
 from keelwatch.sources.folders import Folder
 from keelwatch.sources.partitions import holding
-from keelwatch.sources.scratch import materialize, scratch_path, staged
+from keelwatch.sources.scratch import keeping_only_read, materialize, scratch_path, staged
 
 NOTES = Table(
     "notes",
@@ -135,16 +135,33 @@ def test_a_failed_write_is_never_seen(spark, store):
     assert contents(store.read(NOTES)) == ["a", "b"]
 
 
-def test_staging_removes_its_own_folder_and_nothing_else(spark):
-    def files_exist(rows):
-        return {Path(urlparse(name).path).exists() for name in rows.inputFiles()}
+def files_exist(rows):
+    return {Path(urlparse(name).path).exists() for name in rows.inputFiles()}
+
 
+def test_staging_removes_its_own_folder_and_nothing_else(spark):
     lasting = materialize(notes(spark, a=1), "notes")
     with staged(lasting, "notes") as passing:
         assert contents(passing) == ["a"]
     assert (files_exist(lasting), files_exist(passing)) == ({True}, {False})
 
 
+def test_a_job_keeps_its_argument_and_what_its_result_reads_but_nothing_if_it_fails(spark):
+    made = []
+
+    @keeping_only_read
+    def job(rows, finish):
+        made.append(materialize(rows, "first"))
+        made.extend([materialize(made[-1], "second"), materialize(made[-1], "third")])
+        return finish(made[-2])
+
+    given = materialize(notes(spark, a=1), "notes")
+    assert contents(job(given, lambda rows: rows.distinct())) == ["a"]
+    with pytest.raises(PySparkException):
+        job(given, lambda rows: rows.select("absent"))
+    assert [rows for rows in (given, *made) if files_exist(rows) == {True}] == [given, made[1]]
+
+
 def cluster_session(conf):
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=conf, sparkContext=context)
