@@ -20,6 +20,7 @@ from keelwatch.llm.frames import (
     row_key,
     stage,
 )
+from keelwatch.sources.scratch import keeping_only_read
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _END = ""
@@ -125,6 +126,7 @@ class PositionalIndex:
         return broadcast_if_small(rows, self._broadcast_bytes)
 
 
+@keeping_only_read
 def contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -187,6 +189,7 @@ def contamination(
     )
 
 
+@keeping_only_read
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """Keep the rows in which `contamination` finds no exact occurrence, with all their columns."""
     found = contamination(docs, benchmark, window_words, slop=0).where("contaminated")

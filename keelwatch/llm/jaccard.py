@@ -39,6 +39,7 @@ from keelwatch.llm.tally import Counts, Tally, Totals, address
 from keelwatch.operators.frames import union_all
 from keelwatch.operators.graph import roots_by_shared
 from keelwatch.operators.lookup import lookup
+from keelwatch.sources.scratch import keeping_only_read
 
 _PROFILES = (
     "place long, doc_id long, row_key string, n_shingles long, "
@@ -49,6 +50,7 @@ _HASH_BITS = 57
 _LEAST_WEIGHT = 512
 
 
+@keeping_only_read
 def similarity_groups(
     docs: DataFrame,
     shingle_words: int = 5,

@@ -28,6 +28,7 @@ from keelwatch.llm.substrings import remove_repeated_words
 from keelwatch.llm.suffixes import remove_repeated_bytes
 from keelwatch.llm.vector_codes import compress_vectors
 from keelwatch.operators.lookup import lookup
+from keelwatch.sources.scratch import keeping_only_read
 
 SQL_FOLDER = Path(__file__).parent / "sql"
 
@@ -137,6 +138,7 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return assessed.select("row.doc_id", *measures, "base_failed", "kept", "log_ratio")
 
 
+@keeping_only_read
 def vector_code_compression(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding as eight numbers into trained codebooks, with its error and its label's."""
     compressed = compress_vectors(

@@ -17,10 +17,12 @@ from keelwatch.llm.frames import boxed, row_key, stage
 from keelwatch.operators.lookup import lookup
 from keelwatch.operators.ordered import Ordering, with_position
 from keelwatch.session import configure
+from keelwatch.sources.scratch import keeping_only_read
 
 _RANKS_PER_BLOCK = 256
 
 
+@keeping_only_read
 def assign_shards(
     docs: DataFrame,
     *,

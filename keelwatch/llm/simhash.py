@@ -28,6 +28,7 @@ from keelwatch.llm.arrays import Ragged
 from keelwatch.llm.frames import broadcast_if_small, documents, stage
 from keelwatch.operators.graph import roots_by_shared
 from keelwatch.operators.lookup import lookup
+from keelwatch.sources.scratch import keeping_only_read
 
 Route = tuple[int, ...]
 
@@ -57,6 +58,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, seed: int = 42) -> Dat
     return documents(docs).mapInArrow(work, "doc_id long, fingerprint long")
 
 
+@keeping_only_read
 def fingerprint_groups(
     fingerprinted: DataFrame, max_distance: int = 3, *, block_size: int = 512
 ) -> DataFrame:
