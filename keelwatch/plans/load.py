@@ -15,7 +15,7 @@ from keelwatch.operators import constraints, meters
 from keelwatch.operators.constraints import ReadTable
 from keelwatch.operators.frames import union_all
 from keelwatch.operators.merge import NEWER, Precedence
-from keelwatch.plans import kpi, readings
+from keelwatch.plans import kpi, movements, readings
 from keelwatch.plans.audit import EntityAudit, LoadAudit, LoadFailed
 from keelwatch.plans.changes import Changes
 from keelwatch.plans.extract import FEED_OF, Mode
@@ -49,7 +49,8 @@ class LoadOptions:
         recompute_deltas: Also correct the stored meter deltas that late readings make stale.
         small_batch: The records name few of the parents, so look up only those.
         count_records: Count raw, transformed and offending records, which costs a shuffle.
-        publish: Publish the KPI snapshot afterwards.
+        publish: Publish the KPI snapshot afterwards. A delta load moves the last one by what has
+            changed; the other modes count all tables afresh.
     """
 
     mode: Mode = Mode.FULL
@@ -95,8 +96,8 @@ def run_load(
             finished[table].set()
 
     entities = tuple(in_parallel(landing.spark, attempt, finished).values())
-    publish_error = _publish(store, settings) if options.publish and not options.dry_run else None
-    audit = LoadAudit(entities, publish_error)
+    publishes = options.publish and not options.dry_run
+    audit = LoadAudit(entities, _publish(store, settings, options.mode) if publishes else None)
     if audit.errors:
         raise LoadFailed(audit)
     return audit
@@ -189,10 +190,11 @@ def _count_records(raw: DataFrame, records: DataFrame, table: Table) -> dict[str
     )
 
 
-def _publish(store: Store, settings: Settings) -> str | None:
+def _publish(store: Store, settings: Settings, mode: Mode) -> str | None:
     """Publish the snapshot; return what went wrong instead of raising, so the audit is kept."""
+    publish = movements.refresh if mode is Mode.DELTA else kpi.publish
     try:
-        kpi.publish(store, settings)
+        publish(store, settings)
     except Exception as error:
         log.exception("publishing the KPI snapshot failed")
         return _summary(error)

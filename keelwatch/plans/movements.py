@@ -4,6 +4,10 @@ Every measure is a sum over rows, so a partition that has left a table takes its
 it and one that has joined brings its own. Rows that were merely rewritten cancel out. In the same
 way, days leave the trailing windows as the clock moves on.
 
+Where most of a table has been replaced, as after a night, reading it before and after would cost
+more than counting it. Its measures are then *restated*: the snapshot, which holds the sums of the
+old rows, is withdrawn in their place. This is decided table by table, from the partitions' sizes.
+
 A snapshot is committed together with the `kpi.Basis` that it shows. The changes are counted from
 there, not from a delivery, so none is lost or counted twice wherever a job stopped, and it makes no
 difference which job made them.
@@ -12,6 +16,7 @@ difference which job made them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -23,10 +28,10 @@ from keelwatch.schema import tables
 from keelwatch.schema.tables import KPI_MEASURES, KPI_SNAPSHOTS, Table
 from keelwatch.settings import Settings
 from keelwatch.sources import partitions
-from keelwatch.sources.partitions import Partitions
+from keelwatch.sources.partitions import Partitions, size_of
 from keelwatch.sources.pruning import candidates
 from keelwatch.sources.scratch import staged
-from keelwatch.sources.store import Store
+from keelwatch.sources.store import Store, Version
 
 _SUMMED = {"listed": "bigint", **KPI_MEASURES}
 _CONTRIBUTION = {"vessel_id": "string", "old_name": "string", "new_name": "string", **_SUMMED}
@@ -44,6 +49,14 @@ _PER_ROW = {
         for table, conditions in kpi.COUNTED_ROWS.items()
     },
 }
+# The tables that can only be restated together, of which the first decides, and their measures.
+# The vessel list is no larger than the snapshot, so restating it would save nothing.
+_RESTATED = {
+    (tables.METER_STATE,): ["engine_hours_total"],
+    (tables.RUNNING_HOURS,): ["engine_hours_last_7d"],
+    (tables.CREW_MEMBERS, tables.REST_VIOLATIONS): kpi.CREW_MEASURES,
+    **{(table,): list(conditions) for table, conditions in kpi.COUNTED_ROWS.items()},
+}
 
 
 def refresh(store: Store, settings: Settings) -> None:
@@ -63,7 +76,7 @@ def refresh(store: Store, settings: Settings) -> None:
     start = partitions.in_periods(store.open(KPI_SNAPSHOTS).partitions, days[:1])
     seen = Observation()
     buckets = partitions.addresses(KPI_SNAPSHOTS, start, any_period=True).alias("buckets")
-    with staged(between(store, old, new).observe(seen, buckets), "movements") as moves:
+    with staged(between(store, old, new, start).observe(seen, buckets), "movements") as moves:
         is_new_day = days[0] != days[1]
         if not is_new_day and not seen.get["buckets"]:
             store.annotate(KPI_SNAPSHOTS, new.note)
@@ -73,18 +86,27 @@ def refresh(store: Store, settings: Settings) -> None:
             KPI_SNAPSHOTS,
             _moved(store.read(KPI_SNAPSHOTS, partitions=start), moves, settings),
             replaces=days[1:] if is_new_day else start,
-            period_bytes=partitions.size_of(start),
+            period_bytes=size_of(start),
             note=new.note,
         )
 
 
-def between(store: Store, old: Basis, new: Basis) -> DataFrame:
+def between(store: Store, old: Basis, new: Basis, shown: Partitions = frozenset()) -> DataFrame:
     """One row for each vessel whose snapshot row differs between two bases, and by how much.
 
     Beside the difference in each measure, `listed` is 1 for a vessel that has been added and -1 for
     one that has gone. A vessel that has been renamed has unequal `old_name` and `new_name`.
+
+    If `shown` gives the partitions of the snapshot of `old`, tables are restated from it where that
+    reads less. The result is the same.
     """
     contributions = [empty_frame(store.spark, _CONTRIBUTION)]
+    if restated := [own for own in _RESTATED if _is_mostly_replaced(own[0], old, new, shown)]:
+        withdrawn = [f"-{name} AS {name}" for own in restated for name in _RESTATED[own]]
+        snapshot = store.read(KPI_SNAPSHOTS, partitions=shown)
+        contributions.append(snapshot.selectExpr("vessel_id", *withdrawn))
+        emptied = {table: Version() for own in restated for table in own}
+        old = replace(old, versions={**old.versions, **emptied})
     for table, columns in _PER_ROW.items():
         if (before := old.counted(table)) != (after := new.counted(table)):
             signed = _signed(store, table, before - after, after - before)
@@ -108,6 +130,12 @@ def per_measure(store: Store, old: Basis, new: Basis) -> DataFrame:
     return moves.unpivot("vessel_id", None, "measure", "change").where(F.col("change") != 0)
 
 
+def _is_mostly_replaced(table: Table, old: Basis, new: Basis, shown: Partitions) -> bool:
+    """Whether what has left a table is more to read than the rest of it and the snapshot."""
+    before, after = old.counted(table), new.counted(table)
+    return bool(shown) and size_of(before - after) > size_of(before & after) + size_of(shown)
+
+
 def _signed(store: Store, table: Table, gone: Partitions, come: Partitions) -> DataFrame:
     """The rows of some partitions with a `sign` of -1, and those of others with 1."""
     return union_all(
@@ -139,11 +167,16 @@ def _violations(store: Store, old: Basis, new: Basis) -> Iterator[DataFrame]:
         (tables.CREW_MEMBERS, [member, "vessel_id"], tables.REST_VIOLATIONS, old),
     ]
     for table, columns, other, basis in sides:
-        if (before := old.counted(table)) != (after := new.counted(table)):
-            signed = _signed(store, table, before - after, after - before)
-            net = signed.groupBy(columns).agg(F.sum("sign").alias("sign")).where("sign <> 0")
-            partners = candidates(store, other, signed.select(member), basis.counted(other))
-            yield net.join(partners, member).selectExpr("vessel_id", "sign AS rest_violations_30d")
+        before, after, others = old.counted(table), new.counted(table), basis.counted(other)
+        if before == after or not others:
+            continue
+        signed = _signed(store, table, before - after, after - before)
+        net = signed.groupBy(columns).agg(F.sum("sign").alias("sign")).where("sign <> 0")
+        if before:
+            partners = candidates(store, other, net.select(member), others)
+        else:
+            partners = store.read(other, partitions=others)
+        yield net.join(partners, member).selectExpr("vessel_id", "sign AS rest_violations_30d")
 
 
 def _moved(snapshot: DataFrame, moves: DataFrame, settings: Settings) -> DataFrame:

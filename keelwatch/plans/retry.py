@@ -11,7 +11,7 @@ from keelwatch.concurrency import in_parallel
 from keelwatch.operators import constraints, merge
 from keelwatch.operators.frames import union_all
 from keelwatch.operators.lookup import lookup
-from keelwatch.plans import kpi, quarantine
+from keelwatch.plans import movements, quarantine
 from keelwatch.plans.writes import merge_into
 from keelwatch.schema.tables import GENERATIONS, Table
 from keelwatch.settings import Settings
@@ -33,7 +33,7 @@ def retry(store: Store, settings: Settings) -> DataFrame:
     outcomes = {}
     for generation in GENERATIONS[1:]:
         outcomes |= in_parallel(store.spark, partial(_retry, store, settings), generation)
-    kpi.publish(store, settings)
+    movements.refresh(store, settings)
     return union_all(outcomes.values())
 
 
