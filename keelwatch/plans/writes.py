@@ -1,11 +1,15 @@
 """Merge accepted records into a stored table in one all-or-nothing write.
 
-A merge opens only the partitions that its keys hash to, so its cost follows the batch.
+A merge opens only the partitions that its keys hash to, so its cost follows the batch. Keys that
+are scattered thinly over many of them are decided first. Then only the buckets in which a stored
+row changes are rewritten: a new key is added to its bucket in a file of its own, and a record that
+is stored already costs no write.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from keelwatch.operators import merge
 from keelwatch.operators.bloom import probably_among, surely_not_among
@@ -14,13 +18,15 @@ from keelwatch.operators.merge import Precedence
 from keelwatch.plans import readings
 from keelwatch.plans.changes import Changes, write_changes
 from keelwatch.schema.tables import RUNNING_HOURS, Table
-from keelwatch.sources.partitions import holding, size_of
+from keelwatch.sources.partitions import Partitions, addresses, at, holding, piled_up, size_of
 from keelwatch.sources.pruning import candidates
+from keelwatch.sources.scratch import staged
 from keelwatch.sources.store import Store
 
-# If a batch falls in several buckets and is under this share of them, their other rows bypass the
-# join. That takes a second scan of them, and saves a shuffle.
+# A batch that falls in several partitions is scattered if it is under this share of them.
 _FEW_KEYS = 0.25
+# A bucket that consists of this many partitions is rewritten as one when it gets another key.
+_MOST_PARTS = 4
 
 _APPEND_COUNTS = {"inserted": "true", "changed": "true"}
 _UPSERT_COUNTS = {
@@ -55,12 +61,12 @@ def merge_into(
     touched = holding(store.open(table).partitions, table, accepted)
     rows, counts = batch, _APPEND_COUNTS
     if touched:
-        stored, bystanders = store.read(table, bookkeeping=True, partitions=touched), []
+        stored = store.read(table, bookkeeping=True, partitions=touched)
         if len(touched) > 1 and period_bytes < _FEW_KEYS * size_of(touched):
-            keys = accepted.select(*table.key)
-            stored, bystanders = probably_among(stored, keys), [surely_not_among(stored, keys)]
-        merged = merge.upsert(stored, batch, table, precedence)
-        rows, counts = union_all([merged, *bystanders]), _UPSERT_COUNTS
+            rivals = probably_among(stored, accepted.select(*table.key))
+            merged = merge.upsert(rivals, batch, table, precedence)
+            return _write_scattered(store, table, merged.where("must_write"), touched)
+        rows, counts = merge.upsert(stored, batch, table, precedence), _UPSERT_COUNTS
     return write_changes(store, table, rows, counts, replaces=touched, period_bytes=period_bytes)
 
 
@@ -78,3 +84,24 @@ def append_unseen(
         batch = merge.unseen(candidates(store, table, keys, stored), batch, table)
     options = {"replaces": (), "period_bytes": period_bytes}
     return write_changes(store, table, batch, _APPEND_COUNTS, **options)
+
+
+def _write_scattered(store: Store, table: Table, rows: DataFrame, touched: Partitions) -> Changes:
+    """Store the few upserted rows that differ from what some partitions hold."""
+    is_new, seen = F.col("outcome") == "inserted", Observation()
+    added = addresses(table, touched, where=is_new).alias("added")
+    revised = addresses(table, touched, where=~is_new).alias("revised")
+    with staged(rows.observe(seen, added, revised), f"changed-{table.name}") as changed:
+        if not any(seen.get.values()):
+            return Changes()
+        piles = piled_up(at(touched, seen.get["added"]), _MOST_PARTS)
+        rewritten, unchanged = at(touched, seen.get["revised"]) | piles, []
+        if rewritten:
+            # The filter lets nearly all the rows of those buckets bypass the join.
+            beside = store.read(table, bookkeeping=True, partitions=rewritten)
+            keys = changed.select(*table.key)
+            unsure = merge.unseen(keys, probably_among(beside, keys), table)
+            unchanged = [unsure, surely_not_among(beside, keys)]
+        options = {"replaces": rewritten, "period_bytes": size_of(store.open(table).partitions)}
+        written = union_all([changed, *unchanged])
+        return write_changes(store, table, written, _UPSERT_COUNTS, **options)

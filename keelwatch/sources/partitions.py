@@ -109,6 +109,12 @@ def covering_folders(partitions: Partitions) -> list[str]:
     return sorted({p.folder.rpartition("/")[0] if p in full else p.folder for p in partitions})
 
 
+def piled_up(partitions: Partitions, height: int) -> Partitions:
+    """The partitions of the buckets that appends have left with at least so many."""
+    heights = Counter((p.period, p.bucket, p.buckets) for p in partitions)
+    return frozenset(p for p in partitions if heights[p.period, p.bucket, p.buckets] >= height)
+
+
 def by_period(partitions: Partitions) -> dict[str, list[Partition]]:
     """Each period's partitions."""
     grouped = defaultdict(list)
