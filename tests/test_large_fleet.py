@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import shutil
+from dataclasses import replace
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,15 +13,18 @@ from pyspark.sql import functions as F
 from keelwatch import Landing, LoadOptions, Store, run_load
 from keelwatch.operators import meters
 from keelwatch.operators.bloom import probably_among
-from keelwatch.plans import drilldown, kpi, reports
+from keelwatch.plans import drilldown, kpi, movements, reports
+from keelwatch.plans.extract import Mode
 from keelwatch.schema import feeds, tables
 from keelwatch.schema.tables import KPI_SNAPSHOTS, MAINTENANCE_JOBS, REST_VIOLATIONS, RUNNING_HOURS
+from keelwatch.sources.partitions import piled_up, size_of
 from keelwatch.sources.pruning import rows_with
 from keelwatch.streaming import loads
 from tests.costs import measured
 from tests.large_fleet import DAYS, FINE_LAYOUT, PER_VESSEL, large_fleet
 from tests.small_fleet import record
 from tests.spark_options import options
+from tests.test_movements import assert_as_recounted
 from tests.watched_store import WatchedStore
 
 VESSELS = 2000
@@ -71,6 +77,69 @@ def test_scattered_keys_join_none_of_the_rows_beside_them(fleet, land, settings)
     assert statuses == {"open": VESSELS * PER_VESSEL - 200, "overdue": 210}
 
 
+def test_new_keys_and_replays_rewrite_no_bucket_and_a_change_only_its_own(fleet, land, settings):
+    new = [record("V0", id=f"N{n}", dueDate="2026-01-01") for n in range(200)]
+    postponed = record("V7", id="J70", dueDate="2028-01-01")
+    states, counts = [fleet.open(MAINTENANCE_JOBS).partitions], []
+    for sent in (new, new, [*new, postponed]):
+        (audit,) = run_load(land(raw_jobs=sent), fleet, settings, only("maintenance_jobs")).entities
+        states.append(fleet.open(MAINTENANCE_JOBS).partitions)
+        counts.append((audit.inserted, audit.updated))
+    assert counts == [(200, 0), (0, 0), (0, 1)]
+
+    first, grown, replayed, revised = states
+    assert first < grown == replayed
+    assert fleet.read(MAINTENANCE_JOBS, partitions=grown - first).count() == len(new)
+    assert size_of(grown - revised) < 2 * size_of(grown) / len(first)
+    totals = fleet.read(MAINTENANCE_JOBS).selectExpr("count(*)", "count(DISTINCT job_id)")
+    assert set(totals.first()) == {VESSELS * PER_VESSEL + len(new)}
+
+
+def test_scattered_deliveries_leave_what_a_dictionary_holds_in_few_files(fleet, land, settings):
+    rng, stored = random.Random(5), VESSELS * PER_VESSEL
+    due = {f"J{n}": date(2027, 1, 1) for n in range(stored)}
+    for day, revisions in enumerate([0, 0, 3, 0, 8], 1):
+        ids = [f"N{day}-{n}" for n in range(150)]
+        ids += rng.sample(list(due)[:stored], revisions) + rng.sample(list(due)[stored:], revisions)
+        due |= dict.fromkeys(ids, date(2026, 1, day))
+        sent = [record("V3", id=job_id, dueDate=f"2026-01-0{day}") for job_id in ids]
+        run_load(land(raw_jobs=sent), fleet, settings, only("maintenance_jobs"))
+        assert not piled_up(fleet.open(MAINTENANCE_JOBS).partitions, 5)
+    found = fleet.read(MAINTENANCE_JOBS).select("job_id", "due_date").collect()
+    assert sorted(found) == sorted(due.items())
+
+
+def test_a_quiet_night_moves_the_snapshot_without_reading_the_other_tables(fleet, land, settings):
+    night = LoadOptions(Mode.DELTA, ("maintenance_jobs",), count_records=False)
+    run_load(land(raw_jobs=[record("V7", id="J70", dueDate="2026-01-01")]), fleet, settings, night)
+    assert set(fleet.partitions_opened()) == {"vessels", "maintenance_jobs", "kpi_vessel_daily"}
+    assert kpi.published(fleet).agg(F.sum("jobs_overdue")).first() == (1,)
+
+
+def test_tables_that_are_sent_whole_are_restated_without_their_old_rows(fleet, land, settings):
+    # Every vessel is renamed, ten are new, all jobs are overdue, and half the crew changes ship.
+    edits = {"Ship ": "Barque ", "2027-01": "2026-01", '"vesselId":"V1': '"vesselId":"V'}
+    larger, frames = large_fleet(fleet.spark, VESSELS + 10), {}
+    for feed in (feeds.VESSELS, feeds.CREW, feeds.CONTRACTS, feeds.JOBS):
+        frames[feed] = larger.read(feed).withColumn("seq", -F.col("seq"))
+        for edit in edits.items():
+            frames[feed] = frames[feed].withColumn("payload", F.regexp_replace("payload", *edit))
+    tired = [record("V0", crewMemberId="M15000", date="2026-05-20", restHours=1)]
+    frames[feeds.REST_HOURS] = land(raw_rest_hours=tired).read(feeds.REST_HOURS)
+    resent = only("vessels", "crew_members", "maintenance_jobs", "rest_hours")
+    run_load(Landing.of(fleet.spark, frames), Store(fleet.spark, fleet.root.path), settings, resent)
+
+    movements.refresh(fleet, settings)
+    assert set(fleet.partitions_opened()) == {"vessels", "rest_hours", "kpi_vessel_daily"}
+    assert_as_recounted(fleet, settings)
+
+    fleet.watch()
+    after_a_silence = replace(settings, now=settings.now + timedelta(days=9))
+    movements.refresh(fleet, after_a_silence)
+    assert set(fleet.partitions_opened()) == {"kpi_vessel_daily"}
+    assert_as_recounted(fleet, after_a_silence)
+
+
 def test_a_late_reading_writes_about_as_much_in_a_tenfold_fleet(fleet, land, settings, tmp_path):
     tenth = Store(fleet.spark, tmp_path / "tenth", FINE_LAYOUT)
     run_load(large_fleet(fleet.spark, VESSELS // 10), tenth, settings, only(*METERS))
