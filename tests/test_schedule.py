@@ -133,4 +133,4 @@ def test_a_late_parent_frees_its_records_and_a_second_retry_changes_nothing(spar
 
     versions = store.versions()
     run("retry", 3)
-    assert {path.parent.name for path in store.versions() - versions} == {tables.KPI_SNAPSHOTS.name}
+    assert store.versions() == versions
