@@ -4,18 +4,24 @@ A meter only counts up, and no faster than the clock. Wherever a series breaks t
 begins. A reading or a short stretch after which the series returns to its old line was misread, or
 stamped with the wrong time. A break after which it carries on from the new value is a real reset.
 Clocks are repaired first, then values, and last the hours before each reset are carried forward.
+
+Nearly every component's series fits a task, and is repaired `whole`, by windows that share their
+shuffles. The few dense loggers go through the same steps cut into slices.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelwatch.functions.numbers import hours_between
+from keelwatch.operators.frames import spread, union_all
 from keelwatch.operators.lookup import lookup
+from keelwatch.operators.meters import dense_components
 from keelwatch.operators.ordered import (
     MAX,
     MIN,
@@ -49,10 +55,21 @@ def repair(readings: DataFrame) -> DataFrame:
     `slipped_digit`, `outlier` (any other misread value) or `reset`.
     """
     narrow = readings.select(*_KEY, "vessel_id", "hours_value", "fetched_at")
+    narrow = materialize(narrow, "readings")
     point = {"moment": F.col("recorded_at"), "hours": F.col("hours_value").cast("double")}
-    series = _repair_clocks(narrow.withColumns(point))
-    series = _repair_loose_ends(_repair_excursions(_repair_spikes(series)))
-    return _carry_over_resets(series).select(
+    count, dense = narrow.count(), dense_components(narrow)
+    is_dense = F.col("component_id").isin(dense).eqNullSafe(True)
+
+    def repaired(whole: bool) -> DataFrame:
+        def gathered(series: DataFrame) -> DataFrame:
+            return spread(series, count, "component_id") if whole else series
+
+        own = gathered(narrow.where(~is_dense if whole else is_dense))
+        series = _repair_spikes(gathered(_repair_clocks(own.withColumns(point), whole)), whole)
+        series = _repair_loose_ends(_repair_excursions(series, whole), whole)
+        return _carry_over_resets(series, whole)
+
+    return union_all(map(repaired, [True, False] if dense else [True])).select(
         "component_id",
         "vessel_id",
         "recorded_at",
@@ -64,17 +81,25 @@ def repair(readings: DataFrame) -> DataFrame:
     )
 
 
-def _repair_clocks(series: DataFrame) -> DataFrame:
+def _repair_clocks(series: DataFrame, whole: bool) -> DataFrame:
     """Move readings with a doubtful time to where their meter value fits the others."""
     is_future = F.col("recorded_at") > F.col("fetched_at") + timedelta(hours=CLOCK_SLACK_HOURS)
     is_remote = F.coalesce(F.to_date("recorded_at") < F.col("active_since"), F.lit(False))
     ahead_of = F.when(_is_ahead(), F.col("after.moment")).alias("ahead_of")
-    series = materialize(_with_stretches(series).select(*series.columns, ahead_of), "series")
-    marked = lookup(series, _active_since(series.where(~is_future)), "component_id")
-    doubtful = is_future | is_remote | F.isnotnull("ahead_of")
-    marked = marked.withColumns({"is_future": is_future, "doubtful": doubtful})
-    affected = marked.where("doubtful").select("component_id").distinct()
-    moves = _likely_times(lookup(marked, affected, "component_id", "left_semi"))
+    series = _with_stretches(series, whole).select(*series.columns, ahead_of)
+    marks = {"is_future": is_future, "doubtful": is_future | is_remote | F.isnotnull("ahead_of")}
+    if whole:
+        has_doubts = F.max("doubtful").over(Window.partitionBy("component_id"))
+        marked = _with_active_since(series, ~is_future).withColumns(marks)
+        marked = materialize(marked.withColumn("has_doubts", has_doubts), "series")
+        series, affected = marked.select(series.columns), marked.where("has_doubts")
+    else:
+        series = materialize(series, "series")
+        resumed = materialize(_active_since(series.where(~is_future)), "resumed")
+        marked = lookup(series, resumed, "component_id").withColumns(marks)
+        doubted = materialize(marked.where("doubtful").select("component_id").distinct(), "doubted")
+        affected = lookup(marked, doubted, "component_id", "left_semi")
+    moves = materialize(_likely_times(affected, whole), "moves")
     return series.join(moves, _KEY, "left").withColumns(
         {
             "moment": F.coalesce("moved_to", "recorded_at"),
@@ -83,7 +108,7 @@ def _repair_clocks(series: DataFrame) -> DataFrame:
     )
 
 
-def _with_stretches(series: DataFrame) -> DataFrame:
+def _with_stretches(series: DataFrame, whole: bool) -> DataFrame:
     """Add the reading before each as `previous`, and describe the stretch that each is in.
 
     `before` and `after` are the nearest points of the stretches on either side. `is_minor` says
@@ -98,16 +123,11 @@ def _with_stretches(series: DataFrame) -> DataFrame:
         & ~_is_plausible(point, F.col("following"))
     )
     is_break = ~_is_plausible(previous, point) & ~is_magnified
-    breaks = with_previous(series, _by_time(), _POINT, following=True)
-    numbered = with_running(breaks, _by_time(), {"stretch": (SUM, is_break.cast("int"))})
-    numbered = materialize(numbered, "stretches")
-    stretches = numbered.groupBy("component_id", "stretch").agg(
-        F.count("*").alias("size"),
-        F.min(F.struct(*_POINT)).alias("first"),
-        F.max(F.struct(*_POINT)).alias("last"),
-    )
-    before, after = F.col("previous.last"), F.col("following.first")
-    is_minor = F.col("size") < F.greatest("previous.size", "following.size")
+    breaks = with_previous(series, _by_time(whole), _POINT, following=True)
+    numbered = with_running(breaks, _by_time(whole), {"stretch": (SUM, is_break.cast("int"))})
+    extent = {"size": F.count("*"), "first": F.min(point), "last": F.max(point)}
+    before, after = F.col("earlier.last"), F.col("later.first")
+    is_minor = F.col("size") < F.greatest("earlier.size", "later.size")
 
     def joins_up(factor: float) -> Column:
         first, last = _scaled(F.col("first"), factor), _scaled(F.col("last"), factor)
@@ -117,15 +137,28 @@ def _with_stretches(series: DataFrame) -> DataFrame:
             & (after.isNull() | _is_plausible(last, after))
         )
 
-    factor = F.coalesce(*[F.when(is_minor & joins_up(factor), factor) for factor in SLIP_FACTORS])
+    factor = F.when(is_minor, F.coalesce(*[F.when(joins_up(own), own) for own in SLIP_FACTORS]))
+    description = {"before": before, "after": after, "is_minor": is_minor, "factor": factor}
+    if whole:
+        in_order = Window.partitionBy("component_id").orderBy("stretch")
+        own = {name: value.over(in_order.rangeBetween(0, 0)) for name, value in extent.items()}
+        beside = {
+            name: F.first(F.struct(*extent)).over(in_order.rangeBetween(step, step))
+            for name, step in (("earlier", -1), ("later", 1))
+        }
+        described = numbered.withColumns(own).withColumns(beside).withColumns(description)
+        return described.drop(*own, *beside)
+
+    numbered = materialize(numbered, "stretches")
+    stretches = numbered.groupBy("component_id", "stretch").agg(
+        *[value.alias(name) for name, value in extent.items()]
+    )
     in_turn = Ordering(["component_id"], ["stretch"], number_slice("stretch"))
-    described = with_previous(stretches, in_turn, ["size", "first", "last"], following=True).select(
-        "component_id",
-        "stretch",
-        before.alias("before"),
-        after.alias("after"),
-        is_minor.alias("is_minor"),
-        factor.alias("factor"),
+    described = (
+        with_previous(stretches, in_turn, list(extent), following=True)
+        .withColumnsRenamed({"previous": "earlier", "following": "later"})
+        .withColumns(description)
+        .select("component_id", "stretch", *description)
     )
     return lookup(numbered, described.where("is_minor IS NOT NULL"), ["component_id", "stretch"])
 
@@ -138,7 +171,7 @@ def _is_ahead() -> Column:
     return (is_higher & stands_out & F.isnull("factor")).eqNullSafe(True)
 
 
-def _likely_times(series: DataFrame) -> DataFrame:
+def _likely_times(series: DataFrame, whole: bool) -> DataFrame:
     """For doubtful readings, `moved_to`: when the trusted ones show the meter at that value.
 
     A remote reading that is no higher than all later ones may well be genuine, and is not moved.
@@ -146,8 +179,8 @@ def _likely_times(series: DataFrame) -> DataFrame:
     fetch.
     """
     trusted = F.when(~F.col("doubtful"), F.struct("hours", F.col("recorded_at").alias("moment")))
-    upwards = Ordering(["component_id"], ["hours", F.desc("doubtful"), "recorded_at"])
-    downwards = Ordering(["component_id"], [F.desc("hours"), "doubtful", "recorded_at"])
+    upwards = Ordering(["component_id"], ["hours", F.desc("doubtful"), "recorded_at"], whole=whole)
+    downwards = replace(upwards, by=[F.desc("hours"), "doubtful", "recorded_at"])
     series = with_running(series, upwards, {"below": (MAX, trusted)})
     series = with_running(series, downwards, {"above": (MIN, trusted)}, keep=F.col("doubtful"))
 
@@ -184,7 +217,17 @@ def _active_since(series: DataFrame) -> DataFrame:
     )
 
 
-def _repair_spikes(series: DataFrame) -> DataFrame:
+def _with_active_since(series: DataFrame, counts: Column) -> DataFrame:
+    """Give whole series the `_active_since` of their readings that meet a condition."""
+    component, day = Window.partitionBy("component_id"), F.when(counts, F.to_date("recorded_at"))
+    earlier = component.orderBy("recorded_at").rowsBetween(Window.unboundedPreceding, -1)
+    silence = F.datediff(day, F.max(day).over(earlier))
+    is_early = 2 * F.count(day).over(earlier) < F.count(day).over(component)
+    ends = series.withColumn("active_since", F.when((silence > LONG_SILENCE_DAYS) & is_early, day))
+    return ends.withColumn("active_since", F.max("active_since").over(component))
+
+
+def _repair_spikes(series: DataFrame, whole: bool) -> DataFrame:
     """Correct readings that lie outside two neighbours which agree with each other."""
     previous, following, hours = F.col("previous"), F.col("following"), F.col("hours")
 
@@ -195,7 +238,7 @@ def _repair_spikes(series: DataFrame) -> DataFrame:
     is_jitter = is_nearly_between(hours)
     estimate = F.coalesce(F.when(is_jitter, hours), "unslipped", _interpolated(previous, following))
     return _corrected(
-        with_previous(series, _by_time(), _POINT, following=True).withColumns(
+        with_previous(series, _by_time(whole), _POINT, following=True).withColumns(
             {
                 "is_wrong": _is_plausible(previous, following) & is_outside,
                 "unslipped": F.when(~is_jitter, _unslipped(is_nearly_between)),
@@ -206,11 +249,11 @@ def _repair_spikes(series: DataFrame) -> DataFrame:
     )
 
 
-def _repair_excursions(series: DataFrame) -> DataFrame:
+def _repair_excursions(series: DataFrame, whole: bool) -> DataFrame:
     """Correct short stretches of readings that agree with each other, but not with the series."""
     before, after = F.col("before"), F.col("after")
     returns = F.col("is_minor") & _is_plausible(before, after)
-    marked = _with_stretches(series).withColumns(
+    marked = _with_stretches(series, whole).withColumns(
         {
             "unslipped": F.round(F.col("hours") * F.col("factor"), 2),
             "is_wrong": returns | F.isnotnull("factor"),
@@ -220,7 +263,7 @@ def _repair_excursions(series: DataFrame) -> DataFrame:
     return _corrected(marked, estimate).select(series.columns)
 
 
-def _repair_loose_ends(series: DataFrame) -> DataFrame:
+def _repair_loose_ends(series: DataFrame, whole: bool) -> DataFrame:
     """Correct misread values that have a sound neighbour on one side only.
 
     These are a series' first and last readings, and those beside a reset or another misread value.
@@ -231,14 +274,14 @@ def _repair_loose_ends(series: DataFrame) -> DataFrame:
     is_misfit = anchor.isNotNull() & ~_fits_a_neighbour(hours)
     is_wrong = is_misfit & (F.col("unslipped").isNotNull() | ~may_have_restarted)
     return _corrected(
-        with_previous(series, _by_time(), [*_POINT, "supported"], following=True)
+        with_previous(series, _by_time(whole), [*_POINT, "supported"], following=True)
         .withColumn("unslipped", F.when(is_misfit, _unslipped(_fits_a_neighbour)))
         .withColumn("is_wrong", is_wrong),
         F.coalesce("unslipped", anchor.hours),
     )
 
 
-def _carry_over_resets(series: DataFrame) -> DataFrame:
+def _carry_over_resets(series: DataFrame, whole: bool) -> DataFrame:
     """Add `true_hours`: the meter value plus what every earlier break took off it."""
     series = series.withColumn("hours", F.col("hours").cast("decimal(12,2)"))
     previous, hours = F.col("previous"), F.col("hours")
@@ -247,16 +290,16 @@ def _carry_over_resets(series: DataFrame) -> DataFrame:
     # A fresh meter has counted its hours since the last reading. A used one tells nothing of them.
     counted_since = F.when(is_reset & _is_fresh_meter(), hours).otherwise(0)
     lost = F.when(is_break, previous.hours - hours + counted_since)
-    breaks = with_previous(series, _by_time(), _POINT).withColumns(
+    breaks = with_previous(series, _by_time(whole), _POINT).withColumns(
         {"lost": lost, "fault": F.coalesce("fault", F.when(is_reset, "reset"))}
     )
-    totals = with_running(breaks, _by_time(), {"carried": (SUM, F.col("lost"))})
+    totals = with_running(breaks, _by_time(whole), {"carried": (SUM, F.col("lost"))})
     true_hours = hours + F.coalesce("carried", F.lit(0))
     return totals.withColumn("true_hours", true_hours.cast("decimal(20,2)"))
 
 
-def _by_time() -> Ordering:
-    return Ordering(["component_id"], ["moment", "recorded_at"], time_slice("moment"))
+def _by_time(whole: bool) -> Ordering:
+    return Ordering(["component_id"], ["moment", "recorded_at"], time_slice("moment"), whole)
 
 
 def _is_plausible(earlier: Column, later: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -9,6 +10,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# So many narrow rows take some tens of megabytes in a sort or a hash table.
+_ROWS_PER_TASK = 300_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -36,6 +40,21 @@ def labels(spark: SparkSession, column: str, values: Sequence[str]) -> DataFrame
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))
 
 
+def spread(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Shuffle about `count` rows by `keys`, into more tasks as they grow instead of larger ones.
+
+    Spark sizes a task by its compressed bytes, which for narrow rows says little of its memory.
+    Rows that are few for the cores at hand are left to that sizing.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(count / (cores * _ROWS_PER_TASK))
+    if waves <= 1:
+        return rows.repartition(*keys)
+    # Given fewer partitions than the session's, a join on these keys would shuffle the rows again.
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(waves * cores, usual), *keys)
+
+
 def select_once(rows: DataFrame, *expressions: str) -> DataFrame:
     """Like `selectExpr`, but later filters use the results instead of repeating the expressions.
 

@@ -29,11 +29,14 @@ class Ordering:
         slice: An expression that is equal along one consecutive stretch of the order. Without it,
             slices are sampled ranges of the order. That suits any distribution of values, at the
             price of a sampling pass and a shuffle.
+        whole: Every group is known to fit a task, so none is cut. Consecutive steps over the same
+            groups then share one shuffle.
     """
 
     keys: Sequence[str]
     by: Sequence[str | Column]
     slice: Column | None = None
+    whole: bool = False
 
 
 @dataclass(frozen=True)
@@ -84,6 +87,8 @@ def with_previous(
     steps = {"previous": F.lag, "following": F.lead} if following else {"previous": F.lag}
     inside, across = _inside_slice(ordering), _across_slices(ordering)
     near = {name: step(value).over(inside) for name, step in steps.items()}
+    if ordering.whole:
+        return rows.withColumns(near)
     far = {name: F.coalesce(name, step(value).over(across)) for name, step in steps.items()}
     return (
         rows.withColumns({**near, "_at_end": _is_at_end(inside)})
@@ -127,6 +132,9 @@ def with_running(
     """
     inside = _inside_slice(ordering)
     so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if ordering.whole:
+        totals = {name: fold.aggregate(value).over(so_far) for name, (fold, value) in folds.items()}
+        return rows.withColumns(totals).where(F.lit(True) if keep is None else keep)
     earlier_slices = _across_slices(ordering).rowsBetween(Window.unboundedPreceding, -1)
     whole_slice = Window.partitionBy(*ordering.keys, "_slice")
     at_end, kept = F.col("_at_end"), F.col("_kept")
@@ -160,6 +168,8 @@ def with_position(rows: DataFrame, ordering: Ordering, name: str) -> DataFrame:
 
 
 def _sliced(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    if ordering.whole:
+        return rows
     if ordering.slice is not None:
         return rows.withColumn("_slice", ordering.slice)
     # A range shuffle fixes its bounds once, so a retried task puts a row in the same slice again.
@@ -168,7 +178,8 @@ def _sliced(rows: DataFrame, ordering: Ordering) -> DataFrame:
 
 
 def _inside_slice(ordering: Ordering) -> WindowSpec:
-    return Window.partitionBy(*ordering.keys, "_slice").orderBy(*ordering.by)
+    cut = [] if ordering.whole else ["_slice"]
+    return Window.partitionBy(*ordering.keys, *cut).orderBy(*ordering.by)
 
 
 def _is_at_end(inside: WindowSpec) -> Column:

@@ -8,8 +8,10 @@ from decimal import Decimal
 import pyarrow as pa
 import pytest
 
+from keelwatch.analytics import meter_repair
 from keelwatch.analytics.meter_repair import repair
 from keelwatch.queries.analysis import repair_meter_series
+from tests.costs import measured
 
 START = datetime(2026, 4, 1, 8, tzinfo=timezone.utc)
 TRUE_HOURS = [5000 + 10 * day for day in range(12)]
@@ -53,6 +55,10 @@ def series(spark, readings):
 
 @pytest.fixture(scope="module")
 def repaired(spark):
+    return repair_planted_faults(spark)
+
+
+def repair_planted_faults(spark):
     readings = []
     for component, faults in FAULTS.items():
         for day, hours in enumerate(TRUE_HOURS):
@@ -86,3 +92,24 @@ def test_repaired_sample_meters_never_fall_or_outrun_the_clock(spark, sample_fol
     steps = rows.groupby("component_id")[["true_hours", "repaired_at"]].diff().dropna()
     assert steps["true_hours"].between(0, steps["repaired_at"].dt.total_seconds() / 3600 + 25).all()
     assert 0 < rows["fault"].notna().mean() < 0.01
+
+
+def test_series_that_are_cut_into_slices_are_repaired_like_whole_ones(spark, repaired, monkeypatch):
+    monkeypatch.setattr(meter_repair, "dense_components", lambda _: list(FAULTS)[1:])
+
+    def by_key(rows):
+        return sorted(rows, key=lambda row: (row["component_id"], row["recorded_at"]))
+
+    assert by_key(repair_planted_faults(spark)) == by_key(repaired)
+
+
+def test_ordinary_meters_are_shuffled_at_most_three_times(spark):
+    fetched = START + timedelta(30)
+    readings = [
+        (f"E{n}", START + timedelta(day), Decimal(10 * day), fetched)
+        for n in range(20)
+        for day in range(30)
+    ]
+    with measured(spark) as cost:
+        assert len(series(spark, readings)) == len(readings)
+    assert cost.shuffled_by_stage.total() < 3.5 * len(readings)
