@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keelwatch.concurrency import in_parallel
 from keelwatch.operators import merge
 from keelwatch.operators.frames import union_all
-from keelwatch.plans.extract import Mode
+from keelwatch.plans.extract import FEED_OF, Mode
 from keelwatch.plans.load import LoadOptions, load_records, run_load
 from keelwatch.plans.normalize import transformed
 from keelwatch.schema.tables import REST_VIOLATIONS, RUNNING_HOURS, Table
@@ -27,6 +27,11 @@ def days_late(table: Table) -> Column:
     return F.datediff("fetched_at", table.period.column)
 
 
+def parse_series_once(landing: Landing) -> None:
+    """Spare a job that loads the series and then catches up from parsing their history twice."""
+    in_parallel(landing.spark, landing.parse_once, [FEED_OF[table] for table in SERIES])
+
+
 def load_timely(landing: Landing, store: Store, settings: Settings, first_load: date) -> None:
     """Store the series as a full load on `first_load` and nightly runs ever since leave them."""
 

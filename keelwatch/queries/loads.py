@@ -70,6 +70,7 @@ def scheduled_run_cycle(spark: SparkSession, folder: str) -> DataFrame:
     for vessels and readings, by the purge, and by the weekly catch-up of the two series.
     """
     run = Run(spark, folder)
+    catch_up.parse_series_once(run.landing)
     store, settings = run.load(*tables.ENTITIES, before=run.settings.midnight()), run.settings
     responses, snapshots = read_responses(spark, folder), {}
 

@@ -42,6 +42,7 @@ class Landing:
     spark: SparkSession
     scan: Callable[[Feed, date, date], DataFrame]
     _parsed: dict[Feed, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _kept: dict[Feed, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> Landing:
@@ -67,24 +68,29 @@ class Landing:
 
     def fields(self, feed: Feed) -> DataFrame:
         """Every record of a feed, with its fields as typed columns."""
+        if feed in self._kept:
+            return self._kept[feed]
         if feed not in self._parsed:
             self._parsed[feed] = read_fields(self.read(feed), feed.fields)
         return self._parsed[feed]
 
     def parse_once(self, feed: Feed) -> None:
         """Keep a feed's typed columns in scratch space, for a job that reads it more than once."""
-        self._parsed[feed] = materialize(self.fields(feed), feed.name)
+        self._kept[feed] = materialize(self.fields(feed), feed.name)
 
     def where(self, condition: Column, first: date = date.min, last: date = date.max) -> Landing:
         """The rows of every feed that meet a condition on `seq` or `fetched_at`.
 
-        The condition must hold on no fetch day before `first` or after `last`.
+        The condition must hold on no fetch day before `first` or after `last`. What `parse_once`
+        has kept by now is not parsed again.
         """
 
         def scan(feed: Feed, start: date, end: date) -> DataFrame:
             return self.scan(feed, max(start, first), min(end, last)).where(condition)
 
-        return Landing(self.spark, scan)
+        part = Landing(self.spark, scan)
+        part._kept.update({feed: rows.where(condition) for feed, rows in self._kept.items()})
+        return part
 
     def fetched_before(self, moment: datetime) -> Landing:
         """The records of the runs that started before a moment."""

@@ -70,3 +70,13 @@ def test_each_kind_of_run_opens_its_own_days_and_any_unfiled_files(spark, settin
 def test_the_inventory_counts_the_rows_of_a_flat_feed_as_misfiled(land):
     (day,) = landings.inventory(land(raw_vessels=[record(id="A"), record(id="B")])).collect()
     assert (day.feed, day.landed_rows, day.misfiled) == ("raw_vessels", 2, 2)
+
+
+def test_a_part_of_a_landing_does_not_parse_a_kept_feed_again(land, settings):
+    landing = land(raw_vessels=[record(id="A", days_ago=1), record(id="B")])
+    landing.parse_once(feeds.VESSELS)
+    parts = {"A": landing.fetched_before, "B": landing.fetched_since}
+    for vessel_id, part in parts.items():
+        rows = part(settings.midnight()).fields(feeds.VESSELS)
+        assert [row.vessel_id for row in rows.collect()] == [vessel_id]
+        assert set(rows.inputFiles()).isdisjoint(landing.read(feeds.VESSELS).inputFiles())
