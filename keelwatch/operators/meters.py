@@ -171,13 +171,25 @@ def days_to_consult(batch: DataFrame, state: DataFrame) -> DataFrame:
     """Of the `days_read`, those that may hold a batch's keys or the readings next to them.
 
     A reading that is newer than its component's newest needs none, as the state has that one.
+    Each meter's days are unpacked once and merged with those of its late readings, so the work
+    grows with the sum of the two, not with their product.
     """
     day = F.unix_date(F.to_date("recorded_at")).alias("day")
     arrivals = batch.groupBy("component_id", day).agg(F.min("recorded_at").alias("earliest"))
-    late = arrivals.join(state, "component_id").where("earliest <= recorded_at")
-    around = """array_compact(array(array_max(filter(known, d -> d < day)),
-        IF(array_contains(known, day), day, NULL), array_min(filter(known, d -> d > day))))"""
-    return _on_days(late.withColumn("known", F.expr(_DAYS_READ)), around)
+    listed = arrivals.groupBy("component_id").agg(F.expr("collect_list((day, earliest)) AS sent"))
+    late = "transform(filter(sent, own -> own.earliest <= recorded_at), own -> own.day) AS late"
+    # Days are doubled, which leaves the last bit to mark those with a late reading.
+    merged = """sort_array(concat(
+        transform(array_except(known, late), d -> 2 * d), transform(late, d -> 2 * d + 1)))"""
+    near = """filter(merged, (d, i) ->
+        d & 1 = 1 OR get(merged, i - 1) & 1 = 1 OR get(merged, i + 1) & 1 = 1)"""
+    calendars = (
+        listed.join(state, "component_id")
+        .where("array_min(sent.earliest) <= recorded_at")
+        .selectExpr("component_id", late, f"{_DAYS_READ} AS known")
+        .withColumn("merged", F.expr(merged))
+    )
+    return _on_days(calendars, f"array_intersect(known, transform({near}, d -> shiftright(d, 1)))")
 
 
 def thin_history(readings: DataFrame, since: datetime, within: Sequence[str] = ()) -> DataFrame:

@@ -38,7 +38,9 @@ def load_timely(landing: Landing, store: Store, settings: Settings, first_load:
     def load(table: Table) -> None:
         in_reach = days_late(table).between(0, settings.delta_days)
         is_timely = in_reach | (F.to_date("fetched_at") <= first_load)
-        load_records(transformed(landing, table, settings).where(is_timely), table, store)
+        records = transformed(landing, table, settings).where(is_timely)
+        raw = landing.read(FEED_OF[table])
+        load_records(records, table, store, LoadOptions(count_records=False), raw)
 
     in_parallel(store.spark, load, SERIES)
 
