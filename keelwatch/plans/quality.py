@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.operators import constraints
-from keelwatch.operators.frames import union_all
+from keelwatch.operators.frames import spread, union_all
 from keelwatch.operators.lookup import lookup
 from keelwatch.plans.extract import DATED_FEEDS, FEED_OF, Mode, in_window, requestable_vessels
 from keelwatch.plans.invariants import is_offending
@@ -40,15 +40,24 @@ def repeated_keys(landing: Landing, settings: Settings) -> DataFrame:
             "fetched_at",
         )
 
-    return (
-        union_all(map(keys, ENTITIES))
+    key = ("entity", "key_id", "key_rest")
+    count = union_all(landing.read(FEED_OF[table]).select() for table in ENTITIES).count()
+    # A key is first counted within blocks of seqs, so that one with very many records stays spread.
+    in_blocks = union_all(map(keys, ENTITIES)).withColumn("block", F.shiftright("seq", 16))
+    per_block = (
+        spread(in_blocks, count, *key, "block")
         .distinct()
-        .groupBy("entity", "key_id", "key_rest")
+        .groupBy(*key, "block", "fetched_at")
+        .agg(F.count("*").alias("records"), F.min("seq").alias("low"), F.max("seq").alias("high"))
+    )
+    return (
+        spread(per_block.drop("block"), count, *key)
+        .groupBy(*key)
         .agg(
-            F.count("*").alias("records"),
+            F.sum("records").alias("records"),
             F.count_distinct("fetched_at").alias("runs"),
-            F.min("seq").alias("first_seq"),
-            F.max("seq").alias("last_seq"),
+            F.min("low").alias("first_seq"),
+            F.max("high").alias("last_seq"),
         )
         .where("records > 1")
     )
