@@ -29,14 +29,17 @@ def spellings(landing: Landing) -> DataFrame:
         for field in feed.fields
         for spelling in field.spellings
     ]
+    # Distinct seqs are counted as bits, so that up to 64 records of a shape share one row.
+    bit = F.expr("shiftleft(1L, CAST(coalesce(seq, 0) & 63 AS INT))")
     # Most records share one of a few shapes, so whole shapes are counted before they are unpacked.
     return (
         with_document(records, "payload")
         .select("feed", "seq", "fetched_at", shape.alias("shape"))
-        .distinct()
+        .groupBy("feed", "fetched_at", "shape", F.shiftright("seq", 6))
+        .agg(F.bit_or(bit).alias("seqs"))
         .withColumns({"first_seen": F.col("fetched_at"), "last_seen": F.col("fetched_at")})
         .groupBy("feed", "shape")
-        .agg(F.count("*").alias("records"), *seen)
+        .agg(F.sum(F.bit_count("seqs")).alias("records"), *seen)
         .select("*", F.inline("shape").alias("field_name", "json_type"))
         .groupBy("feed", "field_name", "json_type")
         .agg(F.sum("records").alias("records"), *seen)
