@@ -20,23 +20,30 @@ KNOWN_FROM = "known_from"
 LANE = "lane"
 
 ReadTable = Callable[[Table], DataFrame]
+Shuffle = Callable[[DataFrame], DataFrame]
 
 
 class RecordsRejected(ValueError):
     """A strict check met records that break a constraint."""
 
 
-def with_reasons(records: DataFrame, table: Table, read: ReadTable | None = None) -> DataFrame:
+def with_reasons(
+    records: DataFrame,
+    table: Table,
+    read: ReadTable | None = None,
+    shuffle: Shuffle = lambda records: records,
+) -> DataFrame:
     """Add `is_valid` and, for the records that are not, the `reasons` why.
 
     Foreign keys are checked only when `read` is there to supply the parent tables. A parent row
     with a `KNOWN_FROM` only counts for the records fetched from then on. A parent table with a
-    `LANE` is joined by that column too, which leaves the records partitioned by both.
+    `LANE` is joined by that column too, which leaves the records partitioned by both. A
+    `shuffle` may partition them for that join.
     """
     rules = row_rules(records, table)
     links = table.foreign_keys if read else ()
     for link in links:
-        records = _with_parent(records, read(link.parent), link)
+        records = _with_parent(records, read(link.parent), link, shuffle)
         is_set = f"{link.column} IS NOT NULL" if link.optional else "true"
         rules[f"{link.column}:{UNKNOWN_PARENT}"] = f"{is_set} AND {_found(link)} IS NOT TRUE"
 
@@ -94,11 +101,13 @@ def conform(records: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _with_parent(records: DataFrame, parents: DataFrame, link: ForeignKey) -> DataFrame:
+def _with_parent(
+    records: DataFrame, parents: DataFrame, link: ForeignKey, shuffle: Shuffle
+) -> DataFrame:
     extras = [name for name in (LANE, KNOWN_FROM) if name in parents.columns]
     parents = parents.selectExpr(link.column, *extras, f"true AS {_found(link)}")
     if LANE in extras:
-        joined = records.join(parents, [link.column, LANE], "left")
+        joined = shuffle(records).join(parents, [link.column, LANE], "left")
     else:
         joined = lookup(records, parents, link.column)
     if KNOWN_FROM not in extras:

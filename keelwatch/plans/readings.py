@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from keelwatch.operators import constraints, merge, meters
 from keelwatch.operators.bloom import probably_among
 from keelwatch.operators.constraints import LANE, ReadTable
-from keelwatch.operators.frames import union_all
+from keelwatch.operators.frames import spread, union_all
+from keelwatch.operators.ordered import time_slice
 from keelwatch.plans.changes import Changes, write_changes
 from keelwatch.schema import feeds
 from keelwatch.schema.tables import COMPONENTS, METER_STATE, RUNNING_HOURS, Table
@@ -46,12 +47,15 @@ def dense_in_feed(raw: DataFrame) -> list[str]:
     return meters.dense_components(raw, lambda sample: read_fields(sample, component))
 
 
-def checked_and_paired(records: DataFrame, read: ReadTable, dense: Sequence[str]) -> DataFrame:
+def checked_and_paired(
+    records: DataFrame, read: ReadTable, dense: Sequence[str], count: int = 0
+) -> DataFrame:
     """A feed's readings with their `constraints.with_reasons` and their `meters.with_pairing`.
 
     The look-up of the component, the choice among repeats and the step back to the previous reading
     all need a component's records together, and here they share one shuffle. The records of the
     `dense` components, which may be a mass of copies of one, stay spread over many lanes instead.
+    A rough `count` of the records keeps the tasks that sort them small.
     """
     lanes = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -62,8 +66,13 @@ def checked_and_paired(records: DataFrame, read: ReadTable, dense: Sequence[str]
         own_lanes = F.explode(F.sequence(F.lit(0), if_dense(lanes - 1))) if dense else F.lit(0)
         return read(parent).withColumn(LANE, own_lanes) if parent is COMPONENTS else read(parent)
 
-    in_lanes = records.withColumn(LANE, if_dense(F.spark_partition_id() % lanes))
-    checked = constraints.with_reasons(in_lanes, RUNNING_HOURS, read_into_lanes)
+    def shuffle(rows: DataFrame) -> DataFrame:
+        # Spark drops a constant lane from the join's keys, which the shuffle has to match.
+        return spread(rows, count, "component_id", *([LANE] if dense else []))
+
+    lane = F.pmod(F.hash(F.spark_partition_id(), time_slice("recorded_at")), F.lit(lanes))
+    in_lanes = records.withColumn(LANE, if_dense(lane))
+    checked = constraints.with_reasons(in_lanes, RUNNING_HOURS, read_into_lanes, shuffle)
     return meters.with_pairing(checked, [LANE, "is_valid"]).drop(LANE)
 
 

@@ -11,7 +11,9 @@ from keelwatch.analytics.crew import assignment_history
 from keelwatch.operators.lookup import lookup
 from keelwatch.operators.meters import dense_components, with_deltas
 from keelwatch.operators.ordered import Ordering, with_previous
+from keelwatch.plans.readings import checked_and_paired
 from keelwatch.queries import analysis, dashboard, kpis
+from tests.costs import measured
 from tests.spark_options import options
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -122,3 +124,25 @@ def test_one_member_with_sparse_seqs_is_spread_over_all_tasks(spark, plan_of):
         assert max(row[1] for row in by_task.agg(F.count("previous")).collect()) < 40_000 / 5
     posts = records.selectExpr("*", "'A' AS vessel_id", "'cook' AS rank", "now() AS fetched_at")
     assert "rangepartitioning" in plan_of(assignment_history(posts))
+
+
+def test_readings_are_paired_in_small_tasks_even_if_a_logger_fills_one_file(spark, monkeypatch):
+    monkeypatch.setattr("keelwatch.operators.frames._ROWS_PER_TASK", 1000)
+    count = 2000 * spark.sparkContext.defaultParallelism
+    records = spark.range(count, numPartitions=1).selectExpr(
+        "string(IF(id % 4 = 0, 0, id % 1000)) AS component_id",
+        "'0' AS vessel_id",
+        "timestamp_seconds(60 * id) AS recorded_at",
+        "double(id) AS hours_value",
+        "id AS seq",
+    )
+
+    def parents(table):
+        return spark.range(1000).selectExpr(f"string(id) AS {table.key[0]}")
+
+    many_lanes = {**NO_BROADCASTS, "spark.sql.shuffle.partitions": "40"}
+    with options(spark, many_lanes), measured(spark) as cost:
+        paired = checked_and_paired(records, parents, ["0"], count).where("is_first AND is_valid")
+        shares = [row["count"] for row in paired.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == count and max(shares) < count / 8
+    assert cost.shuffled_by_stage.total() < 2 * count + 2500
