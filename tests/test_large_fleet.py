@@ -240,3 +240,36 @@ def test_a_dense_logger_and_a_mass_of_copies_stay_split(
     assert cost.largest_task < 20_000 / 2
     deltas = dict(without_readings.read(RUNNING_HOURS).groupBy("delta_hours").count().collect())
     assert deltas == {None: 102, 3: 19_999, 300: 19_900}
+
+
+@pytest.mark.parametrize("dense", [[], ["0"]])
+def test_ordinary_meters_meet_their_stored_readings_in_one_shuffle(spark, dense):
+    rows = spark.range(6000).selectExpr(
+        "string(id % 50) AS component_id",
+        "timestamp_seconds(300 * (id DIV 100)) AS recorded_at",
+        "CAST(id AS DECIMAL(10, 2)) AS hours_value",
+        "id AS seq",
+    )
+    stored = rows.where("seq % 3 = 0").selectExpr("*", "CAST(1 AS DECIMAL(8, 2)) AS delta_hours")
+    sides = rows.where("seq % 7 < 4"), stored
+    with measured(spark) as cost:
+        found = meters.delta_changes(*sides, recompute=True, dense=dense).collect()
+    assert sorted(found) == sorted(meters.delta_changes(*sides, recompute=True).collect())
+    assert cost.shuffled_by_stage.total() < 6000
+
+
+def test_the_state_takes_in_a_late_reading_but_not_the_rest_of_its_bucket(
+    fleet, land, settings, monkeypatch
+):
+    summarize, taken_in = meters.summarize, []
+
+    def counting(added, earlier):
+        taken_in.append(added.count())
+        return summarize(added, earlier)
+
+    monkeypatch.setattr(meters, "summarize", counting)
+    late = record("V8", componentId="E70", date="2026-05-20", hours=5)
+    run_load(land(raw_running_hours=[late]), fleet, settings, only("running_hours"))
+    assert taken_in == [2]
+    afresh = summarize(fleet.read(RUNNING_HOURS))
+    assert sorted(fleet.read(tables.METER_STATE).collect()) == sorted(afresh.collect())
