@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelwatch.operators.bloom import probably_among, surely_not_among
 from keelwatch.schema.tables import FIRST_LINEAGE, Table
 
 # Records that were unpacked from a response share its seq and are told apart by these columns.
@@ -110,6 +111,13 @@ def unseen(stored: DataFrame, batch: DataFrame, table: Table) -> DataFrame:
     return batch.join(stored, list(table.key), "left_anti").select(batch.columns)
 
 
+def beside_few(stored: DataFrame, changed: DataFrame, table: Table) -> DataFrame:
+    """The stored rows that have none of a few changed rows' keys. Nearly all bypass the join."""
+    keys = changed.select(*table.key)
+    unsure = unseen(keys, probably_among(stored, keys), table)
+    return unsure.unionByName(surely_not_among(stored, keys))
+
+
 def upsert(
     stored: DataFrame, batch: DataFrame, table: Table, precedence: Precedence = NEWER
 ) -> DataFrame:

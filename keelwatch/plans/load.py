@@ -26,7 +26,8 @@ from keelwatch.plans.writes import merge_into
 from keelwatch.schema.tables import ENTITIES, RUNNING_HOURS, Table, entity_named
 from keelwatch.settings import Settings
 from keelwatch.sources.landing import Landing
-from keelwatch.sources.pruning import with_own_parents
+from keelwatch.sources.partitions import size_of
+from keelwatch.sources.pruning import is_small, with_own_parents
 from keelwatch.sources.scratch import staged
 from keelwatch.sources.store import Store
 
@@ -47,7 +48,8 @@ class LoadOptions:
         strict: Fail an entity, leaving its table as it was, if any of its records is rejected.
         precedence: When a record overwrites the stored row with its key.
         recompute_deltas: Also correct the stored meter deltas that late readings make stale.
-        small_batch: The records name few of the parents, so look up only those.
+        small_batch: The records may name few of the parents, so look up only those, unless the
+            feed turns out to be as large as the parent tables.
         count_records: Count raw, transformed and offending records, which costs a shuffle.
         publish: Publish the KPI snapshot afterwards. A delta load moves the last one by what has
             changed; the other modes count all tables afresh.
@@ -115,13 +117,21 @@ def load_records(
     `raw`, the feed that the records came from, is used to count them and to find dense meters.
     """
     whole_parents = nullcontext((records, store.read))
-    parents = with_own_parents(store, table, records) if options.small_batch else whole_parents
+    is_pruned = options.small_batch and _parents_outweigh(store, table, raw)
+    parents = with_own_parents(store, table, records) if is_pruned else whole_parents
     with parents as (records, read_parent):
         audit = _check_and_merge(records, read_parent, table, store, options, raw)
     log.info("%s", audit)
     return audit
 
 
+def _parents_outweigh(store: Store, table: Table, raw: DataFrame | None) -> bool:
+    """Whether reading the parents whole may cost more than a further pass over the feed."""
+    stored = [store.open(link.parent).partitions for link in table.foreign_keys]
+    size = sum(size_of(own) for own in stored if not is_small(store, own))
+    return size > 0 and (raw is None or raw.count() * _ROW_BYTES < size)
+
+
 def _check_and_merge(
     records: DataFrame,
     read_parent: ReadTable,

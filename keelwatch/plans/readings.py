@@ -138,7 +138,11 @@ def apply_changes(store: Store, changes: DataFrame, period_bytes: int = 0) -> Ch
             return Changes()
         rewritten = partitions.at(stored, seen.get["revised"])
         beside = store.read(RUNNING_HOURS, bookkeeping=True, partitions=rewritten)
-        unchanged = merge.unseen(changed.where("NOT is_fresh"), beside, RUNNING_HOURS)
+        revisions = changed.where("NOT is_fresh")
+        if is_small(store, rewritten):
+            unchanged = merge.unseen(revisions, beside, RUNNING_HOURS)
+        else:
+            unchanged = merge.beside_few(beside, revisions, RUNNING_HOURS)
         return _write(store, union_all([changed, unchanged]), rewritten, period_bytes, changed)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from keelwatch.operators import merge
-from keelwatch.operators.bloom import probably_among, surely_not_among
+from keelwatch.operators.bloom import probably_among
 from keelwatch.operators.frames import union_all
 from keelwatch.operators.merge import Precedence
 from keelwatch.plans import readings
@@ -97,11 +97,8 @@ def _write_scattered(store: Store, table: Table, rows: DataFrame, touched: Parti
         piles = piled_up(at(touched, seen.get["added"]), _MOST_PARTS)
         rewritten, unchanged = at(touched, seen.get["revised"]) | piles, []
         if rewritten:
-            # The filter lets nearly all the rows of those buckets bypass the join.
             beside = store.read(table, bookkeeping=True, partitions=rewritten)
-            keys = changed.select(*table.key)
-            unsure = merge.unseen(keys, probably_among(beside, keys), table)
-            unchanged = [unsure, surely_not_among(beside, keys)]
+            unchanged = [merge.beside_few(beside, changed, table)]
         options = {"replaces": rewritten, "period_bytes": size_of(store.open(table).partitions)}
         written = union_all([changed, *unchanged])
         return write_changes(store, table, written, _UPSERT_COUNTS, **options)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keelwatch import Landing, LoadOptions, Store, run_load
 from keelwatch.operators import meters
 from keelwatch.operators.bloom import probably_among
-from keelwatch.plans import drilldown, kpi, movements, reports
+from keelwatch.plans import drilldown, kpi, movements, readings, reports
 from keelwatch.plans.extract import Mode
 from keelwatch.schema import feeds, tables
 from keelwatch.schema.tables import KPI_SNAPSHOTS, MAINTENANCE_JOBS, REST_VIOLATIONS, RUNNING_HOURS
@@ -273,3 +273,27 @@ def test_the_state_takes_in_a_late_reading_but_not_the_rest_of_its_bucket(
     assert taken_in == [2]
     afresh = summarize(fleet.read(RUNNING_HOURS))
     assert sorted(fleet.read(tables.METER_STATE).collect()) == sorted(afresh.collect())
+
+
+def test_a_delivery_as_large_as_its_parents_takes_no_pass_to_prune_them(
+    fleet, settings, monkeypatch
+):
+    monkeypatch.delattr("keelwatch.plans.load.with_own_parents")
+    as_delivered = only("maintenance_jobs", small_batch=True)
+    delivery = large_fleet(fleet.spark, VESSELS + 1)
+    (audit,) = run_load(delivery, fleet, settings, as_delivered).entities
+    assert (audit.inserted, audit.rejected) == (0, PER_VESSEL)
+
+
+def test_readings_beside_a_corrected_delta_are_only_shuffled_to_be_written(fleet):
+    day = fleet.read(RUNNING_HOURS, bookkeeping=True, periods=["2026-05-28"])
+    revision = {"delta_hours": F.lit(7), "change_hours": F.lit(7), "is_fresh": F.lit(False)}
+    corrected = day.where("component_id = 'E70'").withColumns(revision)
+    before = fleet.open(RUNNING_HOURS).partitions
+    with pytest.MonkeyPatch.context() as patch, measured(fleet.spark) as cost:
+        patch.setattr(readings, "update_state", lambda *_: None)
+        readings.apply_changes(fleet, corrected)
+    written = fleet.read(RUNNING_HOURS, partitions=fleet.open(RUNNING_HOURS).partitions - before)
+    assert cost.shuffled_by_stage.total() < 1.1 * written.count()
+    deltas = dict(fleet.read(RUNNING_HOURS).groupBy("delta_hours").count().collect())
+    assert deltas == {None: VESSELS * PER_VESSEL, 7: 1, 20: 2 * VESSELS * PER_VESSEL - 1}
