@@ -39,7 +39,11 @@ def cell(text: Column) -> Column:
 
 def plain_cell(text: Column) -> Column:
     """A cell for a printer's basic fonts: long dashes become hyphens, and so does a null."""
-    return F.coalesce(F.translate(cell(text), LONG_DASHES, "--"), F.lit(NO_VALUE))
+    # Unlike `translate`, `replace` does not rebuild a text in which it finds nothing.
+    plain = cell(text)
+    for dash in LONG_DASHES:
+        plain = F.replace(plain, F.lit(dash), F.lit("-"))
+    return F.coalesce(plain, F.lit(NO_VALUE))
 
 
 def hour_count(hours: Column) -> Column:

@@ -80,3 +80,9 @@ def test_boundaries(apply, name):
     rule, cases = GRADES[name]
     expected = {value: grade for grade, values in cases.items() for value in values}
     assert apply(rule, expected) == list(expected.values())
+
+
+def test_plain_cells_lose_their_long_dashes_without_being_rebuilt_letter_by_letter(apply):
+    cells = {"a–b—c-é": "a-b-c-é", "": "", None: "-", "⚓🚢—" * 10: "⚓🚢-" * 9 + "⚓"}
+    assert apply(text.plain_cell, cells) == list(cells.values())
+    assert "translate" not in str(text.plain_cell(F.col("x")))
