@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from keelwatch.concurrency import in_parallel
 from keelwatch.operators.frames import any_of
 from keelwatch.operators.lookup import lookup
-from keelwatch.plans.readings import update_state
+from keelwatch.plans.readings import drop_meters
 from keelwatch.schema import tables
 from keelwatch.schema.tables import ENTITIES, Table
 from keelwatch.sources import partitions
@@ -55,7 +55,11 @@ def delete(store: Store, ids: Mapping[Table, DataFrame]) -> list[Purged]:
         doomed[table] = materialize(marked.where("deleted").select(*table.key), "doomed")
 
     def rewrite(table: Table) -> Purged:
-        stored = store.open(table).partitions
+        def survivors(rows: DataFrame) -> DataFrame:
+            return _with_fate(rows, table, doomed).where("NOT deleted")
+
+        before = store.open(table)
+        stored = before.partitions
         marked = _with_fate(store.read(table, partitions=stored), table, doomed)
         places = partitions.addresses(table, stored)
         deleted, unassigned, found = (
@@ -65,10 +69,9 @@ def delete(store: Store, ids: Mapping[Table, DataFrame]) -> list[Purged]:
         )
         if affected := partitions.at(stored, found):
             rows = store.read(table, bookkeeping=True, partitions=affected)
-            survivors = _with_fate(rows, table, doomed).where("NOT deleted")
-            store.write(table, survivors, replaces=affected)
+            store.write(table, survivors(rows), replaces=affected)
         if table is tables.RUNNING_HOURS:
-            update_state(store)
+            drop_meters(store, before, survivors)
         return Purged(table.name, deleted, unassigned)
 
     results: dict[Table, Purged] = {}

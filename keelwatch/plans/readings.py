@@ -8,7 +8,7 @@ a late one opens its own bucket of the days next to it.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -192,6 +192,19 @@ def update_state(store: Store, added: DataFrame | None = None) -> None:
     )
 
 
+def drop_meters(store: Store, before: Version, survivors: Callable[[DataFrame], DataFrame]) -> None:
+    """Update the state after one write has deleted whole meters from the readings of `before`.
+
+    The other meters' state stands, so no reading is read unless the state was behind already.
+    """
+    readings = store.open(RUNNING_HOURS)
+    if readings.number != before.number and is_current(store.open(METER_STATE), before):
+        kept = survivors(store.read(METER_STATE))
+        store.write(METER_STATE, kept, note={_READINGS: readings.number})
+    else:
+        update_state(store)
+
+
 def _write(
     store: Store,
     rows: DataFrame,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelwatch.concurrency import in_parallel
 from keelwatch.plans import kpi, purge, refresh
 from keelwatch.plans.catch_up import SERIES
 from keelwatch.plans.extract import FEED_OF, Mode
@@ -46,7 +47,7 @@ def listed_ids(
             ids = ids.union(refresh.records_in(responses, table, settings).select(*table.key))
         return materialize(ids.distinct(), "listed")
 
-    return {table: listed(table) for table in purge.PARENTS}
+    return in_parallel(landing.spark, listed, purge.PARENTS)
 
 
 def purge_unlisted(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keelwatch import Landing, LoadOptions, Store, run_load
 from keelwatch.operators import meters
 from keelwatch.operators.bloom import probably_among
-from keelwatch.plans import drilldown, kpi, movements, readings, reports
+from keelwatch.plans import drilldown, kpi, movements, purge, readings, reports
 from keelwatch.plans.extract import Mode
 from keelwatch.schema import feeds, tables
 from keelwatch.schema.tables import KPI_SNAPSHOTS, MAINTENANCE_JOBS, REST_VIOLATIONS, RUNNING_HOURS
@@ -297,3 +297,20 @@ def test_readings_beside_a_corrected_delta_are_only_shuffled_to_be_written(fleet
     assert cost.shuffled_by_stage.total() < 1.1 * written.count()
     deltas = dict(fleet.read(RUNNING_HOURS).groupBy("delta_hours").count().collect())
     assert deltas == {None: VESSELS * PER_VESSEL, 7: 1, 20: 2 * VESSELS * PER_VESSEL - 1}
+
+
+def test_a_purge_keeps_the_state_of_the_other_meters(fleet, land, settings, monkeypatch):
+    ids = {
+        table: fleet.spark.range(1).select(F.lit(own).alias(*table.key))
+        for table, own in ((tables.VESSELS, "V7"), (tables.COMPONENTS, "E80"))
+    }
+    moved = [record("V9", componentId="E70", date="2026-05-30", hours=600)]
+    moved += [record("V7", componentId="E90", date="2026-05-30", hours=600)]
+    run_load(land(raw_running_hours=moved), fleet, settings, only("running_hours"))
+    with monkeypatch.context() as patch:
+        patch.delattr(meters, "summarize")
+        purge.delete(fleet, ids)
+    state = sorted(fleet.read(tables.METER_STATE).collect())
+    assert len(state) == VESSELS * PER_VESSEL - PER_VESSEL - 1
+    assert state == sorted(meters.summarize(fleet.read(RUNNING_HOURS)).collect())
+    assert readings.is_current(fleet.open(tables.METER_STATE), fleet.open(RUNNING_HOURS))
