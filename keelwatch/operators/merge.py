@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelwatch.operators.bloom import probably_among, surely_not_among
@@ -73,7 +73,12 @@ def latest(records: DataFrame, key: Sequence[str], columns: Sequence[str]) -> Da
 
 
 def collapse(
-    records: DataFrame, table: Table, within: Sequence[str] = (), *, by_run: bool = False
+    records: DataFrame,
+    table: Table,
+    within: Sequence[str] = (),
+    *,
+    by_run: bool = False,
+    whole_rows: bool = False,
 ) -> DataFrame:
     """Reduce conformed records to one stored row per key, and per value of `within`.
 
@@ -81,29 +86,41 @@ def collapse(
     table's kept columns, or the whole row if the table is append-only, and the last gives the rest.
     A feed's records go by their seq or, `by_run`, by their fetch time first. Rows that were
     collapsed from a feed can be collapsed further.
+
+    With `whole_rows`, each of the two records is picked once instead of once per column. That costs
+    less if all columns are used, but Spark can then no longer prune those that are not.
     """
     unpacked = set(RESPONSE_COLUMNS) <= set(records.columns)
     earliest = "first_" if "first_seq" in records.columns else ""
     order = "struct({0}fetched_at, {0}seq)" if by_run else "{0}seq"
     last = "struct(fetched_at, page_no, seq, position)" if unpacked else order.format("")
     first = last if unpacked else order.format(earliest)
-    first_seq = f"min_by({earliest}seq, {first})"
+    decided = [name for name in table.stored_columns if name not in table.key]
+    kept = [name for name in decided if table.append_only or name in table.kept]
     # A feed record's seq is its own. Unpacked records have none, and get a negative key hash.
     key_hash = f"xxhash64({', '.join(table.key)}) | {-(2**63)}L"
-    derived = {
-        table.row_id: key_hash if unpacked else first_seq,
-        "from_response": str(unpacked),
-        "first_seq": "CAST(NULL AS BIGINT)" if unpacked else first_seq,
-        "first_fetched_at": f"min_by({earliest}fetched_at, {first})",
+    values = {"from_response": str(unpacked)}
+    if unpacked:
+        values |= {table.row_id: key_hash, "first_seq": "CAST(NULL AS BIGINT)"}
+    of_first = {
+        **{name: name for name in kept},
+        table.row_id: f"{earliest}seq",
+        "first_seq": f"{earliest}seq",
+        "first_fetched_at": f"{earliest}fetched_at",
     }
-
-    def winner(name: str) -> Column:
-        is_kept = table.append_only or name in table.kept
-        picked = f"min_by({name}, {first})" if is_kept else f"max_by({name}, {last})"
-        return F.expr(f"{derived.get(name, picked)} AS {name}")
-
-    decided = [name for name in table.stored_columns if name not in table.key]
-    return records.groupBy(*within, *table.key).agg(*map(winner, decided))
+    picked = [name for name in decided if name not in values]
+    ends = [
+        ("min_by", first, {name: of_first[name] for name in picked if name in of_first}),
+        ("max_by", last, {name: name for name in picked if name not in of_first}),
+    ]
+    for pick, by, sources in ends:
+        # Spark computes equal aggregates once.
+        row = ", ".join(f"'{name}', {source}" for name, source in sources.items())
+        whole = f"{pick}(named_struct({row}), {by})"
+        for name, source in sources.items():
+            values[name] = f"{whole}.{name}" if whole_rows else f"{pick}({source}, {by})"
+    winners = [F.expr(f"{values[name]} AS {name}") for name in decided]
+    return records.groupBy(*within, *table.key).agg(*winners)
 
 
 def unseen(stored: DataFrame, batch: DataFrame, table: Table) -> DataFrame:

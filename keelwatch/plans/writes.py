@@ -52,7 +52,7 @@ def merge_into(
     `merge.collapse`, `recompute_deltas` at `meters.delta_changes`, and `period_bytes` at
     `Store.write`.
     """
-    batch = merge.collapse(accepted, table, by_run=by_run)
+    batch = merge.collapse(accepted, table, by_run=by_run, whole_rows=True)
     if table is RUNNING_HOURS:
         return readings.add(store, batch, accepted, recompute_deltas, period_bytes)
     if table.append_only:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelwatch import Landing, LoadOptions, Store, run_load
-from keelwatch.operators import meters
+from keelwatch.operators import merge, meters
 from keelwatch.operators.bloom import probably_among
 from keelwatch.plans import drilldown, kpi, movements, purge, readings, reports
 from keelwatch.plans.extract import Mode
@@ -314,3 +314,13 @@ def test_a_purge_keeps_the_state_of_the_other_meters(fleet, land, settings, monk
     assert len(state) == VESSELS * PER_VESSEL - PER_VESSEL - 1
     assert state == sorted(meters.summarize(fleet.read(RUNNING_HOURS)).collect())
     assert readings.is_current(fleet.open(tables.METER_STATE), fleet.open(RUNNING_HOURS))
+
+
+def test_whole_rows_are_picked_once_from_either_end_of_a_key_s_records(loaded):
+    jobs = loaded.read(MAINTENANCE_JOBS, bookkeeping=True).drop(*tables.FIRST_LINEAGE)
+    name = F.when(F.col("seq") % 3 != 0, F.col("job_id"))
+    sent = jobs.withColumns({"job_id": jobs.vessel_id, "job_name": name, "maintenance_type": name})
+    whole = merge.collapse(sent, MAINTENANCE_JOBS, whole_rows=True)
+    partial = whole._jdf.queryExecution().sparkPlan().toString()
+    assert (partial.count("partial_min_by"), partial.count("partial_max_by")) == (1, 1)
+    assert sorted(whole.collect()) == sorted(merge.collapse(sent, MAINTENANCE_JOBS).collect())
