@@ -49,7 +49,11 @@ def dense_in_feed(raw: DataFrame) -> list[str]:
 
 
 def checked_and_paired(
-    records: DataFrame, read: ReadTable, dense: Sequence[str], count: int = 0
+    records: DataFrame,
+    read: ReadTable,
+    dense: Sequence[str],
+    count: int = 0,
+    hash_components: bool = False,
 ) -> DataFrame:
     """A feed's readings with their `constraints.with_reasons` and their `meters.with_pairing`.
 
@@ -57,6 +61,9 @@ def checked_and_paired(
     all need a component's records together, and here they share one shuffle. The records of the
     `dense` components, which may be a mass of copies of one, stay spread over many lanes instead.
     A rough `count` of the records keeps the tasks that sort them small.
+
+    `hash_components` spares each task a second sort of its records, for the look-up. Its share of
+    the component ids must then fit in memory, as it does if they are no more than the records.
     """
     lanes = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -64,8 +71,11 @@ def checked_and_paired(
         return F.when(F.col("component_id").isin(*dense), lane).otherwise(0) if dense else F.lit(0)
 
     def read_into_lanes(parent: Table) -> DataFrame:
+        if parent is not COMPONENTS:
+            return read(parent)
         own_lanes = F.explode(F.sequence(F.lit(0), if_dense(lanes - 1))) if dense else F.lit(0)
-        return read(parent).withColumn(LANE, own_lanes) if parent is COMPONENTS else read(parent)
+        components = read(parent).withColumn(LANE, own_lanes)
+        return components.hint("shuffle_hash") if hash_components else components
 
     def shuffle(rows: DataFrame) -> DataFrame:
         # Spark drops a constant lane from the join's keys, which the shuffle has to match.

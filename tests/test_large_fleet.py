@@ -15,6 +15,7 @@ from keelwatch.operators import merge, meters
 from keelwatch.operators.bloom import probably_among
 from keelwatch.plans import drilldown, kpi, movements, purge, readings, reports
 from keelwatch.plans.extract import Mode
+from keelwatch.plans.normalize import transformed
 from keelwatch.schema import feeds, tables
 from keelwatch.schema.tables import KPI_SNAPSHOTS, MAINTENANCE_JOBS, REST_VIOLATIONS, RUNNING_HOURS
 from keelwatch.sources.partitions import piled_up, size_of
@@ -324,3 +325,12 @@ def test_whole_rows_are_picked_once_from_either_end_of_a_key_s_records(loaded):
     partial = whole._jdf.queryExecution().sparkPlan().toString()
     assert (partial.count("partial_min_by"), partial.count("partial_max_by")) == (1, 1)
     assert sorted(whole.collect()) == sorted(merge.collapse(sent, MAINTENANCE_JOBS).collect())
+
+
+@pytest.mark.parametrize("dense", [[], ["E0"]])
+def test_readings_are_sorted_once_when_their_components_are_hashed(fleet, settings, dense):
+    feed = readings_feed(fleet.spark, 3000, "'E' || id % 50 * 500", "id DIV 100")
+    given = transformed(feed, RUNNING_HOURS, settings).drop("fetched_at"), fleet.read, dense
+    paired = readings.checked_and_paired(*given, hash_components=True)
+    assert paired._jdf.queryExecution().executedPlan().toString().count("Sort [component_id") == 1
+    assert sorted(paired.collect()) == sorted(readings.checked_and_paired(*given).collect())
