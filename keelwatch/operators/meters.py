@@ -37,17 +37,25 @@ def meter_order(within: Sequence[str] = ()) -> Ordering:
     return Ordering([*within, "component_id"], ["recorded_at"], time_slice("recorded_at"))
 
 
-def dense_components(
+def dense_components(rows: DataFrame) -> list[str]:
+    """The components that have about a million readings or more, going by a thin sample."""
+    return census(rows)[0]
+
+
+def census(
     rows: DataFrame, parse: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> list[str]:
-    """The components that have about a million readings or more, going by a thin sample.
+) -> tuple[list[str], int]:
+    """The `dense_components` and the rough number of all rows, both from one sample.
 
     `parse` gives the sampled rows their `component_id`. Only the densest few thousand are named,
     which leaves no other with more than that fraction of all rows.
     """
-    sampled = parse(rows.sample(_SAMPLED_SHARE, seed=0)).groupBy("component_id").count().dropna()
-    dense = sampled.where(F.col("count") >= _DENSE_READINGS * _SAMPLED_SHARE)
-    return [row.component_id for row in dense.orderBy(F.desc("count")).take(_MOST_DENSE)]
+    sampled = parse(rows.sample(_SAMPLED_SHARE, seed=0)).groupBy("component_id").count()
+    is_dense = F.isnotnull("component_id") & (F.col("count") >= _DENSE_READINGS * _SAMPLED_SHARE)
+    dense = F.collect_list(F.when(is_dense, F.struct("count", "component_id")))
+    densest = F.slice(F.sort_array(dense, asc=False), 1, _MOST_DENSE)["component_id"]
+    names, count = sampled.agg(densest, F.sum("count")).first()
+    return names, round((count or 0) / _SAMPLED_SHARE)
 
 
 def with_deltas(

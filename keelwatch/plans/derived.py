@@ -60,7 +60,7 @@ class DerivedTables:
 
     @cached_property
     def _dense_components(self) -> list[str]:
-        return readings.dense_in_feed(self._landing.read(feeds.RUNNING_HOURS))
+        return readings.census_of_feed(self._landing.read(feeds.RUNNING_HOURS))[0]
 
     def _plan_merged(self, table: Table) -> DataFrame:
         rows = merge.collapse(self.accepted(table), table)

@@ -42,10 +42,10 @@ _GROWN_SINCE = "grown_since"
 _READINGS = "readings"
 
 
-def dense_in_feed(raw: DataFrame) -> list[str]:
-    """The `meters.dense_components` of landed readings. Only a thin sample of them is parsed."""
+def census_of_feed(raw: DataFrame) -> tuple[list[str], int]:
+    """The `meters.census` of landed readings. Only a thin sample of them is parsed."""
     component = feeds.RUNNING_HOURS.fields[:1]
-    return meters.dense_components(raw, lambda sample: read_fields(sample, component))
+    return meters.census(raw, lambda sample: read_fields(sample, component))
 
 
 def checked_and_paired(

@@ -334,3 +334,14 @@ def test_readings_are_sorted_once_when_their_components_are_hashed(fleet, settin
     paired = readings.checked_and_paired(*given, hash_components=True)
     assert paired._jdf.queryExecution().executedPlan().toString().count("Sort [component_id") == 1
     assert sorted(paired.collect()) == sorted(readings.checked_and_paired(*given).collect())
+
+
+def test_one_pass_finds_the_dense_meters_and_the_size_of_a_feed(spark, monkeypatch):
+    monkeypatch.setattr(meters, "_DENSE_READINGS", 5000)
+    monkeypatch.setattr(meters, "_SAMPLED_SHARE", 0.01)
+    component = "CASE id % 3 WHEN 0 THEN 'E0' WHEN 1 THEN 'E' || id END"
+    raw = readings_feed(spark, 60_000, component, "id").read(feeds.RUNNING_HOURS)
+    with measured(spark) as cost:
+        assert readings.census_of_feed(raw) == (["E0"], pytest.approx(60_000, rel=0.2))
+    assert cost.rows_read == 60_000
+    assert readings.census_of_feed(raw.limit(0)) == ([], 0)
