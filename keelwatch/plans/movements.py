@@ -114,8 +114,13 @@ def between(store: Store, old: Basis, new: Basis, shown: Partitions = frozenset(
     contributions += [*_recent_hours(store, old, new), *_violations(store, old, new)]
     names = [F.max(name).alias(name) for name in ("old_name", "new_name")]
     has_moved = " OR ".join(["old_name IS DISTINCT FROM new_name", *[f"{n} <> 0" for n in _SUMMED]])
+    # An aggregate of text makes Spark sort all its rows, so those without names are summed first.
+    named = [own for own in contributions if "new_name" in own.columns]
+    unnamed = [own for own in contributions if "new_name" not in own.columns]
+    numbers = union_all([empty_frame(store.spark, _CONTRIBUTION), *unnamed])
+    sums = numbers.groupBy("vessel_id").agg(*[F.sum(name).alias(name) for name in _SUMMED])
     return (
-        union_all(contributions)
+        union_all([*named, sums])
         .where("vessel_id IS NOT NULL")
         .groupBy("vessel_id")
         .agg(*names, *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _SUMMED])

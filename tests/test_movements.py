@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from dataclasses import replace
 from datetime import timedelta
@@ -11,6 +12,7 @@ import pytest
 from keelwatch import Layout, LoadOptions, Store, run_load
 from keelwatch.plans import kpi, movements, purge
 from keelwatch.schema import tables
+from keelwatch.sources.store import Version
 from keelwatch.streaming import loads
 from tests.crashing_store import CrashingStore
 from tests.small_fleet import NOW, record
@@ -108,3 +110,13 @@ def test_everything_is_counted_once_the_replaced_rows_are_no_longer_kept(
     assert kpi.Basis.last_published(store) is None
     movements.refresh(store, settings)
     assert_as_recounted(store, settings)
+
+
+def test_changed_readings_are_summed_per_vessel_without_a_sort(small_store, settings):
+    new = kpi.Basis.current(small_store, settings)
+    old = replace(new, versions=dict.fromkeys(new.versions, Version()))
+    moves = movements.between(small_store, old, new)
+    plan = moves._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"HashAggregate.*partial_sum\(engine_hours_last_7d", plan)
+    moved = moves.select("vessel_id", "new_name", *tables.KPI_MEASURES)
+    assert sorted(moved.collect()) == sorted(kpi.published(small_store).drop("kpi_date").collect())
