@@ -12,10 +12,14 @@ from __future__ import annotations
 
 import sys
 
-_NUMBER = r"^\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*\z"
-_DAY = r"^(?!0000)\d{4}-\d{2}-\d{2}"
-_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_MOMENT = rf"{_DAY}(?:[T ]{_CLOCK}(?::[0-5]\d(?:\.\d+)?)?(?:Z|[+-]{_CLOCK})?)?\z"
+# Java matches classes several times as fast if all of them list their characters one by one.
+DIGIT = "[0123456789]"
+
+_SPACES = r"[ \t\n\x0B\f\r]*+"
+_NUMBER = rf"^{_SPACES}[+-]?(?:{DIGIT}++\.?{DIGIT}*+|\.{DIGIT}++)(?:[eE][+-]?{DIGIT}++)?{_SPACES}\z"
+_DAY = f"^(?!0000){DIGIT}{{4}}-{DIGIT}{DIGIT}-{DIGIT}{DIGIT}"
+_CLOCK = f"(?:[01]{DIGIT}|2[0123]):[012345]{DIGIT}"
+_MOMENT = rf"{_DAY}(?:[T ]{_CLOCK}(?::[012345]{DIGIT}(?:\.{DIGIT}++)?)?(?:Z|[+-]{_CLOCK})?)?\z"
 
 
 def read_number(text: str) -> str:
@@ -36,7 +40,7 @@ def read_time(text: str) -> str:
     Spark's cast refuses a zone that follows the minutes, and offsets beyond 18 hours. For those,
     the zone is taken off and applied by arithmetic.
     """
-    in_utc = f"try_cast(trim(TRAILING 'Z' FROM {text}) AS TIMESTAMP)"
+    in_utc = f"try_cast(replace({text}, 'Z') AS TIMESTAMP)"
     local_time = f"try_cast(substr({text}, 1, length({text}) - 6) AS TIMESTAMP)"
     offset = f"try_cast(substr({text}, -6) AS INTERVAL HOUR TO MINUTE)"
     moment = f"coalesce({in_utc}, {local_time} - {offset})"

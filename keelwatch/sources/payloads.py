@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import secrets
 from collections.abc import Mapping, Sequence
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,12 @@ _STRICT_JSON = """map(
     'columnNameOfCorruptRecord', 'corrupt')"""
 # How zero, false and the empty containers look as text. Sent as strings, they are ordinary values.
 _EMPTY_VALUES = "('0', '0.0', '-0.0', 'false', '[]', '{}')"
+# Each field takes its own search of a record, so for more of them the parser is as fast.
+_PLAIN_FIELDS = 3
+# No record of so many bytes can break the parser's limits on the length of numbers and names.
+_PLAIN_BYTES = 1000
+# ASCII that is neither escaped nor ends a value. It is listed for speed, like `values.DIGIT`.
+_LETTERS = rf"[{ascii_letters}{digits} !#$%&\x27()*+\-./:;<=>?@\[\]^_`{{|~]*+"
 _READERS = {
     Kind.NUMBER: values.read_number,
     Kind.DATE: values.read_date,
@@ -45,12 +53,13 @@ def read_fields(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
     # Spellings may differ only by case, which column names may not, so their columns are numbered.
     spellings = dict.fromkeys(spelling for field in fields for spelling in field.spellings)
     column_of = {spelling: f"_spelling_{number}" for number, spelling in enumerate(spellings)}
-    texts = _with_spellings(raw, column_of).selectExpr(
+    texts = _with_spellings(raw, fields, column_of).selectExpr(
         *envelope,
         "payload",
         "malformed",
         *column_of.values(),
-        *[f"coalesce({', '.join(map(column_of.get, f.spellings))}) AS {f.name}" for f in fields],
+        *[f"_cut_{field.name}" for field in fields],
+        *[f"{_text(field, column_of)} AS {field.name}" for field in fields],
     )
     return select_once(
         texts,
@@ -85,11 +94,14 @@ def json_type(value: Column) -> Column:
     return F.coalesce(by_schema[F.substring(F.schema_of_variant(value), 1, 4)], F.lit("number"))
 
 
-def _with_spellings(raw: DataFrame, column_of: Mapping[str, str]) -> DataFrame:
-    """Add `malformed` and each spelling's value as text.
+def _with_spellings(
+    raw: DataFrame, fields: Sequence[Field], column_of: Mapping[str, str]
+) -> DataFrame:
+    """Add `malformed` and, as text, each field of a plain record or each spelling of any other.
 
-    Reading known names into a struct is about twice as fast as going through VARIANT. The
-    wrapper catches trailing text, as in `with_document`.
+    Spark sets up its parser anew for each record, which takes longer than cutting out a few fields.
+    For the others, reading known names into a struct is about twice as fast as going through
+    VARIANT. The wrapper catches trailing text, as in `with_document`.
     """
     members = ", ".join(f"`{spelling}`: STRING" for spelling in (*column_of, MARK))
     schema = f"{MARK} ARRAY<STRUCT<{members}>>, corrupt STRING"
@@ -99,14 +111,54 @@ def _with_spellings(raw: DataFrame, column_of: Mapping[str, str]) -> DataFrame:
         f"_json.corrupt IS NULL AND get({found}, 0) IS NOT NULL AND get({found}, 1).{MARK} = ''"
     )
     columns = ", ".join([*column_of.values(), "_mark"])
-    parsed = raw.selectExpr("*", f"from_json({wrapped}, '{schema}', {_STRICT_JSON}) AS _json")
+    parsed = raw.selectExpr("*", f"{_is_plain(fields)} AS _is_plain").selectExpr(
+        "*",
+        f"IF(_is_plain, NULL, from_json({wrapped}, '{schema}', {_STRICT_JSON})) AS _json",
+        *[f"{_cut(field)} AS _cut_{field.name}" for field in fields],
+    )
     return parsed.selectExpr(
         "*",
-        f"({is_object}) IS NOT TRUE AS malformed",
+        f"(_is_plain OR {is_object}) IS NOT TRUE AS malformed",
         f"inline_outer(IF({is_object}, slice({found}, 1, 1), NULL)) AS ({columns})",
     )
 
 
+def _is_plain(fields: Sequence[Field]) -> str:
+    """Whether a record is *plain*, so that cutting it apart gives what parsing it would.
+
+    That is a valid, flat object whose values stand just as the parser gives them, and in which
+    commas, quotes and closing braces only separate. Its names and their order are free.
+    """
+    if len(fields) > _PLAIN_FIELDS:
+        return "false"
+    string = rf'"{_LETTERS}(?:"|(?:[\x7F-\x{{D7FF}}]{_LETTERS})++")'
+    member = f'"{_LETTERS}": ?(?:{string}|-?(?!0){values.DIGIT}++|0|true|false|null)'
+    # The parser rewords a fraction, which makes no difference only if it is read as a number.
+    worded = [re.escape(s) for f in fields if f.kind is not Kind.NUMBER for s in f.spellings]
+    name = f"""(?!"(?:{'|'.join(worded)})")"{_LETTERS}":"""
+    fraction = rf"{name} ?-?(?>0|{values.DIGIT}++)\.{values.DIGIT}++"
+    record = rf'^\{{(?:(?:{member}|{fraction})(?:, ?(?=")|\}}\z))++(?<=\}})'
+    return f"octet_length(payload) <= {_PLAIN_BYTES} AND payload RLIKE r'{record}'"
+
+
+def _cut(field: Field) -> str:
+    """A field's value as a plain record writes it. Of a name that comes twice, the last counts."""
+
+    def case(spelling: str) -> str:
+        name = f"""'"{spelling}":'"""
+        rest = f"substring_index(payload, {name}, -1)"
+        is_null = f"contains(payload, 'null') AND startswith(ltrim({rest}), 'null')"
+        return f"WHEN contains(payload, {name}) AND NOT ({is_null}) THEN {rest}"
+
+    rest = f"IF(_is_plain, CASE {' '.join(map(case, field.spellings))} END, NULL)"
+    return f"ltrim(substring_index(substring_index({rest}, ',', 1), '}}', 1))"
+
+
+def _text(field: Field, column_of: Mapping[str, str]) -> str:
+    parsed = ", ".join(map(column_of.get, field.spellings))
+    return f"""coalesce(replace(_cut_{field.name}, '"'), {parsed})"""
+
+
 def _typed(field: Field, column_of: Mapping[str, str]) -> str:
     if field.kind is Kind.TEXT:
         return field.name
@@ -121,9 +173,11 @@ def _is_filled(field: Field, column_of: Mapping[str, str]) -> str:
     """Whether a value is anything but empty text, zero, false or an empty container.
 
     As text, the number `0`, which is no id, looks like the id `"0"`. The few records that leave
-    such a doubt are parsed again as VARIANT, which knows the JSON type.
+    such a doubt are parsed again as VARIANT, which knows the JSON type. A value that was cut out
+    still has its quotes.
     """
     paths = " ".join(f"WHEN {column_of[s]} IS NOT NULL THEN '$.{s}'" for s in field.spellings)
     value = f"variant_get(try_parse_json(payload), CASE {paths} END)"
-    was_string = f"schema_of_variant({value}) = 'STRING'"
+    is_quoted = f"""startswith(_cut_{field.name}, '"')"""
+    was_string = f"coalesce({is_quoted}, schema_of_variant({value}) = 'STRING')"
     return f"IF({field.name} IN {_EMPTY_VALUES}, {was_string}, {field.name} <> '')"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from decimal import Decimal
 
 import pyarrow as pa
@@ -92,6 +93,39 @@ def test_only_a_whole_json_object_is_a_record(read):
     assert verdicts == [(False, "a"), (False, None), *[(True, None)] * len(malformed)]
 
 
+def test_plain_records_are_read_without_the_parser(read, monkeypatch):
+    # With no depth to spare, the parser refuses every record that it is given.
+    refusing = "map('maxNestingDepth', '1', 'columnNameOfCorruptRecord', 'corrupt')"
+    monkeypatch.setattr("keelwatch.sources.payloads._STRICT_JSON", refusing)
+    plain = ['{"id":"a"}', '{"x": 1.5, "id": null, "Id": 7}', '{"Id":"é","x":"id"}', '{"id":"0"}']
+    assert read(Kind.ID, [*plain, '{"id":"a","x":[]}']) == ["a", "7", "é", "0", None]
+
+
+def test_cutting_a_record_gives_what_parsing_it_does(spark, monkeypatch):
+    rng, names = random.Random(1), ["a", "A", "b", "B", "c", "ab", "", "a:", "\\u0061"]
+    texts = ["", " x ", "a", ":", "0", "false", "null", "[]", "{}", "x,", "}", "é", "2026-05-28"]
+    texts += ['\\"a\\":1', "\\n", "\t", " ", "it's", "\U0001f6a2", "1.5", "2026-05-28T08:15Z"]
+    given = [f'"{text}"' for text in texts] + ["null", "true", "false", "[]", '{"a":1}', "9" * 1001]
+    given += ["0", "-0", "-7", "07", "0.0", "-0.0", "1.50", "01.5", "1.", "1e2", "9" * 30]
+    payloads = [None, b'{"a":"\xff"}', b'{"a":12345678.123456789012345678}']
+    for _ in range(20_000):
+        colon, comma = rng.choice([":", ":", ": "]), rng.choice([",", ", "])
+        members = [f'"{name}"{colon}{rng.choice(given)}' for name in rng.choices(names, k=3)]
+        text = "{" + comma.join(members[: rng.randint(1, 3)]) + "}"
+        if rng.random() < 0.3:
+            at = rng.randint(0, len(text))
+            text = text[:at] + rng.choice(["", *'{}",: \n']) + text[at + rng.randint(0, 1) :]
+        payloads.append(text.encode())
+    landed = spark.createDataFrame(pa.table({"seq": range(len(payloads)), "payload": payloads}))
+    raw = landed.repartition(2).selectExpr("seq", "string(payload) AS payload")
+    for kinds in [(Kind.ID, Kind.TIME, Kind.TEXT), (Kind.NUMBER, Kind.FLAG, Kind.DATE)]:
+        fields = [Field(name, kind, (name, name.upper())) for name, kind in zip("abc", kinds)]
+        with monkeypatch.context() as patch:
+            patch.setattr("keelwatch.sources.payloads._PLAIN_FIELDS", 0)
+            parsed = read_fields(raw, fields)
+        assert sorted(read_fields(raw, fields).collect()) == sorted(parsed.collect())
+
+
 def records_in(spark, bodies):
     landed = spark.createDataFrame(pa.table({"seq": range(len(bodies)), "body": bodies}))
     return [row.records for row in parse_bodies(landed).orderBy("seq").collect()]
