@@ -37,6 +37,13 @@ PREFERRED_OPTIONS = {
     "spark.sql.parquet.pushdown.inFilterThreshold": str(PUSHED_VALUES),
 }
 
+# The same, for the jobs that use a store. They keep a task's memory from growing with the fleet.
+STORE_OPTIONS = {
+    # Tasks are merged and split to this many compressed bytes. At the default 64 MB, the sort ahead
+    # of a write holds two million readings, and a bucket is written by a single core.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
 # These only save time, and can only be chosen before a session starts.
 STARTUP_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -44,11 +51,11 @@ STARTUP_OPTIONS = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Set the required and preferred options on a running session and return it."""
+def configure(spark: SparkSession, preferred: Mapping[str, str] | None = None) -> SparkSession:
+    """Set the required options, the preferred and any further ones on a session, and return it."""
     for name, value in REQUIRED_OPTIONS.items():
         spark.conf.set(name, value)
-    for name, value in PREFERRED_OPTIONS.items():
+    for name, value in {**PREFERRED_OPTIONS, **(preferred or {})}.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

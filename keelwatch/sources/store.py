@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from keelwatch.operators.frames import empty_frame
 from keelwatch.schema.tables import Table
-from keelwatch.session import configure
+from keelwatch.session import STORE_OPTIONS, configure
 from keelwatch.sources import folders
 from keelwatch.sources.folders import Folder
 from keelwatch.sources.partitions import (
@@ -71,7 +71,7 @@ class Store:
     """The tables under one root folder. Each table takes one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str, layout: Layout | None = None) -> None:
-        self.spark = configure(spark)
+        self.spark = configure(spark, STORE_OPTIONS)
         self.root = Folder(spark, root)
         self.layout = layout or Layout.from_conf(spark)
 
