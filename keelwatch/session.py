@@ -42,6 +42,9 @@ STORE_OPTIONS = {
     # Tasks are merged and split to this many compressed bytes. At the default 64 MB, the sort ahead
     # of a write holds two million readings, and a bucket is written by a single core.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # A join side that is measured to be within that size in every partition is hashed. The other
+    # side then streams past it, instead of each task sorting all the records of its vessels.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
 }
 
 # These only save time, and can only be chosen before a session starts.

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from keelwatch.operators.lookup import lookup
 from keelwatch.schema.tables import Period, Table
 from tests.costs import measured
+from tests.spark_options import options
 
 
 def test_the_rows_of_one_large_day_are_sorted_and_written_by_several_tasks(spark, store):
@@ -16,3 +18,14 @@ def test_the_rows_of_one_large_day_are_sorted_and_written_by_several_tasks(spark
         store.write(notes, rows)
     assert cost.largest_task < 300_000
     assert store.read(notes).count() == 600_000
+
+
+def test_a_vessel_s_records_are_not_sorted_to_look_it_up(store, capsys):
+    vessels = store.spark.range(500).selectExpr("'V' || id AS vessel_id", "true AS listed")
+    records = store.spark.range(2000).selectExpr("'V' || IF(id < 1000, id, 0) AS vessel_id")
+    with options(store.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        checked = lookup(records, vessels, "vessel_id")
+        assert sum(row.listed is None for row in checked.collect()) == 500
+    checked.explain()
+    final, _, _ = capsys.readouterr().out.partition("Initial Plan")
+    assert "ShuffledHashJoin" in final and "Sort" not in final
